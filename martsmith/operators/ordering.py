@@ -1,0 +1,146 @@
+"""Row numbers, running totals and previous values over sequences too long for one task.
+
+A plain window gives a whole table, or a whole hot group, to one task. Here the sort order is cut
+into pieces of similar size at sampled keys. The window runs inside each piece, and one small
+summary per piece carries the result across the cuts. The sample only balances the work: any cuts
+give the same rows, and they are constants of the plan, so a retried task repeats its result.
+
+The input is read more than once. Pass a scan of stored data, or ``materialize`` it first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+PIECES_PER_PARTITION = 3
+SAMPLED_ROWS_PER_PIECE = 12
+
+_PIECE = "_piece"
+
+
+class Numbered(NamedTuple):
+    """Rows with their positions, and how many there are."""
+
+    rows: DataFrame
+    size: int
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> Numbered:
+    """Number all rows from 0 without gaps. No two rows may be equal in ``order``."""
+    cuts, cut_count = _cut_points(df, order)
+    pieces = df.withColumn(_PIECE, _piece_of(F.struct(*order), cuts, cut_count))
+    sizes = dict(pieces.groupBy(_PIECE).count().collect())
+    starts = list(accumulate((sizes.get(piece, 0) for piece in range(cut_count + 1)), initial=0))
+    start = F.from_json(F.lit(str(starts)), "array<long>")[F.col(_PIECE)]
+    place = F.row_number().over(Window.partitionBy(_PIECE).orderBy(*order))
+    return Numbered(pieces.withColumn(name, start + place - 1).drop(_PIECE), starts[-1])
+
+
+def with_total_before(
+    df: DataFrame, name: str, value: Column, within: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the row's group; 0 for its first row."""
+    rows = _fold_earlier_rows(df, value, within, order, F.sum, F.sum(value))
+    before = F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return rows.select(*df.columns, before.alias(name))
+
+
+def with_previous(
+    df: DataFrame, name: str, value: Column, within: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of the row's group."""
+    last_of_piece = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+    rows = _fold_earlier_rows(
+        df, value, within, order, lambda column: F.last(column, ignorenulls=True), last_of_piece
+    )
+    return rows.select(*df.columns, F.coalesce("_inside", "_carried").alias(name))
+
+
+def with_occurrence_number(
+    df: DataFrame, name: str, within: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Number the rows of each group from 1."""
+    return with_total_before(df, name, F.lit(1), within, order).withColumn(name, F.col(name) + 1)
+
+
+def consecutive_runs(df: DataFrame, number: str, labels: Sequence[str] = ()) -> DataFrame:
+    """Merge distinct integers into maximal runs, ``first`` to ``last``, of equal ``labels``."""
+    numbered = number_rows(df, [number]).rows
+    return (
+        numbered.groupBy(*labels, (F.col(number) - F.col("position")).alias("_run"))
+        .agg(F.min(number).alias("first"), F.max(number).alias("last"))
+        .drop("_run")
+    )
+
+
+def _fold_earlier_rows(
+    df: DataFrame,
+    value: Column,
+    within: Sequence[str],
+    order: Sequence[str],
+    fold: Callable[[Column], Column],
+    piece_summary: Column,
+) -> DataFrame:
+    """Add ``fold`` of a group's earlier rows in this piece (_inside) and before it (_carried)."""
+    cuts, cut_count = _cut_points(df, [*within, *order])
+    group, piece = F.struct(*within), F.col(_PIECE)
+    pieces = df.withColumn(_PIECE, _piece_of(F.struct(*within, *order), cuts, cut_count))
+
+    # Only a group with a cut inside it spans pieces, so there are at most two summaries per cut.
+    cut_groups = df.sparkSession.range(0, 1, 1, 1).select(F.inline(cuts))
+    carried = (
+        pieces.join(
+            F.broadcast(cut_groups.select(F.xxhash64(*within).alias("_cut_group"))),
+            F.xxhash64(*within) == F.col("_cut_group"),
+            "left_semi",
+        )
+        .groupBy(group.alias("_group"), piece.alias("_group_piece"))
+        .agg(piece_summary.alias("_carried"))
+        .withColumn("_carried", fold(F.col("_carried")).over(_earlier(["_group"], ["_group_piece"])))
+    )
+    return pieces.withColumn("_inside", fold(value).over(_earlier([_PIECE, *within], order))).join(
+        F.broadcast(carried), (group == F.col("_group")) & (piece == F.col("_group_piece")), "left"
+    )
+
+
+def _earlier(within: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _piece_count(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return PIECES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _cut_points(df: DataFrame, columns: Sequence[str]) -> tuple[Column, int]:
+    """A constant, sorted array of keys that divide ``df`` evenly, and its length.
+
+    The size of the sample follows the number of shuffle partitions, not the data.
+    """
+    piece_count = _piece_count(df.sparkSession)
+    wanted = piece_count * SAMPLED_ROWS_PER_PIECE
+    keys = df.select(F.struct(*columns).alias("key"))
+    sample = keys.sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
+    sampled = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
+    stride = max(1, len(sampled) // piece_count)
+    cuts = [key for (key,) in sampled[stride::stride]]
+    parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
+    return F.sort_array(parsed), len(cuts)
+
+
+def _piece_of(key: Column, cuts: Column, cut_count: int) -> Column:
+    """The number of cuts at or below ``key``, by binary search."""
+    strides = [1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))]
+    return F.aggregate(
+        F.lit(strides),
+        F.lit(0),
+        lambda found, stride: F.when(
+            F.try_element_at(cuts, found + stride) <= key, found + stride
+        ).otherwise(found),
+    )

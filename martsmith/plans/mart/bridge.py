@@ -1,0 +1,44 @@
+"""Which merchant and staff member handled each order, from the three shards that say so."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.plans.mart.merchants import widen_merchant_ids
+from martsmith.sinks.tables import Store
+from martsmith.sources.feeds import Feeds
+
+SHARDS = (1, 2, 3)
+ASSIGNMENT = ["order_id", "merchant_id", "staff_id"]
+
+
+def build_bridge(order_merchants: DataFrame) -> DataFrame:
+    """The distinct raw assignments of all shards. Ids are widened after repeats are dropped."""
+    return widen_merchant_ids(order_merchants.select("export_index", *ASSIGNMENT).distinct())
+
+
+def merge_shards(order_merchants: DataFrame) -> DataFrame:
+    """Each assignment once, with the shards that hold it.
+
+    One aggregation stands for a full outer join of all shards, and repeats can't multiply.
+    """
+    shard = F.col("shard")
+    return (
+        widen_merchant_ids(order_merchants.where(shard.isin(*SHARDS)))
+        .groupBy(*ASSIGNMENT)
+        .agg(*(F.bool_or(shard == number).alias(f"in_shard_{number}") for number in SHARDS))
+    )
+
+
+def order_merchant_bridge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the bridge from orders to merchants and staff that the fact uses."""
+    bridge = build_bridge(Feeds(spark, data_dir)["order_merchants"])
+    return Store(spark, output_dir)["order_merchant_bridge"].replace(bridge)
+
+
+def order_merchant_shard_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order-to-merchant shards, showing which of them hold each assignment."""
+    return merge_shards(Feeds(spark, data_dir)["order_merchants"])

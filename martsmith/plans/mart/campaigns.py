@@ -1,0 +1,48 @@
+"""The campaign dimension."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.functions import standards
+from martsmith.operators.members import add_member
+from martsmith.plans.intake.records import take_in
+from martsmith.plans.mart.schemas import publish, published_names
+from martsmith.sinks.tables import Store
+from martsmith.sinks.warehouse import Warehouse
+from martsmith.sources.deliveries import CAMPAIGN_FILES, read_accepted
+from martsmith.sources.feeds import Feeds
+
+# The member that orders without a campaign point to.
+NO_CAMPAIGN = {
+    "CAMPAIGN_ID": standards.NO_CAMPAIGN_ID,
+    "CAMPAIGN_NAME": "No Campaign",
+    "CAMPAIGN_DESCRIPTION": "No Campaign",
+    "CAMPAIGN_DISCOUNT": "0%",
+}
+
+
+def build_campaigns(records: DataFrame) -> DataFrame:
+    """Every campaign record with its discount in one notation, plus the 'No Campaign' member."""
+    campaigns = records.select(*CAMPAIGN_FILES.columns).withColumn(
+        "discount", standards.discount(F.col("discount"))
+    )
+    return add_member(published_names(campaigns, "CAMPAIGN_"), NO_CAMPAIGN)
+
+
+def load_campaigns(feeds: Feeds) -> DataFrame:
+    """The campaign dimension straight from the feeds, with nothing stored."""
+    return build_campaigns(read_accepted(feeds["feed_files"], CAMPAIGN_FILES))
+
+
+def campaign_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build and publish the campaign dimension from the marketing department's exports."""
+    store = Store(spark, output_dir)
+    records = take_in(Feeds(spark, data_dir), store, CAMPAIGN_FILES)
+    return publish("campaign_dimension", build_campaigns(records), store, warehouse)

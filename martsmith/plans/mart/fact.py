@@ -1,0 +1,71 @@
+"""The transaction fact: one row per combination of an order's lines, bridge, order and campaign rows.
+
+Nothing is de-duplicated here, so a repeated row in any input multiplies the order's lines.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.functions import standards
+from martsmith.operators.joins import left_outer_join
+from martsmith.plans.mart.bridge import ASSIGNMENT, build_bridge
+from martsmith.plans.mart.lines import LINE_FEEDS, load_lines
+from martsmith.plans.mart.schemas import FACT_TABLE, MART_SCHEMAS, publish
+from martsmith.sinks.tables import Store
+from martsmith.sinks.warehouse import Warehouse
+from martsmith.sources.feeds import Feeds
+
+FACT_FEEDS = (*LINE_FEEDS, "order_merchants", "order_data", "campaign_transactions")
+
+
+def handling_keys(order_merchants: DataFrame, campaign_use: DataFrame) -> DataFrame:
+    """Each bridge row with each campaign of its order, or with the 'No Campaign' key."""
+    bridge = build_bridge(order_merchants).select(*ASSIGNMENT).dropna(subset=["order_id"])
+    keys = left_outer_join(bridge, campaign_use.select("order_id", "campaign_id"), ["order_id"])
+    return keys.withColumn("campaign_id", standards.campaign_id(F.col("campaign_id")))
+
+
+def build_fact(lines: DataFrame, handling: DataFrame, orders: DataFrame) -> DataFrame:
+    """The whole fact. Order-level tables meet first, so the many lines take part in one join."""
+    keys = handling.join(orders.select("order_id", "user_id"), "order_id")
+    return _fact_columns(lines.join(keys, "order_id"))
+
+
+def load_fact(feeds: Feeds, lines: DataFrame | None = None) -> DataFrame:
+    """The fact from the feeds, using the given cleaned lines or cleaning them anew."""
+    feeds.open(*FACT_FEEDS)
+    handling = handling_keys(feeds["order_merchants"], feeds["campaign_transactions"])
+    return build_fact(load_lines(feeds) if lines is None else lines, handling, feeds["order_data"])
+
+
+def store_order_lines(feeds: Feeds, store: Store) -> DataFrame:
+    """Store all of the fact but its buyers, so that arriving orders need only ``add_buyers``."""
+    feeds.open(*FACT_FEEDS)
+    handling = handling_keys(feeds["order_merchants"], feeds["campaign_transactions"])
+    return store["keyed_order_lines"].replace(load_lines(feeds).join(handling, "order_id"))
+
+
+def add_buyers(order_lines: DataFrame, orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The fact rows of the given order rows, followed by their ``carried`` columns."""
+    buyers = orders.select("order_id", "user_id", *carried)
+    return _fact_columns(buyers.join(order_lines, "order_id"), carried)
+
+
+def _fact_columns(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    published = [F.col(name.lower()).alias(name) for name in MART_SCHEMAS[FACT_TABLE]]
+    return rows.select(*published, *carried)
+
+
+def transaction_fact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build and publish the fact: each order line with the keys of all six dimensions."""
+    fact = load_fact(Feeds(spark, data_dir))
+    return publish(FACT_TABLE, fact, Store(spark, output_dir), warehouse)

@@ -1,0 +1,83 @@
+"""Order lines: paired from their two halves, matched to the catalogue and cleaned."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.functions import standards
+from martsmith.functions.text import title_case
+from martsmith.operators.joins import lookup, positional_join
+from martsmith.plans.mart.products import build_products
+from martsmith.session import concurrently, materialize
+from martsmith.sinks.tables import Store
+from martsmith.sources.feeds import Feeds
+
+LINE_FEEDS = ("line_item_products", "line_item_prices", "product_list")
+LINES_TABLE = "line_items_clean"
+
+
+def pair_lines(product_half: DataFrame, price_half: DataFrame) -> DataFrame:
+    """Join the halves by their place in the feeds, as they share no line key."""
+    return positional_join(product_half, price_half, ["row_no"], "line_no")
+
+
+def catalogue_spellings(product_half: DataFrame, products: DataFrame) -> DataFrame:
+    """Each raw ``spelling`` on the lines that names a product, with that product's columns.
+
+    Title-casing each distinct spelling once is far cheaper than title-casing every line.
+    """
+    spellings = product_half.select(F.col("product_name").alias("spelling")).distinct()
+    catalogue = products.toDF(*(name.lower() for name in products.columns))
+    # A null-safe comparison keeps Spark from adding a null check that title-cases every line.
+    is_named = title_case(F.col("spelling")).eqNullSafe(F.col("product_name"))
+    return spellings.where(F.col("spelling").isNotNull()).join(catalogue, is_named)
+
+
+def catalogued_lines(
+    product_half: DataFrame, price_half: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The paired lines that name a product, with its columns beside ``billed_id`` and ``price``."""
+    paired, spellings = concurrently(
+        products.sparkSession,
+        lambda: pair_lines(product_half, price_half),
+        lambda: materialize(catalogue_spellings(product_half, products)),
+    )
+    billed = paired.withColumnsRenamed({"product_name": "spelling", "product_id": "billed_id"})
+    return lookup(billed, spellings, ["spelling"], "inner")
+
+
+def with_standard_quantity(lines: DataFrame) -> DataFrame:
+    """Spell the unit of ``quantity`` in one way."""
+    return lines.withColumn("quantity", standards.quantity(F.col("quantity")))
+
+
+def clean_lines(catalogued: DataFrame) -> DataFrame:
+    """Distinct lines with one quantity unit and the catalogue's id, type and price."""
+    columns = ["order_id", "product_name", "quantity", "product_id", "product_type", "product_price"]
+    return with_standard_quantity(catalogued).select(*columns).distinct()
+
+
+def load_catalogued_lines(feeds: Feeds, products: DataFrame | None = None) -> DataFrame:
+    """Catalogued lines from the feeds, by the given product dimension or a newly built one."""
+    product_half, price_half, product_list = feeds.open(*LINE_FEEDS)
+    if products is None:
+        products = build_products(product_list)
+    return catalogued_lines(product_half, price_half, products)
+
+
+def load_lines(feeds: Feeds, products: DataFrame | None = None) -> DataFrame:
+    """The cleaned lines that the order dimension and the fact share."""
+    return clean_lines(load_catalogued_lines(feeds, products)).drop("product_type")
+
+
+def line_items_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the product and price halves of the order lines together by position."""
+    return pair_lines(*Feeds(spark, data_dir).open("line_item_products", "line_item_prices"))
+
+
+def line_items_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the cleaned order lines: catalogue ids and prices, one quantity unit, no repeats."""
+    return Store(spark, output_dir)[LINES_TABLE].replace(load_lines(Feeds(spark, data_dir)))

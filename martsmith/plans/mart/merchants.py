@@ -1,0 +1,82 @@
+"""Cleaned merchants and the merchant dimension."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.functions import standards
+from martsmith.functions.times import parse_time
+from martsmith.operators.duplicates import keep_first
+from martsmith.operators.joins import having_match
+from martsmith.plans.mart.schemas import publish, published_names
+from martsmith.session import concurrently
+from martsmith.sinks.tables import Store
+from martsmith.sinks.warehouse import Warehouse
+from martsmith.sources.feeds import Feeds
+
+log = logging.getLogger(__name__)
+
+
+def widen_merchant_ids(df: DataFrame) -> DataFrame:
+    """Bring ``merchant_id`` to five digits, so that both spellings of an id compare equal."""
+    return df.withColumn("merchant_id", standards.merchant_id(F.col("merchant_id")))
+
+
+def clean_merchant_details(records: DataFrame) -> DataFrame:
+    """Standardise everything in merchant records but the id."""
+    return records.withColumns(
+        {
+            "creation_date": parse_time(F.col("creation_date")),
+            "name": standards.merchant_name(F.col("name")),
+            "street": standards.street(F.col("street")),
+            "city": standards.city(F.col("city")),
+            "country": standards.merchant_country(F.col("country")),
+            "contact_number": standards.phone(F.col("contact_number")),
+        }
+    )
+
+
+def clean_merchants(records: DataFrame) -> DataFrame:
+    """The first record of each merchant, standardised."""
+    first = keep_first(widen_merchant_ids(records), ["merchant_id"], ["row_no"])
+    return clean_merchant_details(first.drop("row_no"))
+
+
+def build_merchants(records: DataFrame, order_merchants: DataFrame) -> DataFrame:
+    """The cleaned merchants that handled at least one order."""
+    active = having_match(
+        clean_merchants(records), widen_merchant_ids(order_merchants), ["merchant_id"]
+    )
+    return published_names(active, "MERCHANT_")
+
+
+def load_merchants(feeds: Feeds) -> DataFrame:
+    """The merchant dimension straight from the feeds, with nothing stored."""
+    return build_merchants(*feeds.open("merchant_data", "order_merchants"))
+
+
+def merchants_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardise all merchants, with or without orders, keeping the first record of each."""
+    return clean_merchants(Feeds(spark, data_dir)["merchant_data"])
+
+
+def merchant_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build and publish the merchant dimension: cleaned merchants that have orders."""
+    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
+    merchants, records = load_merchants(feeds), feeds["merchant_data"]
+    stored, before, after = concurrently(
+        spark,
+        lambda: publish("merchant_dimension", merchants, store, warehouse),
+        records.count,
+        widen_merchant_ids(records).select("merchant_id").distinct().count,
+    )
+    log.info("merchant_dimension: %d records before and %d after dropping repeats", before, after)
+    return stored

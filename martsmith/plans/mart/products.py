@@ -1,0 +1,49 @@
+"""The product dimension."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.functions import standards
+from martsmith.functions.money import to_price
+from martsmith.functions.text import title_case
+from martsmith.operators.duplicates import keep_first, with_original
+from martsmith.plans.mart.schemas import publish
+from martsmith.sinks.tables import Store
+from martsmith.sinks.warehouse import Warehouse
+from martsmith.sources.feeds import Feeds
+
+
+def first_listings(product_list: DataFrame) -> DataFrame:
+    """The first catalogue row of each title-cased name, otherwise raw."""
+    titled = product_list.withColumn("product_name", title_case(F.col("product_name")))
+    return keep_first(titled, ["product_name"], ["row_no"])
+
+
+def build_products(product_list: DataFrame) -> DataFrame:
+    """One row per product name, with a standard type and a price in cents.
+
+    Later holders of an id get the next number. That can collide again, so the name is the key.
+    """
+    products = with_original(first_listings(product_list), "first_holder", ["product_id"], "row_no")
+    product_id = F.col("product_id")
+    return products.select(
+        F.when(F.col("first_holder").isNull(), product_id)
+        .otherwise(standards.next_product_id(product_id))
+        .alias("PRODUCT_ID"),
+        F.col("product_name").alias("PRODUCT_NAME"),
+        standards.product_type(F.col("product_type")).alias("PRODUCT_TYPE"),
+        to_price(F.col("price")).alias("PRODUCT_PRICE"),
+    )
+
+
+def product_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build and publish the product dimension from the catalogue."""
+    products = build_products(Feeds(spark, data_dir)["product_list"])
+    return publish("product_dimension", products, Store(spark, output_dir), warehouse)

@@ -1,0 +1,110 @@
+"""The published tables of the mart and how one is published."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from martsmith.functions.money import PRICE
+from martsmith.operators.columns import Schema, conform
+from martsmith.sinks.tables import Store
+from martsmith.sinks.warehouse import Warehouse
+
+FACT_TABLE = "transaction_fact_table"
+
+# The first column of each table is its id.
+MART_SCHEMAS: dict[str, Schema] = {
+    "campaign_dimension": {
+        "CAMPAIGN_ID": "string",
+        "CAMPAIGN_NAME": "string",
+        "CAMPAIGN_DESCRIPTION": "string",
+        "CAMPAIGN_DISCOUNT": "string",
+    },
+    "product_dimension": {
+        "PRODUCT_ID": "string",
+        "PRODUCT_NAME": "string",
+        "PRODUCT_TYPE": "string",
+        "PRODUCT_PRICE": PRICE,
+    },
+    "user_dimension": {
+        "USER_ID": "string",
+        "USER_CREATION_DATE": "timestamp_ntz",
+        "USER_NAME": "string",
+        "USER_STREET": "string",
+        "USER_STATE": "string",
+        "USER_CITY": "string",
+        "USER_COUNTRY": "string",
+        "USER_BIRTHDATE": "timestamp_ntz",
+        "USER_GENDER": "string",
+        "USER_DEVICE_ADDRESS": "string",
+        "USER_TYPE": "string",
+        "USER_CREDIT_CARD_NUMBER": "string",
+        "USER_ISSUING_BANK": "string",
+        "USER_JOB_TITLE": "string",
+        "USER_JOB_LEVEL": "string",
+    },
+    "merchant_dimension": {
+        "MERCHANT_ID": "string",
+        "MERCHANT_CREATION_DATE": "timestamp_ntz",
+        "MERCHANT_NAME": "string",
+        "MERCHANT_STREET": "string",
+        "MERCHANT_STATE": "string",
+        "MERCHANT_CITY": "string",
+        "MERCHANT_COUNTRY": "string",
+        "MERCHANT_CONTACT_NUMBER": "string",
+    },
+    "staff_dimension": {
+        "STAFF_ID": "string",
+        "STAFF_NAME": "string",
+        "STAFF_JOB_LEVEL": "string",
+        "STAFF_STREET": "string",
+        "STAFF_STATE": "string",
+        "STAFF_CITY": "string",
+        "STAFF_COUNTRY": "string",
+        "STAFF_CONTACT_NUMBER": "string",
+        "STAFF_CREATION_DATE": "timestamp_ntz",
+    },
+    "order_dimension": {
+        "ORDER_ID": "string",
+        "ORDER_ESTIMATED_ARRIVAL": "string",
+        "ORDER_TRANSACTION_DATE": "timestamp_ntz",
+        "ORDER_DELAYS_IN_DAYS": "int",
+        "ORDER_AVAILED": "string",
+    },
+    FACT_TABLE: {
+        "ORDER_ID": "string",
+        "PRODUCT_ID": "string",
+        "PRODUCT_NAME": "string",
+        "USER_ID": "string",
+        "MERCHANT_ID": "string",
+        "STAFF_ID": "string",
+        "CAMPAIGN_ID": "string",
+        "PRODUCT_PRICE": PRICE,
+        "QUANTITY": "string",
+    },
+}
+
+
+def id_column(table: str) -> str:
+    """The column that identifies a member of a dimension, or the order of a fact row."""
+    return next(iter(MART_SCHEMAS[table]))
+
+
+def published_names(df: DataFrame, prefix: str) -> DataFrame:
+    """Rename every column to upper case with the dimension's prefix: name becomes USER_NAME."""
+    return df.toDF(*(prefix + name.upper().removeprefix(prefix) for name in df.columns))
+
+
+def publish(
+    table: str,
+    df: DataFrame,
+    store: Store,
+    warehouse: Warehouse | None = None,
+    notes: Mapping | None = None,
+) -> DataFrame:
+    """Replace a mart table in the store, and in the warehouse if given; return what was stored."""
+    stored = store[table].replace(conform(df, MART_SCHEMAS[table], table), notes=notes)
+    if warehouse:
+        warehouse.replace(table, stored)
+    return stored

@@ -1,0 +1,48 @@
+"""The staff dimension."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.functions import standards
+from martsmith.functions.times import parse_time
+from martsmith.operators.duplicates import keep_first
+from martsmith.plans.intake.records import take_in
+from martsmith.plans.mart.schemas import publish, published_names
+from martsmith.sinks.tables import Store
+from martsmith.sinks.warehouse import Warehouse
+from martsmith.sources.deliveries import STAFF_FILES, read_accepted
+from martsmith.sources.feeds import Feeds
+
+
+def build_staff(records: DataFrame) -> DataFrame:
+    """The first delivered record of each staff id, standardised."""
+    first = keep_first(records, ["staff_id"], ["file_no", "record_no"])
+    staff = first.select(*STAFF_FILES.columns).withColumns(
+        {
+            "street": standards.street(F.col("street")),
+            "city": standards.city(F.col("city")),
+            "country": standards.staff_country(F.col("country")),
+            "contact_number": standards.phone(F.col("contact_number")),
+            "creation_date": parse_time(F.col("creation_date")),
+        }
+    )
+    return published_names(staff, "STAFF_")
+
+
+def load_staff(feeds: Feeds) -> DataFrame:
+    """The staff dimension straight from the feeds, with nothing stored."""
+    return build_staff(read_accepted(feeds["feed_files"], STAFF_FILES))
+
+
+def staff_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build and publish the staff dimension from HTML exports."""
+    store = Store(spark, output_dir)
+    records = take_in(Feeds(spark, data_dir), store, STAFF_FILES)
+    return publish("staff_dimension", build_staff(records), store, warehouse)

@@ -1,0 +1,90 @@
+"""Customer profiles and the user dimension."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.functions import standards
+from martsmith.functions.times import parse_time
+from martsmith.operators.duplicates import keep_first
+from martsmith.operators.joins import lookup
+from martsmith.operators.rekeying import rekey_repeats
+from martsmith.plans.mart.schemas import MART_SCHEMAS, publish, published_names
+from martsmith.session import materialize
+from martsmith.sinks.tables import Store
+from martsmith.sinks.warehouse import Warehouse
+from martsmith.sources.feeds import Feeds
+
+log = logging.getLogger(__name__)
+
+USER_FEEDS = ("user_data", "user_credit_card", "user_job")
+USER_PREFIX = "USER"
+
+# Ids are shared, so it takes the name as well to tell people apart.
+PERSON = ["user_id", "name"]
+
+
+def clean_profiles(profiles: DataFrame) -> DataFrame:
+    """Profiles with parsed dates and standard streets, cities and countries."""
+    return profiles.withColumns(
+        {
+            "creation_date": parse_time(F.col("creation_date")),
+            "birthdate": parse_time(F.col("birthdate")),
+            "street": standards.street(F.col("street")),
+            "city": standards.city(F.col("city")),
+            "country": standards.user_country(F.col("country")),
+        }
+    )
+
+
+def complete_profiles(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The cleaned profiles that have both a card and a job, with the first of each."""
+    first_cards = keep_first(cards, PERSON, ["row_no"]).drop("row_no")
+    first_jobs = keep_first(jobs, PERSON, ["row_no"]).drop("row_no")
+    people = lookup(profiles, first_cards.join(first_jobs, PERSON), PERSON, "inner")
+    return clean_profiles(people).withColumns(
+        {
+            "credit_card_number": standards.card_number(F.col("credit_card_number")),
+            "job_level": standards.job_level(F.col("job_title"), F.col("job_level")),
+        }
+    )
+
+
+def build_users(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The user dimension, with the profile's place in its feed as ``source_row_no``.
+
+    Cards and jobs are matched on the old id, so a customer who gets a new id keeps them.
+    """
+    rekeyed = rekey_repeats(profiles, "user_id", "row_no", USER_PREFIX)
+    users = complete_profiles(rekeyed.rows, cards, jobs).withColumn("user_id", F.col("new_id"))
+    return published_names(users, "USER_").select(
+        F.col("USER_ROW_NO").alias("source_row_no"), *MART_SCHEMAS["user_dimension"]
+    )
+
+
+def load_first_holders(feeds: Feeds) -> DataFrame:
+    """The users of the dimension who kept their id: those whom an order's user id points to."""
+    profiles, cards, jobs = feeds.open(*USER_FEEDS)
+    return complete_profiles(keep_first(profiles, ["user_id"], ["row_no"]), cards, jobs)
+
+
+def user_profiles_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardise the dates, streets, cities and countries of all customer profiles."""
+    return clean_profiles(Feeds(spark, data_dir)["user_data"])
+
+
+def user_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build and publish the user dimension, giving later holders of an id an unused one."""
+    users = materialize(build_users(*Feeds(spark, data_dir).open(*USER_FEEDS)))
+    stored = publish("user_dimension", users, Store(spark, output_dir), warehouse)
+    is_unique = stored.groupBy("USER_ID").count().where(F.col("count") > 1).isEmpty()
+    log.info("user_dimension: USER_ID is %s", "unique" if is_unique else "not unique")
+    return users

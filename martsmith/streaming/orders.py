@@ -1,0 +1,68 @@
+"""Streams of orders: taken in from files, freed of copies, and turned into fact rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martsmith.plans.intake.records import order_records
+from martsmith.plans.mart.fact import add_buyers, store_order_lines
+from martsmith.sinks.quarantine import OUTCOME, accepted, with_outcome
+from martsmith.sinks.tables import Store
+from martsmith.sources.feeds import Feeds
+from martsmith.streaming.runner import append_batch, catch_up, has_batch
+
+
+def stream_order_file_intake(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Take in order files of all formats as they are delivered; rejects go to the quarantine."""
+    table = Store(spark, output_dir)["streamed_order_records"]
+    files = Feeds(spark, data_dir).stream("feed_files", files_per_batch)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        append_batch(table, with_outcome(order_records(batch)), batch_id, OUTCOME)
+
+    return accepted(catch_up(files, table, take_in))
+
+
+def stream_order_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Drop re-sent copies from the order stream, however late, and let corrections through."""
+    table = Store(spark, output_dir)["distinct_orders"]
+    orders = (
+        Feeds(spark, data_dir)
+        .stream("order_data", files_per_batch)
+        .select("order_id", "user_id", "estimated_arrival", "transaction_date")
+        .dropna(subset=["order_id"])
+    )
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            # The state only learns of a repeated batch's rows if they are computed.
+            batch.write.format("noop").mode("append").save()
+        append_batch(table, batch, batch_id)
+
+    return catch_up(orders.dropDuplicates(), table, append_new, large_state=True)
+
+
+def stream_transaction_fact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Append fact rows as orders arrive, in place of the hourly rebuild."""
+    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
+    order_lines, table = store_order_lines(feeds, store), store["streamed_fact"]
+
+    def append_facts(orders: DataFrame, batch_id: int) -> None:
+        append_batch(table, add_buyers(order_lines, orders), batch_id)
+
+    return catch_up(feeds.stream("order_data", files_per_batch), table, append_facts)
