@@ -1,3 +1,10 @@
 """A marketplace data mart on Spark: raw department feeds in, a star schema and its reports out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -71,7 +71,7 @@ def with_occurrence_number(
 
 def consecutive_runs(df: DataFrame, number: str, labels: Sequence[str] = ()) -> DataFrame:
     """Merge distinct integers into maximal runs, ``first`` to ``last``, of equal ``labels``."""
-    numbered = number_rows(df, [number]).rows
+    numbered = number_rows(df, [*labels, number]).rows
     return (
         numbered.groupBy(*labels, (F.col(number) - F.col("position")).alias("_run"))
         .agg(F.min(number).alias("first"), F.max(number).alias("last"))

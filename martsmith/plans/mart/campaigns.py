@@ -31,6 +31,16 @@ def build_campaigns(records: DataFrame) -> DataFrame:
     return add_member(published_names(campaigns, "CAMPAIGN_"), NO_CAMPAIGN)
 
 
+def campaign_discounts(campaigns: DataFrame) -> DataFrame:
+    """One row per ``campaign_id`` of the dimension with its largest ``discount_percent``."""
+    percent = standards.discount_percent(F.col("CAMPAIGN_DISCOUNT"))
+    return (
+        campaigns.dropna(subset=["CAMPAIGN_ID"])
+        .groupBy(F.col("CAMPAIGN_ID").alias("campaign_id"))
+        .agg(F.max(percent).alias("discount_percent"))
+    )
+
+
 def load_campaigns(feeds: Feeds) -> DataFrame:
     """The campaign dimension straight from the feeds, with nothing stored."""
     return build_campaigns(read_accepted(feeds["feed_files"], CAMPAIGN_FILES))

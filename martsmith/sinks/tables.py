@@ -137,3 +137,8 @@ class Store:
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
+
+    def tables(self) -> list[Table]:
+        """All tables in the folder."""
+        names = StoragePath(self.spark, self.folder).names()
+        return [self[name] for name in names if not name.startswith(("_", "."))]

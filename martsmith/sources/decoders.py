@@ -4,7 +4,6 @@ import html
 import io
 import posixpath
 import re
-import sys
 import zipfile
 import zlib
 from collections.abc import Callable
@@ -12,14 +11,10 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# These functions travel with the task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Rows = list[list[str | None]]
 
 _DAMAGED_FILE = (

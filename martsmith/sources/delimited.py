@@ -1,43 +1,88 @@
-"""Comma- and tab-separated text that is held in a column, one file per value."""
+"""Comma- and tab-separated text.
+
+A quote at the start of a field opens text that may hold separators, line breaks and doubled
+quotes. A byte order mark and empty lines are skipped, and empty fields are null.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.arrays import let
+from martsmith.operators.joins import stack
+from martsmith.operators.ordering import with_total_before
 from martsmith.sources.grids import headed_grid
 
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+
 # All quantifiers are possessive: matching takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
 def delimited_grid(text: Column, separator: str) -> Column:
-    """Split a file into a grid; null if it ends inside quotes.
+    """Split a whole file into a grid; null if it ends inside quotes."""
+    field = _field(separator, closed=False)
+    record = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({field}(?:{separator}{field})*+)"
+
+    def rows(records: Column) -> Column:
+        # An open quote swallows the rest of the file, so only the last record can hold one.
+        last = F.coalesce(F.try_element_at(records, F.lit(-1)), F.lit(""))
+        split = F.transform(records, lambda each: split_record(each, separator))
+        return F.when(is_one_record(last, separator), split)
+
+    return headed_grid(let(F.regexp_extract_all(text, F.lit(record), 1), rows))
+
+
+def split_record(record: Column, separator: str) -> Column:
+    """The values of one record."""
+    field = F.lit(f"{separator}({_field(separator, closed=False)})")
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), field, 1)
+    values = F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
+        F.split(record, separator)
+    )
+    return F.transform(values, lambda value: F.when(value != "", value))
 
-    A quote at the start of a field opens text that may hold separators, line breaks and doubled
-    quotes. A byte order mark and empty lines are skipped, and empty fields are null.
+
+def is_one_record(text: Column, separator: str) -> Column:
+    """Whether text is a single record in which all quotes are closed."""
+    field = _field(separator, closed=True)
+    return text.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line is the first or the last of a record that spans several."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def join_broken_records(lines: DataFrame, file: str, order: Sequence[str]) -> DataFrame:
+    """Turn the lines of files of any size, in ``value``, into records, without a task per file.
+
+    Lines with an odd number of quotes alternately open and close a record, so a running count of
+    them tells each line which record it is part of. A record takes the ``order`` of its first line.
     """
-    mark = rf"\x{{{ord(separator):x}}}"
-    plain = rf"(?:[^{mark}\r\n]++|\r(?!\n))*+"
-    field = rf'(?:"{_QUOTED_TEXT}"?+)?+{plain}'
-    closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!")){plain}'
-    record = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({field}(?:{mark}{field})*+)"
-
-    def fields(line: Column) -> Column:
-        quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{mark}({field})"), 1)
-        values = F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(
-            F.split(line, mark)
+    line, is_odd = F.col("value"), has_odd_quotes(F.col("value"))
+    counted = with_total_before(lines, "_odd", is_odd.cast("int"), [file], order)
+    is_part = is_odd | (F.col("_odd") % 2 == 1)
+    joined = (
+        counted.where(is_part)
+        .groupBy(file, F.shiftright("_odd", 1))
+        .agg(F.sort_array(F.collect_list(F.struct(*order, line))).alias("parts"))
+        .select(
+            file,
+            *(F.col("parts")[0][column].alias(column) for column in order),
+            F.array_join("parts.value", "\n").alias("value"),
         )
-        return F.transform(values, lambda value: F.when(value != "", value))
+    )
+    records = stack([counted.where(~is_part).select(file, *order, line), joined])
+    return records.withColumn("value", F.regexp_replace(line, r"\r\z", "")).where(line != "")
 
-    def rows(lines: Column) -> Column:
-        # An open quote swallows the rest of the file, so only the last record can hold one.
-        last = F.coalesce(F.try_element_at(lines, F.lit(-1)), F.lit(""))
-        is_complete = last.rlike(rf"\A{closed_field}(?:{mark}{closed_field})*+\z")
-        return F.when(is_complete, F.transform(lines, fields))
 
-    return headed_grid(let(F.regexp_extract_all(text, F.lit(record), 1), rows))
+def _field(separator: str, closed: bool) -> str:
+    opening = rf'(?:"{_QUOTED_TEXT}"|(?!"))' if closed else rf'(?:"{_QUOTED_TEXT}"?+)?+'
+    return rf"{opening}(?:[^{separator}\r\n]++|\r(?!\n))*+"
 
 
 def _unquote(field: Column) -> Column:

@@ -137,7 +137,9 @@ class Feeds:
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(self._as_stored(feed).schema)
+        # By default Spark would skip a file that is dated a week before the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = reader.schema(self._as_stored(feed).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only through a pattern; this one matches a folder as well.

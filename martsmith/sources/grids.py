@@ -29,4 +29,5 @@ def headed_grid(rows: Column) -> Column:
 
 def cell(header: Column, cells: Column, name: str) -> Column:
     """A record's value under the first column called ``name``; null if either is missing."""
-    return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
+    names = header if name else F.transform(header, lambda each: F.coalesce(each, F.lit("")))
+    return F.get(cells, (F.array_position(names, name) - 1).cast("int"))
