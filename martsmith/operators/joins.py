@@ -53,18 +53,16 @@ def lacking_match(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, other.select(*on).distinct(), on, "left_anti")
 
 
-def left_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left outer join for keys that may repeat heavily on either side.
+def with_missing_keys(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``table`` plus one empty row for each non-null key of ``wanted`` that it lacks.
 
-    Keys that ``right`` lacks get one empty row there, which makes the join an inner one.
+    An inner join with the result acts as a left outer join whose keys may be hot on either side.
     """
-    keys = _key_sides(left, right, on)
-    padded = stack([right, keys.where(~F.col("_in_right")).select(*on)])
-    return stack([left.join(padded, list(on)), _without_key(left, on)])
+    return stack([table, _key_sides(wanted, table, on).where(~F.col("_in_right")).select(*on)])
 
 
 def full_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A full outer join for keys that may repeat heavily on either side."""
+    """A full outer join for keys that may be hot on either side: both get the keys they lack."""
     keys = _key_sides(left, right, on)
     one_sided = keys.where(F.col("_in_left") != F.col("_in_right"))
     padded_left = stack([left, one_sided.where("_in_right").select(*on)])

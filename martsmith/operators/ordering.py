@@ -14,16 +14,75 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-PIECES_PER_PARTITION = 3
-SAMPLED_ROWS_PER_PIECE = 12
+from martsmith.session import shuffle_partitions
+
+# There is one piece per shuffle partition, or fewer if they would be smaller than this.
+SMALL_PIECE_ROWS = 20_000
+MIN_PIECES = 4
+SAMPLED_ROWS_PER_PIECE = 50
 
 _PIECE = "_piece"
 
 
+class _Cuts:
+    """Keys that divide a table's sort order evenly, and ``rows``, the size of the table.
+
+    The size of the sample behind them follows the number of pieces, not the data.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str]):
+        self._key = F.struct(*columns)
+        self.rows = df.count()
+        pieces = min(shuffle_partitions(df.sparkSession), max(MIN_PIECES, self.rows // SMALL_PIECE_ROWS))
+        wanted = pieces * SAMPLED_ROWS_PER_PIECE
+        keys = df.select(self._key.alias("key"))
+        sample = keys.sample(min(1.0, wanted / max(self.rows, 1)), seed=0)
+        sampled = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
+        cuts = [sampled[len(sampled) * cut // pieces][0] for cut in range(1, pieces) if sampled]
+        parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
+        self.keys = F.sort_array(parsed)
+        self.pieces = len(cuts) + 1
+
+    def label(self, df: DataFrame) -> DataFrame:
+        """Add each row's piece: the number of cuts at or below its key.
+
+        The binary search is unrolled into one projection per step, which Spark compiles; a lambda
+        would be interpreted, at many times the cost.
+        """
+        rows = df.withColumns({"_cuts": self.keys, "_key": self._key, _PIECE: F.lit(0)})
+        for bit in reversed(range((self.pieces - 1).bit_length() or 1)):
+            further = f"{_PIECE} + {1 << bit}"
+            step = f"if(get(_cuts, {further} - 1) <= _key, {further}, {_PIECE})"
+            rows = rows.withColumn(_PIECE, F.expr(step))
+        return rows.drop("_cuts", "_key")
+
+    def distribute(self, labelled: DataFrame) -> DataFrame:
+        """Give each piece a task of its own; hashing would pile several onto some."""
+        return labelled.repartitionById(self.pieces, _PIECE)
+
+
+class Numbering:
+    """The positions of a table's rows, from 0 without gaps. No two may be equal in ``order``."""
+
+    def __init__(self, df: DataFrame, order: Sequence[str]):
+        self._order = order
+        self._cuts = _Cuts(df, order)
+        self.size = self._cuts.rows
+        sizes = dict(self._cuts.label(df).groupBy(_PIECE).count().collect())
+        self._starts = [0, *accumulate(sizes.get(piece, 0) for piece in range(self._cuts.pieces))]
+
+    def add_to(self, df: DataFrame, name: str = "position") -> DataFrame:
+        """Add the position to the same rows, which may have gained or lost other columns since."""
+        start = F.from_json(F.lit(str(self._starts)), "array<long>")[F.col(_PIECE)]
+        place = F.row_number().over(Window.partitionBy(_PIECE).orderBy(*self._order))
+        pieces = self._cuts.distribute(self._cuts.label(df))
+        return pieces.select(*df.columns, (start + place - 1).alias(name))
+
+
 class Numbered(NamedTuple):
     """Rows with their positions, and how many there are."""
 
@@ -33,13 +92,8 @@ class Numbered(NamedTuple):
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> Numbered:
     """Number all rows from 0 without gaps. No two rows may be equal in ``order``."""
-    cuts, cut_count = _cut_points(df, order)
-    pieces = df.withColumn(_PIECE, _piece_of(F.struct(*order), cuts, cut_count))
-    sizes = dict(pieces.groupBy(_PIECE).count().collect())
-    starts = list(accumulate((sizes.get(piece, 0) for piece in range(cut_count + 1)), initial=0))
-    start = F.from_json(F.lit(str(starts)), "array<long>")[F.col(_PIECE)]
-    place = F.row_number().over(Window.partitionBy(_PIECE).orderBy(*order))
-    return Numbered(pieces.withColumn(name, start + place - 1).drop(_PIECE), starts[-1])
+    numbering = Numbering(df, order)
+    return Numbered(numbering.add_to(df, name), numbering.size)
 
 
 def with_total_before(
@@ -88,59 +142,25 @@ def _fold_earlier_rows(
     piece_summary: Column,
 ) -> DataFrame:
     """Add ``fold`` of a group's earlier rows in this piece (_inside) and before it (_carried)."""
-    cuts, cut_count = _cut_points(df, [*within, *order])
-    group, piece = F.struct(*within), F.col(_PIECE)
-    pieces = df.withColumn(_PIECE, _piece_of(F.struct(*within, *order), cuts, cut_count))
+    cuts = _Cuts(df, [*within, *order])
+    labelled, group, piece = cuts.label(df), F.struct(*within), F.col(_PIECE)
 
     # Only a group with a cut inside it spans pieces, so there are at most two summaries per cut.
-    cut_groups = df.sparkSession.range(0, 1, 1, 1).select(F.inline(cuts))
+    cut_keys = df.sparkSession.range(0, 1, numPartitions=1).select(F.inline(cuts.keys))
+    cut_groups = cut_keys.select(F.xxhash64(*within).alias("_cut_group"))
     carried = (
-        pieces.join(
-            F.broadcast(cut_groups.select(F.xxhash64(*within).alias("_cut_group"))),
-            F.xxhash64(*within) == F.col("_cut_group"),
-            "left_semi",
-        )
+        labelled.join(F.broadcast(cut_groups), F.xxhash64(*within) == F.col("_cut_group"), "semi")
         .groupBy(group.alias("_group"), piece.alias("_group_piece"))
-        .agg(piece_summary.alias("_carried"))
-        .withColumn("_carried", fold(F.col("_carried")).over(_earlier(["_group"], ["_group_piece"])))
+        .agg(piece_summary.alias("_summary"))
+        .withColumn("_carried", fold(F.col("_summary")).over(_earlier(["_group"], ["_group_piece"])))
     )
-    return pieces.withColumn("_inside", fold(value).over(_earlier([_PIECE, *within], order))).join(
-        F.broadcast(carried), (group == F.col("_group")) & (piece == F.col("_group_piece")), "left"
+    is_own = (group == F.col("_group")) & (piece == F.col("_group_piece"))
+    return (
+        cuts.distribute(labelled)
+        .withColumn("_inside", fold(value).over(_earlier([_PIECE, *within], order)))
+        .join(F.broadcast(carried), is_own, "left")
     )
 
 
 def _earlier(within: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _piece_count(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return PIECES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _cut_points(df: DataFrame, columns: Sequence[str]) -> tuple[Column, int]:
-    """A constant, sorted array of keys that divide ``df`` evenly, and its length.
-
-    The size of the sample follows the number of shuffle partitions, not the data.
-    """
-    piece_count = _piece_count(df.sparkSession)
-    wanted = piece_count * SAMPLED_ROWS_PER_PIECE
-    keys = df.select(F.struct(*columns).alias("key"))
-    sample = keys.sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
-    sampled = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
-    stride = max(1, len(sampled) // piece_count)
-    cuts = [key for (key,) in sampled[stride::stride]]
-    parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
-    return F.sort_array(parsed), len(cuts)
-
-
-def _piece_of(key: Column, cuts: Column, cut_count: int) -> Column:
-    """The number of cuts at or below ``key``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda found, stride: F.when(
-            F.try_element_at(cuts, found + stride) <= key, found + stride
-        ).otherwise(found),
-    )

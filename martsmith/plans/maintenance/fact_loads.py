@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import closed_map
-from martsmith.functions.times import moment, month_label, parse_time
+from martsmith.functions.times import moment
 from martsmith.operators.joins import lacking_match, stack
 from martsmith.operators.members import placeholders
+from martsmith.operators.months import MONTH, by_month
 from martsmith.plans.mart.fact import add_buyers, load_fact, store_order_lines
+from martsmith.plans.mart.orders import with_parsed_date
 from martsmith.plans.mart.refresh import RECIPES
 from martsmith.plans.mart.schemas import id_column, publish
 from martsmith.plans.mart.users import load_first_holders
@@ -43,12 +45,9 @@ def add_load(table: Table, order_lines: DataFrame, orders: DataFrame, load_no: i
     if table.notes().get("load_no", 0) >= load_no:
         log.info("load %d is already in %s", load_no, table.path)
         return
-    labels = {
-        "order_month": month_label(parse_time(F.col("transaction_date"))),
-        "load_no": F.lit(load_no),
-    }
-    rows = add_buyers(order_lines, orders.withColumns(labels), carried=tuple(labels))
-    table.append(rows.hint("rebalance", "order_month"), "order_month", {"load_no": load_no})
+    rows = add_buyers(order_lines, with_parsed_date(orders), carried=["transaction_date"])
+    monthly = by_month(rows, F.col("transaction_date")).drop("transaction_date")
+    table.append(monthly.withColumn("load_no", F.lit(load_no)), MONTH, {"load_no": load_no})
 
 
 def fact_incremental_load(

@@ -9,6 +9,7 @@ from martsmith.functions.times import month_label
 from martsmith.operators.counting import count_by_source
 from martsmith.operators.duplicates import keep_last
 from martsmith.operators.merging import upsert
+from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
 from martsmith.plans.mart.orders import with_parsed_date
 from martsmith.session import concurrently, materialize
@@ -17,7 +18,6 @@ from martsmith.sinks.tables import Store, Table
 from martsmith.sources.feeds import Feeds
 
 ORDER_VALUES = ["user_id", "estimated_arrival", "transaction_date"]
-MONTH = "order_month"
 
 
 def current_orders(order_data: DataFrame) -> DataFrame:
@@ -58,11 +58,6 @@ def merge_orders(table: Table, changes: DataFrame) -> DataFrame:
     return merged.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
 
 
-def by_month(orders: DataFrame) -> DataFrame:
-    """Add the month and arrange rows for writing by it; a large month is split over tasks."""
-    return orders.withColumn(MONTH, month_label(F.col("transaction_date"))).hint("rebalance", MONTH)
-
-
 def rewrite_months(table: Table, changes: DataFrame) -> list[str]:
     """Apply ``changes`` to a table stored by month and return the months that were rewritten."""
     target = table.read()
@@ -70,15 +65,17 @@ def rewrite_months(table: Table, changes: DataFrame) -> list[str]:
         classify_changes(target, changes).where(F.col("merge_action") != "unchanged")
     )
     left_month = F.when(F.col("before").isNotNull(), month_label(F.col("before.transaction_date")))
-    months = F.array_compact(F.array(month_label(F.col("transaction_date")), left_month))
-    # The calendar bounds this list, not the number of orders.
-    touched = [month for (month,) in effective.select(F.explode(months)).distinct().collect()]
+    touched = distinct_months(effective, month_label(F.col("transaction_date")), left_month)
     if touched:
         rows = upsert(target.where(F.col(MONTH).isin(touched)).drop(MONTH), effective, ["order_id"])
-        table.replace_partitions(by_month(rows), MONTH, touched)
+        table.replace_partitions(_by_order_month(rows), MONTH, touched)
     return touched
 
 
+def _by_order_month(orders: DataFrame) -> DataFrame:
+    return by_month(orders, F.col("transaction_date"))
+
+
 def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered order files into ``current_orders``, which starts from the order feed."""
     feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
@@ -99,7 +96,7 @@ def order_month_rewrite(
     table = store["orders_by_month"]
     before, changes = concurrently(
         spark,
-        lambda: table.read_or_create(lambda: by_month(current_orders(feeds["order_data"])), MONTH),
+        lambda: table.read_or_create(lambda: _by_order_month(current_orders(feeds["order_data"])), MONTH),
         lambda: take_in_changes(feeds, store),
     )
     touched = rewrite_months(table, changes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions import standards
-from martsmith.operators.joins import left_outer_join
+from martsmith.operators.joins import with_missing_keys
 from martsmith.plans.mart.bridge import ASSIGNMENT, build_bridge
 from martsmith.plans.mart.lines import LINE_FEEDS, load_lines
 from martsmith.plans.mart.schemas import FACT_TABLE, MART_SCHEMAS, publish
@@ -24,8 +24,10 @@ FACT_FEEDS = (*LINE_FEEDS, "order_merchants", "order_data", "campaign_transactio
 
 def handling_keys(order_merchants: DataFrame, campaign_use: DataFrame) -> DataFrame:
     """Each bridge row with each campaign of its order, or with the 'No Campaign' key."""
-    bridge = build_bridge(order_merchants).select(*ASSIGNMENT).dropna(subset=["order_id"])
-    keys = left_outer_join(bridge, campaign_use.select("order_id", "campaign_id"), ["order_id"])
+    campaigns = with_missing_keys(
+        campaign_use.select("order_id", "campaign_id"), order_merchants, ["order_id"]
+    )
+    keys = build_bridge(order_merchants).select(*ASSIGNMENT).join(campaigns, "order_id")
     return keys.withColumn("campaign_id", standards.campaign_id(F.col("campaign_id")))
 
 

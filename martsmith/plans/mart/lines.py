@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions import standards
 from martsmith.functions.text import title_case
 from martsmith.operators.joins import lookup, positional_join
-from martsmith.plans.mart.products import build_products
+from martsmith.operators.ordering import Numbering
+from martsmith.plans.mart.products import build_catalogue
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
@@ -17,63 +20,79 @@ LINE_FEEDS = ("line_item_products", "line_item_prices", "product_list")
 LINES_TABLE = "line_items_clean"
 
 
-def pair_lines(product_half: DataFrame, price_half: DataFrame) -> DataFrame:
-    """Join the halves by their place in the feeds, as they share no line key."""
-    return positional_join(product_half, price_half, ["row_no"], "line_no")
-
-
-def catalogue_spellings(product_half: DataFrame, products: DataFrame) -> DataFrame:
-    """Each raw ``spelling`` on the lines that names a product, with that product's columns.
+class CataloguedLines(NamedTuple):
+    """The paired lines that name a product, and the products they name.
 
-    Title-casing each distinct spelling once is far cheaper than title-casing every line.
+    The lines are the largest table by far, so they cross shuffles with just a ``product_no``
+    beside their ``order_id``, ``quantity``, ``billed_id`` and ``price``.
     """
-    spellings = product_half.select(F.col("product_name").alias("spelling")).distinct()
-    catalogue = products.toDF(*(name.lower() for name in products.columns))
-    # A null-safe comparison keeps Spark from adding a null check that title-cases every line.
-    is_named = title_case(F.col("spelling")).eqNullSafe(F.col("product_name"))
-    return spellings.where(F.col("spelling").isNotNull()).join(catalogue, is_named)
 
+    rows: DataFrame
+    catalogue: DataFrame
 
-def catalogued_lines(
-    product_half: DataFrame, price_half: DataFrame, products: DataFrame
-) -> DataFrame:
-    """The paired lines that name a product, with its columns beside ``billed_id`` and ``price``."""
-    paired, spellings = concurrently(
-        products.sparkSession,
-        lambda: pair_lines(product_half, price_half),
-        lambda: materialize(catalogue_spellings(product_half, products)),
-    )
-    billed = paired.withColumnsRenamed({"product_name": "spelling", "product_id": "billed_id"})
-    return lookup(billed, spellings, ["spelling"], "inner")
+    def with_products(self, df: DataFrame) -> DataFrame:
+        """Replace ``product_no`` by the product's id, name, type and price."""
+        return lookup(df, self.catalogue, ["product_no"], "inner").drop("product_no")
 
+    def distinct(self) -> DataFrame:
+        """Each order's different products and quantities, described by the catalogue."""
+        lines = self.with_products(self.rows.select("order_id", "product_no", "quantity").distinct())
+        return lines.select(
+            "order_id", "product_name", "quantity", "product_id", "product_type", "product_price"
+        )
 
-def with_standard_quantity(lines: DataFrame) -> DataFrame:
-    """Spell the unit of ``quantity`` in one way."""
-    return lines.withColumn("quantity", standards.quantity(F.col("quantity")))
 
+def catalogue_spellings(product_half: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each raw ``spelling`` on the lines that names a product, with that product's columns.
 
-def clean_lines(catalogued: DataFrame) -> DataFrame:
-    """Distinct lines with one quantity unit and the catalogue's id, type and price."""
-    columns = ["order_id", "product_name", "quantity", "product_id", "product_type", "product_price"]
-    return with_standard_quantity(catalogued).select(*columns).distinct()
+    Title-casing each distinct spelling once is far cheaper than title-casing every line.
+    """
+    spellings = product_half.select(F.col("product_name").alias("spelling")).dropna().distinct()
+    # A null-safe comparison keeps Spark from adding a null check that title-cases every line.
+    return spellings.join(catalogue, title_case(F.col("spelling")).eqNullSafe(F.col("product_name")))
+
+
+def catalogue_lines(
+    product_half: DataFrame, price_half: DataFrame, catalogue: DataFrame
+) -> CataloguedLines:
+    """Pair the halves by position and keep the lines whose title-cased name is a product's."""
+    spellings, product_places, price_places = concurrently(
+        catalogue.sparkSession,
+        lambda: materialize(catalogue_spellings(product_half, catalogue)),
+        lambda: Numbering(product_half, ["row_no"]),
+        lambda: Numbering(price_half, ["row_no"]),
+    )
+    billed = product_half.withColumnsRenamed({"product_name": "spelling", "product_id": "billed_id"})
+    coded = billed.join(spellings.select("spelling", "product_no"), "spelling", "left")
+    prices = price_places.add_to(price_half).select(
+        "position", "price", standards.quantity(F.col("quantity")).alias("quantity")
+    )
+    rows = (
+        product_places.add_to(coded)
+        .where(F.col("product_no").isNotNull())
+        .join(prices, "position")
+        .select("order_id", "product_no", "quantity", "billed_id", "price")
+    )
+    return CataloguedLines(rows, spellings.drop("spelling").distinct())
 
 
-def load_catalogued_lines(feeds: Feeds, products: DataFrame | None = None) -> DataFrame:
-    """Catalogued lines from the feeds, by the given product dimension or a newly built one."""
+def load_catalogued_lines(feeds: Feeds, catalogue: DataFrame | None = None) -> CataloguedLines:
+    """Catalogued lines from the feeds, by the given catalogue or a newly built one."""
     product_half, price_half, product_list = feeds.open(*LINE_FEEDS)
-    if products is None:
-        products = build_products(product_list)
-    return catalogued_lines(product_half, price_half, products)
+    if catalogue is None:
+        catalogue = build_catalogue(product_list)
+    return catalogue_lines(product_half, price_half, catalogue)
 
 
-def load_lines(feeds: Feeds, products: DataFrame | None = None) -> DataFrame:
+def load_lines(feeds: Feeds, catalogue: DataFrame | None = None) -> DataFrame:
     """The cleaned lines that the order dimension and the fact share."""
-    return clean_lines(load_catalogued_lines(feeds, products)).drop("product_type")
+    return load_catalogued_lines(feeds, catalogue).distinct().drop("product_type")
 
 
 def line_items_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the product and price halves of the order lines together by position."""
-    return pair_lines(*Feeds(spark, data_dir).open("line_item_products", "line_item_prices"))
+    halves = Feeds(spark, data_dir).open("line_item_products", "line_item_prices")
+    return positional_join(*halves, ["row_no"], "line_no")
 
 
 def line_items_clean(

@@ -9,7 +9,7 @@ from martsmith.functions import standards
 from martsmith.functions.money import to_price
 from martsmith.functions.text import title_case
 from martsmith.operators.duplicates import keep_first, with_original
-from martsmith.plans.mart.schemas import publish
+from martsmith.plans.mart.schemas import publish, published_names
 from martsmith.sinks.tables import Store
 from martsmith.sinks.warehouse import Warehouse
 from martsmith.sources.feeds import Feeds
@@ -21,23 +21,36 @@ def first_listings(product_list: DataFrame) -> DataFrame:
     return keep_first(titled, ["product_name"], ["row_no"])
 
 
-def build_products(product_list: DataFrame) -> DataFrame:
-    """One row per product name, with a standard type and a price in cents.
+def build_catalogue(product_list: DataFrame) -> DataFrame:
+    """One row per product name, with a standard type, a price in cents and a ``product_no``.
 
-    Later holders of an id get the next number. That can collide again, so the name is the key.
+    Later holders of an id get the next number. That can collide again, so the id is not a key.
     """
     products = with_original(first_listings(product_list), "first_holder", ["product_id"], "row_no")
     product_id = F.col("product_id")
     return products.select(
+        F.col("row_no").alias("product_no"),
         F.when(F.col("first_holder").isNull(), product_id)
         .otherwise(standards.next_product_id(product_id))
-        .alias("PRODUCT_ID"),
-        F.col("product_name").alias("PRODUCT_NAME"),
-        standards.product_type(F.col("product_type")).alias("PRODUCT_TYPE"),
-        to_price(F.col("price")).alias("PRODUCT_PRICE"),
+        .alias("product_id"),
+        "product_name",
+        standards.product_type(F.col("product_type")).alias("product_type"),
+        to_price(F.col("price")).alias("product_price"),
     )
 
 
+def build_products(product_list: DataFrame) -> DataFrame:
+    """The catalogue under its published names."""
+    return published_names(build_catalogue(product_list).drop("product_no"), "PRODUCT_")
+
+
+def stored_catalogue(store: Store) -> DataFrame:
+    """The catalogue as the stored product dimension has it."""
+    products = store["product_dimension"].read()
+    catalogue = products.toDF(*(name.lower() for name in products.columns))
+    return catalogue.withColumn("product_no", F.monotonically_increasing_id())
+
+
 def product_dimension(
     spark: SparkSession,
     data_dir: str,

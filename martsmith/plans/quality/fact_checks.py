@@ -12,7 +12,7 @@ from martsmith.operators.joins import stack
 from martsmith.plans.mart.bridge import build_bridge
 from martsmith.plans.mart.campaigns import load_campaigns
 from martsmith.plans.mart.fact import FACT_FEEDS, load_fact
-from martsmith.plans.mart.lines import load_catalogued_lines, load_lines, with_standard_quantity
+from martsmith.plans.mart.lines import load_catalogued_lines, load_lines
 from martsmith.plans.mart.merchants import load_merchants
 from martsmith.plans.mart.orders import load_orders
 from martsmith.plans.mart.products import build_products
@@ -28,10 +28,9 @@ def order_multiplicities(feeds: Feeds) -> DataFrame:
     Counting first and multiplying later measures any blow-up without producing it.
     """
     feeds.open(*FACT_FEEDS)
-    lines = (
-        with_standard_quantity(load_catalogued_lines(feeds))
-        .groupBy("order_id", "product_name", "quantity", "product_price")
-        .agg(F.count("*").alias("copies"))
+    catalogued = load_catalogued_lines(feeds)
+    lines = catalogued.with_products(
+        catalogued.rows.groupBy("order_id", "product_no", "quantity").agg(F.count("*").alias("copies"))
     )
     sources = {
         "line_count": lines.select("order_id", "copies", "product_price"),
@@ -142,11 +141,10 @@ def fact_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fact rows whose keys are null, missing from their dimension or ambiguous there."""
     feeds = Feeds(spark, data_dir)
     feeds.open(*FEED_SCHEMAS)
-    products = build_products(feeds["product_list"])
-    lines = materialize(load_lines(feeds, products))
+    lines = materialize(load_lines(feeds))
     members = {
         "ORDER_ID": load_orders(feeds, lines),
-        "PRODUCT_ID": products,
+        "PRODUCT_ID": build_products(feeds["product_list"]),
         "USER_ID": load_first_holders(feeds).withColumnRenamed("user_id", "USER_ID"),
         "MERCHANT_ID": load_merchants(feeds),
         "STAFF_ID": load_staff(feeds),

@@ -55,4 +55,5 @@ def line_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what is lost when the catalogue's id and price replace those that were billed."""
-    return measure_price_deviation(load_catalogued_lines(Feeds(spark, data_dir)))
+    lines = load_catalogued_lines(Feeds(spark, data_dir))
+    return measure_price_deviation(lines.with_products(lines.rows))

@@ -37,5 +37,5 @@ def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that are bought together, and how much more often than by chance."""
     lines = load_catalogued_lines(Feeds(spark, data_dir))
-    pairs = frequent_pairs(lines, "order_id", "product_name", MIN_SHARED_ORDERS)
+    pairs = frequent_pairs(lines.with_products(lines.rows), "order_id", "product_name", MIN_SHARED_ORDERS)
     return pairs.toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b", "lift")

@@ -15,7 +15,7 @@ from martsmith.functions.times import parse_time
 from martsmith.operators.duplicates import keep_first
 from martsmith.operators.joins import lookup
 from martsmith.plans.mart.fact import FACT_FEEDS
-from martsmith.plans.mart.lines import clean_lines, load_catalogued_lines
+from martsmith.plans.mart.lines import load_catalogued_lines
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
 
@@ -53,7 +53,8 @@ def load_sales(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
     """The cleaned lines with ``units`` and ``amount``, and the order headers."""
     feeds.open(*FACT_FEEDS)
     lines = (
-        clean_lines(load_catalogued_lines(feeds))
+        load_catalogued_lines(feeds)
+        .distinct()
         .withColumn("units", standards.units(F.col("quantity")))
         .withColumn("amount", (F.col("product_price") * F.col("units")).cast(AMOUNT))
     )

@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.sinks.paths import StoragePath
+
 # Without this setting Spark leaves a hot join key in one task whenever the next operator could
 # reuse the join's partitioning, which is the case for every chain of joins on order_id.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -24,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +44,12 @@ def enable_hot_key_splitting(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_HOT_KEYS, "true")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
@@ -48,7 +58,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="martsmith-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -59,9 +68,16 @@ def new_scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any lost executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it outlives any lost executor.
+
+    It is written as Parquet rather than checkpointed, so Spark knows its true size when it decides
+    on a broadcast, and reads only the columns it needs. The new folder goes when the session does.
+    """
+    spark = df.sparkSession
+    folder = new_scratch_folder(spark)
+    df.write.options(**NO_SUCCESS_FILE).parquet(folder, mode="errorifexists")
+    StoragePath(spark, folder).remove_at_exit()
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

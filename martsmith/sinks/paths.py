@@ -32,6 +32,10 @@ class StoragePath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def remove_at_exit(self) -> None:
+        """Remove this folder when the application ends. Only for one that this run has made."""
+        self._files.deleteOnExit(self._path)
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:

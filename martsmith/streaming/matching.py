@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions import standards
-from martsmith.functions.times import parse_time
-from martsmith.operators.joins import stack
+from martsmith.functions.times import month_label, parse_time
+from martsmith.operators.joins import having_match, stack
+from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.operators.ordering import number_rows
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.tables import Store
@@ -58,12 +59,13 @@ def match_batch(store: Store, arrivals: DataFrame, batch_id: int) -> None:
     history = store["order_campaign_history"]
     if has_batch(history, batch_id):
         return
-    is_order = F.col("is_order")
+    is_order, time = F.col("is_order"), F.col("time")
     orders, offers = arrivals.where(is_order), arrivals.where(~is_order).distinct()
     earlier = arrivals.limit(0)
     if history.exists():
-        arrived_ids = arrivals.select("order_id").distinct()
-        earlier = materialize(history.read().join(arrived_ids, "order_id", "left_semi"))
+        reach = [month_label(time - MATCH_WINDOW), month_label(time + MATCH_WINDOW)]
+        nearby = history.read().where(F.col(MONTH).isin(distinct_months(arrivals, *reach)))
+        earlier = materialize(having_match(nearby, arrivals, ["order_id"]))
         offers = offers.join(earlier.where(~is_order), "row_no", "left_anti")
 
     matches = stack(
@@ -73,7 +75,7 @@ def match_batch(store: Store, arrivals: DataFrame, batch_id: int) -> None:
         ]
     )
     append_batch(store["order_campaign_matches"], matches, batch_id)
-    append_batch(history, stack([orders, offers]), batch_id)
+    append_batch(history, by_month(stack([orders, offers]), time), batch_id, MONTH)
 
 
 def _close_pairs(orders: DataFrame, offers: DataFrame) -> DataFrame:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martsmith.functions.times import month_label, parse_time
+from martsmith.operators.joins import having_match
+from martsmith.operators.merging import without_keys
+from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
 from martsmith.plans.mart.fact import add_buyers, store_order_lines
 from martsmith.sinks.quarantine import OUTCOME, accepted, with_outcome
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
-from martsmith.streaming.runner import append_batch, catch_up, has_batch
+from martsmith.streaming.runner import append_batch, catch_up
 
 
 def stream_order_file_intake(
@@ -34,7 +39,11 @@ def stream_order_dedup(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Drop re-sent copies from the order stream, however late, and let corrections through."""
+    """Drop re-sent copies from the order stream, however late, and let corrections through.
+
+    The stored table serves as the memory of what was seen. Unlike a state store, that lets a flood
+    of copies be merged before the shuffle, and a batch reads only the months of its own rows.
+    """
     table = Store(spark, output_dir)["distinct_orders"]
     orders = (
         Feeds(spark, data_dir)
@@ -42,14 +51,16 @@ def stream_order_dedup(
         .select("order_id", "user_id", "estimated_arrival", "transaction_date")
         .dropna(subset=["order_id"])
     )
+    time = parse_time(F.col("transaction_date"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            # The state only learns of a repeated batch's rows if they are computed.
-            batch.write.format("noop").mode("append").save()
-        append_batch(table, batch, batch_id)
+        new = batch.distinct()
+        if table.exists():
+            seen = table.read().where(F.col(MONTH).isin(distinct_months(batch, month_label(time))))
+            new = without_keys(new, having_match(seen, batch, ["order_id"]), batch.columns)
+        append_batch(table, by_month(new, time), batch_id, MONTH)
 
-    return catch_up(orders.dropDuplicates(), table, append_new, large_state=True)
+    return catch_up(orders, table, append_new).drop(MONTH)
 
 
 def stream_transaction_fact(
