@@ -6,19 +6,22 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Any
 
-from martsmith.jobs import all_jobs, purpose
+from martsmith.jobs import JOBS, TOPICS, purpose
 from martsmith.plans.intake.folders import land_feeds
-from martsmith.plans.mart.refresh import refresh, table_sizes
-from martsmith.plans.mart.schemas import MART_SCHEMAS
+from martsmith.plans.mart.refresh import REPORT_TABLES, STAR_TABLES, refresh, table_sizes
 from martsmith.session import build_session
 from martsmith.sinks.tables import Store
 from martsmith.sinks.warehouse import Warehouse
-from martsmith.sources.feeds import Feeds
 from martsmith.sources.shards import Shard
 
+FEEDS_HELP = "folder of the <feed>.parquet tables"
+OUTPUT_HELP = "folder of the stored tables"
+WAREHOUSE_HELP = "JSON file with the database's url and properties"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -28,27 +31,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _list(_: argparse.Namespace) -> None:
-    """List the jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:32}{purpose(job)}")
+def _list(options: argparse.Namespace) -> None:
+    """List the jobs, or describe one."""
+    if options.job:
+        job = JOBS[options.job]
+        _, _, *parameters = inspect.signature(job).parameters.values()
+        print(inspect.getdoc(job))
+        for parameter in parameters:
+            print(f"  {parameter.name} = {parameter.default!r}")
+        return
+    for topic, jobs in TOPICS.items():
+        print(topic)
+        for job in jobs:
+            print(f"  {job.__name__:32}{purpose(job)}")
 
 
 def _land(options: argparse.Namespace) -> None:
     """Turn department files into feeds."""
     manifest = json.loads(options.manifest.read_text())
     sources = {feed: [Shard(**shard) for shard in shards] for feed, shards in manifest.items()}
-    land_feeds(build_session(), sources, options.feeds)
+    land_feeds(build_session(), sources, options.feeds, options.append)
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the mart, or some of its tables in the order given."""
-    spark = build_session()
-    store, tables = Store(spark, options.output), options.tables or list(MART_SCHEMAS)
+    store, tables = Store(build_session(), options.output), options.tables or STAR_TABLES
     refresh(
-        Feeds(spark, options.feeds),
         store,
-        tables,
+        options.feeds,
+        [*tables, *REPORT_TABLES] if options.reports else tables,
         warehouse=options.warehouse,
         in_order=bool(options.tables),
         resume=options.resume,
@@ -59,22 +70,29 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job, and show or save its result."""
-    job = all_jobs()[options.job]
-    given = {"output_dir": options.output, "warehouse": options.warehouse, "strict": options.strict}
-    settings = {name: value for name, value in given.items() if value}
-    if unknown := settings.keys() - inspect.signature(job).parameters.keys():
+    job = JOBS[options.job]
+    given = {"output_dir": options.output, "mart_dir": options.mart, "warehouse": options.warehouse}
+    arguments = {name: value for name, value in given.items() if value} | dict(options.set)
+    if unknown := arguments.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
-    result = job(build_session(), options.feeds, **settings)
+    result = job(build_session(), options.feeds, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(truncate=40)
 
 
-def _superseded(options: argparse.Namespace) -> None:
-    """Print the folders of old table versions, which a retention policy may expire."""
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of appended tables. Nothing else may write to them meanwhile."""
+    store = Store(build_session(), options.output)
+    for table in options.tables:
+        store[table].compact()
+
+
+def _folders(options: argparse.Namespace) -> None:
+    """Print the folders that hold the stored tables now, or those they no longer use."""
     for table in Store(build_session(), options.output).tables():
-        for folder in table.superseded():
+        for folder in table.superseded() if options.superseded else table.folders():
             print(folder)
 
 
@@ -82,28 +100,55 @@ def _warehouse(path: str) -> Warehouse:
     return Warehouse(**json.loads(Path(path).read_text()))
 
 
+def _parameter(text: str) -> tuple[str, Any]:
+    """NAME=VALUE, where the value is JSON or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martsmith", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
-    commands = {}
-    for command in (_list, _land, _refresh, _run, _superseded):
-        name = command.__name__.lstrip("_")
-        commands[name] = subparsers.add_parser(name, help=command.__doc__)
-        commands[name].set_defaults(command=command)
-
-    def option(names: str, *flags: str, **details) -> None:
-        for name in names.split():
-            commands[name].add_argument(*flags, **details)
-
-    option("land", "manifest", type=Path, help="JSON file that lists the shards of each feed")
-    option("run", "job", choices=all_jobs(), metavar="job", help="a name that 'list' shows")
-    option("refresh", "tables", nargs="*", choices=MART_SCHEMAS, metavar="table")
-    option("land refresh run", "--feeds", required=True, help="folder of the <feed>.parquet tables")
-    option("refresh superseded", "--output", required=True, help="folder of the stored tables")
-    option("run", "--output", help="folder for the tables that the job stores")
-    option("refresh run", "--warehouse", type=_warehouse, help="JSON file with url and properties")
-    option("refresh", "--resume", action="store_true", help="finish the latest refresh")
-    option("refresh", "--take-over", action="store_true", help="the active run is known to be dead")
-    option("run", "--strict", action="store_true", help="fail if a check finds anything")
-    option("run", "--save", help="new folder to write the result to, as Parquet")
+
+    def command(name: str, action: Callable[[argparse.Namespace], None]) -> Callable:
+        subparser = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
+        subparser.set_defaults(command=action)
+        return subparser.add_argument
+
+    add = command("list", _list)
+    add("job", nargs="?", choices=JOBS, metavar="job")
+
+    add = command("land", _land)
+    add("manifest", type=Path, help="JSON file that lists the shards of each feed")
+    add("--feeds", required=True, help=FEEDS_HELP)
+    add("--append", action="store_true", help="add the rows to the end of existing feeds")
+
+    add = command("refresh", _refresh)
+    add("tables", nargs="*", choices=STAR_TABLES, metavar="table")
+    add("--feeds", required=True, help=FEEDS_HELP)
+    add("--output", required=True, help=OUTPUT_HELP)
+    add("--warehouse", type=_warehouse, help=WAREHOUSE_HELP)
+    add("--reports", action="store_true", help="also store the tables that reports start from")
+    add("--resume", action="store_true", help="finish the latest refresh")
+    add("--take-over", action="store_true", help="the active run is known to be dead")
+
+    add = command("run", _run)
+    add("job", choices=JOBS, metavar="job", help="a name that 'list' shows")
+    add("--feeds", required=True, help=FEEDS_HELP)
+    add("--mart", help="output folder of a refresh, whose tables are then read, not derived")
+    add("--output", help="folder for the tables that the job stores")
+    add("--warehouse", type=_warehouse, help=WAREHOUSE_HELP)
+    add("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    add("--save", help="new folder to write the result to, as Parquet")
+
+    add = command("compact", _compact)
+    add("tables", nargs="+", metavar="table")
+    add("--output", required=True, help=OUTPUT_HELP)
+
+    add = command("folders", _folders)
+    add("--output", required=True, help=OUTPUT_HELP)
+    add("--superseded", action="store_true", help="old versions, which retention may expire")
     return parser

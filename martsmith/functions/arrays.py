@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ def after_first(items: Column) -> Column:
     return F.slice(items, 2, F.array_size(items))
 
 
+def constant(values: Sequence, array_type: str) -> Column:
+    """A constant array, which may be empty or nested. It is one literal however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), array_type)
+
+
 def text_array(values: Sequence[str]) -> Column:
-    """A constant array of strings, which may be empty."""
-    return F.array(*map(F.lit, values)).cast("array<string>")
+    """A constant array of strings."""
+    return constant(values, "array<string>")

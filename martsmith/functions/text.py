@@ -26,6 +26,15 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
+def title_key(text: Column, is_titled: bool = False) -> Column:
+    """A key that two texts share just when their title cases are equal.
+
+    ASCII text only needs lower-casing for that, which costs far less than ``title_case``.
+    """
+    titled = text if is_titled else F.when(is_ascii(text), text).otherwise(title_case(text))
+    return F.when(is_ascii(titled), F.lower(titled)).otherwise(titled)
+
+
 def closed_map(value: Column, mapping: Mapping) -> Column:
     """Translate exact values; any value that ``mapping`` lacks becomes null."""
     entries = F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))

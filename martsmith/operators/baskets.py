@@ -1,59 +1,84 @@
-"""Counting the pairs of items that share baskets, without shuffling a row per pair."""
+"""Counting the pairs of items that share baskets, without shuffling a row per pair.
+
+As in parallel FP-growth (Li et al., RecSys 2008), items are coded from rare to common, and each
+receives from its baskets only the commoner items, as one array. The hottest item so receives
+nothing, and a large basket is counted by many tasks. An array holds each code at most once, so the
+size of the catalogue bounds it.
+
+A pair that shares n baskets also occurs outside any n - 1 of them. The n - 1 largest baskets are
+therefore never taken apart: they are only checked for the pairs that the others have brought up.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import lookup
-from martsmith.operators.ordering import number_rows
+from martsmith.operators.joins import skew_join
+from martsmith.operators.numbering import number_rows
 from martsmith.session import concurrently, materialize
 
+# Membership in the largest baskets is kept in the bits of one integer.
+MASK_BITS = 63
+
 
 def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
 
     Also gives the ``shared`` baskets, each item's own (``baskets_a``, ``baskets_b``) and ``lift``.
-
-    As in parallel FP-growth (Li et al., RecSys 2008), items are coded from rare to common, and each
-    receives from its baskets only the commoner items as one array. The hottest item so receives
-    nothing, and a large basket is counted by many tasks. An array holds each code at most once, so
-    the size of the catalogue bounds it.
     """
-    members = materialize(df.select(basket, item).dropna().distinct())
-    frequent = members.groupBy(item).count().where(F.col("count") >= min_baskets)
-    basket_count, codes = concurrently(
-        df.sparkSession,
-        members.select(basket).distinct().count,
-        lambda: materialize(number_rows(materialize(frequent), ["count", item], "code").rows),
+    members = materialize(df.select(basket, item).toDF("basket", "item").dropna())
+    by_rarity = number_rows(materialize(members.groupBy("item").count()), ["count", "item"]).rows
+    code = F.when(F.col("count") >= min_baskets, F.col("position").cast("int"))
+    codes = materialize(by_rarity.select("item", code.alias("code")))
+    baskets = materialize(
+        members.join(codes, "item")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
     )
-    baskets = (
-        lookup(members, codes, [item], "inner")
-        .groupBy(basket)
-        .agg(F.sort_array(F.collect_list(F.col("code").cast("int"))).alias("codes"))
+
+    by_size = baskets.orderBy(F.size("codes").desc()).select("basket")
+    basket_count, largest = concurrently(
+        df.sparkSession, baskets.count, partial(by_size.take, min(min_baskets - 1, MASK_BITS))
     )
+    bits = [F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)]
+    marked = baskets.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long"))
+    items = (
+        marked.select(F.explode("codes").alias("code"), "bit")
+        .groupBy("code")
+        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("in_largest"))
+        .join(codes, "code")
+        .select("code", F.struct("item", "baskets", "in_largest"))
+    )
+
+    pairs = _count_pairs(marked.where(F.col("bit") == 0))
+    for side in ("one", "other"):
+        pairs = skew_join(pairs, items.toDF(side, f"{side}_item"), [side])
+    first, second = F.least("one_item", "other_item"), F.greatest("one_item", "other_item")
+    in_largest = F.col("one_item.in_largest").bitwiseAND(F.col("other_item.in_largest"))
+    shared = F.col("count") + F.bit_count(in_largest)
+    by_chance = first["baskets"].cast("double") * second["baskets"]
+    return pairs.where(shared >= min_baskets).select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        shared.alias("shared"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
+        (shared.cast("double") * basket_count / by_chance).alias("lift"),
+    )
+
+
+def _count_pairs(baskets: DataFrame) -> DataFrame:
+    """For each code ``one`` and each commoner code ``other``, the ``count`` of shared baskets."""
     commoner = F.slice("codes", F.col("place") + 2, F.size("codes"))
-    shared = (
+    return (
         baskets.select("codes", F.posexplode("codes").alias("place", "one"))
         .where(F.col("place") + 1 < F.size("codes"))
         .select("one", commoner.alias("others"))
         .repartition("one")
         .select("one", F.explode("others").alias("other"))
         .groupBy("one", "other")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= min_baskets)
-    )
-
-    for side in ("one", "other"):
-        described = F.struct(F.col(item).alias("item"), "count").alias(f"{side}_item")
-        shared = lookup(shared, codes.select(F.col("code").alias(side), described), [side], "inner")
-    first, second = F.least("one_item", "other_item"), F.greatest("one_item", "other_item")
-    expected = first["count"].cast("double") * second["count"]
-    return shared.select(
-        first["item"].alias("item_a"),
-        second["item"].alias("item_b"),
-        "shared",
-        first["count"].alias("baskets_a"),
-        second["count"].alias("baskets_b"),
-        (F.col("shared").cast("double") * basket_count / expected).alias("lift"),
+        .count()
     )

@@ -25,7 +25,8 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str = "the tab
 def conform(df: DataFrame, schema: Schema, table: str = "the table") -> DataFrame:
     """Exactly the declared columns, in their order and types. Any others are dropped."""
     require_columns(df, schema, table)
-    return df.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()]
+    return df.selectExpr(*casts)
 
 
 def with_failing_columns(df: DataFrame, schema: Schema, max_text_length: int) -> DataFrame:

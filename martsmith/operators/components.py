@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import lookup, skew_join
 from martsmith.session import materialize
 
 
@@ -24,7 +24,7 @@ def edges_from_shared_values(memberships: DataFrame, node: str, value: str) -> D
         .where(F.col("a") != F.col("_last"))
         .drop("_last")
     )
-    return lookup(known, hubs, [value], "inner").select("a", F.col(node).alias("b"))
+    return skew_join(known, hubs, [value]).select("a", F.col(node).alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,8 +56,11 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     """For each node the one with the lowest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
+    offers = graph.select(F.explode(F.array("a", "b")), F.least(*ranked)).toDF("node", "lowest")
     return offers.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
 
 

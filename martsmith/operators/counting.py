@@ -18,10 +18,17 @@ def count_by_source(sources: Mapping[str, DataFrame], keys: Sequence[str]) -> Da
     tagged = stack(
         df.select(*keys, F.lit(place).alias("_source")) for place, df in enumerate(sources.values())
     )
-    counts = [F.count_if(F.col("_source") == place).alias(name) for place, name in enumerate(sources)]
+    source = F.col("_source")
+    counts = [F.count_if(source == place).alias(name) for place, name in enumerate(sources)]
     return tagged.groupBy(*keys).agg(*counts)
 
 
+def row_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with ``rows_before``, ``rows_after`` and the ``row_change`` between them."""
+    counts = count_by_source({"rows_before": before, "rows_after": after}, [])
+    return counts.withColumn("row_change", F.col("rows_after") - F.col("rows_before"))
+
+
 def check_unique(df: DataFrame, key: str) -> DataFrame:
     """One row that says how far ``key`` is from being filled and unique."""
     copies, is_null = F.col("count"), F.col(key).isNull()

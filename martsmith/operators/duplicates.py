@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup
-from martsmith.operators.ordering import with_occurrence_number
+from martsmith.operators.running import with_occurrence_number
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

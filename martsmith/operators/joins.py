@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.ordering import number_rows, with_previous
-from martsmith.session import concurrently
+from martsmith.operators.running import with_previous
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,35 +21,43 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
     on: Sequence[str],
-    how: str = "left",
+    how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
+    """An equi-join in which Spark can split hot keys of ``left``, and in an inner join of both.
 
-    Such a table is usually an aggregate on the key, and Spark would join it in place, which rules
-    out splitting. Deriving its key afresh gives it a shuffle of its own. A table that turns out
-    small is broadcast instead. With ``null_safe``, null keys match each other.
+    ``right`` is often an aggregate or a join on the same key. Spark would join it in place, which
+    rules out splitting, so its key is derived afresh to give it a shuffle of its own. A side that
+    turns out small is still broadcast. With ``null_safe``, null keys match each other.
     """
-    derived = {f"_key_{key}": F.when(F.col(key).isNotNull(), F.col(key)) for key in on}
+    # The greater of a key and itself is the key, but the optimizer doesn't reduce it to that.
+    derived = {f"_key_{key}": F.greatest(key, key) for key in on}
     matches = [
         F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
         for key, twin in zip(on, derived)
     ]
-    return rows.join(table.withColumns(derived).drop(*on), matches, how).drop(*derived)
+    return left.join(right.withColumns(derived).drop(*on), matches, how).drop(*derived)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """All ``rows``, whose keys may be hot, with the columns of a ``table`` of one row per key."""
+    return skew_join(rows, table, on, "left", null_safe)
 
 
 def having_match(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, each once however often it occurs there."""
-    return lookup(rows, other.select(*on).distinct(), on, "left_semi")
+    return skew_join(rows, other.select(*on).distinct(), on, "left_semi")
 
 
 def lacking_match(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in ``other``."""
-    return lookup(rows, other.select(*on).distinct(), on, "left_anti")
+    return skew_join(rows, other.select(*on).distinct(), on, "left_anti")
 
 
 def with_missing_keys(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -79,25 +86,6 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
     return left.join(right, shared, how)
 
 
-def positional_join(
-    left: DataFrame,
-    right: DataFrame,
-    order: Sequence[str],
-    name: str = "position",
-    how: str = "inner",
-) -> DataFrame:
-    """Pair the i-th rows of two tables, each taken in ``order``, and give i as column ``name``.
-
-    The order columns are dropped. Of any other column that both sides have, the left one is kept.
-    """
-    first, second = concurrently(
-        left.sparkSession,
-        lambda: number_rows(left, order, name),
-        lambda: number_rows(right, order, name),
-    )
-    return first.rows.drop(*order).join(second.rows.drop(*left.columns), name, how)
-
-
 def as_of_join(
     events: DataFrame, states: DataFrame, on: Sequence[str], time: str, event_id: str
 ) -> DataFrame:
@@ -107,7 +95,7 @@ def as_of_join(
     states are merged into one sequence, so no event meets more than one state.
     """
     values = [column for column in states.columns if column not in (*on, time)]
-    keyed_states = states.dropna(subset=list(on)).select(*on, time, F.struct(*values).alias("_state"))
+    keyed_states = states.where(_has_key(on)).select(*on, time, F.struct(*values).alias("_state"))
     # States have no event id, so they sort before the events of the same time.
     timeline = with_previous(
         stack([events, keyed_states]), "_latest", F.col("_state"), on, [time, event_id]

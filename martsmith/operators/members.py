@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lacking_match, stack
+from martsmith.session import one_row
 
 
 def add_member(dimension: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Append one constant row, such as the member that stands for 'none'."""
-    one_row = dimension.sparkSession.range(0, 1, numPartitions=1)
-    member = one_row.select(*(F.lit(value).alias(name) for name, value in values.items()))
-    return stack([dimension, member])
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    return stack([dimension, one_row(dimension.sparkSession).select(*columns)])
 
 
 def placeholders(dimension: DataFrame, ids: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import lookup, stack
+from martsmith.operators.joins import skew_join, stack
 
 
 def without_keys(df: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,7 +15,7 @@ def without_keys(df: DataFrame, removed: DataFrame, keys: Sequence[str]) -> Data
 
     If ``removed`` is small Spark broadcasts it, and ``df`` is not shuffled.
     """
-    return lookup(df, removed.select(*keys), keys, "left_anti", null_safe=True)
+    return skew_join(df, removed.select(*keys), keys, "left_anti", null_safe=True)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,15 +25,13 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that only one version has, with ``change_kind`` 'added' or 'removed'."""
-    kind = F.col("change_kind")
-    versions = stack(
-        [old.withColumn("change_kind", F.lit(False)), new.withColumn("change_kind", F.lit(True))]
-    )
+    versions = stack([old.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True))])
+    kind = F.when(F.col("_in_new"), "added").otherwise("removed")
     return (
         versions.groupBy(*new.columns)
-        .agg(F.min(kind).alias("_only_new"), F.max(kind).alias("_in_new"))
+        .agg(F.min("_new").alias("_only_new"), F.max("_new").alias("_in_new"))
         .where(F.col("_only_new") == F.col("_in_new"))
-        .select(*new.columns, F.when(F.col("_in_new"), "added").otherwise("removed").alias("change_kind"))
+        .select(*new.columns, kind.alias("change_kind"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup
-from martsmith.operators.ordering import with_total_before
+from martsmith.operators.running import with_total_before
 from martsmith.session import materialize
 
 
@@ -24,7 +24,8 @@ def rows_below(df: DataFrame, within: Sequence[str], value: str) -> DataFrame:
 def with_descending_rank(df: DataFrame, name: str, within: Sequence[str], value: str) -> DataFrame:
     """Add 1 plus the number of rows of the group with a higher ``value``. Reads ``df`` twice."""
     negated = df.withColumn("_negated", -F.col(value))
-    ranked = lookup(negated, rows_below(negated, within, "_negated"), [*within, "_negated"], null_safe=True)
+    higher = rows_below(negated, within, "_negated")
+    ranked = lookup(negated, higher, [*within, "_negated"], null_safe=True)
     return ranked.select(*df.columns, (F.col("rows_below") + 1).alias(name))
 
 

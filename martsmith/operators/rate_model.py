@@ -64,7 +64,8 @@ def with_probability(rows: DataFrame, name: str, model: Table) -> DataFrame:
     """Add the probability that a stored ``model`` gives each row. Unseen values tell it nothing."""
     notes = model.notes()
     features = list(notes["weights"])
-    encoded = _with_evidence(_as_text(rows, features), model.read(), features, notes["prior"], F.lit(-1))
+    texts, no_fold = _as_text(rows, features), F.lit(-1)
+    encoded = _with_evidence(texts, model.read(), features, notes["prior"], no_fold)
     log_odds = sum(
         (F.col(f"_{feature}") * weight for feature, weight in notes["weights"].items()),
         F.lit(notes["intercept"]),
@@ -89,6 +90,7 @@ def _with_evidence(
     misses = in_other_folds("_rows") - hits
     evidence = F.log1p(hits / (PRIOR_ROWS * prior)) - F.log1p(misses / (PRIOR_ROWS * (1 - prior)))
     for column in (f"_{name}" for name in features):
-        seen = tallies.where(F.col("feature") == column).drop("feature").toDF(column, "_rows", "_hits")
-        rows = lookup(rows, seen, [column]).withColumn(column, evidence).drop("_rows", "_hits")
+        seen = tallies.where(F.col("feature") == column).drop("feature")
+        counted = lookup(rows, seen.toDF(column, "_rows", "_hits"), [column])
+        rows = counted.withColumn(column, evidence).drop("_rows", "_hits")
     return rows

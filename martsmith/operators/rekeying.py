@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from martsmith.functions.text import first_digit_run
 from martsmith.operators.duplicates import with_original
 from martsmith.operators.joins import lacking_match, stack
-from martsmith.operators.ordering import number_rows
-from martsmith.session import concurrently, materialize
+from martsmith.operators.numbering import number_rows
+from martsmith.session import concurrently, materialize, one_row
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ def with_free_number(rows: DataFrame, order: str, used: DataFrame, start: int) -
 
 def unused_ranges(used: DataFrame, pool: range = FIVE_DIGIT_NUMBERS) -> DataFrame:
     """The gaps in ``used.number`` across ``pool`` and on to the largest used number."""
-    fence = used.sparkSession.range(pool.start - 1, pool.start, numPartitions=1).toDF("number")
+    fence = one_row(used.sparkSession).select(F.lit(pool.start - 1).alias("number"))
     numbers = stack([used.where(F.col("number") >= pool.start).select("number").distinct(), fence])
     numbered = number_rows(materialize(numbers), ["number"]).rows
     following = numbered.select(
@@ -136,10 +136,11 @@ def probe_upward(claims: DataFrame, held: DataFrame, limit: int) -> DataFrame:
         # A block has no room for more claims of one number; the rest move on without a visit.
         contenders = (
             claims.where(number < limit)
-            .select("turn", "number", block.alias("block"), F.row_number().over(queue).alias("place"))
+            .withColumns({"block": block, "place": F.row_number().over(queue)})
             .where(F.col("place") <= PROBE_BLOCK)
         )
-        winners = stack([contenders, held]).groupBy("block").applyInArrow(settle, "turn long, won long")
+        blocks = stack([contenders, held]).groupBy("block")
+        winners = blocks.applyInArrow(settle, "turn long, won long")
         next_block = F.least((block + 1) * PROBE_BLOCK, F.lit(limit))
         claims = materialize(
             claims.join(winners, "turn", "left").select(

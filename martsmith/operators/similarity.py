@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import lookup
+from martsmith.functions.arrays import constant
+from martsmith.operators.joins import skew_join
+from martsmith.session import shuffle_partitions
 
 # Characters per stretch of a text; what lies outside a stretch is hashed once for all its edits.
 _STRETCH = 64
@@ -40,9 +42,9 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str]) -> DataFr
     others = keyed.select(
         F.col("_id").alias("_other"), F.struct(*within).alias("_group"), F.col(text).alias("text_b")
     )
-    pairs = lookup(candidates, keyed.withColumnRenamed(text, "text_a"), ["_id"], "inner")
+    pairs = skew_join(candidates, keyed.withColumnRenamed(text, "text_a"), ["_id"])
     return (
-        lookup(pairs, others, ["_other"], "inner")
+        skew_join(pairs, others, ["_other"])
         .where((F.col("text_a") < F.col("text_b")) & (F.struct(*within) == F.col("_group")))
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .select(*within, "text_a", "text_b")
@@ -52,9 +54,11 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str]) -> DataFr
 def _wildcard_signatures(keyed: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
     whole, length = F.col(text), F.length(text)
     start, hidden = F.col("_start"), F.col("_hidden")
+    # Texts grow a hundredfold here, so they get more tasks than Spark would give their size.
     # The wildcard hides one character (a replacement) or none (an insertion).
     stretches = (
-        keyed.withColumn("_hidden", F.explode(F.array(F.lit(0), F.lit(1))))
+        keyed.repartition(shuffle_partitions(keyed.sparkSession), "_id")
+        .withColumn("_hidden", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(hidden <= length)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), length - hidden, F.lit(_STRETCH))))
         .select(
@@ -67,7 +71,8 @@ def _wildcard_signatures(keyed: DataFrame, text: str, within: Sequence[str]) ->
         )
     )
     stretch, at = F.col("_stretch"), F.col("_at")
-    places = stretches.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(stretch) - hidden)))
+    last_place = F.length(stretch) - hidden
+    places = stretches.withColumn("_at", F.explode(F.sequence(F.lit(0), last_place)))
     signature = F.xxhash64("_outside", F.left(stretch, at), F.substr(stretch, at + hidden + 1))
     return places.select("_id", signature.alias("_signature"))
 
@@ -89,19 +94,19 @@ def nearest_text(queries: DataFrame, targets: DataFrame, max_distance: int) -> D
     # Some intact segment has no more edits before it than there are segments before it, and
     # likewise after it. That bounds how far the segment can have moved.
     probes = [
-        F.struct(F.lit(longer).alias("longer"), F.lit(part).alias("part"), F.lit(shift).alias("shift"))
+        {"longer": longer, "part": part, "shift": shift}
         for longer in range(-max_distance, parts)
         for part in range(parts)
         for shift in range(-part, part + 1)
         if abs(longer - shift) <= max_distance - part
     ]
-    probed = queries.select("query", F.inline(F.array(*probes))).select(
-        "query",
-        segment_key(query, F.length(query) - F.col("longer"), F.col("part"), F.col("shift")).alias("key"),
-    )
-    indexed = targets.withColumn("part", F.explode(F.lit(list(range(parts))))).select(
-        "target", "label", segment_key(target, F.length(target), F.col("part"), F.lit(0)).alias("key")
-    )
+    tries = F.inline(constant(probes, "array<struct<longer:int,part:int,shift:int>>"))
+    sought = segment_key(query, F.length(query) - F.col("longer"), F.col("part"), F.col("shift"))
+    probed = queries.select("query", tries).select("query", sought.alias("key"))
+
+    segments = targets.withColumn("part", F.explode(F.lit(list(range(parts)))))
+    held = segment_key(target, F.length(target), F.col("part"), F.lit(0))
+    indexed = segments.select("target", "label", held.alias("key"))
     distance = F.levenshtein(query, target, max_distance)
     return (
         probed.join(indexed, "key")

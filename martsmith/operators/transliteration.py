@@ -23,9 +23,8 @@ def with_ascii_spelling(df: DataFrame, name: str, text: str) -> DataFrame:
     each distinct character, of which Unicode has a fixed number.
     """
     foreign = materialize(df.select(text).where(~is_ascii(F.col(text))).distinct())
-    characters = foreign.select(
-        text, F.posexplode(F.regexp_extract_all(text, F.lit("(?s)."), 0)).alias("place", "character")
-    )
+    taken_apart = F.posexplode(F.regexp_extract_all(text, F.lit("(?s)."), 0))
+    characters = foreign.select(text, taken_apart.alias("place", "character"))
     alphabet = characters.select("character").distinct().toArrow()["character"].to_pylist()
     spelled = (
         characters.join(F.broadcast(_readings(df.sparkSession, alphabet)), "character")

@@ -1,5 +1,11 @@
 """The batch jobs.
 
-A job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that store tables also
-take an ``output_dir``; without one they use a new folder under the session's checkpoint folder.
+A job is a function of ``(spark, data_dir)`` that returns a DataFrame, where ``data_dir`` holds the
+raw feeds. Depending on the job it also takes:
+
+- ``output_dir``, where it stores its tables. Without one it uses a new folder under the session's
+  checkpoint folder.
+- ``mart_dir``, the output folder of a refresh. Tables stored there are read instead of being
+  derived from the feeds again.
+- ``warehouse``, a database in which published tables are replaced as well.
 """

@@ -10,9 +10,9 @@ from martsmith.operators.duplicates import with_original
 from martsmith.operators.joins import lookup
 from martsmith.operators.rekeying import probe_upward
 from martsmith.operators.similarity import nearest_text
-from martsmith.plans.mart.products import first_listings
 from martsmith.session import materialize
 from martsmith.sources.feeds import Feeds
+from martsmith.star.products import first_listings
 
 PRODUCT_PREFIX = "PRODUCT"
 MAX_TYPING_ERRORS = 2
@@ -65,10 +65,17 @@ def find_unmatched_names(product_half: DataFrame, product_list: DataFrame) -> Da
 
 
 def product_ids_made_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise repeated product ids until each is free, so that no collision is left."""
+    """Raise repeated product ids until each is free, so that no collision is left.
+
+    The dimension raises a repeated id only once, which can land on another product's. This gives
+    the renumbering that would make ids a true key, one row per product.
+    """
     return make_ids_unique(Feeds(spark, data_dir)["product_list"])
 
 
 def unmatched_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the product names whose lines the catalogue lookup drops, with a suggestion for each."""
+    """List the product names whose lines the catalogue lookup drops, with a suggestion for each.
+
+    The suggestion is the nearest catalogue name at most two typing errors away, if there is one.
+    """
     return find_unmatched_names(*Feeds(spark, data_dir).open("line_item_products", "product_list"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import parse_time
 from martsmith.operators.components import connected_components, edges_from_shared_values
 from martsmith.operators.counting import count_by_source
-from martsmith.operators.joins import as_of_join, lookup, stack
-from martsmith.plans.mart.users import PERSON, USER_FEEDS
+from martsmith.operators.joins import as_of_join, lookup, skew_join, stack
 from martsmith.session import materialize
 from martsmith.sources.feeds import Feeds
+from martsmith.star.users import PERSON, USER_FEEDS
 
 
 def resolve_buyers(orders: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -27,12 +27,11 @@ def resolve_buyers(orders: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(F.min("row_no").alias("profile_row_no"))
         .where(F.col("time").isNotNull())
     )
+    counted = skew_join(dated, fallbacks.drop("profile_row_no"), ["user_id"])
     # A fallback has no time, so it is in force until the id's first dated profile.
     states = stack(
         [
-            lookup(dated, fallbacks.drop("profile_row_no"), ["user_id"], "inner").withColumn(
-                "match_kind", F.lit("as_of")
-            ),
+            counted.withColumn("match_kind", F.lit("as_of")),
             fallbacks.withColumn("match_kind", F.lit("first")),
         ]
     )
@@ -65,17 +64,16 @@ def find_mismatches(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> D
 
 def cluster_users(profiles: DataFrame, cards: DataFrame) -> DataFrame:
     """Each user id with the smallest id and the size of the cluster it is linked into."""
-    devices = profiles.select("user_id", F.concat(F.lit("device "), "device_address").alias("link"))
-    numbers = cards.select(
-        "user_id", F.concat(F.lit("card "), F.col("credit_card_number").cast("string")).alias("link")
-    )
-    links = stack([devices, numbers]).where(F.col("user_id").isNotNull())
+    device = F.concat(F.lit("device "), "device_address").alias("link")
+    card = F.concat(F.lit("card "), F.col("credit_card_number").cast("string")).alias("link")
+    memberships = stack([profiles.select("user_id", device), cards.select("user_id", card)])
+    links = memberships.where(F.col("user_id").isNotNull())
     components = connected_components(edges_from_shared_values(links, "user_id", "link"))
     members = materialize(components.toDF("user_id", "component"))
     clusters = members.groupBy("component").agg(
         F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    linked = lookup(members, clusters, ["component"], "inner")
+    linked = skew_join(members, clusters, ["component"])
     return (
         links.select("user_id")
         .distinct()
@@ -89,15 +87,27 @@ def cluster_users(profiles: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def order_user_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which profile each order belongs to where several customers hold one user id."""
+    """Decide which profile each order belongs to where several customers hold one user id.
+
+    There is one row per order row. ``match_kind`` is 'as_of' for the newest profile that existed
+    when the order was placed, 'first' where the id's first profile stands in, and else 'none'.
+    """
     return resolve_buyers(*Feeds(spark, data_dir).open("order_data", "user_data"))
 
 
 def user_feed_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the people who may drop out of the user dimension because the feeds disagree."""
+    """Find the people who may drop out of the user dimension because the feeds disagree.
+
+    There is one row per id and name that the profile, card and job feeds don't list exactly once
+    each. ``has_other_spelling`` marks those that differ from another only in case or outer spaces.
+    """
     return find_mismatches(*Feeds(spark, data_dir).open(*USER_FEEDS))
 
 
 def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group user ids that are linked, through any chain, by a shared device or card."""
+    """Group user ids that are linked, through any chain, by a shared device or card.
+
+    A cluster is a household, or one person with several accounts. There is one row per id, with
+    the smallest id and the size of its cluster.
+    """
     return cluster_users(*Feeds(spark, data_dir).open("user_data", "user_credit_card"))

@@ -9,7 +9,11 @@ from martsmith.sources.feeds import Feeds
 
 
 def duplicate_order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each delivery of an order id, and flag earlier, later and conflicting repeats."""
+    """Number each delivery of an order id, and flag earlier, later and conflicting repeats.
+
+    Every row of the order feed stays. A repeat that differs from the first delivery is a
+    correction, and any other is a copy that would only multiply the fact.
+    """
     values = ["user_id", "estimated_arrival", "transaction_date"]
     orders = Feeds(spark, data_dir)["order_data"].select("row_no", "order_id", *values)
     return flag_duplicates(orders, ["order_id"], "row_no", values).drop(*values)

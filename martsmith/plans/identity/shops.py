@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.joins import stack
 from martsmith.operators.similarity import one_edit_pairs
-from martsmith.plans.mart.merchants import clean_merchants
 from martsmith.session import materialize
-from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
 
 
 def find_near_duplicates(merchants: DataFrame) -> DataFrame:
@@ -46,5 +45,9 @@ def find_near_duplicates(merchants: DataFrame) -> DataFrame:
 
 
 def merchant_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find merchants that are probably one shop listed under two ids."""
-    return find_near_duplicates(clean_merchants(Feeds(spark, data_dir)["merchant_data"]))
+    """Find merchants that are probably one shop listed under two ids.
+
+    Keeping the first record of each id can't catch those. There is one row per pair of merchants
+    in one city whose names, whatever their case, are at most one typing error apart.
+    """
+    return find_near_duplicates(Mart(spark, data_dir)["merchants_clean"])

@@ -12,22 +12,17 @@ from pyspark.sql import functions as F
 from martsmith.functions.text import first_digit_run, first_number
 from martsmith.operators.duplicates import with_original
 from martsmith.operators.joins import stack
-from martsmith.operators.rekeying import (
-    FIVE_DIGIT_NUMBERS,
-    rekey_repeats,
-    unused_ranges,
-    with_free_number,
-)
-from martsmith.plans.mart.users import PERSON, USER_FEEDS, USER_PREFIX
+from martsmith.operators.rekeying import FIVE_DIGIT_NUMBERS, unused_ranges, with_free_number
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
+from martsmith.star.users import PERSON, USER_FEEDS, USER_PREFIX, rekey_users
 
 log = logging.getLogger(__name__)
 
 
 def build_crosswalk(profiles: DataFrame, id_holders: Iterable[DataFrame]) -> DataFrame:
-    """A unique id for each person; later holders get numbers that no table in ``id_holders`` uses."""
+    """A unique id for each person; later holders get numbers that none of ``id_holders`` uses."""
     persons = (
         profiles.where(F.col("user_id").isNotNull())
         .groupBy(*PERSON)
@@ -48,11 +43,15 @@ def build_crosswalk(profiles: DataFrame, id_holders: Iterable[DataFrame]) -> Dat
 
 
 def user_ids_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In each user feed alone, give every later holder of an id an unused five-digit number."""
+    """In each user feed alone, give every later holder of an id an unused five-digit number.
+
+    There is one row per row of the three feeds. A feed with more repeats than free numbers is left
+    as it is, with a warning; ``user_id_crosswalk`` has no such limit.
+    """
     feeds = Feeds(spark, data_dir)
 
     def rekey(feed: str) -> DataFrame:
-        rows, is_unique = rekey_repeats(feeds[feed], "user_id", "row_no", USER_PREFIX)
+        rows, is_unique = rekey_users(feeds[feed])
         log.info("%s: ids are %s after re-keying", feed, "unique" if is_unique else "not unique")
         return rows.select(
             F.lit(feed).alias("feed"),
@@ -68,13 +67,21 @@ def user_ids_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_id_crosswalk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one crosswalk for all feeds from (id, name) to an id that only that person has."""
+    """Store one crosswalk for all feeds from (id, name) to an id that only that person has.
+
+    The first person keeps a shared id. The others take, in feed order, the smallest numbers from
+    10000 on that no user feed and no order mentions, however many digits that needs.
+    """
     profiles, *others = Feeds(spark, data_dir).open(*USER_FEEDS, "order_data")
     crosswalk = build_crosswalk(profiles, [profiles, *others])
     return Store(spark, output_dir)["user_id_crosswalk"].replace(crosswalk)
 
 
 def unused_user_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the user numbers that no user feed uses, as ranges: the room that re-keying has."""
+    """List the user numbers that no user feed uses, as ranges: the room that re-keying has.
+
+    The ranges cover the five-digit numbers, and go on to the largest number in use.
+    """
     number = first_number(F.col("user_id")).alias("number")
-    return unused_ranges(stack(feed.select(number) for feed in Feeds(spark, data_dir).open(*USER_FEEDS)))
+    feeds = Feeds(spark, data_dir).open(*USER_FEEDS)
+    return unused_ranges(stack(feed.select(number) for feed in feeds))

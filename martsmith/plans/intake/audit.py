@@ -37,7 +37,9 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def find_drift(files: DataFrame) -> DataFrame:
     """The declared columns that a loaded file lacks and the named columns that it adds."""
-    declared = F.coalesce(*(F.when(each.matches(), text_array(each.columns)) for each in DELIVERIES))
+    declared = F.coalesce(
+        *(F.when(delivery.matches(), text_array(delivery.columns)) for delivery in DELIVERIES)
+    )
     named = F.filter("header", lambda name: name != "")
     drifting = F.concat(F.array_except(declared, named), F.array_except(named, declared))
     columns = open_files(files, DELIVERIES).select(
@@ -46,16 +48,25 @@ def find_drift(files: DataFrame) -> DataFrame:
         "feed",
         "file_format",
     )
-    drift = F.when(F.array_contains(declared, F.col("column_name")), "missing").otherwise("unexpected")
+    is_declared = F.array_contains(declared, F.col("column_name"))
+    drift = F.when(is_declared, "missing").otherwise("unexpected")
     return columns.select("file_no", "column_name", "feed", drift.alias("drift"))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Account for every delivered file: loaded, empty, rejected or unsupported, and its copies."""
+    """Account for every delivered file: loaded, empty, rejected or unsupported, and its copies.
+
+    There is one row per file with its accepted and rejected records, stored as ``feed_file_audit``
+    so that a department can be told what became of a delivery.
+    """
     audit = audit_files(Feeds(spark, data_dir)["feed_files"])
     return Store(spark, output_dir)["feed_file_audit"].replace(audit)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that delivered files lack or add against their feed's declared schema."""
+    """List the columns that delivered files lack or add against their feed's declared schema.
+
+    Intake fills a missing column with nulls and drops an unknown one, so a renamed column would
+    otherwise go unnoticed. There is one row per loaded file and such column.
+    """
     return find_drift(Feeds(spark, data_dir)["feed_files"])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import parse_time
 from martsmith.operators.columns import Schema, conform
 from martsmith.operators.joins import stack
-from martsmith.operators.ordering import number_rows
+from martsmith.operators.numbering import number_rows
 from martsmith.session import concurrently
+from martsmith.sinks.paths import StoragePath
 from martsmith.sources.deliveries import CAMPAIGN_FILES, STAFF_FILES
 from martsmith.sources.feeds import FEED_SCHEMAS
 from martsmith.sources.formats import BINARY_FORMATS
@@ -38,27 +39,37 @@ def read_line_folder(
     spark: SparkSession, product_shards: Sequence[Shard], price_shards: Sequence[Shard]
 ) -> DataFrame:
     """Read both halves of the order lines and pair them by their order in the files."""
+    product_columns = delivered_columns("line_item_products")
+    price_columns = {"price": "double", "quantity": "string"}
     products, prices = concurrently(
         spark,
-        lambda: read_shards_in_order(spark, product_shards, delivered_columns("line_item_products")),
-        lambda: read_shards_in_order(spark, price_shards, {"price": "double", "quantity": "string"}),
+        lambda: read_shards_in_order(spark, product_shards, product_columns),
+        lambda: read_shards_in_order(spark, price_shards, price_columns),
     )
     return products.join(prices, "row_no").drop("shard_no").withColumnRenamed("row_no", "line_no")
 
 
-def land_feeds(spark: SparkSession, sources: Mapping[str, Sequence[Shard]], data_dir: str) -> None:
-    """Turn department files into the feeds that the jobs read, in a ``data_dir`` that is new.
+def land_feeds(
+    spark: SparkSession, sources: Mapping[str, Sequence[Shard]], data_dir: str, append: bool = False
+) -> None:
+    """Turn department files into the feeds that the jobs read.
 
-    ``sources`` lists the shards of each feed in their order.
+    ``sources`` lists the shards of each feed in their order. A feed must not be in ``data_dir``
+    yet, unless ``append`` is set: then its new rows are numbered after those it has.
     """
     whole = {feed: shards for feed, shards in sources.items() if feed in WHOLE_FILE_FEEDS}
     if unknown := sources.keys() - whole.keys() - (FEED_SCHEMAS.keys() - {"feed_files"}):
         raise ValueError(f"unknown feeds: {', '.join(sorted(unknown))}")
 
     def land(feed: str) -> None:
-        rows = _whole_files(spark, whole) if feed == "feed_files" else _rows(spark, feed, sources[feed])
-        stamped = rows.withColumn("received_at", F.localtimestamp())
-        conform(stamped, FEED_SCHEMAS[feed]).write.parquet(f"{data_dir}/{feed}.parquet")
+        is_whole = feed == "feed_files"
+        rows = _whole_files(spark, whole) if is_whole else _rows(spark, feed, sources[feed])
+        rows = conform(rows.withColumn("received_at", F.localtimestamp()), FEED_SCHEMAS[feed])
+        path, number = f"{data_dir}/{feed}.parquet", rows.columns[0]
+        if append and StoragePath(spark, path).exists():
+            following = spark.read.parquet(path).agg(F.max(number) + 1).first()[0] or 0
+            rows = rows.withColumn(number, F.col(number) + following)
+        rows.write.parquet(path, mode="append" if append else "errorifexists")
 
     feeds = dict.fromkeys("feed_files" if feed in whole else feed for feed in sources)
     concurrently(spark, *(partial(land, feed) for feed in feeds))

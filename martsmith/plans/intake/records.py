@@ -14,56 +14,64 @@ from martsmith.sources.deliveries import ORDER_FILES, STAFF_FILES, Delivery, rea
 from martsmith.sources.feeds import Feeds
 
 
-def take_in(feeds: Feeds, store: Store, delivery: Delivery) -> DataFrame:
-    """Store a feed's records and rejects as ``<feed>_records`` and return the accepted records."""
-    records = read_records(feeds["feed_files"], delivery)
-    return accepted(store_with_quarantine(records, store[f"{delivery.feed}_records"]))
-
-
 def order_records(files: DataFrame) -> DataFrame:
     """The records and rejects of order files of every format, with parsed times."""
     records = read_records(files, ORDER_FILES)
     return records.withColumn("transaction_date", parse_time(F.col("transaction_date")))
 
 
-def take_in_orders(feeds: Feeds, store: Store) -> DataFrame:
-    """Store ``delivered_orders`` with its quarantine and return the accepted orders."""
-    records = order_records(feeds["feed_files"])
-    return accepted(store_with_quarantine(records, store["delivered_orders"]))
-
-
 def order_shard_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read CSV, JSON, HTML, workbook and Parquet order files into one typed table."""
-    return take_in_orders(Feeds(spark, data_dir), Store(spark, output_dir))
+    """Read CSV, JSON, HTML, workbook and Parquet order files into one typed table.
+
+    Columns are found by name, and each record keeps its file and its place in it. The records are
+    stored as ``delivered_orders``, whose quarantine says why a file or a record was rejected.
+    """
+    records = order_records(Feeds(spark, data_dir)["feed_files"])
+    return accepted(store_with_quarantine(records, Store(spark, output_dir)["delivered_orders"]))
 
 
 def order_csv_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read comma-separated order exports as text, whatever their quoting and column order."""
+    """Read comma-separated order exports as text, whatever their quoting and column order.
+
+    A short record is filled with nulls. One with surplus fields is quarantined, and so is a whole
+    file that ends inside quotes or has no order_id column.
+    """
     return _take_in_format(spark, data_dir, output_dir, ORDER_FILES, "csv")
 
 
 def order_json_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read JSON order exports as text, whether laid out by records or by columns."""
+    """Read JSON order exports as text, whether laid out by records or by columns.
+
+    A file that is not valid JSON, has another layout or has no order_id is quarantined whole.
+    """
     return _take_in_format(spark, data_dir, output_dir, ORDER_FILES, "json")
 
 
 def order_workbook_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the first sheet of each spreadsheet order export as text."""
+    """Read the first sheet of each spreadsheet order export as text.
+
+    Values are taken as stored, without number formats. A workbook that can't be opened or has no
+    order_id column is quarantined whole.
+    """
     return _take_in_format(spark, data_dir, output_dir, ORDER_FILES, "xlsx")
 
 
 def staff_html_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the first table of each HTML staff export as text."""
+    """Read the first table of each HTML staff export as text.
+
+    The page need not be well-formed. One without a complete table or a staff_id column is
+    quarantined whole.
+    """
     return _take_in_format(spark, data_dir, output_dir, STAFF_FILES, "html")
 
 

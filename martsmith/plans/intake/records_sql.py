@@ -17,7 +17,8 @@ _STAFF_HEADINGS = [
 def _by_heading(headings: list[str]) -> str:
     """Select from ``records(file_no, place, cells)``, whose first place holds the header."""
     values = ", ".join(
-        f"r.cells[list_position(h.cells, '{name}')] AS {name.replace(' ', '_')}" for name in headings
+        f"r.cells[list_position(h.cells, '{name}')] AS {name.replace(' ', '_')}"
+        for name in headings
     )
     return f"""
 SELECT r.file_no, r.place - 2 AS record_no, {values}

@@ -14,14 +14,12 @@ from martsmith.functions.times import moment
 from martsmith.operators.joins import lacking_match, stack
 from martsmith.operators.members import placeholders
 from martsmith.operators.months import MONTH, by_month
-from martsmith.plans.mart.fact import add_buyers, load_fact, store_order_lines
-from martsmith.plans.mart.orders import with_parsed_date
-from martsmith.plans.mart.refresh import RECIPES
-from martsmith.plans.mart.schemas import id_column, publish
-from martsmith.plans.mart.users import load_first_holders
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.tables import Store, Table
-from martsmith.sources.feeds import Feeds
+from martsmith.star.fact import add_buyers
+from martsmith.star.mart import Mart, publish
+from martsmith.star.orders import with_parsed_date
+from martsmith.star.schemas import FACT_TABLE, id_column
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +34,7 @@ INFERRING_DIMENSIONS = (
 )
 
 
-def add_load(table: Table, order_lines: DataFrame, orders: DataFrame, load_no: int) -> None:
+def add_load(table: Table, unclaimed: DataFrame, orders: DataFrame, load_no: int) -> None:
     """Append the fact rows of one load of order rows, unless that load is finished already.
 
     Loads must come in rising order. The rows and the load's number are committed together, so a
@@ -45,7 +43,7 @@ def add_load(table: Table, order_lines: DataFrame, orders: DataFrame, load_no: i
     if table.notes().get("load_no", 0) >= load_no:
         log.info("load %d is already in %s", load_no, table.path)
         return
-    rows = add_buyers(order_lines, with_parsed_date(orders), carried=["transaction_date"])
+    rows = add_buyers(unclaimed, with_parsed_date(orders), carried=["transaction_date"])
     monthly = by_month(rows, F.col("transaction_date")).drop("transaction_date")
     table.append(monthly.withColumn("load_no", F.lit(load_no)), MONTH, {"load_no": load_no})
 
@@ -54,22 +52,25 @@ def fact_incremental_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    mart_dir: str | None = None,
     load_starts: Sequence[str] = LOAD_STARTS,
 ) -> DataFrame:
     """Keep ``fact_by_month`` current by adding each load of received orders, late ones too.
 
-    The last load is offered twice, as it is after a crash that left its fate unknown.
+    ``load_starts`` divides the order feed into loads by time of receipt. A late order joins the
+    month in which it was placed. The last load is offered twice, as it is after a crash that left
+    its fate unknown, and the table still ends with exactly the rows of the full fact.
     """
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
-    order_lines, table = store_order_lines(feeds, store), store["fact_by_month"]
+    mart, store = Mart(spark, data_dir, mart_dir), Store(spark, output_dir)
+    unclaimed, table = mart.rebuild("unclaimed_fact", store), store["fact_by_month"]
     loads = list(enumerate(zip([None, *load_starts], [*load_starts, None]), 1))
     for load_no, (start, end) in [*loads, loads[-1]]:
-        orders = feeds["order_data"]
+        orders = mart["order_data"]
         if start:
             orders = orders.where(F.col("received_at") >= moment(start))
         if end:
             orders = orders.where(F.col("received_at") < moment(end))
-        add_load(table, order_lines, orders, load_no)
+        add_load(table, unclaimed, orders, load_no)
     return table.read()
 
 
@@ -102,21 +103,24 @@ def insert_placeholders(store: Store, dimension: str, missing: DataFrame) -> Non
 
 
 def inferred_dimension_members(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
 ) -> DataFrame:
-    """Store four dimensions and add placeholders for the fact's keys that they lack."""
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
+    """Store four dimensions and add placeholders for the fact's keys that they lack.
+
+    A placeholder has an id and nothing else, which is enough to keep its fact rows in an inner
+    join. The result has one row per missing member, with the fact rows and orders that use it.
+    """
+    mart, store = Mart(spark, data_dir, mart_dir), Store(spark, output_dir)
 
     def store_dimension(name: str) -> DataFrame:
-        return publish(name, RECIPES[name].rows(feeds, store), store)
+        return publish(name, mart[name], store)
 
-    fact, *stored = concurrently(
+    (fact, buyers), *stored = concurrently(
         spark,
-        lambda: load_fact(feeds),
+        lambda: mart.open(FACT_TABLE, "first_holders"),
         *(partial(store_dimension, name) for name in INFERRING_DIMENSIONS),
     )
     # An order can't mean a customer whose id was only handed out by re-keying.
-    buyers = load_first_holders(feeds).withColumnRenamed("user_id", "USER_ID")
     members = {**dict(zip(INFERRING_DIMENSIONS, stored)), "user_dimension": buyers}
     missing = materialize(find_missing_members(fact, members))
     concurrently(spark, *(partial(insert_placeholders, store, name, missing) for name in members))

@@ -2,7 +2,7 @@
 
 from martsmith.functions.sql_forms import first_rows, month_of, time_of
 from martsmith.plans.mart import dimensions_sql
-from martsmith.plans.mart.lines_sql import (
+from martsmith.plans.mart.orders_sql import (
     ORDER_DIMENSION_SQL,
     TRANSACTION_FACT_SQL,
     fact_with,

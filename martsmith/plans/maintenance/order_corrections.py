@@ -11,11 +11,11 @@ from martsmith.operators.duplicates import keep_last
 from martsmith.operators.merging import upsert
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
-from martsmith.plans.mart.orders import with_parsed_date
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.quarantine import accepted, store_with_quarantine
 from martsmith.sinks.tables import Store, Table
 from martsmith.sources.feeds import Feeds
+from martsmith.star.orders import with_parsed_date
 
 ORDER_VALUES = ["user_id", "estimated_arrival", "transaction_date"]
 
@@ -77,7 +77,12 @@ def _by_order_month(orders: DataFrame) -> DataFrame:
 
 
 def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered order files into ``current_orders``, which starts from the order feed."""
+    """Merge delivered order files into ``current_orders``, which starts from the order feed.
+
+    The last delivered record of an order wins. The result is the merged table with what happened
+    to each order: inserted, updated, unchanged or kept. A merge that fails leaves the old table,
+    and one that is repeated changes nothing.
+    """
     feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
     table = store["current_orders"]
     _, changes = concurrently(
@@ -91,12 +96,20 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def order_month_rewrite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply delivered order files to ``orders_by_month``, rewriting only the months they touch."""
+    """Apply delivered order files to ``orders_by_month``, rewriting only the months they touch.
+
+    Corrections cluster in recent months, so most of the table is left as it is. The result has
+    one row per month with its size before and after, and whether it was rewritten.
+    """
     feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
     table = store["orders_by_month"]
+
+    def first_version() -> DataFrame:
+        return _by_order_month(current_orders(feeds["order_data"]))
+
     before, changes = concurrently(
         spark,
-        lambda: table.read_or_create(lambda: _by_order_month(current_orders(feeds["order_data"])), MONTH),
+        lambda: table.read_or_create(first_version, MONTH),
         lambda: take_in_changes(feeds, store),
     )
     touched = rewrite_months(table, changes)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import moment
 from martsmith.operators.duplicates import keep_last
 from martsmith.operators.merging import apply_row_changes, row_changes
-from martsmith.operators.ordering import with_occurrence_number, with_previous
-from martsmith.plans.mart.lines import load_lines
-from martsmith.plans.mart.merchants import clean_merchant_details, widen_merchant_ids
-from martsmith.plans.mart.orders import ORDER_FEEDS, build_orders, with_parsed_date
+from martsmith.operators.running import with_occurrence_number, with_previous
 from martsmith.session import materialize
 from martsmith.sinks.quarantine import accepted, store_with_quarantine
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
+from martsmith.star.merchants import clean_merchant_details, widen_merchant_ids
+from martsmith.star.orders import build_orders
 
 MERCHANT_VALUES = ["name", "street", "state", "city", "country", "contact_number"]
 
@@ -24,13 +24,15 @@ def build_history(records: DataFrame) -> DataFrame:
     """The versions of each merchant, with gapless periods, from cleaned and dated records."""
     merchant, since = ["merchant_id"], ["valid_from"]
     dated = keep_last(records, [*merchant, "creation_date"], ["row_no"]).select(
-        *merchant, F.col("creation_date").alias("valid_from"), F.struct(*MERCHANT_VALUES).alias("values")
+        *merchant,
+        F.col("creation_date").alias("valid_from"),
+        F.struct(*MERCHANT_VALUES).alias("values"),
     )
     compared = with_previous(materialize(dated), "before", F.col("values"), merchant, since)
     openings = compared.where(~F.col("values").eqNullSafe(F.col("before"))).drop("before")
     versions = with_occurrence_number(materialize(openings), "version_no", merchant, since)
-    endings = versions.select(
-        *merchant, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+    endings = versions.select(*merchant, F.col("version_no") - 1, "valid_from").toDF(
+        *merchant, "version_no", "valid_to"
     )
     return versions.join(endings, [*merchant, "version_no"], "left").select(
         *merchant,
@@ -42,8 +44,14 @@ def build_history(records: DataFrame) -> DataFrame:
     )
 
 
-def merchant_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every version of each merchant. Records without an id or a date are quarantined."""
+def merchant_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each merchant, where the dimension keeps only the first.
+
+    A record opens a version if it differs from the one dated before it, and the version is valid
+    until the next opens. Records without an id or a date are quarantined in ``merchant_records``.
+    """
     store = Store(spark, output_dir)
     records = clean_merchant_details(widen_merchant_ids(Feeds(spark, data_dir)["merchant_data"]))
     reason = F.when(F.isnull("merchant_id"), "no id").when(F.isnull("creation_date"), "no date")
@@ -55,15 +63,20 @@ def order_dimension_changes(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    mart_dir: str | None = None,
     last_refresh: str = "2023-07-01",
 ) -> DataFrame:
-    """Publish the order dimension rows that changed since ``last_refresh``, and apply them."""
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
-    orders, delays, campaign_use = feeds.open(*ORDER_FEEDS)
-    sold = materialize(load_lines(feeds).select("order_id").distinct())
+    """Publish the order dimension rows that changed since ``last_refresh``, and apply them.
+
+    Consumers can then take the added and removed rows instead of the whole table. The old version
+    is the dimension as the orders received before ``last_refresh`` make it.
+    """
+    store = Store(spark, output_dir)
+    lines, orders, delays, campaign_use = Mart(spark, data_dir, mart_dir).inputs("order_dimension")
+    sold = materialize(lines.select("order_id").distinct())
 
     def version(received: DataFrame) -> DataFrame:
-        return build_orders(sold, with_parsed_date(received), delays, campaign_use)
+        return build_orders(sold, received, delays, campaign_use)
 
     table = store["order_dimension"]
     old = table.replace(version(orders.where(F.col("received_at") < moment(last_refresh))))

@@ -17,12 +17,14 @@ from martsmith.plans.intake.records_sql import STAFF_HTML_INTAKE_SQL, delimited_
 
 _CAMPAIGN_HEADINGS = ["campaign_id", "campaign_name", "campaign_description", "discount"]
 
+CAMPAIGN_RECORDS_SQL = delimited_records("campaign_data", "tsv", "\t", _CAMPAIGN_HEADINGS)
+
 CAMPAIGN_DIMENSION_SQL = f"""
 SELECT campaign_id AS "CAMPAIGN_ID", campaign_name AS "CAMPAIGN_NAME",
        campaign_description AS "CAMPAIGN_DESCRIPTION",
        replace(discount, 'pct', '%').replace('%%', if(contains(discount, '%%'), '%', '%%'))
            .replace('percent', '%') AS "CAMPAIGN_DISCOUNT"
-FROM ({delimited_records("campaign_data", "tsv", chr(9), _CAMPAIGN_HEADINGS)})
+FROM ({CAMPAIGN_RECORDS_SQL})
 UNION ALL SELECT 'CAMPAIGN00000', 'No Campaign', 'No Campaign', '0%'
 """
 
@@ -80,24 +82,37 @@ SELECT * REPLACE (printf('%010d', credit_card_number) AS credit_card_number) FRO
 """
 
 USER_JOBS_CLEAN_SQL = """
-SELECT * REPLACE (if(job_level IS NULL AND job_title = 'Student', 'Student', job_level) AS job_level)
+SELECT * REPLACE (if(job_level IS NULL AND job_title = 'Student', 'Student', job_level)
+                      AS job_level)
 FROM user_job
 """
 
-USER_DIMENSION_SQL = f"""
-SELECT p.row_no AS source_row_no, ids.new_user_id AS "USER_ID",
+
+def _under_new_ids(rows: str, feed: str) -> str:
+    return f"""(SELECT * EXCLUDE (feed, old_user_id, rekeyed)
+                FROM ({rows}) JOIN ({rekeyed_ids(feed)}) USING (row_no))"""
+
+
+def _users_matched_on(person: str) -> str:
+    cards = _under_new_ids(USER_CARDS_CLEAN_SQL, "user_credit_card")
+    jobs = _under_new_ids(USER_JOBS_CLEAN_SQL, "user_job")
+    return f"""
+SELECT p.row_no AS source_row_no, p.new_user_id AS "USER_ID",
        creation_date AS "USER_CREATION_DATE", p.name AS "USER_NAME", street AS "USER_STREET",
        state AS "USER_STATE", city AS "USER_CITY", country AS "USER_COUNTRY",
        birthdate AS "USER_BIRTHDATE", gender AS "USER_GENDER",
        device_address AS "USER_DEVICE_ADDRESS", user_type AS "USER_TYPE",
        credit_card_number AS "USER_CREDIT_CARD_NUMBER", issuing_bank AS "USER_ISSUING_BANK",
        job_title AS "USER_JOB_TITLE", job_level AS "USER_JOB_LEVEL"
-FROM ({USER_PROFILES_CLEAN_SQL}) p
-JOIN ({rekeyed_ids("user_data")}) ids ON ids.row_no = p.row_no
-JOIN {first_rows(f"({USER_CARDS_CLEAN_SQL})", "user_id, name")} c USING (user_id, name)
-JOIN {first_rows(f"({USER_JOBS_CLEAN_SQL})", "user_id, name")} j USING (user_id, name)
+FROM {_under_new_ids(USER_PROFILES_CLEAN_SQL, "user_data")} p
+JOIN {first_rows(cards, person)} c USING ({person})
+JOIN {first_rows(jobs, person)} j USING ({person})
 """
 
+
+USER_DIMENSION_SQL = _users_matched_on("user_id, name")
+USER_DIMENSION_BY_FEED_SQL = _users_matched_on("new_user_id, name")
+
 UNCHANGED_USERS_SQL = f"""
 SELECT d.* FROM ({USER_DIMENSION_SQL}) d
 JOIN user_data u ON u.row_no = d.source_row_no AND u.user_id = d."USER_ID"

@@ -1,86 +1,72 @@
-"""Orders with their delays, and the order dimension."""
+"""Jobs that lead from the order feeds to the order dimension and the transaction fact."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martsmith.functions import standards
-from martsmith.functions.times import parse_time
-from martsmith.operators.joins import full_outer_join, lookup
-from martsmith.plans.mart.lines import LINE_FEEDS, LINES_TABLE, load_lines
-from martsmith.plans.mart.schemas import publish
+from martsmith.operators.numbering import positional_join
 from martsmith.session import concurrently
 from martsmith.sinks.tables import Store
 from martsmith.sinks.warehouse import Warehouse
 from martsmith.sources.feeds import Feeds
+from martsmith.star.bridge import merge_shards
+from martsmith.star.lines import LINE_HALVES
+from martsmith.star.mart import LINES_TABLE, Mart
+from martsmith.star.orders import attach_delays
+from martsmith.star.schemas import FACT_TABLE
+
+# The cleaned tables that the order dimension and the fact are both made of.
+SHARED_INPUTS = (LINES_TABLE, "orders_clean", "campaign_use")
+
 
-ORDER_FEEDS = ("order_data", "order_delays", "campaign_transactions")
+def line_items_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the product and price halves of the order lines together by position.
 
+    The two feeds share no line key, so the i-th row of one belongs to the i-th of the other, and
+    ``line_no`` is that i. Rows at the end of the longer feed have no partner yet and are left out.
+    """
+    return positional_join(*Feeds(spark, data_dir).open(*LINE_HALVES), ["row_no"], "line_no")
 
-def with_parsed_date(rows: DataFrame) -> DataFrame:
-    """Turn the ``transaction_date`` of orders or campaign rows into a time; null if invalid."""
-    return rows.withColumn("transaction_date", parse_time(F.col("transaction_date")))
 
+def line_items_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Store the cleaned order lines that the order dimension, the fact and the reports share.
 
-def attach_delays(orders: DataFrame, delays: DataFrame) -> DataFrame:
-    """Every pair of an order row and a delay report, and each row of either that has no partner."""
-    combined = full_outer_join(
-        orders.withColumn("is_ordered", F.lit(True)),
-        delays.select("order_id", "delay_in_days", F.lit(True).alias("is_reported")),
-        ["order_id"],
-    )
-    found_in = (
-        F.when(F.col("is_reported").isNull(), "orders")
-        .when(F.col("is_ordered").isNull(), "delays")
-        .otherwise("both")
-    )
-    delay = F.coalesce("delay_in_days", F.lit(0))
-    return combined.select(*orders.columns, delay.alias("delay_in_days"), found_in.alias("found_in"))
+    There is one row per order, product and quantity. Ids and prices are the catalogue's, and lines
+    whose name it lacks are left out. The stored table also has the product's type.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    return mart.rebuild(LINES_TABLE, Store(spark, output_dir)).drop("product_type")
 
 
-def build_orders(
-    lines: DataFrame, orders: DataFrame, delays: DataFrame, campaign_use: DataFrame
+def order_merchant_bridge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each distinct combination of arrival, time, delay and campaign use of the sold orders.
+    """Store the bridge from orders to merchants and staff that the fact uses.
 
-    ``orders`` has parsed dates. Every input is made distinct before the joins, so repeats never
-    multiply and the result needs no further pass.
+    The shards are stacked, exact repeats are dropped, and then merchant ids are widened.
     """
-    headers = orders.select("order_id", "estimated_arrival", "transaction_date").distinct()
-    reports = delays.select("order_id", "delay_in_days").fillna({"delay_in_days": 0}).distinct()
-    sold = lookup(
-        attach_delays(headers, reports), _availed_labels(lines, campaign_use), ["order_id"], "inner"
-    )
-    return sold.select(
-        F.col("order_id").alias("ORDER_ID"),
-        F.col("estimated_arrival").alias("ORDER_ESTIMATED_ARRIVAL"),
-        F.col("transaction_date").alias("ORDER_TRANSACTION_DATE"),
-        F.col("delay_in_days").alias("ORDER_DELAYS_IN_DAYS"),
-        F.explode_outer("labels").alias("ORDER_AVAILED"),
-    )
-
-
-def _availed_labels(lines: DataFrame, campaign_use: DataFrame) -> DataFrame:
-    """One row per order that has a line, with its distinct ``labels``: at most Yes, No and null."""
-    # The struct keeps a null label in the set.
-    offer = F.struct(standards.availed_label(F.col("availed")).alias("label"))
-    offers = campaign_use.groupBy("order_id").agg(F.collect_set(offer)["label"].alias("labels"))
-    no_offer = F.array(F.lit(standards.AVAILED_LABELS[0]))
-    sold = lines.select("order_id").distinct()
-    return sold.join(offers, "order_id", "left").withColumn("labels", F.coalesce("labels", no_offer))
-
-
-def load_orders(feeds: Feeds, lines: DataFrame) -> DataFrame:
-    """The order dimension from the feeds and the cleaned lines, with nothing stored."""
-    orders, delays, campaign_use = feeds.open(*ORDER_FEEDS)
-    return build_orders(lines, with_parsed_date(orders), delays, campaign_use)
+    return Mart(spark, data_dir).rebuild("order_merchant_bridge", Store(spark, output_dir))
+
+
+def order_merchant_shard_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order-to-merchant shards, showing which of them hold each assignment.
+
+    There is one row per order, merchant and staff member, so overlaps between shards stand out.
+    """
+    return merge_shards(Feeds(spark, data_dir)["order_merchants"])
 
 
 def orders_with_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine orders with their delay reports, keeping the unmatched rows of both."""
-    orders, delays = Feeds(spark, data_dir).open("order_data", "order_delays")
-    return attach_delays(with_parsed_date(orders.drop("row_no", "received_at")), delays)
+    """Combine orders with their delay reports, keeping the unmatched rows of both.
+
+    An order without a report has a delay of 0. ``found_in`` tells which side a row comes from.
+    """
+    orders, delays = Mart(spark, data_dir).open("orders_clean", "order_delays")
+    return attach_delays(orders.drop("row_no", "received_at"), delays)
 
 
 def order_dimension(
@@ -89,14 +75,27 @@ def order_dimension(
     output_dir: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Build and publish the order dimension, storing the cleaned inputs that the fact shares."""
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
-    feeds.open(*LINE_FEEDS, *ORDER_FEEDS)
-    lines, orders, campaign_use = concurrently(
-        spark,
-        lambda: store[LINES_TABLE].replace(load_lines(feeds)),
-        lambda: store["orders_clean"].replace(with_parsed_date(feeds["order_data"])),
-        lambda: store["campaign_use"].replace(with_parsed_date(feeds["campaign_transactions"])),
-    )
-    dimension = build_orders(lines, orders, feeds["order_delays"], campaign_use)
-    return publish("order_dimension", dimension, store, warehouse)
+    """Build and publish the order dimension: arrival, time, delay and campaign use of sold orders.
+
+    An order whose deliveries or reports disagree has a row for each combination. The cleaned
+    lines, orders and campaign use are stored too, for ``transaction_fact`` to read.
+    """
+    mart, store = Mart(spark, data_dir), Store(spark, output_dir)
+    mart.check_feeds(["order_dimension"])
+    concurrently(spark, *(partial(mart.rebuild, table, store) for table in SHARED_INPUTS))
+    return mart.rebuild("order_dimension", store, warehouse)
+
+
+def transaction_fact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+    mart_dir: str | None = None,
+) -> DataFrame:
+    """Build and publish the fact: each order line with the keys of all six dimensions.
+
+    A line needs a row in the order feed and one in the bridge; without a campaign it points to
+    the 'No Campaign' member. Repeated rows multiply it, which ``fact_fanout_audit`` measures.
+    """
+    return Mart(spark, data_dir, mart_dir).rebuild(FACT_TABLE, Store(spark, output_dir), warehouse)

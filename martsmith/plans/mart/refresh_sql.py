@@ -1,6 +1,6 @@
 """What the refresh and publication jobs report, in DuckDB SQL."""
 
-from martsmith.plans.mart import dimensions_sql, lines_sql
+from martsmith.plans.mart import dimensions_sql, orders_sql
 
 # Each published table with its id and its rows, in the order they are built.
 MART_TABLES = {
@@ -12,8 +12,8 @@ MART_TABLES = {
     ),
     "merchant_dimension": ("MERCHANT_ID", dimensions_sql.MERCHANT_DIMENSION_SQL),
     "staff_dimension": ("STAFF_ID", dimensions_sql.STAFF_DIMENSION_SQL),
-    "order_dimension": ("ORDER_ID", lines_sql.ORDER_DIMENSION_SQL),
-    "transaction_fact_table": ("ORDER_ID", lines_sql.TRANSACTION_FACT_SQL),
+    "order_dimension": ("ORDER_ID", orders_sql.ORDER_DIMENSION_SQL),
+    "transaction_fact_table": ("ORDER_ID", orders_sql.TRANSACTION_FACT_SQL),
 }
 
 MART_FULL_REFRESH_SQL = " UNION ALL ".join(

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import amount_or_zero, total
-from martsmith.plans.reports.sales import load_wide_lines
 from martsmith.session import materialize
-from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
 
 WEEKS_PER_YEAR = 365.25 / 7
 
@@ -58,7 +57,9 @@ def forecast_weeks(lines: DataFrame, first_monday: date, horizon: int) -> DataFr
     """
     start = F.lit(first_monday)
     week = F.floor(F.datediff(F.col("order_time").cast("date"), start) / 7).cast("int")
-    series = materialize(lines.groupBy("product_type", week.alias("week")).agg(total("amount").alias("revenue")))
+    series = materialize(
+        lines.groupBy("product_type", week.alias("week")).agg(total("amount").alias("revenue"))
+    )
 
     def fit(key: tuple, history: pa.Table) -> pa.Table:
         forecast = extrapolate(history["week"].to_numpy(), history["revenue"].to_numpy(), horizon)
@@ -85,7 +86,16 @@ def forecast_weeks(lines: DataFrame, first_monday: date, horizon: int) -> DataFr
 
 
 def weekly_revenue_forecast(
-    spark: SparkSession, data_dir: str, first_monday: date = date(2023, 7, 3), horizon: int = 25
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    first_monday: str = "2023-07-03",
+    horizon: int = 25,
 ) -> DataFrame:
-    """Forecast half a year of weekly revenue per product type, beside what really came."""
-    return forecast_weeks(load_wide_lines(Feeds(spark, data_dir)), first_monday, horizon)
+    """Forecast half a year of weekly revenue per product type, beside what really came.
+
+    Only sales before ``first_monday`` are learned from, so the two columns show how far the
+    forecast can be trusted. There is one row per type and each of ``horizon`` weeks.
+    """
+    lines = Mart(spark, data_dir, mart_dir)["order_lines_wide"]
+    return forecast_weeks(lines, date.fromisoformat(first_monday), horizon)

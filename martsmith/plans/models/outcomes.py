@@ -12,11 +12,12 @@ from martsmith.functions.times import age_in_years, moment, parse_time
 from martsmith.operators import rate_model
 from martsmith.operators.duplicates import keep_first
 from martsmith.operators.joins import lookup
-from martsmith.plans.mart.campaigns import campaign_discounts, load_campaigns
-from martsmith.plans.reports.sales import first_per_order, longest_delays
 from martsmith.session import materialize
 from martsmith.sinks.tables import Store, Table
 from martsmith.sources.feeds import Feeds
+from martsmith.star.campaigns import campaign_discounts
+from martsmith.star.mart import Mart
+from martsmith.star.sales import first_per_order, longest_delays
 
 DELAY_FEATURES = ("estimated_arrival", "month", "user_id", "merchant_id", "staff_id")
 UPTAKE_FEATURES = ("campaign_id", "discount_percent", "user_type", "gender", "age_decade")
@@ -48,7 +49,8 @@ def describe_offers(
     offers = campaign_use.where(F.col("availed").isin(0, 1)).distinct()
     buyers = keep_first(profiles, ["user_id"], ["row_no"]).drop("row_no")
     offers = lookup(offers, first_per_order(orders, "user_id"), ["order_id"])
-    offers = lookup(lookup(offers, buyers, ["user_id"]), campaign_discounts(campaigns), ["campaign_id"])
+    offers = lookup(offers, buyers, ["user_id"])
+    offers = lookup(offers, campaign_discounts(campaigns), ["campaign_id"])
     time = parse_time(F.col("transaction_date"))
     return offers.withColumns(
         {
@@ -62,7 +64,7 @@ def describe_offers(
 def learn_and_score(
     rows: DataFrame, row_id: str, features: Sequence[str], label: str, cutoff: str, model: Table
 ) -> DataFrame:
-    """Train and store ``model`` on rows before ``cutoff``; give later rows their ``probability``."""
+    """Train and store ``model`` on rows before ``cutoff``; give later rows a ``probability``."""
     rows = materialize(rows)
     is_past = F.col("time") < moment(cutoff)
     rate_model.train(rows.where(is_past), row_id, features, label, model)
@@ -72,7 +74,11 @@ def learn_and_score(
 def order_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2023-01-01"
 ) -> DataFrame:
-    """Learn from the orders before ``cutoff`` how likely each later one is to be delivered late."""
+    """Learn from the orders before ``cutoff`` how likely each later one is to be delivered late.
+
+    Each scored order comes with what really happened. The model is stored as
+    ``order_delay_model``; ``rate_model.with_probability`` scores further orders with it.
+    """
     orders = describe_orders(
         *Feeds(spark, data_dir).open("order_data", "order_merchants", "order_delays")
     )
@@ -84,11 +90,13 @@ def order_delay_model(
 def campaign_uptake_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2023-01-01"
 ) -> DataFrame:
-    """Learn from the offers before ``cutoff`` how likely each later one is to be taken."""
-    feeds = Feeds(spark, data_dir)
-    offers = describe_offers(
-        *feeds.open("campaign_transactions", "order_data", "user_data"), load_campaigns(feeds)
-    )
+    """Learn from the offers before ``cutoff`` how likely each later one is to be taken.
+
+    It weighs the campaign, its discount and the buyer's profile. The model is stored as
+    ``campaign_uptake_model``; ``rate_model.with_probability`` scores further offers with it.
+    """
+    inputs = ("campaign_transactions", "order_data", "user_data", "campaign_dimension")
+    offers = describe_offers(*Mart(spark, data_dir).open(*inputs))
     model = Store(spark, output_dir)["campaign_uptake_model"]
     return learn_and_score(offers, "row_no", UPTAKE_FEATURES, "availed", cutoff, model).select(
         "row_no",

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from martsmith.functions import standards
 from martsmith.functions.money import to_price
-from martsmith.plans.mart.products import first_listings
 from martsmith.session import materialize
 from martsmith.sources.feeds import Feeds
+from martsmith.star.products import first_listings
 
 # One in this many typed products is kept out of training, to show how good the suggestions are.
 HOLD_OUT_EVERY = 5
@@ -55,5 +55,9 @@ def suggest_types(product_list: DataFrame) -> DataFrame:
 
 
 def product_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a type, from name and price, for the products that are filed under 'others'."""
+    """Suggest a type, from name and price, for the products that are filed under 'others'.
+
+    A fifth of the typed products is held out and returned too, with the known type beside the
+    predicted one, to show how often the suggestions are right.
+    """
     return suggest_types(Feeds(spark, data_dir)["product_list"])

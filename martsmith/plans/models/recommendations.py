@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import moment
-from martsmith.operators.joins import lookup
-from martsmith.operators.ordering import with_occurrence_number
-from martsmith.plans.reports.sales import load_wide_lines
+from martsmith.operators.joins import skew_join
+from martsmith.operators.running import with_occurrence_number
 from martsmith.session import materialize
-from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
 
 RECOMMENDATIONS = 10
 
@@ -32,34 +31,44 @@ def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     shelf = F.explode(F.array("product_type", F.lit(None))).alias("shelf")
     bought = materialize(lines.select("user_id", "product_name", "product_type").distinct())
     picks = bought.select("user_id", "product_name", shelf)
-    popularity = materialize(picks.groupBy("shelf", "product_name").agg((-F.count("*")).alias("rarity")))
+    rarity = (-F.count("*")).alias("rarity")
+    popularity = materialize(picks.groupBy("shelf", "product_name").agg(rarity))
     shelves = materialize(
         with_occurrence_number(popularity, "place", ["shelf"], ["rarity", "product_name"])
     )
     sales = popularity.groupBy("shelf").agg((-F.sum("rarity")).alias("shelf_sales"))
 
-    taken = F.collect_list("place")
-    first_free = F.slice(F.array_except(F.sequence(F.lit(1), F.count("*") + count), taken), 1, count)
+    # A buyer has taken each place at most once, so the size of the catalogue bounds the list.
+    places = F.sequence(F.lit(1), F.count("*") + count)
+    first_free = F.slice(F.array_except(places, F.collect_list("place")), 1, count)
     candidates = (
-        lookup(picks, shelves, ["shelf", "product_name"], "inner", null_safe=True)
+        skew_join(picks, shelves, ["shelf", "product_name"], null_safe=True)
         .groupBy("user_id", "shelf")
         .agg(F.count("shelf").alias("own_purchases"), first_free.alias("places"))
         .select("user_id", "shelf", "own_purchases", F.explode("places").alias("place"))
     )
-    offers = lookup(shelves, sales, ["shelf"], "inner", null_safe=True)
-    taste = F.col("own_purchases") / F.col("shelf_sales") + PRIOR_PURCHASES / max(bought.count(), 1)
+    offers = skew_join(shelves, sales, ["shelf"], null_safe=True)
+    everyone = PRIOR_PURCHASES / max(bought.count(), 1)
+    taste = F.col("own_purchases") / F.col("shelf_sales") + everyone
     scored = (
-        lookup(candidates, offers, ["shelf", "place"], "inner", null_safe=True)
+        skew_join(candidates, offers, ["shelf", "place"], null_safe=True)
         .repartition("user_id")
         .groupBy("user_id", "product_name")
         .agg(F.max(-F.col("rarity") * taste).alias("score"))
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_name")
-    ranked = scored.select("user_id", F.row_number().over(best_first).alias("product_rank"), "product_name")
-    return ranked.where(F.col("product_rank") <= count)
+    rank = F.row_number().over(best_first).alias("product_rank")
+    return scored.select("user_id", rank, "product_name").where(F.col("product_rank") <= count)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
-    """Recommend ten new products to each customer, learned from the purchases before ``cutoff``."""
-    lines = load_wide_lines(Feeds(spark, data_dir))
-    return recommend(lines.where(F.col("user_id").isNotNull() & (F.col("order_time") < moment(cutoff))))
+def product_recommendations(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, cutoff: str = "2023-01-01"
+) -> DataFrame:
+    """Recommend to each customer ten products that they haven't bought yet, best first.
+
+    Only purchases before ``cutoff`` are learned from, so later ones can show how often a
+    recommendation was right.
+    """
+    lines = Mart(spark, data_dir, mart_dir)["order_lines_wide"]
+    is_known = F.col("user_id").isNotNull() & (F.col("order_time") < moment(cutoff))
+    return recommend(lines.where(is_known))

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.plans.reports.customers import measure_buyers
-from martsmith.plans.reports.sales import load_order_totals
 from martsmith.session import concurrently
 from martsmith.sinks.tables import Store
-from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
 
 MEASURES = ("recency_days", "order_count", "spending")
 SEGMENTS = 5
@@ -50,9 +49,14 @@ def assign_segments(buyers: DataFrame) -> DataFrame:
     return best.transform(vectors).drop("features")
 
 
-def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Divide buyers into five segments for targeting, and store each one's centre and size."""
-    segmented = assign_segments(measure_buyers(load_order_totals(Feeds(spark, data_dir))))
+def customer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Divide buyers into five segments of similar recency, frequency and spending, for targeting.
+
+    There is one row per buyer. Each segment's centre and size are stored as ``segment_centres``.
+    """
+    segmented = assign_segments(measure_buyers(Mart(spark, data_dir, mart_dir)["sold_orders"]))
     centre = [F.avg(F.col("point")[axis]).alias(name) for axis, name in enumerate(MEASURES)]
     summary = segmented.groupBy("segment").agg(
         F.count("*").alias("size"), F.struct(*centre).alias("mean_point")

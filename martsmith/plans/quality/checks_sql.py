@@ -1,13 +1,22 @@
 """What the quality checks return, in DuckDB SQL."""
 
-from martsmith.functions.sql_forms import country_of, folded, price_of, time_of, time_shaped, total_of
+from martsmith.functions.sql_forms import (
+    country_of,
+    folded,
+    price_of,
+    time_of,
+    time_shaped,
+    total_of,
+)
+from martsmith.plans.intake.records_sql import STAFF_HTML_INTAKE_SQL
 from martsmith.plans.mart.dimensions_sql import (
+    CAMPAIGN_RECORDS_SQL,
     MERCHANT_DIMENSION_SQL,
     STAFF_DIMENSION_SQL,
     UNCHANGED_USERS_SQL,
     USER_DIMENSION_SQL,
 )
-from martsmith.plans.mart.lines_sql import (
+from martsmith.plans.mart.orders_sql import (
     CATALOGUED_LINES_SQL,
     LINE_ITEMS_CLEAN_SQL,
     LINE_ITEMS_PAIRED_SQL,
@@ -152,7 +161,7 @@ _MEMBERS = {
     if table.endswith("_dimension")
 }
 
-FACT_REFERENCE_CHECK_SQL = f"WITH fact AS MATERIALIZED ({TRANSACTION_FACT_SQL})" + " UNION ALL ".join(
+_REFERENCES = " UNION ALL ".join(
     f"""SELECT '{key}' AS key_column, count(*) AS fact_rows, count(*) - count({key}) AS null_rows,
                count({key}) FILTER (copies IS NULL) AS orphan_rows,
                count(DISTINCT {key}) FILTER (copies IS NULL) AS orphan_keys,
@@ -162,6 +171,22 @@ FACT_REFERENCE_CHECK_SQL = f"WITH fact AS MATERIALIZED ({TRANSACTION_FACT_SQL})"
     for key, rows in _MEMBERS.items()
 )
 
+FACT_REFERENCE_CHECK_SQL = f"WITH fact AS MATERIALIZED ({TRANSACTION_FACT_SQL}) {_REFERENCES}"
+
+DIMENSION_ROW_CHANGES_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{source}' AS source_name,
+               (SELECT count(*) FROM {records}) AS rows_before, count(*) AS rows_after,
+               count(*) - (SELECT count(*) FROM {records}) AS row_change
+        FROM ({MART_TABLES[table][1]})"""
+    for table, source, records in [
+        ("campaign_dimension", "campaign_records", f"({CAMPAIGN_RECORDS_SQL})"),
+        ("product_dimension", "product_list", "product_list"),
+        ("user_dimension", "user_data", "user_data"),
+        ("merchant_dimension", "merchant_data", "merchant_data"),
+        ("staff_dimension", "staff_records", f"({STAFF_HTML_INTAKE_SQL})"),
+    ]
+)
+
 DECLARED_SCHEMA_ENFORCEMENT_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) FILTER (failing = []) AS accepted_rows,
                count(*) FILTER (failing <> []) AS rejected_rows,

@@ -1,4 +1,4 @@
-"""Checks on the dimensions: values too wide for the warehouse, and countries spelled two ways."""
+"""Checks on the dimensions: their sizes, their widths and their spellings of countries."""
 
 from __future__ import annotations
 
@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 
 from martsmith.functions import standards
 from martsmith.operators.columns import Schema, conform, with_failing_columns
-from martsmith.operators.counting import count_by_source
+from martsmith.operators.counting import count_by_source, row_delta
 from martsmith.operators.joins import lookup, stack
 from martsmith.operators.transliteration import with_ascii_spelling
-from martsmith.plans.mart.merchants import load_merchants
-from martsmith.plans.mart.refresh import MASTER_DIMENSIONS, RECIPES
-from martsmith.plans.mart.schemas import MART_SCHEMAS
-from martsmith.plans.mart.staff import load_staff
-from martsmith.plans.mart.users import USER_FEEDS, complete_profiles
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.quarantine import store_with_quarantine
 from martsmith.sinks.tables import Store, Table
+from martsmith.sinks.warehouse import TEXT_WIDTH
 from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
+from martsmith.star.schemas import MART_SCHEMAS, MASTER_DIMENSIONS
 
-# The width of every text column in the warehouse, in characters.
-DECLARED_TEXT_WIDTH = 255
+# The records that each master dimension has its rows from.
+SOURCES = {
+    "campaign_dimension": "campaign_records",
+    "product_dimension": "product_list",
+    "user_dimension": "user_data",
+    "merchant_dimension": "merchant_data",
+    "staff_dimension": "staff_records",
+}
 
 
 def enforce_schema(
-    df: DataFrame, schema: Schema, table: Table, text_width: int = DECLARED_TEXT_WIDTH
+    df: DataFrame, schema: Schema, table: Table, text_width: int = TEXT_WIDTH
 ) -> DataFrame:
     """Store the rows that fit ``schema``, quarantine the others whole, and count both in one row.
 
@@ -48,8 +52,12 @@ def enforce_schema(
 
 
 def conform_countries(users: DataFrame, merchants: DataFrame, staff: DataFrame) -> DataFrame:
-    """Each ``spelling`` of a country in the three inputs, with the common form it maps to."""
-    sources = {"user_rows": users, "merchant_rows": merchants, "staff_rows": staff}
+    """Each ``spelling`` of a country in the three dimensions, with the common form it maps to."""
+    sources = {
+        "user_rows": users.withColumnRenamed("USER_COUNTRY", "spelling"),
+        "merchant_rows": merchants.withColumnRenamed("MERCHANT_COUNTRY", "spelling"),
+        "staff_rows": staff.withColumnRenamed("STAFF_COUNTRY", "spelling"),
+    }
     spelling = F.col("spelling")
     spellings = (
         materialize(count_by_source(sources, ["spelling"]))
@@ -61,31 +69,60 @@ def conform_countries(users: DataFrame, merchants: DataFrame, staff: DataFrame)
 
 
 def declared_schema_enforcement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
 ) -> DataFrame:
-    """Enforce the warehouse's text width on five dimensions, setting aside rows that don't fit."""
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
+    """Enforce the warehouse's text width on five dimensions, setting aside rows that don't fit.
+
+    A database would cut such values or refuse the whole load. Each dimension is stored as
+    ``<name>_enforced`` with its quarantine, and one row per dimension counts both outcomes.
+    """
+    mart, store = Mart(spark, data_dir, mart_dir), Store(spark, output_dir)
 
     def enforce(table: str) -> DataFrame:
-        rows = RECIPES[table].rows(feeds, store)
-        counts = enforce_schema(rows, MART_SCHEMAS[table], store[f"{table}_enforced"])
+        counts = enforce_schema(mart[table], MART_SCHEMAS[table], store[f"{table}_enforced"])
         return counts.select(F.lit(table).alias("table_name"), "*")
 
     return stack(concurrently(spark, *(partial(enforce, table) for table in MASTER_DIMENSIONS)))
 
 
-def country_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the user, merchant and staff dimensions spell one country differently."""
-    feeds = Feeds(spark, data_dir)
-    return conform_countries(
-        complete_profiles(*feeds.open(*USER_FEEDS)).withColumnRenamed("country", "spelling"),
-        load_merchants(feeds).withColumnRenamed("MERCHANT_COUNTRY", "spelling"),
-        load_staff(feeds).withColumnRenamed("STAFF_COUNTRY", "spelling"),
-    )
+def dimension_row_changes(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Compare the size of each master dimension with that of the records it was made of.
+
+    Dropping repeats, users without a card or job and merchants without orders all shrink a
+    dimension silently. A change far from the usual one points to a faulty delivery.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+
+    def compare(table: str, source: str) -> DataFrame:
+        records, dimension = mart.open(source, table)
+        if "reason" in records.columns:
+            records = records.where(F.isnull("reason"))
+        names = [F.lit(table).alias("table_name"), F.lit(source).alias("source_name")]
+        return row_delta(records, dimension).select(*names, "*")
+
+    return stack(concurrently(spark, *(partial(compare, *pair) for pair in SOURCES.items())))
+
+
+def country_conformance(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Show where the user, merchant and staff dimensions spell one country differently.
+
+    Each department has its own rule for accents and short names, so a report that groups by
+    country across dimensions needs this map from every spelling to a common one.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    return conform_countries(*mart.open("user_details", "merchant_dimension", "staff_dimension"))
 
 
 def country_ascii_transliteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell each customer's standardised country in plain ASCII, whatever its script."""
+    """Spell each customer's standardised country in plain ASCII, whatever its script.
+
+    The user dimension only folds Latin accents. This serves systems that take nothing but ASCII,
+    such as carriers' label printers. There is one row per profile.
+    """
     profiles = Feeds(spark, data_dir)["user_data"].select("row_no", "user_id", "country")
     spelled = with_ascii_spelling(profiles, "ascii_country", "country")
     return spelled.withColumn("ascii_country", standards.user_country(F.col("ascii_country")))

@@ -7,41 +7,35 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martsmith.functions.arrays import text_array
 from martsmith.functions.money import amount_or_zero
 from martsmith.operators.joins import stack
-from martsmith.plans.mart.bridge import build_bridge
-from martsmith.plans.mart.campaigns import load_campaigns
-from martsmith.plans.mart.fact import FACT_FEEDS, load_fact
-from martsmith.plans.mart.lines import load_catalogued_lines, load_lines
-from martsmith.plans.mart.merchants import load_merchants
-from martsmith.plans.mart.orders import load_orders
-from martsmith.plans.mart.products import build_products
-from martsmith.plans.mart.staff import load_staff
-from martsmith.plans.mart.users import load_first_holders
-from martsmith.session import materialize
-from martsmith.sources.feeds import FEED_SCHEMAS, Feeds
-
-
-def order_multiplicities(feeds: Feeds) -> DataFrame:
+from martsmith.session import one_row
+from martsmith.star.lines import CataloguedLines, catalogue_lines
+from martsmith.star.mart import LINES_TABLE, Mart
+from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS, id_column
+
+ORDER_TABLES = ("order_merchant_bridge", "orders_clean", "campaign_use")
+
+
+def order_multiplicities(
+    catalogued: CataloguedLines, bridge: DataFrame, orders: DataFrame, campaign_use: DataFrame
+) -> DataFrame:
     """Per order id, its rows in each input of the fact. Their product is its rows in the fact.
 
     Counting first and multiplying later measures any blow-up without producing it.
     """
-    feeds.open(*FACT_FEEDS)
-    catalogued = load_catalogued_lines(feeds)
-    lines = catalogued.with_products(
-        catalogued.rows.groupBy("order_id", "product_no", "quantity").agg(F.count("*").alias("copies"))
-    )
+    copies = catalogued.rows.groupBy("order_id", "product_no", "quantity").count()
     sources = {
-        "line_count": lines.select("order_id", "copies", "product_price"),
-        "bridge_rows": build_bridge(feeds["order_merchants"]).select("order_id"),
-        "order_rows": feeds["order_data"].select("order_id"),
-        "campaign_rows": feeds["campaign_transactions"].select("order_id"),
+        "line_count": catalogued.with_products(copies).select("order_id", "count", "product_price"),
+        "bridge_rows": bridge.select("order_id"),
+        "order_rows": orders.select("order_id"),
+        "campaign_rows": campaign_use.select("order_id"),
     }
     tagged = stack(df.withColumn(name, F.lit(True)) for name, df in sources.items())
     return tagged.groupBy("order_id").agg(
         *(F.count(name).alias(name) for name in sources),
-        F.sum("copies").alias("catalogued_lines"),
+        F.sum("count").alias("catalogued_lines"),
         F.sum("product_price").alias("line_prices"),
     )
 
@@ -70,9 +64,9 @@ def count_key_uses(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFra
 def check_references(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     """Per key column, the fact rows whose key is null, in no dimension row, or in several."""
     rows, key, listed = F.col("fact_rows"), F.col("key"), F.col("member_rows")
-    is_orphan = key.isNotNull() & (listed == 0)
+    is_orphan, is_ambiguous = key.isNotNull() & (listed == 0), key.isNotNull() & (listed > 1)
     # A row that counts nothing gives each column its line even if all tables are empty.
-    columns = fact.sparkSession.range(0, 1, numPartitions=1).select(
+    columns = one_row(fact.sparkSession).select(
         F.explode(F.lit(list(members))).alias("key_column"), F.lit(0).alias("fact_rows")
     )
     return (
@@ -83,47 +77,61 @@ def check_references(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataF
             F.sum(F.when(key.isNull(), rows).otherwise(0)).alias("null_rows"),
             F.sum(F.when(is_orphan, rows).otherwise(0)).alias("orphan_rows"),
             F.count_if(is_orphan).alias("orphan_keys"),
-            F.sum(F.when(key.isNotNull() & (listed > 1), rows).otherwise(0)).alias("ambiguous_rows"),
+            F.sum(F.when(is_ambiguous, rows).otherwise(0)).alias("ambiguous_rows"),
         )
     )
 
 
-def fact_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many rows each step from the raw lines to the fact loses or adds."""
-    feeds = Feeds(spark, data_dir)
-    orders = order_multiplicities(feeds)
-    raw, priced = (
-        feeds[half].agg(F.count("*")).scalar() for half in ("line_item_products", "line_item_prices")
-    )
-    with_merchant = F.when(F.col("order_id").isNotNull(), F.col("line_count") * F.col("bridge_rows"))
+def count_stages(multiplicities: DataFrame, raw_lines: int, paired_lines: int) -> DataFrame:
+    """One row per step from the raw lines to the fact, with its rows and how many it gained."""
+    lines = F.col("line_count")
+    with_merchant = F.when(F.col("order_id").isNotNull(), lines * F.col("bridge_rows"))
     with_order = with_merchant * F.col("order_rows")
-    per_order = {
-        "catalogued": F.col("catalogued_lines"),
-        "distinct": F.col("line_count"),
-        "with_merchant": with_merchant,
-        "with_order": with_order,
-        "with_campaign": with_order * F.greatest("campaign_rows", F.lit(1)),
+    rows = {
+        "raw": F.lit(raw_lines),
+        "paired": F.lit(paired_lines),
+        "catalogued": F.sum("catalogued_lines"),
+        "distinct": F.sum(lines),
+        "with_merchant": F.sum(with_merchant),
+        "with_order": F.sum(with_order),
+        "with_campaign": F.sum(with_order * F.greatest("campaign_rows", F.lit(1))),
     }
-    counts = orders.agg(
-        *(F.coalesce(F.sum(rows), F.lit(0)).alias(stage) for stage, rows in per_order.items())
-    ).select(raw.alias("raw"), F.least(raw, priced).alias("paired"), "*")
-    stages = [
-        F.struct(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.col(stage).alias("row_count"),
-            (F.col(stage) - (F.col(before) if before else F.lit(None))).alias("row_change"),
+    counts = F.array(*(F.coalesce(count, F.lit(0)) for count in rows.values()))
+    place = F.col("place")
+    return (
+        multiplicities.agg(counts.alias("counts"))
+        .select("counts", F.posexplode("counts").alias("place", "row_count"))
+        .select(
+            (place + 1).alias("stage_no"),
+            text_array(list(rows))[place].alias("stage"),
+            "row_count",
+            (F.col("row_count") - F.get("counts", place - 1)).alias("row_change"),
         )
-        for number, (before, stage) in enumerate(zip([None, *counts.columns], counts.columns), 1)
-    ]
-    return counts.select(F.inline(F.array(*stages)))
+    )
+
+
+def fact_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows each step from the raw lines to the fact loses or adds.
+
+    Pairing, the catalogue lookup and the joins drop and multiply rows without any error. These
+    seven rows say where, and so why the fact's size differs from the feed's.
+    """
+    mart = Mart(spark, data_dir)
+    lines = catalogue_lines(*mart.inputs(LINES_TABLE))
+    orders = order_multiplicities(lines, *mart.open(*ORDER_TABLES))
+    return count_stages(orders, lines.pairing.left.size, lines.pairing.size)
 
 
 def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose lines the fact multiplies, and what that adds to a sum of prices."""
+    """List the orders whose lines the fact multiplies, and what that adds to a sum of prices.
+
+    An order is listed if it was delivered, assigned or offered a campaign more than once.
+    """
+    mart = Mart(spark, data_dir)
+    lines = catalogue_lines(*mart.inputs(LINES_TABLE))
     factor = F.col("bridge_rows") * F.col("order_rows") * F.greatest("campaign_rows", F.lit(1))
     return (
-        order_multiplicities(Feeds(spark, data_dir))
+        order_multiplicities(lines, *mart.open(*ORDER_TABLES))
         .where(F.col("order_id").isNotNull() & (F.col("line_count") > 0) & (factor > 1))
         .select(
             "order_id",
@@ -137,17 +145,18 @@ def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fact rows whose keys are null, missing from their dimension or ambiguous there."""
-    feeds = Feeds(spark, data_dir)
-    feeds.open(*FEED_SCHEMAS)
-    lines = materialize(load_lines(feeds))
-    members = {
-        "ORDER_ID": load_orders(feeds, lines),
-        "PRODUCT_ID": build_products(feeds["product_list"]),
-        "USER_ID": load_first_holders(feeds).withColumnRenamed("user_id", "USER_ID"),
-        "MERCHANT_ID": load_merchants(feeds),
-        "STAFF_ID": load_staff(feeds),
-        "CAMPAIGN_ID": load_campaigns(feeds),
-    }
-    return check_references(load_fact(feeds, lines), members)
+def fact_reference_check(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Count the fact rows whose keys are null, missing from their dimension or ambiguous there.
+
+    A join of the fact with a dimension loses the first two kinds and multiplies the third. There
+    is one row per key column. Ids that re-keying handed out don't count as known: no order can
+    mean them.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    dimensions = {id_column(table): table for table in MART_SCHEMAS if table != FACT_TABLE}
+    dimensions["USER_ID"] = "first_holders"
+    mart.pin(LINES_TABLE)
+    fact, *members = mart.open(FACT_TABLE, *dimensions.values())
+    return check_references(fact, dict(zip(dimensions, members)))

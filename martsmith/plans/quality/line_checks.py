@@ -6,33 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import to_price, total
-from martsmith.operators.joins import positional_join
-from martsmith.operators.ordering import consecutive_runs
-from martsmith.plans.mart.lines import load_catalogued_lines
-from martsmith.session import materialize
+from martsmith.operators.joins import stack
+from martsmith.operators.numbering import Pairing, consecutive_runs
+from martsmith.session import materialize, one_row
 from martsmith.sources.feeds import Feeds
+from martsmith.star.lines import LINE_HALVES, catalogue_lines
+from martsmith.star.mart import LINES_TABLE, Mart
 
 
 def audit_pairing(product_half: DataFrame, price_half: DataFrame) -> DataFrame:
     """The stretches of positions where the halves name different orders or one half is missing."""
-    pairs = positional_join(
-        product_half.select("row_no", F.struct("order_id").alias("product")),
-        price_half.select("row_no", F.struct("order_id").alias("price")),
-        ["row_no"],
-        "line_no",
-        "full",
-    )
-    kind = (
-        F.when(F.col("price").isNull(), "no_price")
-        .when(F.col("product").isNull(), "no_product")
-        .when(F.col("product.order_id") != F.col("price.order_id"), "order_mismatch")
+    pairing = Pairing(product_half, price_half, ["row_no"])
+    pairs = pairing.join(product_half, price_half.withColumnRenamed("order_id", "priced_order"))
+    mismatches = pairs.where(F.col("order_id") != F.col("priced_order"))
+    runs = consecutive_runs(materialize(mismatches.select("position").toDF("line_no")), "line_no")
+
+    # Rows without a partner can only be the end of the longer half.
+    products, prices = pairing.left.size, pairing.right.size
+    surplus = one_row(product_half.sparkSession).select(
+        F.lit(pairing.size).alias("first"),
+        F.lit(max(products, prices) - 1).alias("last"),
+        F.lit("no_price" if products > prices else "no_product").alias("kind"),
     )
-    unsound = materialize(pairs.select("line_no", kind.alias("kind")).dropna(subset=["kind"]))
-    return consecutive_runs(unsound, "line_no", ["kind"]).select(
-        F.col("first").alias("first_line_no"),
-        F.col("last").alias("last_line_no"),
-        "kind",
-        (F.col("last") - F.col("first") + 1).alias("line_count"),
+    return (
+        stack([runs.withColumn("kind", F.lit("order_mismatch")), surplus])
+        .where(F.col("first") <= F.col("last"))
+        .select(
+            F.col("first").alias("first_line_no"),
+            F.col("last").alias("last_line_no"),
+            "kind",
+            (F.col("last") - F.col("first") + 1).alias("line_count"),
+        )
     )
 
 
@@ -49,11 +53,21 @@ def measure_price_deviation(catalogued: DataFrame) -> DataFrame:
 
 
 def line_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where pairing by position joins halves of different orders or leaves a row alone."""
-    return audit_pairing(*Feeds(spark, data_dir).open("line_item_products", "line_item_prices"))
+    """Find where pairing by position joins halves of different orders or leaves a row alone.
+
+    One lost row puts all later quantities on the wrong product, and nothing else would show it.
+    There is one row per unbroken stretch of such lines; feeds that are in step give none.
+    """
+    return audit_pairing(*Feeds(spark, data_dir).open(*LINE_HALVES))
+
 
+def line_price_deviation(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Measure what is lost when the catalogue's id and price replace those that were billed.
 
-def line_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what is lost when the catalogue's id and price replace those that were billed."""
-    lines = load_catalogued_lines(Feeds(spark, data_dir))
+    There is one row per product sold, with the lines that bore another id or price and the sum of
+    billed minus catalogue price.
+    """
+    lines = catalogue_lines(*Mart(spark, data_dir, mart_dir).inputs(LINES_TABLE))
     return measure_price_deviation(lines.with_products(lines.rows))

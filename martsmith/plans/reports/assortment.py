@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.money import total
 from martsmith.functions.times import month_label
 from martsmith.operators.baskets import frequent_pairs
-from martsmith.plans.mart.lines import load_catalogued_lines
-from martsmith.plans.reports.sales import load_wide_lines
-from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import LINES_TABLE, Mart
 
 TOP_PRODUCTS = 5
 MIN_SHARED_ORDERS = 3
@@ -18,24 +16,40 @@ MIN_SHARED_ORDERS = 3
 
 def best_sellers(lines: DataFrame, places: int = TOP_PRODUCTS) -> DataFrame:
     """The products with the highest revenue in each month and type; ties go by name."""
+    chart = ["order_month", "product_type"]
     sold = (
-        lines.dropna(subset=["order_time"])
-        .groupBy(month_label(F.col("order_time")).alias("order_month"), "product_type", "product_name")
+        lines.where(F.col("order_time").isNotNull())
+        .withColumn("order_month", month_label(F.col("order_time")))
+        .groupBy(*chart, "product_name")
         .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"), total("amount").alias("revenue"))
     )
-    chart = Window.partitionBy("order_month", "product_type").orderBy(F.desc("revenue"), "product_name")
-    rank = F.row_number().over(chart).alias("product_rank")
-    ranked = sold.select("order_month", "product_type", rank, "product_name", "units", "revenue")
+    best_first = Window.partitionBy(*chart).orderBy(F.desc("revenue"), "product_name")
+    rank = F.row_number().over(best_first).alias("product_rank")
+    ranked = sold.select(*chart, rank, "product_name", "units", "revenue")
     return ranked.where(F.col("product_rank") <= places)
 
 
-def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five best-selling products of each product type in each month."""
-    return best_sellers(load_wide_lines(Feeds(spark, data_dir)))
+def top_products_by_month(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, places: int = TOP_PRODUCTS
+) -> DataFrame:
+    """List the five best-selling products of each product type in each month.
 
+    Products are ranked by revenue and told apart by name, because their ids can collide.
+    """
+    return best_sellers(Mart(spark, data_dir, mart_dir)["order_lines_wide"], places)
 
-def product_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that are bought together, and how much more often than by chance."""
-    lines = load_catalogued_lines(Feeds(spark, data_dir))
-    pairs = frequent_pairs(lines.with_products(lines.rows), "order_id", "product_name", MIN_SHARED_ORDERS)
+
+def product_basket_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    min_orders: int = MIN_SHARED_ORDERS,
+) -> DataFrame:
+    """Find the products that are bought together, and how much more often than by chance.
+
+    There is one row per pair that shares at least ``min_orders`` orders of any size. A ``lift``
+    well above 1 marks candidates for bundles and cross-selling.
+    """
+    lines = Mart(spark, data_dir, mart_dir)[LINES_TABLE]
+    pairs = frequent_pairs(lines, "order_id", "product_name", min_orders)
     return pairs.toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b", "lift")

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import AMOUNT, total
-from martsmith.functions.times import age_in_years, month_label, parse_time
+from martsmith.functions.times import age_in_years, month_label
 from martsmith.operators.joins import lookup
 from martsmith.operators.ranking import rows_below
-from martsmith.plans.mart.users import load_first_holders
-from martsmith.plans.reports.sales import load_order_totals
 from martsmith.session import materialize
-from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
 
 SCORE_LEVELS = 5
 AGE_BAND_YEARS = 10
@@ -55,7 +53,9 @@ def score_buyers(buyers: DataFrame) -> DataFrame:
 
 def sum_by_customer_group(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Orders, buyers and revenue by user type, job level and age band at the time of the order."""
-    traits = buyers.select("user_id", "user_type", "job_level", "birthdate")
+    traits = buyers.select("USER_ID", "USER_TYPE", "USER_JOB_LEVEL", "USER_BIRTHDATE").toDF(
+        "user_id", "user_type", "job_level", "birthdate"
+    )
     age = age_in_years(F.col("birthdate"), F.col("order_time"))
     band = F.when(age >= 0, age - age % AGE_BAND_YEARS).alias("age_band")
     return (
@@ -74,35 +74,51 @@ def follow_cohorts(orders: DataFrame) -> DataFrame:
 
     A user's set of months and a cohort's window are bounded by the calendar.
     """
-    month = F.trunc(parse_time(F.col("transaction_date")).cast("date"), "month")
-    users = orders.dropna(subset=["user_id"]).groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    months = F.collect_set(F.trunc(F.col("transaction_date").cast("date"), "month"))
+    users = orders.dropna(subset=["user_id"]).groupBy("user_id").agg(months.alias("months"))
     active = (
         users.select(F.array_min("months").alias("cohort"), "months")
         .select("cohort", F.explode("months").alias("month"))
         .groupBy("cohort", "month")
         .count()
     )
+    age = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
     size = F.max("count").over(Window.partitionBy("cohort"))
     return active.select(
         month_label(F.col("cohort")).alias("cohort_month"),
-        ((F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")).alias("months_since"),
+        age.alias("months_since"),
         F.col("count").alias("active_users"),
         size.alias("cohort_size"),
         (F.col("count") / size).alias("retention"),
     )
 
 
-def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spending."""
-    return score_buyers(measure_buyers(load_order_totals(Feeds(spark, data_dir))))
+def customer_value_scores(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Score every buyer from 1 to 5 on recency, frequency and spending.
+
+    A score is the fifth of all buyers in which one stands, 5 being best, and equal values score
+    the same. Recency is counted back from the latest order of anyone.
+    """
+    return score_buyers(measure_buyers(Mart(spark, data_dir, mart_dir)["sold_orders"]))
 
 
-def customer_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give revenue by the buyer's user type, job level and age at the time of the order."""
-    feeds = Feeds(spark, data_dir)
-    return sum_by_customer_group(load_order_totals(feeds), load_first_holders(feeds))
+def customer_group_revenue(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Give revenue by the buyer's user type, job level and age at the time of the order.
+
+    The buyer is the first holder of the order's user id. Orders whose buyer is not in the user
+    dimension form a group of nulls, so the groups add up to the whole revenue.
+    """
+    orders, buyers = Mart(spark, data_dir, mart_dir).open("sold_orders", "first_holders")
+    return sum_by_customer_group(orders, buyers)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give, by month of first order, the share of customers who order again in later months."""
-    return follow_cohorts(Feeds(spark, data_dir)["order_data"])
+    """Give, by month of first order, the share of customers who order again in later months.
+
+    There is one row per cohort and month in which any of its customers ordered.
+    """
+    return follow_cohorts(Mart(spark, data_dir)["orders_clean"])

@@ -15,7 +15,7 @@ from martsmith.plans.mart.dimensions_sql import (
     STAFF_DIMENSION_SQL,
     USER_DIMENSION_SQL,
 )
-from martsmith.plans.mart.lines_sql import CATALOGUED_LINES_SQL, LINE_ITEMS_CLEAN_SQL
+from martsmith.plans.mart.orders_sql import CATALOGUED_LINES_SQL, LINE_ITEMS_CLEAN_SQL
 
 ORDER_LINES_WIDE_SQL = f"""
 SELECT l.*, {units_of("quantity")} AS units,
@@ -119,7 +119,8 @@ GROUP BY ALL
 
 CUSTOMER_VALUE_SCORES_SQL = f"""
 WITH buyers AS (
-    SELECT user_id, (max(max(order_time::DATE)) OVER () - max(order_time::DATE))::INT AS recency_days,
+    SELECT user_id,
+           (max(max(order_time::DATE)) OVER () - max(order_time::DATE))::INT AS recency_days,
            count(*) AS order_count, {total_of("order_total")} AS spending
     FROM ({ORDER_TOTALS_SQL}) WHERE user_id IS NOT NULL AND order_time IS NOT NULL GROUP BY user_id
 )
@@ -156,7 +157,8 @@ WITH activity AS (
     SELECT user_id, min(active) AS cohort, count(*) OVER (PARTITION BY min(active)) AS cohort_size
     FROM activity GROUP BY user_id
 )
-SELECT {month_of("cohort")} AS cohort_month, date_diff('month', cohort, active)::INT AS months_since,
+SELECT {month_of("cohort")} AS cohort_month,
+       date_diff('month', cohort, active)::INT AS months_since,
        count(*) AS active_users, cohort_size, count(*) / cohort_size AS retention
 FROM activity JOIN cohorts USING (user_id) GROUP BY cohort, active, cohort_size
 """

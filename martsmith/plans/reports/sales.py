@@ -1,89 +1,29 @@
-"""The two tables that reports start from: order lines and orders, each row counted once.
-
-Unlike the fact, an order here uses only its first row in each order-level feed, so repeated
-deliveries don't inflate sums.
-"""
+"""Storing the two tables that the other reports start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martsmith.functions import standards
-from martsmith.functions.money import AMOUNT, total
-from martsmith.functions.times import parse_time
-from martsmith.operators.duplicates import keep_first
-from martsmith.operators.joins import lookup
-from martsmith.plans.mart.fact import FACT_FEEDS
-from martsmith.plans.mart.lines import load_catalogued_lines
 from martsmith.sinks.tables import Store
-from martsmith.sources.feeds import Feeds
-
-
-def first_per_order(feed: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each order's first row in a feed."""
-    rows = feed.select("row_no", "order_id", *columns).dropna(subset=["order_id"])
-    return keep_first(rows, ["order_id"], ["row_no"]).drop("row_no")
-
-
-def order_headers(orders: DataFrame, order_merchants: DataFrame, campaign_use: DataFrame) -> DataFrame:
-    """One row per order that is both placed and handled, with its time and keys."""
-    return (
-        first_per_order(orders, "user_id", "transaction_date")
-        .join(first_per_order(order_merchants, "merchant_id", "staff_id"), "order_id")
-        .join(first_per_order(campaign_use, "campaign_id", "availed"), "order_id", "left")
-        .select(
-            "order_id",
-            parse_time(F.col("transaction_date")).alias("order_time"),
-            "user_id",
-            standards.merchant_id(F.col("merchant_id")).alias("merchant_id"),
-            "staff_id",
-            standards.campaign_id(F.col("campaign_id")).alias("campaign_id"),
-            F.col("availed").eqNullSafe(1).alias("availed"),
-        )
-    )
-
-
-def longest_delays(delays: DataFrame) -> DataFrame:
-    """The largest reported delay of each order, as ``delay_days``."""
-    return delays.groupBy("order_id").agg(F.max("delay_in_days").alias("delay_days"))
-
-
-def load_sales(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
-    """The cleaned lines with ``units`` and ``amount``, and the order headers."""
-    feeds.open(*FACT_FEEDS)
-    lines = (
-        load_catalogued_lines(feeds)
-        .distinct()
-        .withColumn("units", standards.units(F.col("quantity")))
-        .withColumn("amount", (F.col("product_price") * F.col("units")).cast(AMOUNT))
-    )
-    return lines, order_headers(*feeds.open("order_data", "order_merchants", "campaign_transactions"))
-
-
-def load_wide_lines(feeds: Feeds) -> DataFrame:
-    """Each cleaned line of a placed and handled order, with that order's header."""
-    return lookup(*load_sales(feeds), ["order_id"], "inner")
+from martsmith.star.mart import Mart
 
 
-def load_order_totals(feeds: Feeds) -> DataFrame:
-    """One row per sold order. Lines are summed before the join, so a huge order is one row in it."""
-    lines, headers = load_sales(feeds)
-    sums = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
-        total("amount").alias("order_total"),
-    )
-    return headers.join(sums, "order_id")
+def order_lines_wide(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Store the line table for reports: each line with its time, type, amount and order keys.
 
+    It has the fact's lines, but each once: of an order that was delivered, assigned or offered a
+    campaign several times, only the first row counts. Sums over it are therefore true revenue.
+    """
+    return Mart(spark, data_dir, mart_dir).rebuild("order_lines_wide", Store(spark, output_dir))
 
-def order_lines_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the line table for reports: each line with its time, type, amount and order keys."""
-    return Store(spark, output_dir)["order_lines_wide"].replace(load_wide_lines(Feeds(spark, data_dir)))
 
+def order_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Store the order table for reports: each sold order with its keys, size, value and delay.
 
-def order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the order table for reports: each sold order with its keys, size, value and delay."""
-    feeds = Feeds(spark, data_dir)
-    totals = load_order_totals(feeds).join(longest_delays(feeds["order_delays"]), "order_id", "left")
-    return Store(spark, output_dir)["order_totals"].replace(totals.fillna({"delay_days": 0}))
+    The totals add up to the amounts of ``order_lines_wide``. The delay is the longest reported.
+    """
+    return Mart(spark, data_dir, mart_dir).rebuild("order_totals", Store(spark, output_dir))

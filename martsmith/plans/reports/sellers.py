@@ -8,32 +8,36 @@ from pyspark.sql import functions as F
 from martsmith.functions.money import amount_or_zero, total
 from martsmith.operators.joins import lookup
 from martsmith.operators.ranking import exact_percentile, with_descending_rank
-from martsmith.plans.mart.merchants import widen_merchant_ids
-from martsmith.plans.mart.staff import load_staff
-from martsmith.plans.reports.sales import load_order_totals, longest_delays
 from martsmith.session import materialize
 from martsmith.sources.feeds import Feeds
+from martsmith.star.bridge import merchant_orders
+from martsmith.star.mart import Mart
+from martsmith.star.sales import longest_delays
 
 TRAILING_DAYS = 28
 
 
 def score_delays(order_merchants: DataFrame, delays: DataFrame) -> DataFrame:
     """Per merchant, how many of its orders were delayed and by how much."""
-    handled = widen_merchant_ids(order_merchants).select("order_id", "merchant_id").dropna().distinct()
-    delay, orders = F.col("delay_days"), F.col("count")
+    handled = merchant_orders(order_merchants)
     late = longest_delays(delays.where(F.col("delay_in_days") > 0))
-    histogram = materialize(lookup(handled, late, ["order_id"]).groupBy("merchant_id", delay).count())
+    delay, orders = F.col("delay_days"), F.col("count")
+    histogram = materialize(
+        lookup(handled, late, ["order_id"]).groupBy("merchant_id", delay).count()
+    )
 
     delayed = F.sum(F.when(delay.isNotNull(), orders).otherwise(0))
+    days_late = F.sum(delay.cast("decimal(10,0)") * orders).cast("double")
     scores = histogram.groupBy("merchant_id").agg(
         F.sum(orders).alias("order_count"),
         delayed.alias("delayed_orders"),
         (delayed / F.sum(orders)).alias("delayed_share"),
-        F.try_divide(F.sum(delay.cast("decimal(10,0)") * orders).cast("double"), delayed).alias("mean_delay"),
+        F.try_divide(days_late, delayed).alias("mean_delay"),
         F.max(delay).alias("max_delay"),
     )
     p90 = exact_percentile(histogram.dropna(), "p90_delay", ["merchant_id"], "delay_days", 90)
-    return scores.join(p90, "merchant_id", "left").select(*scores.columns[:-1], "p90_delay", "max_delay")
+    columns = [*scores.drop("max_delay").columns, "p90_delay", "max_delay"]
+    return scores.join(p90, "merchant_id", "left").select(*columns)
 
 
 def rank_staff(orders: DataFrame, staff: DataFrame) -> DataFrame:
@@ -77,16 +81,30 @@ def roll_revenue(orders: DataFrame) -> DataFrame:
 
 
 def merchant_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each merchant by how often and how long its orders are delayed."""
+    """Rate each merchant by how often and how long its orders are delayed.
+
+    An order's delay is the longest reported. The mean, the exact 90th percentile and the maximum
+    are taken over the delayed orders only.
+    """
     return score_delays(*Feeds(spark, data_dir).open("order_merchants", "order_delays"))
 
 
-def staff_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank staff within their job level by the revenue of the orders they handled."""
-    feeds = Feeds(spark, data_dir)
-    return rank_staff(load_order_totals(feeds), load_staff(feeds))
+def staff_revenue_ranking(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Rank staff within their job level by the revenue of the orders they handled.
+
+    Everyone in the staff dimension has a row, with or without orders, and ties share a rank.
+    """
+    return rank_staff(*Mart(spark, data_dir, mart_dir).open("sold_orders", "staff_dimension"))
 
 
-def merchant_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each merchant's daily revenue with its trailing four-week and running totals."""
-    return roll_revenue(load_order_totals(Feeds(spark, data_dir)))
+def merchant_rolling_revenue(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Give each merchant's daily revenue with its trailing four-week and running totals.
+
+    There is one row per merchant and day with orders. The four weeks are calendar days, so quiet
+    days count towards them.
+    """
+    return roll_revenue(Mart(spark, data_dir, mart_dir)["sold_orders"])

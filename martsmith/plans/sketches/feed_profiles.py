@@ -26,8 +26,8 @@ MERGE_GROUPS = 64
 
 
 def find_dominant_keys(keys: DataFrame) -> DataFrame:
-    """The values that hold an outsized share of their column, from ``key_column, key_value`` rows."""
-    partial = (
+    """Each ``key_value`` that holds an outsized share of the rows of its ``key_column``."""
+    sketches = (
         keys.dropna(subset=["key_value"])
         .groupBy("key_column", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .agg(
@@ -37,9 +37,10 @@ def find_dominant_keys(keys: DataFrame) -> DataFrame:
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {COUNTERS}), {COUNTERS})")
     return (
-        partial.groupBy("key_column")
+        sketches.groupBy("key_column")
         .agg(leaders.alias("leaders"), F.sum("filled_rows").alias("filled_rows"))
-        .select("key_column", F.inline("leaders").alias("key_value", "estimated_rows"), "filled_rows")
+        .select("key_column", F.inline("leaders"), "filled_rows")
+        .toDF("key_column", "key_value", "estimated_rows", "filled_rows")
         .where(F.col("estimated_rows") >= F.col("filled_rows") * REPORTED_SHARE)
     )
 
@@ -63,7 +64,11 @@ def profile_text(table: str, df: DataFrame) -> DataFrame:
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the products, users, merchants, staff and campaigns with 1% or more of their feed."""
+    """Spot the products, users, merchants, staff and campaigns with 1% or more of their feed.
+
+    Such keys are often test accounts or defaults, and they are the ones that skew joins. A
+    frequent-items sketch finds them without counting every key.
+    """
     feeds = Feeds(spark, data_dir).open(*WATCHED_KEYS)
     return find_dominant_keys(
         stack(
@@ -74,6 +79,10 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of the typed feeds before a load."""
+    """Profile every text column of the typed feeds before a load.
+
+    Rows, nulls, empty values and the longest value are exact; distinct values are estimated. A
+    sudden change in any of them shows a broken export before it reaches the mart.
+    """
     tables = [table for table in FEED_SCHEMAS if table != "feed_files"]
     return stack(map(profile_text, tables, Feeds(spark, data_dir).open(*tables)))

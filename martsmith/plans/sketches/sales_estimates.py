@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.sketches import distinct_sketch
 from martsmith.functions.times import month_label, parse_time
-from martsmith.plans.mart.merchants import widen_merchant_ids
-from martsmith.plans.reports.sales import load_order_totals
 from martsmith.session import materialize
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
+from martsmith.star.bridge import merchant_orders
+from martsmith.star.mart import Mart
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -24,9 +24,8 @@ def sketch_buyers(orders: DataFrame, order_merchants: DataFrame) -> DataFrame:
     year = F.year(parse_time(F.col("transaction_date")).cast("date")).alias("order_year")
     # Without repeats on either side, an order that was sent many times can't blow up the join.
     bought = orders.select("order_id", "user_id", year).dropna().distinct()
-    handled = widen_merchant_ids(order_merchants).select("order_id", "merchant_id").dropna().distinct()
     return (
-        bought.join(handled, "order_id")
+        bought.join(merchant_orders(order_merchants), "order_id")
         .groupBy("merchant_id", "order_year")
         .agg(distinct_sketch(F.col("user_id")).alias("sketch"))
     )
@@ -45,7 +44,8 @@ def estimate_quantiles(orders: DataFrame) -> DataFrame:
 
     Spark's summary holds doubles, so a second pass turns each estimate back into an exact total.
     """
-    totals = materialize(orders.select(month_label(F.col("order_time")).alias("order_month"), "order_total"))
+    month = month_label(F.col("order_time")).alias("order_month")
+    totals = materialize(orders.select(month, "order_total"))
     value = F.col("order_total").cast("double")
     estimates = totals.groupBy("order_month").agg(
         F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
@@ -65,11 +65,21 @@ def estimate_quantiles(orders: DataFrame) -> DataFrame:
 def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each merchant's buyers per year and overall, storing sketches to merge later."""
+    """Estimate each merchant's buyers per year and overall.
+
+    One HyperLogLog sketch per merchant and year is stored as ``buyer_sketches``, so any set of
+    years or merchants can be merged later without reading orders again. A null year is the total.
+    """
     sketches = sketch_buyers(*Feeds(spark, data_dir).open("order_data", "order_merchants"))
     return estimate_buyers(Store(spark, output_dir)["buyer_sketches"].replace(sketches))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the upper percentiles of order value for each month."""
-    return estimate_quantiles(load_order_totals(Feeds(spark, data_dir)))
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Estimate the median and the upper percentiles of order value for each month.
+
+    A few bulk orders distort a mean but not these. Each figure is the total of a real order, and
+    no month has to be sorted to find it.
+    """
+    return estimate_quantiles(Mart(spark, data_dir, mart_dir)["sold_orders"])

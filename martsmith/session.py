@@ -50,6 +50,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A table of one row to select constants from."""
+    return spark.range(0, 1, numPartitions=1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
@@ -82,6 +87,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent pieces of Spark work side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    if len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

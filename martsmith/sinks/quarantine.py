@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,15 +19,14 @@ QUARANTINED = "quarantined"
 
 def with_outcome(rows: DataFrame) -> DataFrame:
     """Add ``outcome``: a row is quarantined if it has a ``reason``."""
-    return rows.withColumn(OUTCOME, F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED))
+    return rows.withColumn(OUTCOME, F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED))
 
 
-def store_with_quarantine(rows: DataFrame, table: Table) -> DataFrame:
-    """Replace ``table`` with ``rows``, one folder per outcome, and report how many were rejected."""
+def store_with_quarantine(rows: DataFrame, table: Table, notes: Mapping | None = None) -> DataFrame:
+    """Replace ``table`` with ``rows``, one folder per outcome, and log how many were rejected."""
     tally = Observation()
-    stored = table.replace(
-        with_outcome(rows).observe(tally, F.count("reason").alias("rejects")), partition_by=OUTCOME
-    )
+    counted = with_outcome(rows).observe(tally, F.count("reason").alias("rejects"))
+    stored = table.replace(counted, OUTCOME, notes)
     if rejects := tally.get["rejects"]:
         log.warning("%d rejects were quarantined in %s", rejects, table.path)
     return stored

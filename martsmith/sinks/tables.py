@@ -65,7 +65,9 @@ class Table:
         """Add the rows of ``df``. They and the ``notes`` become visible together."""
         self._write(df, self._last_commit().get("folders", []), partition_by, notes)
 
-    def replace_partitions(self, df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+    def replace_partitions(
+        self, df: DataFrame, column: str, values: Iterable, notes: Mapping | None = None
+    ) -> DataFrame:
         """Put ``df`` in place of the partitions with the given values; the rest stay untouched.
 
         A named partition for which ``df`` has no rows leaves the table.
@@ -76,7 +78,14 @@ class Table:
             for folder in self._last_commit().get("folders", [])
             if unquote(folder.rpartition("/")[2]) not in replaced
         ]
-        return self._read(self._write(df, kept, column, None))
+        return self._read(self._write(df, kept, column, notes))
+
+    def compact(self) -> None:
+        """Rewrite the table as files of even size, after many appends have left small ones."""
+        rows, commit = self.read(), self._last_commit()
+        column = commit["partition_by"]
+        balanced = rows.hint("rebalance", column) if column else rows.hint("rebalance")
+        self.replace(balanced, column, commit["notes"])
 
     def superseded(self) -> list[str]:
         """Folders from before the last completed write that the table no longer uses."""
@@ -102,6 +111,7 @@ class Table:
             "version": number,
             "folders": [*kept, *(self._partitions(version) if partition_by else [version])],
             "schema": df.schema.jsonValue(),
+            "partition_by": partition_by,
             "notes": dict(notes or {}),
         }
         (self.path / f"{version}/{COMMIT_FILE}").create_json(commit)

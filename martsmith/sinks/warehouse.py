@@ -8,13 +8,18 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
-from pyspark.errors import UnknownException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnknownException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# The declared width of the warehouse's text columns, in characters.
+TEXT_WIDTH = 255
+
 LOAD_ATTEMPTS = 2
+
+# Ids end in a digit or, for orders, in a hexadecimal one.
 KEY_ENDINGS = "0123456789abcdef"
 
 
@@ -39,7 +44,7 @@ class Warehouse:
         expected = df.count()
         options = {"batchsize": "10000", **self.properties}
         for _ in range(LOAD_ATTEMPTS):
-            df.repartition(self.connections).write.jdbc(self.url, table, "overwrite", options)
+            df.coalesce(self.connections).write.jdbc(self.url, table, "overwrite", options)
             loaded = self.row_count(df.sparkSession, table)
             if loaded == expected:
                 return
@@ -61,9 +66,8 @@ class Warehouse:
             for place, ending in enumerate(KEY_ENDINGS)
         )
         predicates = [f"CASE {cases} ELSE 0 END = {number}" for number in range(slices)]
-        return spark.read.jdbc(
-            self.url, table, predicates=predicates, properties=dict(self.properties)
-        )
+        options = {"preferTimestampNTZ": "true", **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
 
 @contextmanager
@@ -76,11 +80,12 @@ def embedded_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("on a cluster, pass a Warehouse that every executor can reach")
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    java.lang.System.setProperty("derby.stream.error.method", no_log_file)
     url = f"jdbc:derby:memory:mart_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Warehouse(url)
+        yield Warehouse(url, connections=4)
     finally:
         # Derby confirms that it has dropped a database by raising an exception.
         with suppress(Py4JJavaError, UnknownException):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.arrays import let
 from martsmith.operators.joins import stack
-from martsmith.operators.ordering import with_total_before
+from martsmith.operators.running import with_total_before
 from martsmith.sources.grids import headed_grid
 
 _BYTE_ORDER_MARK = r"\x{FEFF}"

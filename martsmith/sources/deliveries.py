@@ -1,8 +1,7 @@
 """Records out of ``feed_files``, where each row is one whole delivered file.
 
-A file is parsed in the task that scans it, in one pass and without a shuffle, so the same code
-serves batches and streams. Nothing is dropped silently: a bad file or record gives a row with a
-``reason``.
+Each file is parsed on its own and in one pass, so the same code serves batches and streams.
+Nothing is dropped silently: a bad file or record gives a row with a ``reason``.
 """
 
 from __future__ import annotations
@@ -84,7 +83,7 @@ def open_files(
     size = F.when(file_format.isin(*BINARY_FORMATS), F.length("payload")).otherwise(
         F.octet_length("body")
     )
-    parsed = files.select(
+    parsed = _spread(files).select(
         "file_no",
         "feed",
         "file_format",
@@ -115,6 +114,12 @@ def open_files(
     )
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Parsing costs far more than moving text, so a scan that leaves cores idle is shuffled."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition("file_no") if len(files.inputFiles()) < cores else files
+
+
 def has_surplus_fields(cells: Column) -> Column:
     """Whether a record of an opened delimited file is longer than its header, and so ambiguous."""
     is_delimited = F.col("file_format").isin(*SEPARATORS)
@@ -137,16 +142,12 @@ def read_records(files: DataFrame, delivery: Delivery) -> DataFrame:
 
     header, cells = F.col("header"), F.col("cells")
     is_rejected = has_surplus_fields(cells)
+    reason = F.when(is_rejected, "more fields than the header").otherwise(F.col("reason"))
     return records.select(
         "file_no",
         F.col("record_no").cast("long"),
         "file_format",
         *(cell(header, cells, name).alias(column_name(name)) for name in delivery.columns),
-        F.when(is_rejected, "more fields than the header").otherwise(F.col("reason")).alias("reason"),
+        reason.alias("reason"),
         F.when(is_rejected, cells).alias("raw_fields"),
     )
-
-
-def read_accepted(files: DataFrame, delivery: Delivery) -> DataFrame:
-    """Only the accepted records, for jobs that read a feed without accounting for it."""
-    return read_records(files, delivery).where(F.col("reason").isNull()).drop("reason", "raw_fields")

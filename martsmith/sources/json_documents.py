@@ -20,19 +20,21 @@ def json_grid(text: Column, wanted: Sequence[str]) -> Column:
     than strings give their JSON text. The grid is null for invalid JSON or any other layout.
     """
     names = text_array(wanted)
-    by_records = let(
-        _parse(text, "array<map<string,string>>"), lambda records: _from_records(records, names)
-    )
-    by_columns = let(
-        _parse(text, "map<string,map<string,string>>"), lambda columns: _from_columns(columns, names)
-    )
+    records = _parse(text, "array<map<string,string>>")
+    columns = _parse(text, "map<string,map<string,string>>")
+    by_records = let(records, lambda parsed: _from_records(parsed, names))
+    by_columns = let(columns, lambda parsed: _from_columns(parsed, names))
     return F.when(text.rlike(r"\A\s*+\["), by_records).otherwise(by_columns)
 
 
 def _parse(text: Column, schema: str) -> Column:
     """Parse a whole document. Spark ignores text after a value, so it is read inside an array."""
-    enclosed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", STRICT_JSON)
-    return let(enclosed, lambda parts: F.when((F.array_size(parts) == 2) & F.get(parts, 1).isNull(), F.get(parts, 0)))
+
+    def sole_value(parts: Column) -> Column:
+        return F.when((F.array_size(parts) == 2) & F.get(parts, 1).isNull(), F.get(parts, 0))
+
+    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    return let(F.from_json(enclosed, f"array<{schema}>", STRICT_JSON), sole_value)
 
 
 def _from_records(records: Column, wanted: Column) -> Column:
@@ -76,9 +78,10 @@ def _values_by_label(column: Column, labels: Column) -> Column:
         )
 
     def first_of_each_label(entries: Column) -> Column:
-        return F.filter(
-            entries, lambda item, place: ~item["label"].eqNullSafe(F.get(entries, place - 1)["label"])
-        )
+        def is_first(item: Column, place: Column) -> Column:
+            return ~item["label"].eqNullSafe(F.get(entries, place - 1)["label"])
+
+        return F.filter(entries, is_first)
 
     present = F.transform(
         F.map_entries(column), lambda item, place: entry(item["key"], place, item["value"])

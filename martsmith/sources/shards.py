@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martsmith.operators.columns import Schema
 from martsmith.operators.duplicates import keep_first
-from martsmith.operators.joins import stack
+from martsmith.operators.joins import skew_join, stack
 from martsmith.session import concurrently, materialize
 from martsmith.sources import delimited
 from martsmith.sources.formats import BINARY_FORMATS, SEPARATORS, UNREADABLE, read_grid
@@ -112,7 +112,11 @@ def _scan(spark: SparkSession, shard: Shard, headings: Sequence[str]) -> _Scan:
 
 def _by_column(rows: DataFrame) -> _Scan:
     present = set(rows.columns)
-    return _Scan(_with_places(rows), lambda name: F.col(f"`{name}`") if name in present else F.lit(None))
+
+    def value(heading: str) -> Column:
+        return F.col(f"`{heading}`") if heading in present else F.lit(None)
+
+    return _Scan(_with_places(rows), value)
 
 
 def _by_header(rows: DataFrame) -> _Scan:
@@ -151,16 +155,16 @@ def _multiline_records(spark: SparkSession, path: str, separator: str) -> DataFr
     cells = F.when(
         delimited.is_one_record(record, separator), delimited.split_record(record, separator)
     ).otherwise(_unreadable("a quote is never closed"))
-    records = materialize(
-        delimited.join_broken_records(lines, "_file", order).select("_file", *order, cells.alias("cells"))
-    )
+    joined = delimited.join_broken_records(lines, "_file", order)
+    records = materialize(joined.select("_file", *order, cells.alias("cells")))
     headers = keep_first(records, ["_file"], order).select(
         "_file", F.struct(*order).alias("_start"), F.col("cells").alias("header")
     )
+    in_split = Window.partitionBy("_file", "_offset").orderBy("_place")
     return (
-        records.join(F.broadcast(headers), "_file")
+        skew_join(records, headers, ["_file"])
         .where(F.struct(*order) != F.col("_start"))
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_file", "_offset").orderBy("_place")))
+        .withColumn("_place", F.row_number().over(in_split))
     )
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.plans.mart.merchants import widen_merchant_ids
-from martsmith.sinks.tables import Store
-from martsmith.sources.feeds import Feeds
+from martsmith.star.merchants import widen_merchant_ids
 
 SHARDS = (1, 2, 3)
 ASSIGNMENT = ["order_id", "merchant_id", "staff_id"]
@@ -18,6 +16,11 @@ def build_bridge(order_merchants: DataFrame) -> DataFrame:
     return widen_merchant_ids(order_merchants.select("export_index", *ASSIGNMENT).distinct())
 
 
+def merchant_orders(order_merchants: DataFrame) -> DataFrame:
+    """Each known ``order_id`` once with each known ``merchant_id`` that is listed for it."""
+    return widen_merchant_ids(order_merchants).select("order_id", "merchant_id").dropna().distinct()
+
+
 def merge_shards(order_merchants: DataFrame) -> DataFrame:
     """Each assignment once, with the shards that hold it.
 
@@ -29,16 +32,3 @@ def merge_shards(order_merchants: DataFrame) -> DataFrame:
         .groupBy(*ASSIGNMENT)
         .agg(*(F.bool_or(shard == number).alias(f"in_shard_{number}") for number in SHARDS))
     )
-
-
-def order_merchant_bridge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the bridge from orders to merchants and staff that the fact uses."""
-    bridge = build_bridge(Feeds(spark, data_dir)["order_merchants"])
-    return Store(spark, output_dir)["order_merchant_bridge"].replace(bridge)
-
-
-def order_merchant_shard_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the order-to-merchant shards, showing which of them hold each assignment."""
-    return merge_shards(Feeds(spark, data_dir)["order_merchants"])

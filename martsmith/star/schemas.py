@@ -1,18 +1,23 @@
-"""The published tables of the mart and how one is published."""
+"""The published tables of the mart and their declared columns."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from martsmith.functions.money import PRICE
-from martsmith.operators.columns import Schema, conform
-from martsmith.sinks.tables import Store
-from martsmith.sinks.warehouse import Warehouse
+from martsmith.operators.columns import Schema
 
 FACT_TABLE = "transaction_fact_table"
 
+# The dimensions that describe master data and don't depend on the order lines.
+MASTER_DIMENSIONS = (
+    "campaign_dimension",
+    "product_dimension",
+    "user_dimension",
+    "merchant_dimension",
+    "staff_dimension",
+)
+
 # The first column of each table is its id.
 MART_SCHEMAS: dict[str, Schema] = {
     "campaign_dimension": {
@@ -94,17 +99,3 @@ def id_column(table: str) -> str:
 def published_names(df: DataFrame, prefix: str) -> DataFrame:
     """Rename every column to upper case with the dimension's prefix: name becomes USER_NAME."""
     return df.toDF(*(prefix + name.upper().removeprefix(prefix) for name in df.columns))
-
-
-def publish(
-    table: str,
-    df: DataFrame,
-    store: Store,
-    warehouse: Warehouse | None = None,
-    notes: Mapping | None = None,
-) -> DataFrame:
-    """Replace a mart table in the store, and in the warehouse if given; return what was stored."""
-    stored = store[table].replace(conform(df, MART_SCHEMAS[table], table), notes=notes)
-    if warehouse:
-        warehouse.replace(table, stored)
-    return stored

@@ -16,8 +16,8 @@ from martsmith.functions import standards
 from martsmith.functions.times import month_label, parse_time
 from martsmith.operators.joins import having_match, stack
 from martsmith.operators.months import MONTH, by_month, distinct_months
-from martsmith.operators.ordering import number_rows
-from martsmith.session import concurrently, materialize
+from martsmith.operators.numbering import Pairing
+from martsmith.session import materialize
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
 from martsmith.streaming.runner import append_batch, catch_up, has_batch
@@ -36,22 +36,17 @@ def pair_batch(store: Store, halves: DataFrame, batch_id: int) -> None:
         return
     paired_before = waiting.notes().get("paired", 0)
     queue = stack([halves, waiting.read()]) if waiting.exists() else halves
-    products, prices = concurrently(
-        store.spark,
-        lambda: number_rows(queue.where("is_product"), ["row_no"]),
-        lambda: number_rows(queue.where("NOT is_product"), ["row_no"]),
-    )
-    pairs = (
-        products.rows.select("position", "order_id", "product_name", "product_id")
-        .join(prices.rows.select("position", "price", "quantity"), "position")
-        .withColumn("position", F.col("position") + paired_before)
-        .withColumnRenamed("position", "line_no")
-    )
-    append_batch(store["streamed_line_pairs"], pairs, batch_id)
+    products, prices = queue.where("is_product"), queue.where("NOT is_product")
+    pairing = Pairing(products, prices, ["row_no"])
+    pairs = pairing.join(products.drop("price", "quantity"), prices, "line_no").drop("is_product")
+    numbered = pairs.withColumn("line_no", F.col("line_no") + paired_before)
+    append_batch(store["streamed_line_pairs"], numbered, batch_id)
 
-    shorter, longer = sorted([products, prices], key=lambda half: half.size)
-    surplus = longer.rows.where(F.col("position") >= shorter.size).drop("position")
-    waiting.replace(surplus, notes={"batch": batch_id, "paired": paired_before + shorter.size})
+    if pairing.left.size > pairing.size:
+        surplus = pairing.left.rows_from(products, pairing.size)
+    else:
+        surplus = pairing.right.rows_from(prices, pairing.size)
+    waiting.replace(surplus, notes={"batch": batch_id, "paired": paired_before + pairing.size})
 
 
 def match_batch(store: Store, arrivals: DataFrame, batch_id: int) -> None:
@@ -118,7 +113,11 @@ def stream_line_pairing(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Pair the halves of order lines as both feeds arrive, each in rising ``row_no``."""
+    """Pair the halves of order lines as both feeds arrive, each in rising ``row_no``.
+
+    Pairs are appended to ``streamed_line_pairs``. Rows of the feed that is ahead wait in
+    ``waiting_line_halves``, so the result doesn't depend on where the batches are cut.
+    """
     feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
     products = feeds.stream("line_item_products", files_per_batch)
     prices = feeds.stream("line_item_prices", files_per_batch).drop("order_id")
@@ -132,7 +131,11 @@ def stream_order_campaign_match(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Match orders with campaign rows dated within 24 hours, whichever side arrives first."""
+    """Match orders with campaign rows dated within 24 hours, whichever side arrives first.
+
+    Each pair of rows with the same order id is appended to ``order_campaign_matches`` as soon as
+    both are there. A batch looks only into the months of history that lie within its reach.
+    """
     feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
     orders = feeds.stream("order_data", files_per_batch).drop("estimated_arrival", "received_at")
     offers = feeds.stream("campaign_transactions", files_per_batch)

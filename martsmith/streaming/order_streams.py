@@ -10,10 +10,11 @@ from martsmith.operators.joins import having_match
 from martsmith.operators.merging import without_keys
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
-from martsmith.plans.mart.fact import add_buyers, store_order_lines
 from martsmith.sinks.quarantine import OUTCOME, accepted, with_outcome
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
+from martsmith.star.fact import add_buyers
+from martsmith.star.mart import Mart
 from martsmith.streaming.runner import append_batch, catch_up
 
 
@@ -23,7 +24,11 @@ def stream_order_file_intake(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in order files of all formats as they are delivered; rejects go to the quarantine."""
+    """Take in order files of all formats as they are delivered; rejects go to the quarantine.
+
+    Each file's records are appended to ``streamed_order_records`` exactly once, and a bad file
+    doesn't stop the stream.
+    """
     table = Store(spark, output_dir)["streamed_order_records"]
     files = Feeds(spark, data_dir).stream("feed_files", files_per_batch)
 
@@ -68,12 +73,17 @@ def stream_transaction_fact(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    mart_dir: str | None = None,
 ) -> DataFrame:
-    """Append fact rows as orders arrive, in place of the hourly rebuild."""
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
-    order_lines, table = store_order_lines(feeds, store), store["streamed_fact"]
+    """Append fact rows to ``streamed_fact`` as orders arrive, in place of the hourly rebuild.
+
+    Lines, merchants and campaigns must be complete by then. They are joined once at the start, so
+    a batch needs a single join.
+    """
+    mart, store = Mart(spark, data_dir, mart_dir), Store(spark, output_dir)
+    unclaimed, table = mart.rebuild("unclaimed_fact", store), store["streamed_fact"]
 
     def append_facts(orders: DataFrame, batch_id: int) -> None:
-        append_batch(table, add_buyers(order_lines, orders), batch_id)
+        append_batch(table, add_buyers(unclaimed, orders), batch_id)
 
-    return catch_up(feeds.stream("order_data", files_per_batch), table, append_facts)
+    return catch_up(mart.feeds.stream("order_data", files_per_batch), table, append_facts)

@@ -5,18 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsmith.operators.merging import upsert
-from martsmith.session import materialize
+from martsmith.session import materialize, shuffle_partitions
 from martsmith.sinks.tables import Table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BUCKET = "bucket"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def catch_up(stream: DataFrame, table: Table, handle: BatchHandler, large_state: bool = False) -> DataFrame:
+def catch_up(
+    stream: DataFrame, table: Table, handle: BatchHandler, large_state: bool = False
+) -> DataFrame:
     """Pass each waiting batch of ``stream`` to ``handle``, then return ``table``.
 
     The checkpoint lies in the table's folder, so the two can't get separated. ``large_state``
@@ -45,8 +50,10 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return last is not None and last >= batch_id
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
-    """Append ``rows`` unless the table holds this batch. Rows and batch id are committed together."""
+def append_batch(
+    table: Table, rows: DataFrame, batch_id: int, partition_by: str | None = None
+) -> None:
+    """Append ``rows`` unless the table holds this batch. Its id is committed with its rows."""
     if not has_batch(table, batch_id):
         table.append(rows, partition_by, {"batch": batch_id})
 
@@ -56,10 +63,20 @@ def upsert_stream(
 ) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate by merging in the groups each batch changes.
 
-    The merged values are totals, not increments, so a repeated batch changes nothing.
+    The table is stored in buckets of its key, as many as the stream's state has partitions, and a
+    batch rewrites only the buckets it touches. The merged values are totals, not increments, so a
+    repeated batch changes nothing.
     """
-
-    def merge(changed: DataFrame, _: int) -> None:
-        table.replace(upsert(table.read(), materialize(changed), keys) if table.exists() else changed)
-
-    return catch_up(totals, table, merge, large_state)
+    notes = table.notes() or {"buckets": shuffle_partitions(table.spark)}
+    bucketed = totals.withColumn(BUCKET, F.pmod(F.hash(*keys), F.lit(notes["buckets"])))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        if not table.exists():
+            table.replace(batch, BUCKET, notes)
+            return
+        changed = materialize(batch)
+        touched = [bucket for (bucket,) in changed.select(BUCKET).distinct().collect()]
+        merged = upsert(table.read().where(F.col(BUCKET).isin(touched)), changed, keys)
+        table.replace_partitions(merged.hint("rebalance", BUCKET), BUCKET, touched, notes)
+
+    return catch_up(bucketed, table, merge, large_state).drop(BUCKET)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from martsmith.functions import standards
 from martsmith.functions.money import to_price
 from martsmith.functions.times import parse_time
-from martsmith.plans.mart.merchants import clean_merchant_details, widen_merchant_ids
 from martsmith.plans.reports.revenue import sum_by_week
-from martsmith.plans.reports.sales import first_per_order
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
+from martsmith.star.merchants import clean_merchant_details, widen_merchant_ids
+from martsmith.star.sales import first_per_order
 from martsmith.streaming.runner import catch_up, has_batch, upsert_stream
 
 LATE_AFTER = timedelta(hours=48)
@@ -63,7 +63,11 @@ def stream_daily_order_arrivals(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Watch, per order day, how many rows have arrived and how many came over 48 hours late."""
+    """Watch, per order day, how many rows have arrived and how many came over 48 hours late.
+
+    ``daily_order_arrivals`` so shows when a day's figures have settled. Rows without a valid date
+    count under a null day.
+    """
     ordered_at = parse_time(F.col("transaction_date"))
     days = (
         Feeds(spark, data_dir)
@@ -84,13 +88,17 @@ def stream_merchant_upsert(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Maintain the cleaned merchants as records arrive in any order; the lowest row_no wins."""
+    """Maintain the cleaned merchants as their records arrive, in any order.
+
+    ``current_merchants`` keeps each id's record with the lowest ``row_no`` so far, so it ends up
+    equal to ``merchants_clean``, and counts the records that it has seen.
+    """
     records = widen_merchant_ids(Feeds(spark, data_dir).stream("merchant_data", files_per_batch))
     details = [column for column in records.columns if column not in ("row_no", "merchant_id")]
-    merchants = records.groupBy("merchant_id").agg(
+    first = records.groupBy("merchant_id").agg(
         F.min("row_no").alias("source_row_no"),
         F.count("*").alias("rows_seen"),
         *(F.min_by(column, "row_no").alias(column) for column in details),
     )
     table = Store(spark, output_dir)["current_merchants"]
-    return upsert_stream(clean_merchant_details(merchants), table, ["merchant_id"], large_state=True)
+    return upsert_stream(clean_merchant_details(first), table, ["merchant_id"], large_state=True)

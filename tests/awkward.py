@@ -71,7 +71,20 @@ MERCHANT_IDS = [
     "",
     *(f"MERCHANT{n}" for n in range(9990, 10010)),
 ]
-SHOPS = ["Shop.com", "shop", "Shöp", "Sh😀p", "Sop", "Hsop", "A, Inc.com", "", "x", None, LONG, LONG + "s"]
+SHOPS = [
+    "Shop.com",
+    "shop",
+    "Shöp",
+    "Sh😀p",
+    "Sop",
+    "Hsop",
+    "A, Inc.com",
+    "",
+    "x",
+    None,
+    LONG,
+    LONG + "s",
+]
 STAFF_IDS = ["STAFF1", None, *(f"STAFF{n}" for n in range(2, 9))]
 CAMPAIGN_IDS = ["CAMPAIGN1", None, "CAMPAIGN00000", "CAMPAIGN2", "CAMPAIGN3", "CAMPAIGN4"]
 DISCOUNTS = ["5pct", "5%pct", "7%%", "10percent", "8PCT", "pctpct%%", "2024: 999%", "half", None]
@@ -89,8 +102,32 @@ PRODUCT_NAMES = [
     *(f"item {letter}" for letter in "abcdefghij"),
 ]
 PRODUCT_IDS = ["PRODUCT00998", "PRODUCT00999", "PRODUCT99999", "X123456", "PRODUCT1", "12345", None]
-PRICES = [12.5, 0.125, 0.135, 1.005, 2.675, -3.0, 0.0, 9999999999.99, 1e10, None, float("nan"), 1e308]
-QUANTITIES = ["2px", "2pcs", "1piece", "3pieces", "7 Pcs", "x4PCsPC", "999999999PC", "0000000001px", "", None]
+PRICES = [
+    12.5,
+    0.125,
+    0.135,
+    1.005,
+    2.675,
+    -3.0,
+    0.0,
+    9999999999.99,
+    1e10,
+    None,
+    float("nan"),
+    1e308,
+]
+QUANTITIES = [
+    "2px",
+    "2pcs",
+    "1piece",
+    "3pieces",
+    "7 Pcs",
+    "x4PCsPC",
+    "999999999PC",
+    "0000000001px",
+    "",
+    None,
+]
 STREETS = ["12 elm WAY", " 0000007 o'neil\trd ", "123456 0 a1 1a", "١٢ élan", " ", "", None, LONG]
 CITIES = ["Louisville/Jefferson", "Louisville", "Tridark", "", None]
 COUNTRIES = [
@@ -121,7 +158,9 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
 
     def rows(count: int, copies: int = 0, **columns: Sequence) -> list[dict]:
         numbers = [*random.sample(range(-50, 10 * count), count - 1), 2**62]
-        made = [{"row_no": n, **{name: pick(pool) for name, pool in columns.items()}} for n in numbers]
+        made = [
+            {"row_no": n, **{name: pick(pool) for name, pool in columns.items()}} for n in numbers
+        ]
         return made + random.sample(made, copies)
 
     def records(count: int, *columns: Sequence) -> list[list]:
@@ -133,7 +172,17 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
 
     def staff_page() -> str:
         levels = ["senior", "trainee", None]
-        columns = (STAFF_IDS[:-1], PEOPLE, levels, STREETS, CITIES, CITIES, COUNTRIES, PHONES, ANY_TIME)
+        columns = (
+            STAFF_IDS[:-1],
+            PEOPLE,
+            levels,
+            STREETS,
+            CITIES,
+            CITIES,
+            COUNTRIES,
+            PHONES,
+            ANY_TIME,
+        )
         return exports.as_html(STAFF_FILES.columns, records(8, *columns))
 
     campaigns = records(14, CAMPAIGN_IDS[:-1], PEOPLE, ['"q"\t\\n\r\nx', LONG, None], DISCOUNTS)
@@ -216,7 +265,14 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
         "line_item_products": rows(
             240,
             order_id=ORDER_IDS,
-            product_name=[*PRODUCT_NAMES, "item", "creme brulée", "x", 'a "b",\r\n\\ c\r', "unheard of"],
+            product_name=[
+                *PRODUCT_NAMES,
+                "item",
+                "creme brulée",
+                "x",
+                'a "b",\r\n\\ c\r',
+                "unheard of",
+            ],
             product_id=PRODUCT_IDS,
         ),
         "line_item_prices": rows(
@@ -243,7 +299,11 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
             availed=[1, 0, None, 2],
         ),
         "feed_files": [
-            {"feed": feed, "file_format": kind, "payload" if isinstance(data, bytes) else "body": data}
+            {
+                "feed": feed,
+                "file_format": kind,
+                "payload" if isinstance(data, bytes) else "body": data,
+            }
             for feed, kind, data in files
         ],
     }

@@ -30,7 +30,9 @@ def as_json_records(header: Sequence[str], rows: Rows) -> str:
 
 
 def as_json_columns(header: Sequence[str], rows: Rows) -> str:
-    return json.dumps({name: dict(enumerate(row[at] for row in rows)) for at, name in enumerate(header)})
+    return json.dumps(
+        {name: dict(enumerate(row[at] for row in rows)) for at, name in enumerate(header)}
+    )
 
 
 def as_html(header: Sequence[str], rows: Rows) -> str:
@@ -43,7 +45,9 @@ def as_html(header: Sequence[str], rows: Rows) -> str:
 
 def as_parquet(header: Sequence[str], rows: Rows) -> bytes:
     out = io.BytesIO()
-    pq.write_table(pa.table({name: [row[at] for row in rows] for at, name in enumerate(header)}), out)
+    pq.write_table(
+        pa.table({name: [row[at] for row in rows] for at, name in enumerate(header)}), out
+    )
     return out.getvalue()
 
 
@@ -63,6 +67,7 @@ def workbook(sheet_rows: str, shared_strings: str = "") -> bytes:
     """A workbook whose first sheet is stored second, as it is after sheets were reordered."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    data = f"<sheetData>{sheet_rows}</sheetData>"
     parts = {
         "workbook.xml": f"""<workbook {main} xmlns:r="{kinds}"><sheets>
             <sheet name="export" r:id="b"/><sheet name="notes" r:id="a"/></sheets></workbook>""",
@@ -72,7 +77,7 @@ def workbook(sheet_rows: str, shared_strings: str = "") -> bytes:
             <Relationship Id="c" Type="{kinds}/sharedStrings" Target="/xl/sharedStrings.xml"/>
             </Relationships>""",
         "worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
+        "worksheets/sheet2.xml": f"<worksheet {main}>{data}</worksheet>",
         "sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
     }
     out = io.BytesIO()
@@ -109,7 +114,9 @@ def _read_json(text: str) -> list[list]:
     records = document = json.loads(text)
     if isinstance(document, dict):
         labels = sorted({label for column in document.values() for label in column}, key=int)
-        records = [{name: column.get(label) for name, column in document.items()} for label in labels]
+        records = [
+            {name: column.get(label) for name, column in document.items()} for label in labels
+        ]
     named = [document] if isinstance(document, dict) else records
     header = list({name: None for record in named for name in record.keys()})
 
@@ -128,7 +135,8 @@ def _read_workbook(payload: bytes) -> list[list]:
     archive = zipfile.ZipFile(io.BytesIO(payload))
     parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
     link = re.search(r'r:id="(\w+)"', parts["workbook.xml"])[1]
-    sheet = parts[re.search(rf'Id="{link}"[^>]*Target="([^"]+)"', parts["_rels/workbook.xml.rels"])[1]]
+    target = re.search(rf'Id="{link}"[^>]*Target="([^"]+)"', parts["_rels/workbook.xml.rels"])
+    sheet = parts[target[1]]
     shared = re.findall("(?s)<si>(.*?)</si>", parts["sharedStrings.xml"])
     rows = []
     for markup in sheet.split("<row")[1:]:

@@ -14,7 +14,9 @@ from tests.support import read_feed
 
 def judge(file: dict) -> tuple[str, list, list, list]:
     """A file's status, its header, its accepted records by number, and its rejected records."""
-    declared = [d.columns for d in DELIVERIES if d.feed == file["feed"] and file["file_format"] in d.formats]
+    declared = [
+        d.columns for d in DELIVERIES if d.feed == file["feed"] and file["file_format"] in d.formats
+    ]
     if not declared:
         return "unsupported", [], [], []
     if not file["payload" if file["file_format"] in BINARY_FORMATS else "body"]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -68,7 +69,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for feed in FEED_SCHEMAS:
             path = Path(data_dir, f"{feed}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(feed)
         return database.sql(sql).to_arrow_table()
 
 
@@ -95,7 +97,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     found, wanted = bag(result), bag(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, (
-        f"{len(surplus)} unexpected, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(surplus)} unexpected, such as {surplus[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 
@@ -107,6 +110,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(found, wanted)
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def stored_files(table: Table) -> dict[Path, int]:
     """The files that make up a stored table, with the time each was written."""
     files = (file for folder in table.folders() for file in Path(folder).glob("*.parquet"))

@@ -52,7 +52,9 @@ def test_every_file_is_accounted_for(spark, data_dir):
         status, _, good, bad = judge(file)
         kind = file["feed"], file["file_format"]
         content = (*kind, file["body"], file["payload"])
-        expected.append((file["file_no"], *kind, status, len(good), len(bad), originals.get(content)))
+        expected.append(
+            (file["file_no"], *kind, status, len(good), len(bad), originals.get(content))
+        )
         originals.setdefault(content, file["file_no"])
     assert_rows(audit.feed_file_audit(spark, data_dir), expected)
 
@@ -92,7 +94,9 @@ def test_delimited_files_cut_anywhere_equal_python(grids, file_format):
     parts = ['"', '"', ",", "\t", "\n", "\r\n", " ", "\\", "é", "😀", "\u2028"]
     bodies = []
     for _ in range(400):
-        rows = [["".join(random.choices(parts, k=random.randrange(4))) for _ in range(3)] for _ in "ab"]
+        rows = [
+            ["".join(random.choices(parts, k=random.randrange(4))) for _ in range(3)] for _ in "ab"
+        ]
         whole = exports.as_delimited("ab", rows, "," if file_format == "csv" else "\t", "\r\n")
         bodies.append(whole[: random.randrange(5, len(whole) + 9)].removesuffix("\r"))
     read = [exports.read_file({"file_format": file_format, "body": body}) for body in bodies]
@@ -134,11 +138,14 @@ CORNER_CASES = {
     "html": {
         "<!-- <table></table> --><script>'<table>'</script><TABLE x='>'><TR><TH>a<TH>b"
         "<tr><td title=\"</td>\"> x <b>y</b>\n z<td>None</table >": [["a", "b"], ["x y z", None]],
-        "<table><tr><td>&amp;lt; &eacute;&#32;&#x41;&nbsp;&#60;i> R&D 1 < 2</td></tr><tr></tr></table>": [
+        "<table><tr><td>&amp;lt; &eacute;&#32;&#x41;&nbsp;&#60;i> R&D 1 < 2</td></tr>"
+        "<tr></tr></table>": [
             ["&lt; é A\u00a0<i> R&D 1 < 2"],
             [],
         ],
-        "<table><tr><td>a<table><tr><td>b</td></tr></table></td><td>c</td></tr></table>": [["ab", "c"]],
+        "<table><tr><td>a<table><tr><td>b</td></tr></table></td><td>c</td></tr></table>": [
+            ["ab", "c"]
+        ],
         "<table><tr><td>cut off<table><tr><td>a</td></tr></table>": None,
         "<tablet>no table</tablet>": None,
     },

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from random import Random
 
 import pandas as pd
@@ -39,17 +40,28 @@ def test_title_case_equals_python(apply):
     assert apply(text.title_case, names) == [name.title() for name in names]
 
 
+def test_title_keys_are_equal_just_when_title_cases_are(apply):
+    # Some of these letters turn into ASCII ones when their case changes.
+    names = random_texts(["s", "S", "ß", "ſ", "i", "İ", "ı", "\u0307", "é", " "])
+    titles, keys = apply(text.title_case, names), apply(text.title_key, names)
+    assert len(set(titles)) == len(set(keys)) == len(set(zip(titles, keys)))
+    assert apply(partial(text.title_key, is_titled=True), titles) == keys
+
+
 def test_street_equals_python(apply):
     def word(part: str) -> str:
         return part.lstrip("0").zfill(5) if re.fullmatch("[0-9]+", part) else part.capitalize()
 
     streets = random_texts([*"0007aBÉ-٣  \t\n\u00a0\u3000", "123456"])
-    assert apply(standards.street, streets) == [" ".join(map(word, each.split())) for each in streets]
+    assert apply(standards.street, streets) == [
+        " ".join(map(word, each.split())) for each in streets
+    ]
 
 
 def test_prices_equal_pandas(apply):
     random = Random(0)
-    prices = [random.randrange(1, 10**7) / 1000 for _ in range(5000)] + [0.125, 1.005, 2.675, -0.135]
+    prices = [random.randrange(1, 10**7) / 1000 for _ in range(5000)]
+    prices += [0.125, 1.005, 2.675, -0.135]
     expected = [f"{price:.2f}" for price in pd.Series(prices).round(2)]
     assert apply(money.price_text, prices, "double") == expected
 
@@ -99,7 +111,10 @@ def test_units_equal_pandas_replacement(apply, function, spellings, unit):
         (standards.staff_country, {"Moldova, Republic of": "Republic of Moldova", "TÃ¼r": "Tür"}),
         (standards.phone, {"+1 (555) 01": "+55501", "11": "+1", "21": "+21", "１２": "+１２", "": "+"}),
         (standards.merchant_name, {"a.com.com, Inc": "a Inc", "telecom, inc": "telecom, inc"}),
-        (standards.merchant_id, {"MERCHANT1234": "MERCHANT01234", "MERCHANT123\n": "MERCHANT123\n"}),
+        (
+            standards.merchant_id,
+            {"MERCHANT1234": "MERCHANT01234", "MERCHANT123\n": "MERCHANT123\n"},
+        ),
         (standards.next_product_id, {"P00009": "P00010", "P99999": "P100000", "P-1234": "P-1234"}),
         (standards.city, {"Louisville/Jefferson": "Louisville", "Louisville/J": "Louisville/J"}),
         (standards.units, {"x12y3": 12, "999999999": 999999999, "0000000001 2": None, "few": None}),
@@ -129,7 +144,9 @@ def test_availed_labels(apply):
 
 
 def test_only_valid_time_text_is_parsed(apply):
-    assert apply(times.parse_time, awkward.TIMES) == list(map(datetime.fromisoformat, awkward.TIMES))
+    assert apply(times.parse_time, awkward.TIMES) == list(
+        map(datetime.fromisoformat, awkward.TIMES)
+    )
     assert set(apply(times.parse_time, awkward.BAD_TIMES)) == {None}
 
 

@@ -17,7 +17,9 @@ from tests.support import assert_matches_sql, assert_rows, bag, run_sql, write_f
 @pytest.mark.parametrize("feeds", ["awkward_dir", "sample_dir"])
 def test_product_ids_are_raised_one_after_another(spark, request, feeds):
     data_dir = request.getfixturevalue(feeds)
-    listings = sorted(bag(run_sql(f"SELECT row_no, product_id FROM ({FIRST_LISTINGS_SQL})", data_dir)))
+    listings = sorted(
+        bag(run_sql(f"SELECT row_no, product_id FROM ({FIRST_LISTINGS_SQL})", data_dir))
+    )
     taken = {old for _, old in listings if re.fullmatch("PRODUCT[0-9]{5}", old or "")}
     unclaimed, expected = set(taken), []
     for row_no, old in listings:
@@ -43,11 +45,18 @@ def test_wide_rows_are_quarantined_whole(spark, awkward_dir, store):
     stored = store["product_dimension_enforced"].read()
     products = f"FROM ({PRODUCT_DIMENSION_SQL}) WHERE coalesce(length(product_name), 0)"
     assert_matches_sql(accepted(stored), f"{products} <= 255", awkward_dir)
-    assert_matches_sql(quarantined(stored), f"SELECT *, 'PRODUCT_NAME' AS reason {products} > 255", awkward_dir)
+    assert_matches_sql(
+        quarantined(stored), f"SELECT *, 'PRODUCT_NAME' AS reason {products} > 255", awkward_dir
+    )
 
 
 def test_countries_are_standardised_and_spelled_in_ascii(spark, tmp_path):
-    countries = {"Велория (юг)": "Veloria", "Korea, Republic of": "Korea", "Œland": "OEland", None: None}
+    countries = {
+        "Велория (юг)": "Veloria",
+        "Korea, Republic of": "Korea",
+        "Œland": "OEland",
+        None: None,
+    }
     feeds = write_feeds(tmp_path, user_data=[{"country": country} for country in countries])
     spelled = dimension_checks.country_ascii_transliteration(spark, feeds)
     assert_rows(spelled.select("country", "ascii_country"), countries.items())

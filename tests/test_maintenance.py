@@ -8,7 +8,7 @@ import pytest
 
 from martsmith.plans.maintenance import fact_loads, order_corrections, versions
 from martsmith.plans.maintenance.maintenance_sql import FACT_INCREMENTAL_LOAD_SQL
-from martsmith.plans.mart.lines_sql import ORDER_DIMENSION_SQL, TRANSACTION_FACT_SQL
+from martsmith.plans.mart.orders_sql import ORDER_DIMENSION_SQL, TRANSACTION_FACT_SQL
 from martsmith.plans.mart.refresh_sql import MART_TABLES
 from martsmith.sinks.quarantine import quarantined
 from tests.plain_intake import delivered_orders, time_or_none
@@ -25,15 +25,21 @@ from tests.support import (
 def merged_orders(data_dir: str) -> tuple[dict, dict, dict]:
     """The orders before the merge, the orders after it, and what happens to each."""
     before = {
-        row["order_id"]: (row["user_id"], row["estimated_arrival"], time_or_none(row["transaction_date"]))
+        row["order_id"]: (
+            row["user_id"],
+            row["estimated_arrival"],
+            time_or_none(row["transaction_date"]),
+        )
         for row in read_feed(data_dir, "order_data")
         if row["order_id"] is not None
     }
     changes = {row[3]: row[4:] for row in delivered_orders(data_dir) if row[3] is not None}
     actions = dict.fromkeys(before, "kept")
     for order, values in changes.items():
-        is_same = before.get(order) == values
-        actions[order] = "inserted" if order not in before else "unchanged" if is_same else "updated"
+        if order in before:
+            actions[order] = "unchanged" if before[order] == values else "updated"
+        else:
+            actions[order] = "inserted"
     return before, before | changes, actions
 
 
@@ -58,7 +64,9 @@ def test_only_touched_months_are_rewritten(spark, data_dir, store):
 
     before, after, actions = merged_orders(data_dir)
     changed = [order for order, action in actions.items() if action in ("inserted", "updated")]
-    touched = {month(table[order]) for order in changed for table in (before, after) if order in table}
+    touched = {
+        month(table[order]) for order in changed for table in (before, after) if order in table
+    }
     was, now = Counter(map(month, before.values())), Counter(map(month, after.values()))
 
     report = order_corrections.order_month_rewrite(spark, data_dir, store.folder)
@@ -74,7 +82,11 @@ def test_a_month_that_loses_its_last_order_is_empty(spark, tmp_path):
         tmp_path,
         order_data=[{"order_id": "a", "transaction_date": "2022-01-31"}],
         feed_files=[
-            {"feed": "order_data", "file_format": "csv", "body": "order_id,transaction_date\na,2022-02-01"}
+            {
+                "feed": "order_data",
+                "file_format": "csv",
+                "body": "order_id,transaction_date\na,2022-02-01",
+            }
         ],
     )
     report = order_corrections.order_month_rewrite(spark, feeds)
@@ -108,7 +120,9 @@ def test_applied_changes_give_the_new_order_dimension(spark, awkward_dir, store)
 
 def test_merchant_records_without_id_or_date_are_set_aside(spark, store, tmp_path):
     records = [{"creation_date": "2020-01-01"}, {"merchant_id": "M", "creation_date": "soon"}]
-    history = versions.merchant_history(spark, write_feeds(tmp_path, merchant_data=records), store.folder)
+    history = versions.merchant_history(
+        spark, write_feeds(tmp_path, merchant_data=records), store.folder
+    )
     assert history.isEmpty()
     reasons = quarantined(store["merchant_records"].read()).select("reason")
     assert_rows(reasons, [("no id",), ("no date",)])

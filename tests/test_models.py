@@ -45,7 +45,9 @@ def test_delays_of_scored_orders_do_not_reach_their_probability(spark, tmp_path)
     past = [{"order_id": f"o{n}", "delay_in_days": 2} for n in range(0, 30, 3)]
     later = [{"order_id": "o31", "delay_in_days": days} for days in (-1, 5, None)]
     without, with_later = (
-        outcomes.order_delay_model(spark, write_feeds(tmp_path / name, order_data=orders, order_delays=delays))
+        outcomes.order_delay_model(
+            spark, write_feeds(tmp_path / name, order_data=orders, order_delays=delays)
+        )
         for name, delays in [("without", past), ("with", past + later)]
     )
     assert_rows(without.drop("delayed"), with_later.drop("delayed"))
@@ -62,10 +64,14 @@ def test_offers_are_scored_once_and_get_one_half_without_training(spark, tmp_pat
 @pytest.mark.parametrize("late_shops", [(), ("a",), ("a", "b")])
 def test_stored_rate_model_scores_new_rows(spark, store, late_shops):
     rows = [(n, shop, shop in late_shops) for n, shop in enumerate("ab" * 20)]
-    rate_model.train(frame(spark, "id int, shop string, late boolean", rows), "id", ["shop"], "late", store["m"])
+    rate_model.train(
+        frame(spark, "id int, shop string, late boolean", rows), "id", ["shop"], "late", store["m"]
+    )
 
     new = frame(spark, "shop string", [("a",), ("b",), ("unseen",), (None,)])
-    chance = {row["shop"]: row["p"] for row in dicts(rate_model.with_probability(new, "p", store["m"]))}
+    chance = {
+        row["shop"]: row["p"] for row in dicts(rate_model.with_probability(new, "p", store["m"]))
+    }
     assert all(0 < value < 1 for value in chance.values())
     assert [chance[shop] > 0.5 for shop in "ab"] == [shop in late_shops for shop in "ab"]
     assert chance["unseen"] == chance[None]
@@ -84,13 +90,17 @@ def test_types_come_from_training_products_only(spark, tmp_path):
     ]
     trained = [*asked, {"row_no": 8, "product_name": "saw", "product_type": "toolss"}]
     for name, products, answer in [("untrained", asked, None), ("trained", trained, "tools")]:
-        result = product_types.product_type_model(spark, write_feeds(tmp_path / name, product_list=products))
+        result = product_types.product_type_model(
+            spark, write_feeds(tmp_path / name, product_list=products)
+        )
         assert_rows(result, [("Odd One", "secret", answer), ("", None, answer)])
 
 
 def test_segments_are_tight_and_stored_with_their_centres(spark, large_dir, store):
     result = segments.customer_segments(spark, large_dir, store.folder).toArrow()
-    assert_rows(result.drop("segment"), run_sql(CUSTOMER_VALUE_SCORES_SQL, large_dir).select(range(4)))
+    assert_rows(
+        result.drop("segment"), run_sql(CUSTOMER_VALUE_SCORES_SQL, large_dir).select(range(4))
+    )
 
     buyers = result.to_pandas()
     logs = np.log1p(buyers[list(segments.MEASURES)].astype(float).clip(lower=0))
@@ -136,7 +146,9 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 def test_recommendations_equal_scoring_every_product(spark):
     random = Random(1)
     kinds = {f"p{n:02}": f"type{n % 4}" for n in range(30)}
-    bought = {(f"u{random.randrange(12)}", min(random.sample(sorted(kinds), 2))) for _ in range(120)}
+    bought = {
+        (f"u{random.randrange(12)}", min(random.sample(sorted(kinds), 2))) for _ in range(120)
+    }
     bought |= {("collector", name) for name in list(kinds)[2:]}
     lines = [(user, name, kinds[name]) for user, name in bought] * 2
     result = recommendations.recommend(
@@ -150,7 +162,12 @@ def test_recommendations_equal_scoring_every_product(spark):
     expected = []
     for user in {user for user, _ in bought}:
         ranked = sorted(
-            (-buyers[name] * (Fraction(tastes[user, kinds[name]], sales[kinds[name]]) + everyone), name)
+            (
+                -buyers[name] * (
+                    Fraction(tastes[user, kinds[name]], sales[kinds[name]]) + everyone
+                ),
+                name,
+            )
             for name in buyers
             if (user, name) not in bought
         )
@@ -162,9 +179,11 @@ def test_forecast_is_close_to_what_came(spark, large_dir):
     weeks = forecast.weekly_revenue_forecast(spark, large_dir).toArrow()
     actual = f"""
         SELECT product_type, date_trunc('week', order_time)::DATE AS monday, sum(amount)
-        FROM ({ORDER_LINES_WIDE_SQL}) WHERE monday BETWEEN '2023-07-03' AND '2023-12-18' GROUP BY ALL"""
+        FROM ({ORDER_LINES_WIDE_SQL})
+        WHERE monday BETWEEN '2023-07-03' AND '2023-12-18' GROUP BY ALL"""
     assert_rows(weeks.drop("forecast_revenue"), run_sql(actual, large_dir))
-    came, expected = weeks["actual_revenue"].cast("double").to_numpy(), weeks["forecast_revenue"].to_numpy()
+    came = weeks["actual_revenue"].cast("double").to_numpy()
+    expected = weeks["forecast_revenue"].to_numpy()
     assert np.abs(came - expected).sum() <= 0.25 * came.sum()
 
 

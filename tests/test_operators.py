@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martsmith.operators import joins, ordering, rekeying
+from martsmith.operators import joins, rekeying, running
 from martsmith.operators.baskets import frequent_pairs
 from martsmith.operators.columns import MissingColumns, conform, with_failing_columns
 from martsmith.operators.components import connected_components
@@ -41,23 +41,16 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_rows_are_numbered_without_gaps(keyed):
-    numbered = ordering.number_rows(keyed, ["place"])
-    places = sorted(row["place"] for row in dicts(keyed))
-    assert numbered.size == len(places)
-    assert_rows(numbered.rows.select("position", "place"), enumerate(places))
-
-
 def test_split_windows_equal_plain_ones(keyed):
     value = F.col("value")
     earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     assert_rows(
-        ordering.with_total_before(keyed, "x", value, ["key"], ["place"]),
+        running.with_total_before(keyed, "x", value, ["key"], ["place"]),
         keyed.withColumn("x", F.coalesce(F.sum(value).over(earlier), F.lit(0))),
     )
     rare = F.when(F.col("place") % 40 == 0, F.col("place"))
     assert_rows(
-        ordering.with_previous(keyed, "x", rare, ["key"], ["place"]),
+        running.with_previous(keyed, "x", rare, ["key"], ["place"]),
         keyed.withColumn("x", F.last(rare, ignorenulls=True).over(earlier)),
     )
 
@@ -66,7 +59,9 @@ def test_ranks_and_percentiles_equal_plain_ones(keyed):
     filled = keyed.dropna(subset=["value"])
     assert_rows(
         with_descending_rank(filled, "rank", ["key"], "value"),
-        filled.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))),
+        filled.withColumn(
+            "rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+        ),
     )
     assert_rows(
         exact_percentile(filled.groupBy("key", "value").count(), "p", ["key"], "value", 50),
@@ -74,12 +69,6 @@ def test_ranks_and_percentiles_equal_plain_ones(keyed):
     )
 
 
-def test_runs_end_at_gaps_and_at_other_labels(spark):
-    marks = frame(spark, "n long, kind string", zip([1, 2, 3, 4, 6, 7], "aabaaa"))
-    expected = [("a", 1, 2), ("b", 3, 3), ("a", 4, 4), ("a", 6, 7)]
-    assert_rows(ordering.consecutive_runs(marks, "n", ["kind"]), expected)
-
-
 def test_first_and_last_rows_keep_their_nulls(keyed):
     rows = sorted((tuple(row.values()) for row in dicts(keyed)), key=lambda row: row[1])
     assert_rows(keep_last(keyed, ["key"], ["place"]), {row[0]: row for row in rows}.values())
@@ -87,41 +76,44 @@ def test_first_and_last_rows_keep_their_nulls(keyed):
 
 
 def test_outer_joins_equal_the_built_in_ones(spark):
-    left = frame(spark, "a int, b int, x int", [(1, 1, 0), (1, 1, 0), (1, None, 1), (2, 2, None)] * 2)
+    left = frame(
+        spark, "a int, b int, x int", [(1, 1, 0), (1, 1, 0), (1, None, 1), (2, 2, None)] * 2
+    )
     right = frame(spark, "a int, b int, y int", [(1, 1, 5), (1, None, 6), (3, 3, 7), (3, 3, None)])
     padded = joins.with_missing_keys(right, left, ["a", "b"])
-    assert_rows(left.join(padded, ["a", "b"]), left.dropna(subset="b").join(right, ["a", "b"], "left"))
-    assert_rows(joins.full_outer_join(left, right, ["a", "b"]), left.join(right, ["a", "b"], "full"))
+    assert_rows(
+        left.join(padded, ["a", "b"]), left.dropna(subset="b").join(right, ["a", "b"], "left")
+    )
+    assert_rows(
+        joins.full_outer_join(left, right, ["a", "b"]), left.join(right, ["a", "b"], "full")
+    )
 
 
 def test_null_keys_match_only_on_request(spark):
     rows = frame(spark, "key string", [("a",), (None,), ("b",)])
     table = frame(spark, "key string, value int", [("a", 1), (None, 2)])
-    assert_rows(joins.lookup(rows, table, ["key"], "inner"), [("a", 1)])
-    assert_rows(joins.lookup(rows, table, ["key"], "inner", null_safe=True), [("a", 1), (None, 2)])
+    assert_rows(joins.lookup(rows, table, ["key"]), [("a", 1), (None, None), ("b", None)])
+    assert_rows(joins.skew_join(rows, table, ["key"]), [("a", 1)])
+    assert_rows(joins.skew_join(rows, table, ["key"], null_safe=True), [("a", 1), (None, 2)])
     assert_rows(joins.having_match(rows, table.union(table), ["key"]), [("a",)])
     assert_rows(joins.lacking_match(rows, table, ["key"]), [("b",), (None,)])
 
 
 def test_natural_join_refuses_to_become_a_cross_join(spark):
-    left, right = frame(spark, "a int, b int", [(1, 2), (1, 3)]), frame(spark, "b int, c int", [(2, 4)])
+    left = frame(spark, "a int, b int", [(1, 2), (1, 3)])
+    right = frame(spark, "b int, c int", [(2, 4)])
     assert_rows(joins.natural_join(left, right), [(2, 1, 4)])
     with pytest.raises(ValueError, match="shared column"):
         joins.natural_join(left, right.drop("b"))
 
 
-def test_positional_join_keeps_left_columns_and_the_shorter_length(spark):
-    left = frame(spark, "n long, id string", [(9, "c"), (1, "a"), (5, "b")])
-    right = frame(spark, "n long, id string, price int", [(900, "x", 2), (9, "y", 1)])
-    assert dicts(joins.positional_join(left, right, ["n"]).orderBy("position")) == [
-        {"position": 0, "id": "a", "price": 1},
-        {"position": 1, "id": "b", "price": 2},
-    ]
-
-
 def test_as_of_join_takes_the_state_in_force(spark):
-    events = frame(spark, "id int, key string, t int", [(1, "a", 4), (2, "a", 5), (3, "a", 9), (4, None, 9)])
-    states = frame(spark, "key string, t int, v string", [("a", 5, "x"), ("a", 8, "y"), (None, 0, "z")])
+    events = frame(
+        spark, "id int, key string, t int", [(1, "a", 4), (2, "a", 5), (3, "a", 9), (4, None, 9)]
+    )
+    states = frame(
+        spark, "key string, t int, v string", [("a", 5, "x"), ("a", 8, "y"), (None, 0, "z")]
+    )
     joined = joins.as_of_join(events, states, ["key"], "t", "id")
     assert_rows(joined.select("id", "v"), [(1, None), (2, "x"), (3, "y"), (4, None)])
 
@@ -151,7 +143,9 @@ def test_probing_equals_taking_numbers_one_after_another(spark):
         taken.add(number)
         expected.append((turn, number))
     claims = frame(spark, "turn long, number long", enumerate(starts))
-    assert_rows(rekeying.probe_upward(claims, frame(spark, "number long", zip(held)), 3500), expected)
+    assert_rows(
+        rekeying.probe_upward(claims, frame(spark, "number long", zip(held)), 3500), expected
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
@@ -161,15 +155,23 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     found = defaultdict(set)
     for row in dicts(connected_components(frame(spark, "a long, b long", edges))):
         found[row["component"]].add(row["node"])
-    assert sorted(found.values(), key=min) == [set(chain), set(range(1000, 1050)), {2000, 2001, 2002}]
+    expected = [set(chain), set(range(1000, 1050)), {2000, 2001, 2002}]
+    assert sorted(found.values(), key=min) == expected
 
 
 def test_one_edit_pairs_equal_comparing_all_pairs(spark):
     short = ["".join(letters) for size in range(4) for letters in product("a😀 ", repeat=size)]
     base = "".join(Random(0).choices("abc", k=129))
-    long = {base[:at] + new + base[at + cut :] for at in (0, 63, 64, 128) for new in ("", "z") for cut in (0, 1)}
+    long = {
+        base[:at] + new + base[at + cut :]
+        for at in (0, 63, 64, 128)
+        for new in ("", "z")
+        for cut in (0, 1)
+    }
     groups = {"short": short, None: sorted(long | {base + "z"}), "alone": ["a"]}
-    texts = frame(spark, "city string, name string", [(c, n) for c, names in groups.items() for n in names])
+    texts = frame(
+        spark, "city string, name string", [(c, n) for c, names in groups.items() for n in names]
+    )
     expected = [
         (city, one, other)
         for city, names in groups.items()
@@ -185,7 +187,9 @@ def test_nearest_text_equals_comparing_all_pairs(spark):
         {"".join(random.choices("abé😀", k=random.randrange(11))) for _ in range(size)}
         for size in (600, 60)
     )
-    nearest = {query: min((edit_distance(query, each), each) for each in targets) for query in queries}
+    nearest = {
+        query: min((edit_distance(query, each), each) for each in targets) for query in queries
+    }
     found = nearest_text(
         frame(spark, "query string", zip(queries)),
         frame(spark, "target string, label string", zip(targets, targets)),
@@ -194,20 +198,24 @@ def test_nearest_text_equals_comparing_all_pairs(spark):
     assert_rows(found, [(query, label, far) for query, (far, label) in nearest.items() if far <= 2])
 
 
-def test_frequent_pairs_equal_counting_all_pairs(spark):
+@pytest.mark.parametrize("min_baskets", [1, 3])
+def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets):
     random = Random(0)
-    baskets = {n: {"hot", *random.sample("abcdefghijklmnop", random.randrange(4))} for n in range(60)}
-    baskets[60] = set("abcdefghijklmnopqrstuvwxyz")
+    baskets = {
+        n: {"hot", *random.sample("abcdefghijklmnop", random.randrange(4))} for n in range(60)
+    }
+    # Some pairs reach three baskets only through the largest ones, and some miss that by one.
+    baskets |= {60: set("abcdefghijklmnopqrstuvwxyz"), 61: set("abcdefgwxyz"), 62: set("abcdxyz")}
     rows = [(basket, item) for basket, items in baskets.items() for item in items]
     singles = Counter(item for _, item in rows)
     pairs = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     expected = [
         (a, b, shared, singles[a], singles[b], shared * len(baskets) / singles[a] / singles[b])
         for (a, b), shared in pairs.items()
-        if shared >= 3
+        if shared >= min_baskets
     ]
     lines = frame(spark, "basket int, item string", rows * 2 + [(None, "a"), (None, "b")])
-    assert_rows(frequent_pairs(lines, "basket", "item", 3), expected)
+    assert_rows(frequent_pairs(lines, "basket", "item", min_baskets), expected)
 
 
 def test_changes_turn_the_old_version_into_the_new(spark):

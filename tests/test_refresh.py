@@ -9,41 +9,43 @@ import pytest
 
 from martsmith.operators.columns import MissingColumns
 from martsmith.plans.mart import refresh
-from martsmith.plans.mart.products import product_dimension
+from martsmith.plans.mart.dimensions import product_dimension
 from martsmith.plans.mart.refresh_sql import MART_TABLES
-from martsmith.plans.mart.schemas import FACT_TABLE
 from martsmith.sinks.warehouse import LoadMismatch, Warehouse, embedded_warehouse
-from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import RECIPES
+from martsmith.star.schemas import FACT_TABLE
 from tests.awkward import awkward_feeds
 from tests.support import assert_matches_sql, assert_rows, frame, stored_files, write_feeds
 
 
 def fail_table(monkeypatch, table: str, times: int) -> Counter:
     """Make the first ``times`` attempts to build a table fail, and count all attempts."""
-    recipe, attempts = refresh.RECIPES[table], Counter()
+    recipe, attempts = RECIPES[table], Counter()
 
-    def rows(feeds, store):
+    def build(*inputs):
         attempts[table] += 1
         if attempts[table] <= times:
             raise OSError("storage is away")
-        return recipe.rows(feeds, store)
+        return recipe.build(*inputs)
 
-    monkeypatch.setitem(refresh.RECIPES, table, recipe._replace(rows=rows))
+    monkeypatch.setitem(RECIPES, table, recipe._replace(build=build))
     return attempts
 
 
-def test_a_stopped_refresh_resumes_over_an_older_mart(spark, awkward_dir, store, tmp_path, monkeypatch):
-    refresh.refresh(Feeds(spark, write_feeds(tmp_path / "older", **awkward_feeds(seed=1))), store)
+def test_a_stopped_refresh_resumes_over_an_older_mart(
+    spark, awkward_dir, store, tmp_path, monkeypatch
+):
+    refresh.refresh(store, write_feeds(tmp_path / "older", **awkward_feeds(seed=1)))
     fail_table(monkeypatch, FACT_TABLE, times=2)
     with pytest.raises(OSError, match="storage is away"):
-        refresh.refresh(Feeds(spark, awkward_dir), store)
+        refresh.refresh(store, awkward_dir)
     half_written = tmp_path / "out" / FACT_TABLE / "version=2"
     half_written.mkdir()
     (half_written / "part-0.parquet").write_bytes(b"PAR1")
     finished = {table: stored_files(store[table]) for table in MART_TABLES if table != FACT_TABLE}
 
     with embedded_warehouse(spark) as warehouse:
-        refresh.refresh(Feeds(spark, awkward_dir), store, resume=True, warehouse=warehouse)
+        refresh.refresh(store, awkward_dir, resume=True, warehouse=warehouse)
         for table, (key, sql) in MART_TABLES.items():
             assert_matches_sql(store[table].read(), sql, awkward_dir)
             loaded = warehouse.read(spark, table, key)
@@ -61,7 +63,9 @@ def test_a_missing_column_stops_the_refresh_before_any_write(spark, store, tmp_p
     assert store.tables() == []
 
 
-def test_chosen_tables_need_only_their_feeds_and_get_a_second_try(spark, store, tmp_path, monkeypatch):
+def test_chosen_tables_need_only_their_feeds_and_get_a_second_try(
+    spark, store, tmp_path, monkeypatch
+):
     feeds = write_feeds(tmp_path / "feeds", **awkward_feeds())
     (tmp_path / "feeds" / "order_data.parquet").write_bytes(b"not needed, so not read")
     attempts = fail_table(monkeypatch, "staff_dimension", times=1)

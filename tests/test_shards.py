@@ -20,7 +20,9 @@ WRITERS = {
     "csv": exports.as_delimited,
     "tsv": lambda header, rows: exports.as_delimited(header, rows, "\t", "\r\n"),
     "json": exports.as_json_columns,
-    "jsonl": lambda header, rows: "".join(json.dumps(dict(zip(header, row))) + "\n" for row in rows),
+    "jsonl": lambda header, rows: "".join(
+        json.dumps(dict(zip(header, row))) + "\n" for row in rows
+    ),
     "html": exports.as_html,
     "xlsx": exports.as_workbook,
     "parquet": exports.as_parquet,
@@ -40,10 +42,14 @@ def test_rows_are_numbered_by_shard_file_and_place(spark, tmp_path):
         # The larger file comes second, although Spark reads it first.
         for name, size in [("a", 3), ("b", 40)]:
             rows = [[n or None, "x", f'{name} "{n}", <é>'] for n in range(size)]
-            write_file(tmp_path / file_format / name, write(["delay in days", "note", "order_id"], rows))
+            write_file(
+                tmp_path / file_format / name, write(["delay in days", "note", "order_id"], rows)
+            )
             expected += [(shard_no, order, delay) for delay, _, order in rows]
     (tmp_path / "none").mkdir()
-    shards += [Shard(str(tmp_path / "none"), file_format) for file_format in ("csv", "parquet", "html")]
+    shards += [
+        Shard(str(tmp_path / "none"), file_format) for file_format in ("csv", "parquet", "html")
+    ]
 
     assert_rows(read_shards(spark, shards, SCHEMA), expected)
     numbered = [(row_no, *row) for row_no, row in enumerate(expected)]
@@ -91,7 +97,8 @@ def test_from_department_files_to_the_mart(spark, sample_dir, store, tmp_path, c
         rows = [[row[name] for name in header] for row in read_feed(sample_dir, feed)]
         size = len(rows) // len(formats) + 1
         files += [
-            (feed, kind, WRITERS[kind](header, rows[at * size :][:size])) for at, kind in enumerate(formats)
+            (feed, kind, WRITERS[kind](header, rows[at * size :][:size]))
+            for at, kind in enumerate(formats)
         ]
     files += [
         (file["feed"], file["file_format"], file["body"])
@@ -105,7 +112,9 @@ def test_from_department_files_to_the_mart(spark, sample_dir, store, tmp_path, c
 
     feeds = str(tmp_path / "feeds")
     with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-        main(["land", write_file(tmp_path / "manifest.json", json.dumps(manifest)), "--feeds", feeds])
+        main(
+            ["land", write_file(tmp_path / "manifest.json", json.dumps(manifest)), "--feeds", feeds]
+        )
         main(["refresh", "--feeds", feeds, "--output", store.folder])
         main(["run", "fact_row_funnel", "--feeds", feeds])
     assert "with_campaign" in capsys.readouterr().out

@@ -49,19 +49,25 @@ def test_order_value_quantiles(spark, data_dir):
         assert row["order_count"] == len(totals)
         for name, share in sales_estimates.QUANTILES.items():
             places = range(bisect_left(totals, row[name]) + 1, bisect_right(totals, row[name]) + 1)
-            assert any(abs(place - share * len(totals)) <= 0.005 * len(totals) + 1 for place in places)
+            assert any(
+                abs(place - share * len(totals)) <= 0.005 * len(totals) + 1 for place in places
+            )
 
 
 def test_dominant_keys(spark, data_dir):
     reported = dicts(feed_profiles.approx_dominant_keys(spark, data_dir))
     for feed, columns in feed_profiles.WATCHED_KEYS.items():
         for column in columns:
-            exact = Counter(row[column] for row in read_feed(data_dir, feed) if row[column] is not None)
+            exact = Counter(
+                row[column] for row in read_feed(data_dir, feed) if row[column] is not None
+            )
             found = {row["key_value"]: row for row in reported if row["key_column"] == column}
-            assert {key for key, rows in exact.items() if rows >= 0.01 * exact.total()} <= found.keys()
+            dominant = {key for key, rows in exact.items() if rows >= 0.01 * exact.total()}
+            assert dominant <= found.keys()
             for key, row in found.items():
                 assert row["filled_rows"] == exact.total()
-                assert abs(row["estimated_rows"] - exact[key]) <= 0.005 * exact.total() <= exact[key]
+                error = abs(row["estimated_rows"] - exact[key])
+                assert error <= 0.005 * exact.total() <= exact[key]
 
 
 def test_feed_profile(spark, data_dir):

@@ -11,11 +11,11 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from martsmith.plans.mart import lines_sql
+from martsmith.plans.mart import orders_sql
 from martsmith.streaming import matching, order_streams, streams_sql, totals
 from tests.awkward import awkward_feeds
 from tests.plain_intake import delivered_orders
-from tests.support import assert_rows, crash_at_commit, feed_table, run_sql
+from tests.support import assert_rows, crash_at_commit, feed_table, run_sql, stored_files
 
 # Each stream with the feeds it follows, the table at whose second commit it dies, and its result.
 STREAMS = [
@@ -30,7 +30,7 @@ STREAMS = [
         order_streams.stream_transaction_fact,
         ["order_data"],
         "streamed_fact",
-        lines_sql.TRANSACTION_FACT_SQL,
+        orders_sql.TRANSACTION_FACT_SQL,
     ),
     (
         totals.stream_weekly_billed_revenue,
@@ -54,7 +54,7 @@ STREAMS = [
         matching.stream_line_pairing,
         ["line_item_products", "line_item_prices"],
         "waiting_line_halves",
-        lines_sql.LINE_ITEMS_PAIRED_SQL,
+        orders_sql.LINE_ITEMS_PAIRED_SQL,
     ),
     (
         matching.stream_order_campaign_match,
@@ -101,3 +101,19 @@ def test_stream_survives_stops(spark, awkward_dir, store, tmp_path, job, streame
         catch_up()
     next(arrivals)
     assert_rows(catch_up(), run_sql(sql, awkward_dir) if sql else delivered_orders(awkward_dir))
+
+
+def test_a_batch_of_merchants_rewrites_only_its_own_buckets(spark, store, tmp_path):
+    folder = tmp_path / "merchant_data.parquet"
+    folder.mkdir()
+
+    def deliver(name: str, records: list[dict]):
+        pq.write_table(feed_table("merchant_data", records), folder / name)
+        return totals.stream_merchant_upsert(spark, str(tmp_path), store.folder)
+
+    deliver("first", [{"merchant_id": f"M{n}", "name": "old"} for n in range(40)])
+    before = stored_files(store["current_merchants"])
+    merchants = deliver("second", [{"row_no": -1, "merchant_id": "M7", "name": "earlier"}])
+    assert_rows(merchants.groupBy("name", "rows_seen").count(), [("old", 1, 39), ("earlier", 2, 1)])
+    assert len(before) > 1
+    assert len(before.keys() - stored_files(store["current_merchants"]).keys()) == 1

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martsmith.sinks.runs import RunInProgress, exclusive_run
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stored_files
 
 
 @pytest.fixture
@@ -46,7 +46,22 @@ def test_partitions_keep_their_type_and_can_be_emptied(store, rows):
         "version=1/part=a%3Ab",
     ]
     assert table.replace(rows(), partition_by="part").columns == ["part", "n"]
-    assert [folder.partition("/t/")[2] for folder in table.superseded()] == ["version=1", "version=2"]
+    assert [folder.partition("/t/")[2] for folder in table.superseded()] == [
+        "version=1",
+        "version=2",
+    ]
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_compaction_keeps_rows_and_notes_in_fewer_files(store, rows, partition_by):
+    table = store["t"]
+    for batch in range(3):
+        table.append(rows(("a", batch), ("b", None)), partition_by, {"batch": batch})
+    before = table.read()
+    table.compact()
+    assert_rows(table.read(), before)
+    assert table.notes() == {"batch": 2}
+    assert len(stored_files(table)) == (2 if partition_by else 1)
 
 
 def test_only_one_run_is_active(store):
