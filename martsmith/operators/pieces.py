@@ -30,17 +30,20 @@ class Pieces:
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str], per_task: int = 1):
-        self._key = F.struct(*columns)
         self.rows = df.count()
         worthwhile = max(MIN_TASKS, self.rows // SMALL_TASK_ROWS)
         tasks = min(shuffle_partitions(df.sparkSession), worthwhile)
 
-        keys = df.select(self._key.alias("key"))
+        keys = df.dropna("all", subset=list(columns)).select(F.struct(*columns).alias("key"))
         sample = _sorted_sample(keys, tasks * SAMPLED_KEYS_PER_TASK, self.rows)
         self.count = tasks * per_task if sample else 1
         cuts = [sample[len(sample) * piece // self.count] for piece in range(1, self.count)]
         cut_type = ArrayType(keys.schema["key"].dataType)
         self.cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
+        self._key = F.struct(*columns)
+        if len(columns) == 1:
+            # Plain values compare much faster than structs. A null falls into the first piece.
+            self._key, self.cuts = F.col(columns[0]), self.cuts[columns[0]]
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's piece: the number of cuts at or below its key.
@@ -57,7 +60,9 @@ class Pieces:
 
     def from_piece(self, piece: int) -> Column:
         """Whether a row lies in ``piece`` or a later one. Filter by this, not by the label."""
-        return self._key >= self.cuts[piece - 1] if 0 < piece < self.count else F.lit(piece == 0)
+        if not 0 < piece < self.count:
+            return F.lit(piece == 0)
+        return self._key.isNotNull() & (self._key >= self.cuts[piece - 1])
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Give each piece a task of its own; hashing would pile several onto some."""

@@ -20,6 +20,7 @@ from martsmith.star.fact import add_buyers
 from martsmith.star.mart import Mart, publish
 from martsmith.star.orders import with_parsed_date
 from martsmith.star.schemas import FACT_TABLE, id_column
+from martsmith.star.users import users_with_own_ids
 
 log = logging.getLogger(__name__)
 
@@ -115,13 +116,13 @@ def inferred_dimension_members(
     def store_dimension(name: str) -> DataFrame:
         return publish(name, mart[name], store)
 
-    (fact, buyers), *stored = concurrently(
+    fact, *stored = concurrently(
         spark,
-        lambda: mart.open(FACT_TABLE, "first_holders"),
+        lambda: mart[FACT_TABLE],
         *(partial(store_dimension, name) for name in INFERRING_DIMENSIONS),
     )
-    # An order can't mean a customer whose id was only handed out by re-keying.
-    members = {**dict(zip(INFERRING_DIMENSIONS, stored)), "user_dimension": buyers}
+    members = dict(zip(INFERRING_DIMENSIONS, stored))
+    members["user_dimension"] = users_with_own_ids(members["user_dimension"], mart["user_data"])
     missing = materialize(find_missing_members(fact, members))
     concurrently(spark, *(partial(insert_placeholders, store, name, missing) for name in members))
     return missing

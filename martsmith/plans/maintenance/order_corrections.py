@@ -26,6 +26,13 @@ def current_orders(order_data: DataFrame) -> DataFrame:
     return with_parsed_date(latest.select("order_id", *ORDER_VALUES))
 
 
+def start_orders(feeds: Feeds, store: Store) -> DataFrame:
+    """The current orders of the feed. Its rows without an order id go to ``orders_without_id``."""
+    order_data = feeds["order_data"]
+    store["orders_without_id"].replace(order_data.where(F.isnull("order_id")))
+    return current_orders(order_data)
+
+
 def take_in_changes(feeds: Feeds, store: Store) -> DataFrame:
     """The last delivered record of each order. Records without an order id are quarantined."""
     records = order_records(feeds["feed_files"]).withColumn(
@@ -87,7 +94,7 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     table = store["current_orders"]
     _, changes = concurrently(
         spark,
-        lambda: table.read_or_create(lambda: current_orders(feeds["order_data"])),
+        lambda: table.read_or_create(lambda: start_orders(feeds, store)),
         lambda: take_in_changes(feeds, store),
     )
     return merge_orders(table, changes)
@@ -105,7 +112,7 @@ def order_month_rewrite(
     table = store["orders_by_month"]
 
     def first_version() -> DataFrame:
-        return _by_order_month(current_orders(feeds["order_data"]))
+        return _by_order_month(start_orders(feeds, store))
 
     before, changes = concurrently(
         spark,

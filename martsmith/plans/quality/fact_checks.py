@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from martsmith.functions.arrays import text_array
 from martsmith.functions.money import amount_or_zero
 from martsmith.operators.joins import stack
-from martsmith.session import one_row
+from martsmith.session import concurrently, one_row
 from martsmith.star.lines import CataloguedLines, catalogue_lines
 from martsmith.star.mart import LINES_TABLE, Mart
-from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS, id_column
+from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS, MASTER_DIMENSIONS, id_column
 
 ORDER_TABLES = ("order_merchant_bridge", "orders_clean", "campaign_use")
 
@@ -156,7 +156,7 @@ def fact_reference_check(
     """
     mart = Mart(spark, data_dir, mart_dir)
     dimensions = {id_column(table): table for table in MART_SCHEMAS if table != FACT_TABLE}
-    dimensions["USER_ID"] = "first_holders"
-    mart.pin(LINES_TABLE)
+    dimensions["USER_ID"] = "users_with_own_ids"
+    concurrently(spark, lambda: mart.pin(LINES_TABLE), lambda: mart.open(*MASTER_DIMENSIONS))
     fact, *members = mart.open(FACT_TABLE, *dimensions.values())
     return check_references(fact, dict(zip(dimensions, members)))

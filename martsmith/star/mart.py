@@ -69,6 +69,7 @@ RECIPES = {
     ),
     "user_details": Recipe(users.user_details, users.USER_FEEDS),
     "first_holders": Recipe(users.first_holders, users.USER_FEEDS),
+    "users_with_own_ids": Recipe(users.users_with_own_ids, ("user_dimension", "user_data")),
     "order_headers": Recipe(
         sales.build_headers, ("orders_clean", "order_merchants", "campaign_use")
     ),

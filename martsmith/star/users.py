@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martsmith.functions import standards
 from martsmith.functions.times import parse_time
 from martsmith.operators.duplicates import keep_first
-from martsmith.operators.joins import natural_join, skew_join
+from martsmith.operators.joins import having_match, natural_join, skew_join
 from martsmith.operators.rekeying import Rekeyed, rekey_repeats
 from martsmith.session import concurrently
 from martsmith.star.schemas import MART_SCHEMAS, published_names
@@ -81,11 +81,19 @@ def user_details(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> Data
 
 
 def first_holders(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The rows of the dimension that kept their id: the users whom an order's user id means."""
+    """The rows of the dimension that are made of the first profile of their id."""
     first_profiles = keep_first(profiles, ["user_id"], ["row_no"])
     return _as_dimension(complete_profiles(first_profiles, cards, jobs))
 
 
+def users_with_own_ids(users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The rows of the dimension that weren't re-keyed, and so the only ones an order can mean.
+
+    An id that re-keying hands out occurs in no profile. If numbers ran out, these are all rows.
+    """
+    return having_match(users, profiles.withColumnRenamed("user_id", "USER_ID"), ["USER_ID"])
+
+
 def _under_new_ids(rekeyed: DataFrame) -> DataFrame:
     return rekeyed.withColumn("user_id", F.col("new_id")).drop("new_id", "rekeyed")
 

@@ -7,10 +7,13 @@ from itertools import count
 
 import pytest
 
+from martsmith.jobs import JOBS
 from martsmith.plans.identity.catalogue import product_ids_made_unique
 from martsmith.plans.mart.dimensions_sql import FIRST_LISTINGS_SQL, PRODUCT_DIMENSION_SQL
 from martsmith.plans.quality import dimension_checks, feed_checks
 from martsmith.sinks.quarantine import accepted, quarantined
+from tests.awkward import awkward_feeds
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows, bag, run_sql, write_feeds
 
 
@@ -60,3 +63,28 @@ def test_countries_are_standardised_and_spelled_in_ascii(spark, tmp_path):
     feeds = write_feeds(tmp_path, user_data=[{"country": country} for country in countries])
     spelled = dimension_checks.country_ascii_transliteration(spark, feeds)
     assert_rows(spelled.select("country", "ascii_country"), countries.items())
+
+
+@pytest.fixture(scope="module")
+def exhausted_dir(tmp_path_factory) -> str:
+    """The awkward feeds with every five-digit user number in use, so nobody can be re-keyed."""
+    feeds = awkward_feeds()
+    feeds["user_data"] += [{"row_no": n, "user_id": f"GUEST{n}"} for n in range(10_000, 100_000)]
+    return write_feeds(tmp_path_factory.mktemp("exhausted"), **feeds)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "user_dimension",
+        "user_dimension_by_feed",
+        "user_ids_rekey",
+        "user_id_crosswalk",
+        "unused_user_id_ranges",
+        "customer_group_revenue",
+        "fact_reference_check",
+        "inferred_dimension_members",
+    ],
+)
+def test_jobs_stay_right_when_user_numbers_run_out(spark, exhausted_dir, job):
+    assert_matches_sql(JOBS[job](spark, exhausted_dir), STATEMENTS[job], exhausted_dir)

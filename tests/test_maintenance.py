@@ -52,6 +52,8 @@ def test_upsert_merges_once(spark, data_dir, store):
     _, after, actions = merged_orders(data_dir)
     merged = order_corrections.order_upsert(spark, data_dir, store.folder)
     assert_rows(merged, [(order, *values, actions[order]) for order, values in after.items()])
+    nameless = [row for row in read_feed(data_dir, "order_data") if row["order_id"] is None]
+    assert_rows(store["orders_without_id"].read(), [row.values() for row in nameless])
 
     again = order_corrections.order_upsert(spark, data_dir, store.folder)
     assert again.where("merge_action IN ('inserted', 'updated')").isEmpty()

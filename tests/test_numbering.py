@@ -25,6 +25,11 @@ def test_rows_are_numbered_without_gaps(spark, size):
     assert_rows(numbered.rows.select("position", "place"), enumerate(sorted(places(size))))
 
 
+def test_a_null_comes_first(spark):
+    numbered = number_rows(frame(spark, "name string", zip(["b", None, ""])), ["name"])
+    assert_rows(numbered.rows, [(None, 0), ("", 1), ("b", 2)])
+
+
 def test_the_rows_from_any_position_are_the_rest_of_the_table(spark):
     rows = frame(spark, "place long", zip(places(300)))
     numbering = Numbering(rows, ["place"])
