@@ -15,12 +15,24 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.running import with_previous
 
+# The 64-bit words of a Bloom filter. For a million keys it lets one other row in 580 through, and
+# for ten million one in 14.
+FILTER_WORDS = 1 << 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and missing ones null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def reshuffled(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The same rows, but a join on these keys shuffles them even if they are divided so already.
+
+    The greater of a key and itself is the key, but the optimizer doesn't reduce it to that.
+    """
+    return df.withColumns({key: F.greatest(key, key) for key in on})
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -31,16 +43,16 @@ def skew_join(
     """An equi-join in which Spark can split hot keys of ``left``, and in an inner join of both.
 
     ``right`` is often an aggregate or a join on the same key. Spark would join it in place, which
-    rules out splitting, so its key is derived afresh to give it a shuffle of its own. A side that
-    turns out small is still broadcast. With ``null_safe``, null keys match each other.
+    rules out splitting, so it is ``reshuffled``. A side that turns out small is still broadcast.
+    With ``null_safe``, null keys match each other.
     """
-    # The greater of a key and itself is the key, but the optimizer doesn't reduce it to that.
-    derived = {f"_key_{key}": F.greatest(key, key) for key in on}
+    twins = {key: f"_key_{key}" for key in on}
     matches = [
         F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
-        for key, twin in zip(on, derived)
+        for key, twin in twins.items()
     ]
-    return left.join(right.withColumns(derived).drop(*on), matches, how).drop(*derived)
+    other = reshuffled(right, on).withColumnsRenamed(twins)
+    return left.join(other, matches, how).drop(*twins.values())
 
 
 def lookup(
@@ -60,6 +72,25 @@ def lacking_match(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataF
     return skew_join(rows, other.select(*on).distinct(), on, "left_anti")
 
 
+def likely_matches(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose key is in ``batch``, and a few others, without a shuffle.
+
+    Put it before a join of a large table with an increment that may be too large to broadcast: the
+    join then shuffles only about the increment's share of the table. What is broadcast instead is
+    a Bloom filter of the keys, which never has more than ``FILTER_WORDS`` rows.
+    """
+    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = digest.bitwiseAND(FILTER_WORDS - 1)
+    low, high = (
+        F.call_function("shiftleft", one, F.shiftright(digest, start).bitwiseAND(63).cast("int"))
+        for start in (32, 38)
+    )
+    bits = low.bitwiseOR(high)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return history.join(F.broadcast(words), may_match, "left_semi")
+
+
 def with_missing_keys(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """``table`` plus one empty row for each non-null key of ``wanted`` that it lacks.
 

@@ -50,7 +50,7 @@ def train(rows: DataFrame, row_id: str, features: Sequence[str], label: str, mod
     prior = (hits + 1) / (size + 2)
     intercept, weights = math.log(prior / (1 - prior)), [0.0] * len(features)
     if 0 < hits < size:
-        examples = _with_evidence(folded, tallies, features, prior, F.col("_fold")).select(
+        examples = _with_evidence(folded, tallies, features, prior, is_training=True).select(
             F.col("_label").cast("double").alias("label"),
             array_to_vector(F.array(*(f"_{name}" for name in features))).alias("features"),
         )
@@ -64,8 +64,8 @@ def with_probability(rows: DataFrame, name: str, model: Table) -> DataFrame:
     """Add the probability that a stored ``model`` gives each row. Unseen values tell it nothing."""
     notes = model.notes()
     features = list(notes["weights"])
-    texts, no_fold = _as_text(rows, features), F.lit(-1)
-    encoded = _with_evidence(texts, model.read(), features, notes["prior"], no_fold)
+    texts = _as_text(rows, features)
+    encoded = _with_evidence(texts, model.read(), features, notes["prior"], is_training=False)
     log_odds = sum(
         (F.col(f"_{feature}") * weight for feature, weight in notes["weights"].items()),
         F.lit(notes["intercept"]),
@@ -78,19 +78,26 @@ def _as_text(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _with_evidence(
-    rows: DataFrame, tallies: DataFrame, features: Sequence[str], prior: float, own_fold: Column
+    rows: DataFrame, tallies: DataFrame, features: Sequence[str], prior: float, is_training: bool
 ) -> DataFrame:
-    """Replace each feature's text by how far its log-odds lie above the overall ones."""
+    """Replace each feature's text by how far its log-odds lie above the overall ones.
 
-    def in_other_folds(counts: str) -> Column:
-        in_all = sum(F.col(counts)[fold] for fold in range(FOLDS))
-        return F.coalesce(in_all - F.get(counts, own_fold), in_all, F.lit(0))
+    A training row gets the log-odds of the folds other than its own.
+    """
+
+    def evidence(left_out: int) -> Column:
+        hits, size = (
+            sum(F.col(counts)[fold] for fold in range(FOLDS) if fold != left_out)
+            for counts in ("hits", "rows")
+        )
+        in_favour = F.log1p(hits / (PRIOR_ROWS * prior))
+        return in_favour - F.log1p((size - hits) / (PRIOR_ROWS * (1 - prior)))
 
-    hits = in_other_folds("_hits")
-    misses = in_other_folds("_rows") - hits
-    evidence = F.log1p(hits / (PRIOR_ROWS * prior)) - F.log1p(misses / (PRIOR_ROWS * (1 - prior)))
+    by_fold = F.array(*map(evidence, range(FOLDS))) if is_training else evidence(left_out=FOLDS)
+    weighed = tallies.select("feature", "value", by_fold.alias("_evidence"))
+    own = F.col("_evidence")[F.col("_fold")] if is_training else F.col("_evidence")
     for column in (f"_{name}" for name in features):
-        seen = tallies.where(F.col("feature") == column).drop("feature")
-        counted = lookup(rows, seen.toDF(column, "_rows", "_hits"), [column])
-        rows = counted.withColumn(column, evidence).drop("_rows", "_hits")
+        seen = weighed.where(F.col("feature") == column).drop("feature").toDF(column, "_evidence")
+        rows = lookup(rows, seen, [column]).withColumn(column, F.coalesce(own, F.lit(0.0)))
+        rows = rows.drop("_evidence")
     return rows

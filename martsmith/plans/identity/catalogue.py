@@ -49,7 +49,8 @@ def find_unmatched_names(product_half: DataFrame, product_list: DataFrame) -> Da
     name = F.col("product_name")
     titled = title_case(name).alias("product_name")
     catalogue = product_list.where(name.isNotNull()).select(titled).distinct()
-    spellings = product_half.where(name.isNotNull()).groupBy(name).count()
+    # Stored, or Spark would move the catalogue check below the count and title-case every line.
+    spellings = materialize(product_half.where(name.isNotNull()).groupBy(name).count())
     names = spellings.groupBy(titled).agg(F.sum("count").alias("line_count"))
     unmatched = materialize(
         names.join(catalogue, "product_name", "left_anti").withColumn("query", F.lower(name))

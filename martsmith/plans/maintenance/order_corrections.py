@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import month_label
 from martsmith.operators.counting import count_by_source
 from martsmith.operators.duplicates import keep_last
+from martsmith.operators.joins import likely_matches
 from martsmith.operators.merging import upsert
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
@@ -45,7 +46,7 @@ def take_in_changes(feeds: Feeds, store: Store) -> DataFrame:
 
 def classify_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Each change with its ``merge_action`` and, as ``before``, the stored values it meets."""
-    stored = target.join(changes, "order_id", "left_semi").select(
+    stored = likely_matches(target, changes, ["order_id"]).select(
         "order_id", F.struct(*ORDER_VALUES).alias("before")
     )
     action = (

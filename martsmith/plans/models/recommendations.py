@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import moment
 from martsmith.operators.joins import skew_join
 from martsmith.operators.running import with_occurrence_number
-from martsmith.session import materialize
+from martsmith.session import concurrently, materialize
 from martsmith.star.mart import Mart
 
 RECOMMENDATIONS = 10
@@ -21,40 +21,47 @@ RECOMMENDATIONS = 10
 PRIOR_PURCHASES = 8
 
 
+def stock_shelves(picks: DataFrame) -> DataFrame:
+    """Each product of each ``shelf`` with its ``buyers``, its ``place`` and the ``shelf_sales``."""
+    popularity = materialize(
+        picks.groupBy("shelf", "product_name").agg(F.count("*").alias("buyers"))
+    )
+    by_rarity = popularity.withColumn("rarity", -F.col("buyers"))
+    placed = with_occurrence_number(by_rarity, "place", ["shelf"], ["rarity", "product_name"])
+    sales = popularity.groupBy("shelf").agg(F.sum("buyers").alias("shelf_sales"))
+    return materialize(skew_join(placed.drop("rarity"), sales, ["shelf"], null_safe=True))
+
+
 def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """Each buyer's ``count`` likeliest products among those they haven't bought.
 
     Products stand on shelves by popularity: one shelf per type, and a null shelf with all of them.
     A buyer's best products are among the first unbought ones of the shelves they have bought from,
     so only those are scored, and the result equals that of scoring every product for everyone.
+
+    Each product counts once per buyer, so the catalogue bounds even the largest buyer's rows.
     """
-    shelf = F.explode(F.array("product_type", F.lit(None))).alias("shelf")
     bought = materialize(lines.select("user_id", "product_name", "product_type").distinct())
+    shelf = F.explode(F.array("product_type", F.lit(None))).alias("shelf")
     picks = bought.select("user_id", "product_name", shelf)
-    rarity = (-F.count("*")).alias("rarity")
-    popularity = materialize(picks.groupBy("shelf", "product_name").agg(rarity))
-    shelves = materialize(
-        with_occurrence_number(popularity, "place", ["shelf"], ["rarity", "product_name"])
+    shelves, purchases = concurrently(
+        lines.sparkSession, lambda: stock_shelves(picks), bought.count
     )
-    sales = popularity.groupBy("shelf").agg((-F.sum("rarity")).alias("shelf_sales"))
 
-    # A buyer has taken each place at most once, so the size of the catalogue bounds the list.
     places = F.sequence(F.lit(1), F.count("*") + count)
     first_free = F.slice(F.array_except(places, F.collect_list("place")), 1, count)
     candidates = (
         skew_join(picks, shelves, ["shelf", "product_name"], null_safe=True)
+        .repartition("user_id")
         .groupBy("user_id", "shelf")
         .agg(F.count("shelf").alias("own_purchases"), first_free.alias("places"))
         .select("user_id", "shelf", "own_purchases", F.explode("places").alias("place"))
     )
-    offers = skew_join(shelves, sales, ["shelf"], null_safe=True)
-    everyone = PRIOR_PURCHASES / max(bought.count(), 1)
-    taste = F.col("own_purchases") / F.col("shelf_sales") + everyone
+    taste = F.col("own_purchases") / F.col("shelf_sales") + PRIOR_PURCHASES / max(purchases, 1)
     scored = (
-        skew_join(candidates, offers, ["shelf", "place"], null_safe=True)
-        .repartition("user_id")
+        skew_join(candidates, shelves, ["shelf", "place"], null_safe=True)
         .groupBy("user_id", "product_name")
-        .agg(F.max(-F.col("rarity") * taste).alias("score"))
+        .agg(F.max(F.col("buyers") * taste).alias("score"))
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_name")
     rank = F.row_number().over(best_first).alias("product_rank")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions import standards
-from martsmith.operators.joins import skew_join, with_missing_keys
+from martsmith.operators.joins import likely_matches, reshuffled, skew_join, with_missing_keys
 from martsmith.star.bridge import ASSIGNMENT
 from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS
 
@@ -25,18 +25,19 @@ def build_fact(
     """The whole fact. Order-level tables meet first, so the many lines take part in one join."""
     buyers = _with_campaigns(orders.select("order_id", "user_id"), campaign_use)
     keys = skew_join(bridge.select(*ASSIGNMENT), buyers, ORDER)
-    return _fact_columns(skew_join(lines, keys, ORDER))
+    return _fact_columns(skew_join(reshuffled(lines, ORDER), keys, ORDER))
 
 
 def build_unclaimed_fact(lines: DataFrame, bridge: DataFrame, campaign_use: DataFrame) -> DataFrame:
     """All of the fact but its buyers, so that arriving orders need only ``add_buyers``."""
-    return skew_join(lines, _with_campaigns(bridge.select(*ASSIGNMENT), campaign_use), ORDER)
+    keys = _with_campaigns(bridge.select(*ASSIGNMENT), campaign_use)
+    return skew_join(reshuffled(lines, ORDER), keys, ORDER)
 
 
 def add_buyers(unclaimed: DataFrame, orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The fact rows of the given order rows, followed by their ``carried`` columns."""
     buyers = orders.select("order_id", "user_id", *carried)
-    return _fact_columns(buyers.join(unclaimed, ORDER), carried)
+    return _fact_columns(buyers.join(likely_matches(unclaimed, buyers, ORDER), ORDER), carried)
 
 
 def _with_campaigns(rows: DataFrame, campaign_use: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions import standards
 from martsmith.functions.text import title_key
+from martsmith.operators.duplicates import has_hot_key
 from martsmith.operators.numbering import Pairing
 from martsmith.session import concurrently, materialize
 
@@ -56,9 +57,18 @@ def catalogue_lines(
 
 
 def build_lines(product_half: DataFrame, price_half: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order's different products and quantities, with the catalogue's ids and prices."""
-    catalogued = catalogue_lines(product_half, price_half, products)
-    different = catalogued.rows.select("order_id", "product_no", "quantity").distinct()
+    """Each order's different products and quantities, with the catalogue's ids and prices.
+
+    Repeats are normally dropped in a shuffle by order, which later sums per order reuse. If one
+    order would overload a task that way, the lines are spread by all their values instead.
+    """
+    catalogued, has_huge_order = concurrently(
+        products.sparkSession,
+        lambda: catalogue_lines(product_half, price_half, products),
+        lambda: has_hot_key(product_half, "order_id"),
+    )
+    lines = catalogued.rows.select("order_id", "product_no", "quantity")
+    different = (lines if has_huge_order else lines.repartition("order_id")).distinct()
     return catalogued.with_products(different).select(
         "order_id", "product_name", "quantity", "product_id", "product_type", "product_price"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions import standards
 from martsmith.functions.times import month_label, parse_time
-from martsmith.operators.joins import having_match, stack
+from martsmith.operators.joins import likely_matches, stack
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.operators.numbering import Pairing
 from martsmith.session import materialize
@@ -60,7 +60,7 @@ def match_batch(store: Store, arrivals: DataFrame, batch_id: int) -> None:
     if history.exists():
         reach = [month_label(time - MATCH_WINDOW), month_label(time + MATCH_WINDOW)]
         nearby = history.read().where(F.col(MONTH).isin(distinct_months(arrivals, *reach)))
-        earlier = materialize(having_match(nearby, arrivals, ["order_id"]))
+        earlier = materialize(likely_matches(nearby, arrivals, ["order_id"]))
         offers = offers.join(earlier.where(~is_order), "row_no", "left_anti")
 
     matches = stack(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martsmith.functions import standards
 from martsmith.functions.money import to_price
 from martsmith.functions.times import parse_time
+from martsmith.operators.joins import likely_matches
 from martsmith.plans.reports.revenue import sum_by_week
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
@@ -48,7 +49,8 @@ def stream_weekly_billed_revenue(
     def add_to_weeks(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        weeks = sum_by_week(batch.join(order_times, "order_id"))
+        dated = batch.join(likely_matches(order_times, batch, ["order_id"]), "order_id")
+        weeks = sum_by_week(dated)
         if table.exists():
             sums = [F.sum(name).alias(name) for name in ("line_count", "total_price", "revenue")]
             weeks = weeks.unionByName(table.read()).groupBy("order_year", "order_week").agg(*sums)

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators import joins, pieces, running
+from martsmith.operators.duplicates import has_hot_key
+from martsmith.session import materialize
 from martsmith.star.fact import build_fact
-from tests.support import settings
+from martsmith.star.lines import build_lines
+from tests.support import frame, settings
 
 ROWS = 90_000
 KEYS = 30_000
@@ -68,8 +71,24 @@ def test_a_plain_join_with_an_aggregate_leaves_the_hot_key_in_one_task(table):
 
 @pytest.mark.parametrize("hot", FACT_INPUTS)
 def test_the_fact_splits_an_order_that_is_hot_in_any_input(table, hot):
-    fact = build_fact(*(table(columns, name == hot) for name, columns in FACT_INPUTS.items()))
-    assert largest_share(fact) < 0.1
+    lines, *others = (table(columns, name == hot) for name, columns in FACT_INPUTS.items())
+    as_cleaned = (lines if hot == "lines" else lines.repartition("order_id")).distinct()
+    assert largest_share(build_fact(lines, *others)) < 0.1
+    assert largest_share(build_fact(as_cleaned, *others)) < 0.1
+
+
+@pytest.mark.parametrize("is_hot", [True, False])
+def test_lines_are_cleaned_evenly_with_and_without_a_huge_order(spark, table, is_hot):
+    halves = materialize(
+        table(["product_id", "quantity", "price"], is_hot).withColumns(
+            {"row_no": F.monotonically_increasing_id(), "product_name": F.lit("saw")}
+        )
+    )
+    schema = "PRODUCT_ID string, PRODUCT_NAME string, PRODUCT_TYPE string, PRODUCT_PRICE int"
+    lines = build_lines(halves, halves, frame(spark, schema, [("P", "Saw", "tools", 1)]))
+    assert has_hot_key(halves, "order_id") == is_hot
+    assert lines.count() == halves.count()
+    assert largest_share(lines) < 0.1
 
 
 @pytest.mark.parametrize("is_left_hot", [True, False])

@@ -99,6 +99,14 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(joins.lacking_match(rows, table, ["key"]), [("b",), (None,)])
 
 
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
+    history = spark.range(200_000).select(F.col("id").cast("string"))
+    batch = spark.range(0, 400_000, 10).select(F.col("id").cast("string"))
+    kept = {int(row["id"]) for row in dicts(joins.likely_matches(history, batch, ["id"]))}
+    assert kept >= set(range(0, 200_000, 10))
+    assert len(kept) < 20_100
+
+
 def test_natural_join_refuses_to_become_a_cross_join(spark):
     left = frame(spark, "a int, b int", [(1, 2), (1, 3)])
     right = frame(spark, "b int, c int", [(2, 4)])
