@@ -13,6 +13,7 @@ from typing import Any
 from martsmith.jobs import JOBS, TOPICS, purpose
 from martsmith.plans.intake.folders import land_feeds
 from martsmith.plans.mart.refresh import REPORT_TABLES, STAR_TABLES, refresh, table_sizes
+from martsmith.plans.quality.feed_checks import time_text_rejects
 from martsmith.session import build_session
 from martsmith.sinks.tables import Store
 from martsmith.sinks.warehouse import Warehouse
@@ -56,6 +57,8 @@ def _land(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the mart, or some of its tables in the order given."""
     store, tables = Store(build_session(), options.output), options.tables or STAR_TABLES
+    if options.strict:
+        time_text_rejects(store.spark, options.feeds, store.folder, strict=True)
     refresh(
         store,
         options.feeds,
@@ -132,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", required=True, help=OUTPUT_HELP)
     add("--warehouse", type=_warehouse, help=WAREHOUSE_HELP)
     add("--reports", action="store_true", help="also store the tables that reports start from")
+    add("--strict", action="store_true", help="build nothing if a feed holds an invalid date")
     add("--resume", action="store_true", help="finish the latest refresh")
     add("--take-over", action="store_true", help="the active run is known to be dead")
 

@@ -62,6 +62,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         user_ids.user_id_crosswalk,
         user_ids.unused_user_id_ranges,
         people.order_user_resolution,
+        people.fact_with_resolved_users,
         people.user_feed_mismatches,
         people.user_identity_clusters,
         resent_orders.duplicate_order_flags,

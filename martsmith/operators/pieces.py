@@ -21,57 +21,72 @@ SMALL_TASK_ROWS = 20_000
 MIN_TASKS = 4
 SAMPLED_KEYS_PER_TASK = 50
 
+# Keys travel as JSON, which would otherwise round times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 class Pieces:
-    """An even division of the rows of a table, sorted by ``columns``, into ``count`` pieces.
+    """An even division of a table's ``rows``, sorted by ``columns``, into ``count`` pieces.
 
-    ``cuts`` is the sorted array of the keys at which pieces start and ``rows`` the table's size.
     ``per_task`` asks for a finer division. The sample grows with the tasks, not with the data.
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str], per_task: int = 1):
-        self.rows = df.count()
+        self._columns = list(columns)
+        keys = df.select(*columns)
+        self._cut_type = ArrayType(keys.schema)
+        self.rows = keys.count()
         worthwhile = max(MIN_TASKS, self.rows // SMALL_TASK_ROWS)
         tasks = min(shuffle_partitions(df.sparkSession), worthwhile)
-
-        keys = df.dropna("all", subset=list(columns)).select(F.struct(*columns).alias("key"))
         sample = _sorted_sample(keys, tasks * SAMPLED_KEYS_PER_TASK, self.rows)
         self.count = tasks * per_task if sample else 1
-        cuts = [sample[len(sample) * piece // self.count] for piece in range(1, self.count)]
-        cut_type = ArrayType(keys.schema["key"].dataType)
-        self.cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-        self._key = F.struct(*columns)
-        if len(columns) == 1:
-            # Plain values compare much faster than structs. A null falls into the first piece.
-            self._key, self.cuts = F.col(columns[0]), self.cuts[columns[0]]
+        self._cuts = [sample[len(sample) * piece // self.count] for piece in range(1, self.count)]
+
+    def cuts(self, chosen: slice = slice(None)) -> Column:
+        """The keys at which the pieces after the first start, as an array of structs."""
+        as_json = F.lit(f"[{','.join(self._cuts[chosen])}]")
+        return F.from_json(as_json, self._cut_type, _EXACT_TIMES)
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's piece: the number of cuts at or below its key.
 
         The binary search is unrolled into one projection per step, which Spark compiles; a lambda
-        would be interpreted, at many times the cost.
+        would be interpreted, at many times the cost. Each step decides one bit of the piece and
+        carries only the cuts that it can meet, so the plan holds every cut once.
         """
-        rows = df.withColumns({"_cuts": self.cuts, "_key": self._key, PIECE: F.lit(0)})
-        for bit in reversed(range((self.count - 1).bit_length() or 1)):
-            further = f"{PIECE} + {1 << bit}"
-            step = f"if(get(_cuts, {further} - 1) <= _key, {further}, {PIECE})"
-            rows = rows.withColumn(PIECE, F.expr(step))
-        return rows.drop("_cuts", "_key")
+        rows, piece = df.withColumn(PIECE, F.lit(0)), F.col(PIECE)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middles = slice((1 << bit) - 1, None, 2 << bit)
+            rows = rows.withColumn(PIECE, piece * 2 + self._reaches(middles, piece).cast("int"))
+        return rows
 
     def from_piece(self, piece: int) -> Column:
-        """Whether a row lies in ``piece`` or a later one. Filter by this, not by the label."""
-        if not 0 < piece < self.count:
-            return F.lit(piece == 0)
-        return self._key.isNotNull() & (self._key >= self.cuts[piece - 1])
+        """Whether a row lies in ``piece`` or a later one.
+
+        Filter by this: a filter on the label would be pushed through every step of the search.
+        """
+        return self._reaches(slice(piece - 1, piece), F.lit(0)) if piece else F.lit(True)
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Give each piece a task of its own; hashing would pile several onto some."""
         return labelled.repartitionById(self.count, PIECE)
 
+    def _reaches(self, chosen: slice, place: Column) -> Column:
+        """Whether the chosen cuts have one at ``place``, and the row's key is not below it."""
+        key, cuts = F.struct(*self._columns), self.cuts(chosen)
+        if len(self._columns) == 1:
+            # Plain values compare much faster than structs.
+            key, cuts = F.col(self._columns[0]), cuts[self._columns[0]]
+        return (F.get(cuts, place) <= key).eqNullSafe(True)
+
 
 def _sorted_sample(keys: DataFrame, size: int, rows: int) -> list[str]:
     """About ``size`` of the ``rows`` keys, in rising order and as JSON."""
     if rows == 0:
         return []
-    sample = keys.sample(min(1.0, size / rows), seed=0).orderBy("key").limit(2 * size)
-    return [key for (key,) in sample.select(F.to_json("key")).collect()]
+    sample = keys.dropna("all").sample(min(1.0, size / rows), seed=0)
+    in_order = sample.orderBy(*keys.columns).limit(2 * size)
+    return [key for (key,) in in_order.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]

@@ -58,7 +58,7 @@ def _fold_earlier_rows(
 
     # Only a group with a cut inside it spans pieces, so there are at most two summaries per cut.
     # That bounds both broadcasts by the number of tasks.
-    cut_keys = one_row(df.sparkSession).select(F.inline(pieces.cuts))
+    cut_keys = one_row(df.sparkSession).select(F.inline(pieces.cuts()))
     cut_groups = cut_keys.select(F.xxhash64(*within).alias("_cut_group"))
     earlier_pieces = _earlier(["_group"], ["_group_piece"])
     carried = (

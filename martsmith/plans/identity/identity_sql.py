@@ -2,6 +2,7 @@
 
 from martsmith.functions.sql_forms import time_of, titled
 from martsmith.plans.mart.dimensions_sql import FIRST_LISTINGS_SQL, MERCHANTS_CLEAN_SQL, rekeyed_ids
+from martsmith.plans.mart.orders_sql import fact_with
 
 _USER_FEEDS = ["user_data", "user_credit_card", "user_job"]
 
@@ -88,6 +89,12 @@ SELECT row_no, order_id, user_id, candidate_count, coalesce(newest, earliest) AS
 FROM matched
 """
 
+FACT_WITH_RESOLVED_USERS_SQL = fact_with(
+    orders=f"""(SELECT order_id, coalesce(new_user_id, user_id) AS user_id
+                FROM ({ORDER_USER_RESOLUTION_SQL})
+                LEFT JOIN ({rekeyed_ids("user_data")}) ids ON ids.row_no = profile_row_no)"""
+)
+
 USER_FEED_MISMATCHES_SQL = """
 WITH people AS (
     SELECT user_id, name, count(*) FILTER (feed = 1) AS profile_rows,

@@ -9,9 +9,13 @@ from martsmith.functions.times import parse_time
 from martsmith.operators.components import connected_components, edges_from_shared_values
 from martsmith.operators.counting import count_by_source
 from martsmith.operators.joins import as_of_join, lookup, skew_join, stack
-from martsmith.session import materialize
+from martsmith.session import concurrently, materialize
+from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
-from martsmith.star.users import PERSON, USER_FEEDS
+from martsmith.star.fact import build_fact
+from martsmith.star.mart import Mart
+from martsmith.star.schemas import FACT_TABLE
+from martsmith.star.users import PERSON, USER_FEEDS, rekey_users
 
 
 def resolve_buyers(orders: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -48,6 +52,16 @@ def resolve_buyers(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def under_dimension_ids(orders: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Order rows with the id that re-keying gives their buyer. An unknown buyer's id stays."""
+    resolved, rekeyed = concurrently(
+        orders.sparkSession, lambda: resolve_buyers(orders, profiles), lambda: rekey_users(profiles)
+    )
+    new_ids = rekeyed.rows.where("rekeyed").select("row_no", "new_id")
+    buyers = lookup(resolved, new_ids.toDF("profile_row_no", "new_id"), ["profile_row_no"])
+    return buyers.select("order_id", F.coalesce("new_id", "user_id").alias("user_id"))
+
+
 def find_mismatches(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> DataFrame:
     """The (id, name) pairs that the three feeds don't list exactly once each."""
     sources = {"profile_rows": profiles, "card_rows": cards, "job_rows": jobs}
@@ -95,6 +109,25 @@ def order_user_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_buyers(*Feeds(spark, data_dir).open("order_data", "user_data"))
 
 
+def fact_with_resolved_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Store the fact under the user ids that its buyers have in the user dimension.
+
+    Orders carry the old, shared id, so in the plain fact all sales go to its first holder and
+    re-keyed customers have none. Here each order goes to the profile that was the newest of its id
+    when the order was placed.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    (lines, bridge, _, campaign_use), orders = concurrently(
+        spark,
+        lambda: mart.inputs(FACT_TABLE),
+        lambda: materialize(under_dimension_ids(*mart.open("order_data", "user_data"))),
+    )
+    fact = build_fact(lines, bridge, orders, campaign_use)
+    return Store(spark, output_dir)["fact_with_resolved_users"].replace(fact)
+
+
 def user_feed_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the people who may drop out of the user dimension because the feeds disagree.
 

@@ -61,7 +61,7 @@ LEFT JOIN campaign_transactions c ON c.order_id = o.order_id
 """
 
 
-def fact_with(further_columns: str = "") -> str:
+def fact_with(further_columns: str = "", orders: str = "order_data") -> str:
     return f"""
 SELECT l.order_id AS "ORDER_ID", product_id AS "PRODUCT_ID", product_name AS "PRODUCT_NAME",
        user_id AS "USER_ID", merchant_id AS "MERCHANT_ID", staff_id AS "STAFF_ID",
@@ -69,7 +69,7 @@ SELECT l.order_id AS "ORDER_ID", product_id AS "PRODUCT_ID", product_name AS "PR
        quantity AS "QUANTITY", {further_columns}
 FROM ({LINE_ITEMS_CLEAN_SQL}) l
 JOIN ({ORDER_MERCHANT_BRIDGE_SQL}) b ON b.order_id = l.order_id
-JOIN order_data o ON o.order_id = l.order_id
+JOIN {orders} o ON o.order_id = l.order_id
 LEFT JOIN campaign_transactions c ON c.order_id = l.order_id
 """
 

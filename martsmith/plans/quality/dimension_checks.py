@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions import standards
-from martsmith.operators.columns import Schema, conform, with_failing_columns
+from martsmith.operators.columns import Schema, with_failing_columns
 from martsmith.operators.counting import count_by_source, row_delta
 from martsmith.operators.joins import lookup, stack
 from martsmith.operators.transliteration import with_ascii_spelling
@@ -37,9 +37,10 @@ def enforce_schema(
 
     A quarantined row's ``reason`` lists its failing columns.
     """
-    checked = with_failing_columns(conform(df, schema), schema, text_width)
+    checked = with_failing_columns(df, schema, text_width)
+    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in schema.items()]
     reason = F.nullif(F.array_join("failing_columns", ","), F.lit(""))
-    stored = store_with_quarantine(checked.select(*schema, reason.alias("reason")), table)
+    stored = store_with_quarantine(checked.select(*typed, reason.alias("reason")), table)
 
     failing = F.split("reason", ",")
     names = F.sort_array(F.array_distinct(F.flatten(F.collect_set(failing))))

@@ -38,6 +38,12 @@ def test_parameters_reach_the_job_and_unknown_ones_are_refused(run, awkward_dir)
         run(*job, "--set", "cutoff=2023-01-01")
 
 
+def test_a_strict_refresh_stops_at_invalid_dates(run, awkward_dir, store):
+    with pytest.raises(InvalidTimeText):
+        run("refresh", "--feeds", awkward_dir, "--output", store.folder, "--strict")
+    assert not store["product_dimension"].exists()
+
+
 def test_appended_deliveries_feed_a_stream_whose_table_is_compacted(run, spark, store, tmp_path):
     feeds = tmp_path / "feeds"
 

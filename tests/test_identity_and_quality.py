@@ -14,7 +14,7 @@ from martsmith.plans.quality import dimension_checks, feed_checks
 from martsmith.sinks.quarantine import accepted, quarantined
 from tests.awkward import awkward_feeds
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, assert_rows, bag, run_sql, write_feeds
+from tests.support import assert_matches_sql, assert_rows, bag, frame, run_sql, write_feeds
 
 
 @pytest.mark.parametrize("feeds", ["awkward_dir", "sample_dir"])
@@ -53,6 +53,13 @@ def test_wide_rows_are_quarantined_whole(spark, awkward_dir, store):
     )
 
 
+def test_a_value_of_the_wrong_type_is_quarantined_too(spark, store):
+    rows = frame(spark, "n string, text string", [("7", "fits"), ("seven", "fits")])
+    counts = dimension_checks.enforce_schema(rows, {"text": "string", "n": "int"}, store["t"])
+    assert_rows(counts.select("accepted_rows", "rejected_rows", "failing_columns"), [(1, 1, "n")])
+    assert_rows(accepted(store["t"].read()), [("fits", 7)])
+
+
 def test_countries_are_standardised_and_spelled_in_ascii(spark, tmp_path):
     countries = {
         "Велория (юг)": "Veloria",

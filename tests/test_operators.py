@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations, count, product
 from random import Random
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martsmith.operators import joins, rekeying, running
+from martsmith.operators import joins, pieces, rekeying, running
 from martsmith.operators.baskets import frequent_pairs
 from martsmith.operators.columns import MissingColumns, conform, with_failing_columns
 from martsmith.operators.components import connected_components
@@ -19,7 +20,7 @@ from martsmith.operators.merging import apply_row_changes, row_changes, upsert
 from martsmith.operators.ranking import exact_percentile, with_descending_rank
 from martsmith.operators.similarity import nearest_text, one_edit_pairs
 from martsmith.operators.transliteration import with_ascii_spelling
-from tests.support import assert_rows, dicts, frame
+from tests.support import assert_rows, dicts, frame, settings
 
 KEYS = ["hot"] * 6 + [None] * 3 + ["", 'a"\\', "😀", "b", "c"]
 
@@ -55,6 +56,17 @@ def test_split_windows_equal_plain_ones(keyed):
     )
 
 
+@pytest.mark.parametrize("tasks", [1, 3, 7])
+def test_any_number_of_pieces_gives_the_same_rows(spark, monkeypatch, tasks):
+    monkeypatch.setattr(pieces, "MIN_TASKS", tasks)
+    moments = [datetime(year, 1, 1, microsecond=n) for year in (1, 2022, 9999) for n in range(40)]
+    rows = frame(spark, "key string, time timestamp_ntz", product([None, "hot"], moments))
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("time"))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        numbered = running.with_occurrence_number(rows, "n", ["key"], ["time"])
+        assert_rows(numbered, rows.withColumn("n", plain))
+
+
 def test_ranks_and_percentiles_equal_plain_ones(keyed):
     filled = keyed.dropna(subset=["value"])
     assert_rows(
