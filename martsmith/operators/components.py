@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup, skew_join
@@ -36,10 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     graph = materialize(_simple_graph(edges))
-    for seed in count():
+    for step in count():
         if graph.isEmpty():
             break
-        merges = materialize(_lowest_neighbours(graph, seed))
+        merges = materialize(_lowest_neighbours(graph, step))
         steps.append(merges)
         graph = materialize(_simple_graph(_renamed(_renamed(graph, "a", merges), "b", merges)))
 
@@ -54,12 +54,16 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    """For each node the one with the lowest hash among itself and its neighbours."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+def _lowest_neighbours(graph: DataFrame, step: int) -> DataFrame:
+    """For each node the one with the lowest hash among itself and its neighbours.
+
+    The first step goes by the nodes themselves, which collapses every shared value's star at once.
+    """
+
+    def rank(end: str) -> Column:
+        return F.xxhash64(F.lit(step), end) if step else F.lit(0)
+
+    ranked = [F.struct(rank(end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = graph.select(F.explode(F.array("a", "b")), F.least(*ranked)).toDF("node", "lowest")
     return offers.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
 

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.running import with_previous
 
-# The 64-bit words of a Bloom filter. For a million keys it lets one other row in 580 through, and
-# for ten million one in 14.
-FILTER_WORDS = 1 << 20
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and missing ones null."""
@@ -72,25 +68,6 @@ def lacking_match(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataF
     return skew_join(rows, other.select(*on).distinct(), on, "left_anti")
 
 
-def likely_matches(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` whose key is in ``batch``, and a few others, without a shuffle.
-
-    Put it before a join of a large table with an increment that may be too large to broadcast: the
-    join then shuffles only about the increment's share of the table. What is broadcast instead is
-    a Bloom filter of the keys, which never has more than ``FILTER_WORDS`` rows.
-    """
-    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
-    word = digest.bitwiseAND(FILTER_WORDS - 1)
-    low, high = (
-        F.call_function("shiftleft", one, F.shiftright(digest, start).bitwiseAND(63).cast("int"))
-        for start in (32, 38)
-    )
-    bits = low.bitwiseOR(high)
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return history.join(F.broadcast(words), may_match, "left_semi")
-
-
 def with_missing_keys(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """``table`` plus one empty row for each non-null key of ``wanted`` that it lacks.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import month_label
 from martsmith.operators.counting import count_by_source
 from martsmith.operators.duplicates import keep_last
-from martsmith.operators.joins import likely_matches
+from martsmith.operators.increments import likely_matches
 from martsmith.operators.merging import upsert
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records

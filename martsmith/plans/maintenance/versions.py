@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.times import moment
 from martsmith.operators.duplicates import keep_last
+from martsmith.operators.increments import likely_matches
 from martsmith.operators.merging import apply_row_changes, row_changes
 from martsmith.operators.running import with_occurrence_number, with_previous
 from martsmith.session import materialize
@@ -44,6 +45,17 @@ def build_history(records: DataFrame) -> DataFrame:
     )
 
 
+def find_order_changes(old: DataFrame, arrivals: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """The rows that the order dimension ``old`` gains and loses through the orders in ``arrivals``.
+
+    Only those orders are built anew, from the dimension's complete ``inputs``. The few others that
+    pass the filter do so in every table alike, and so come out unchanged.
+    """
+    before = likely_matches(old, arrivals.withColumnRenamed("order_id", "ORDER_ID"), ["ORDER_ID"])
+    after = build_orders(*(likely_matches(df, arrivals, ["order_id"]) for df in inputs))
+    return row_changes(before, after)
+
+
 def merchant_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,14 +84,14 @@ def order_dimension_changes(
     is the dimension as the orders received before ``last_refresh`` make it.
     """
     store = Store(spark, output_dir)
-    lines, orders, delays, campaign_use = Mart(spark, data_dir, mart_dir).inputs("order_dimension")
+    lines, orders, *others = Mart(spark, data_dir, mart_dir).inputs("order_dimension")
     sold = materialize(lines.select("order_id").distinct())
-
-    def version(received: DataFrame) -> DataFrame:
-        return build_orders(sold, received, delays, campaign_use)
+    is_old = F.col("received_at") < moment(last_refresh)
 
     table = store["order_dimension"]
-    old = table.replace(version(orders.where(F.col("received_at") < moment(last_refresh))))
-    changes = store["order_dimension_changes"].replace(row_changes(old, version(orders)))
+    old = table.replace(build_orders(sold, orders.where(is_old), *others))
+    changes = store["order_dimension_changes"].replace(
+        find_order_changes(old, orders.where(~is_old), sold, orders, *others)
+    )
     table.replace(apply_row_changes(old, changes))
     return changes

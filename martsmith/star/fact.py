@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions import standards
-from martsmith.operators.joins import likely_matches, reshuffled, skew_join, with_missing_keys
+from martsmith.operators.increments import likely_matches
+from martsmith.operators.joins import reshuffled, skew_join, with_missing_keys
 from martsmith.star.bridge import ASSIGNMENT
 from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from martsmith.functions import standards
 from martsmith.functions.times import month_label, parse_time
-from martsmith.operators.joins import likely_matches, stack
+from martsmith.operators.increments import likely_matches
+from martsmith.operators.joins import stack
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.operators.numbering import Pairing
 from martsmith.session import materialize

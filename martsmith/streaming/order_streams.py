@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import month_label, parse_time
-from martsmith.operators.joins import likely_matches
-from martsmith.operators.merging import without_keys
+from martsmith.operators.increments import likely_matches
+from martsmith.operators.joins import skew_join
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
 from martsmith.sinks.quarantine import OUTCOME, accepted, with_outcome
@@ -62,7 +62,8 @@ def stream_order_dedup(
         new = batch.distinct()
         if table.exists():
             seen = table.read().where(F.col(MONTH).isin(distinct_months(batch, month_label(time))))
-            new = without_keys(new, likely_matches(seen, batch, batch.columns), batch.columns)
+            originals = likely_matches(seen, batch, batch.columns).drop(MONTH)
+            new = skew_join(new, originals, batch.columns, "left_anti", null_safe=True)
         append_batch(table, by_month(new, time), batch_id, MONTH)
 
     return catch_up(orders, table, append_new).drop(MONTH)

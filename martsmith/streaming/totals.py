@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martsmith.functions import standards
 from martsmith.functions.money import to_price
 from martsmith.functions.times import parse_time
-from martsmith.operators.joins import likely_matches
+from martsmith.operators.increments import likely_matches
 from martsmith.plans.reports.revenue import sum_by_week
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
