@@ -1,4 +1,4 @@
-"""Telling, without a shuffle, which rows of a large table an increment can concern.
+"""Finding an increment and, without a shuffle, the rows of a large table that it can concern.
 
 A join with an increment that is too large to broadcast would shuffle the whole table. What is
 broadcast here instead is a Bloom filter of the increment's keys, which has at most ``FILTER_WORDS``
@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 20
 
 
+def rows_after(feed: DataFrame, number: str, last_seen: int | None) -> DataFrame:
+    """The rows whose rising ``number`` is above ``last_seen``; all of them if none were seen."""
+    return feed if last_seen is None else feed.where(F.col(number) > last_seen)
+
+
 def likely_matches(table: DataFrame, increment: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows of ``table`` whose key, null or not, is in ``increment``, and a few others."""
     return _filtered(table, increment, on, "left_semi")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import closed_map
 from martsmith.functions.times import moment
+from martsmith.operators.increments import rows_after
 from martsmith.operators.joins import lacking_match, stack
 from martsmith.operators.members import placeholders
 from martsmith.operators.months import MONTH, by_month
@@ -18,7 +20,6 @@ from martsmith.session import concurrently, materialize
 from martsmith.sinks.tables import Store, Table
 from martsmith.star.fact import add_buyers
 from martsmith.star.mart import Mart, publish
-from martsmith.star.orders import with_parsed_date
 from martsmith.star.schemas import FACT_TABLE, id_column
 from martsmith.star.users import users_with_own_ids
 
@@ -35,18 +36,28 @@ INFERRING_DIMENSIONS = (
 )
 
 
-def add_load(table: Table, unclaimed: DataFrame, orders: DataFrame, load_no: int) -> None:
+def add_load(
+    table: Table, unclaimed: DataFrame, orders: DataFrame, load_no: int, newest_row: int | None
+) -> None:
     """Append the fact rows of one load of order rows, unless that load is finished already.
 
-    Loads must come in rising order. The rows and the load's number are committed together, so a
-    load that was stopped midway has added nothing and can simply run again.
+    Loads must come in rising order. The rows are committed together with the load's number and the
+    feed's ``newest_row``, so a load that was stopped midway has added nothing and can run again.
     """
     if table.notes().get("load_no", 0) >= load_no:
         log.info("load %d is already in %s", load_no, table.path)
         return
-    rows = add_buyers(unclaimed, with_parsed_date(orders), carried=["transaction_date"])
+    rows = add_buyers(unclaimed, orders, carried=["transaction_date"])
     monthly = by_month(rows, F.col("transaction_date")).drop("transaction_date")
-    table.append(monthly.withColumn("load_no", F.lit(load_no)), MONTH, {"load_no": load_no})
+    notes = {"load_no": load_no, "newest_row": newest_row}
+    table.append(monthly.withColumn("load_no", F.lit(load_no)), MONTH, notes)
+
+
+def received_between(orders: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """The order rows received from ``start`` until before ``end``; either may be open."""
+    if start:
+        orders = orders.where(F.col("received_at") >= moment(start))
+    return orders.where(F.col("received_at") < moment(end)) if end else orders
 
 
 def fact_incremental_load(
@@ -58,20 +69,23 @@ def fact_incremental_load(
 ) -> DataFrame:
     """Keep ``fact_by_month`` current by adding each load of received orders, late ones too.
 
-    ``load_starts`` divides the order feed into loads by time of receipt. A late order joins the
-    month in which it was placed. The last load is offered twice, as it is after a crash that left
-    its fate unknown, and the table still ends with exactly the rows of the full fact.
+    The first run divides the order feed into loads at ``load_starts``, by time of receipt, and
+    offers the last one twice, as happens after a crash that left its fate unknown. Each later run
+    adds the rows that have arrived since as one more load. A late order joins its own month.
     """
     mart, store = Mart(spark, data_dir, mart_dir), Store(spark, output_dir)
-    unclaimed, table = mart.rebuild("unclaimed_fact", store), store["fact_by_month"]
-    loads = list(enumerate(zip([None, *load_starts], [*load_starts, None]), 1))
-    for load_no, (start, end) in [*loads, loads[-1]]:
-        orders = mart["order_data"]
-        if start:
-            orders = orders.where(F.col("received_at") >= moment(start))
-        if end:
-            orders = orders.where(F.col("received_at") < moment(end))
-        add_load(table, unclaimed, orders, load_no)
+    orders, table = mart.derive("orders_clean"), store["fact_by_month"]
+    unclaimed, (newest_row,) = concurrently(
+        spark, lambda: mart.rebuild("unclaimed_fact", store), orders.agg(F.max("row_no")).first
+    )
+    loads = list(enumerate(pairwise([None, *load_starts, None]), 1))
+    for load_no, period in [*loads, loads[-1]]:
+        add_load(table, unclaimed, received_between(orders, *period), load_no, newest_row)
+
+    finished = table.notes()
+    if finished["newest_row"] != newest_row:
+        arrivals = rows_after(orders, "row_no", finished["newest_row"])
+        add_load(table, unclaimed, arrivals, finished["load_no"] + 1, newest_row)
     return table.read()
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import month_label
 from martsmith.operators.counting import count_by_source
 from martsmith.operators.duplicates import keep_last
-from martsmith.operators.increments import likely_matches
+from martsmith.operators.increments import likely_matches, rows_after
 from martsmith.operators.merging import upsert
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
@@ -34,14 +37,29 @@ def start_orders(feeds: Feeds, store: Store) -> DataFrame:
     return current_orders(order_data)
 
 
-def take_in_changes(feeds: Feeds, store: Store) -> DataFrame:
-    """The last delivered record of each order. Records without an order id are quarantined."""
-    records = order_records(feeds["feed_files"]).withColumn(
-        "reason", F.coalesce("reason", F.when(F.isnull("order_id"), "no order id"))
+class Changes(NamedTuple):
+    """One row per changed order, and the notes by which a table remembers their files."""
+
+    rows: DataFrame
+    notes: Mapping
+
+
+def take_in_changes(feeds: Feeds, store: Store, table: Table) -> Changes:
+    """The last record of each order in the files that ``table`` hasn't received yet.
+
+    The records are stored as ``order_changes``, with those that lack an order id in quarantine.
+    """
+    files = feeds["feed_files"]
+    records = order_records(rows_after(files, "file_no", table.notes().get("newest_file")))
+    reason = F.coalesce("reason", F.when(F.isnull("order_id"), "no order id"))
+    stored, (newest_file,) = concurrently(
+        store.spark,
+        lambda: store_with_quarantine(records.withColumn("reason", reason), store["order_changes"]),
+        files.agg(F.max("file_no")).first,
     )
-    delivered = accepted(store_with_quarantine(records, store["order_changes"]))
-    latest = keep_last(delivered, ["order_id"], ["file_no", "record_no"])
-    return latest.select("order_id", *ORDER_VALUES)
+    latest = keep_last(accepted(stored), ["order_id"], ["file_no", "record_no"])
+    rows = materialize(latest.select("order_id", *ORDER_VALUES))
+    return Changes(rows, {"newest_file": newest_file})
 
 
 def classify_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
@@ -57,26 +75,26 @@ def classify_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.join(stored, "order_id", "left").withColumn("merge_action", action)
 
 
-def merge_orders(table: Table, changes: DataFrame) -> DataFrame:
+def merge_orders(table: Table, changes: Changes) -> DataFrame:
     """Merge ``changes`` into ``table`` and return its new rows with what happened to each."""
     target = table.read()
-    classified = materialize(classify_changes(target, changes))
-    merged = table.replace(upsert(target, classified, ["order_id"]))
+    classified = materialize(classify_changes(target, changes.rows))
+    merged = table.replace(upsert(target, classified, ["order_id"]), notes=changes.notes)
     actions = classified.select("order_id", "merge_action")
     return merged.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
 
 
-def rewrite_months(table: Table, changes: DataFrame) -> list[str]:
+def rewrite_months(table: Table, changes: Changes) -> list[str]:
     """Apply ``changes`` to a table stored by month and return the months that were rewritten."""
     target = table.read()
     effective = materialize(
-        classify_changes(target, changes).where(F.col("merge_action") != "unchanged")
+        classify_changes(target, changes.rows).where(F.col("merge_action") != "unchanged")
     )
     left_month = F.when(F.col("before").isNotNull(), month_label(F.col("before.transaction_date")))
     touched = distinct_months(effective, month_label(F.col("transaction_date")), left_month)
     if touched:
         rows = upsert(target.where(F.col(MONTH).isin(touched)).drop(MONTH), effective, ["order_id"])
-        table.replace_partitions(_by_order_month(rows), MONTH, touched)
+        table.replace_partitions(_by_order_month(rows), MONTH, touched, changes.notes)
     return touched
 
 
@@ -89,14 +107,14 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The last delivered record of an order wins. The result is the merged table with what happened
     to each order: inserted, updated, unchanged or kept. A merge that fails leaves the old table,
-    and one that is repeated changes nothing.
+    and a later run reads only the files that were delivered since.
     """
     feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
     table = store["current_orders"]
     _, changes = concurrently(
         spark,
         lambda: table.read_or_create(lambda: start_orders(feeds, store)),
-        lambda: take_in_changes(feeds, store),
+        lambda: take_in_changes(feeds, store, table),
     )
     return merge_orders(table, changes)
 
@@ -118,7 +136,7 @@ def order_month_rewrite(
     before, changes = concurrently(
         spark,
         lambda: table.read_or_create(first_version, MONTH),
-        lambda: take_in_changes(feeds, store),
+        lambda: take_in_changes(feeds, store, table),
     )
     touched = rewrite_months(table, changes)
     months = count_by_source({"rows_before": before, "rows_after": table.read()}, [MONTH])

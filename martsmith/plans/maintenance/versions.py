@@ -78,20 +78,24 @@ def order_dimension_changes(
     mart_dir: str | None = None,
     last_refresh: str = "2023-07-01",
 ) -> DataFrame:
-    """Publish the order dimension rows that changed since ``last_refresh``, and apply them.
+    """Publish the order dimension rows that changed since its last version, and apply them.
 
-    Consumers can then take the added and removed rows instead of the whole table. The old version
-    is the dimension as the orders received before ``last_refresh`` make it.
+    Consumers can then take the added and removed rows instead of the whole table. The last version
+    is the one in ``output_dir``. If there is none, it is first built from the orders that were
+    received before ``last_refresh``.
     """
     store = Store(spark, output_dir)
     lines, orders, *others = Mart(spark, data_dir, mart_dir).inputs("order_dimension")
-    sold = materialize(lines.select("order_id").distinct())
-    is_old = F.col("received_at") < moment(last_refresh)
-
     table = store["order_dimension"]
-    old = table.replace(build_orders(sold, orders.where(is_old), *others))
-    changes = store["order_dimension_changes"].replace(
-        find_order_changes(old, orders.where(~is_old), sold, orders, *others)
-    )
-    table.replace(apply_row_changes(old, changes))
-    return changes
+    if table.exists():
+        old = table.read()
+        changes = row_changes(old, build_orders(lines, orders, *others))
+    else:
+        sold = materialize(lines.select("order_id").distinct())
+        is_old = F.col("received_at") < moment(last_refresh)
+        old = table.replace(build_orders(sold, orders.where(is_old), *others))
+        changes = find_order_changes(old, orders.where(~is_old), sold, orders, *others)
+
+    published = store["order_dimension_changes"].replace(changes)
+    table.replace(apply_row_changes(old, published))
+    return published

@@ -7,10 +7,15 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnknownException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.operators.joins import stack
 
 log = logging.getLogger(__name__)
 
@@ -58,16 +63,16 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         """Read a table over several connections, divided by the last character of a text key."""
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        column = dialects.get(self.url).quoteIdentifier(key)
-        slices = min(self.connections, len(KEY_ENDINGS))
-        cases = " ".join(
-            f"WHEN {column} LIKE '%{ending}' THEN {place % slices}"
-            for place, ending in enumerate(KEY_ENDINGS)
-        )
-        predicates = [f"CASE {cases} ELSE 0 END = {number}" for number in range(slices)]
         options = {"preferTimestampNTZ": "true", **self.properties}
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+        rows = spark.read.jdbc(self.url, table, properties=options)
+
+        def ends_in(endings: str) -> Column:
+            return reduce(or_, map(F.col(key).endswith, endings))
+
+        count = min(self.connections, len(KEY_ENDINGS))
+        shares = [ends_in(KEY_ENDINGS[start::count]) for start in range(count)]
+        shares[0] |= F.isnull(key) | ~ends_in(KEY_ENDINGS)
+        return stack(map(rows.where, shares))
 
 
 @contextmanager

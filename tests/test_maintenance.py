@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from martsmith.plans.maintenance import fact_loads, order_corrections, versions
 from martsmith.plans.maintenance.maintenance_sql import FACT_INCREMENTAL_LOAD_SQL
+from martsmith.plans.mart.orders import order_dimension
 from martsmith.plans.mart.orders_sql import ORDER_DIMENSION_SQL, TRANSACTION_FACT_SQL
 from martsmith.plans.mart.refresh_sql import MART_TABLES
 from martsmith.sinks.quarantine import quarantined
+from martsmith.sources.feeds import Feeds
+from tests.awkward import awkward_feeds
 from tests.plain_intake import delivered_orders, time_or_none
 from tests.support import (
     assert_matches_sql,
@@ -98,7 +102,7 @@ def test_a_month_that_loses_its_last_order_is_empty(spark, tmp_path):
 def test_a_load_that_stopped_midway_is_not_doubled(spark, awkward_dir, store):
     with crash_at_commit("fact_by_month/version=2"):
         fact_loads.fact_incremental_load(spark, awkward_dir, store.folder)
-    assert store["fact_by_month"].notes() == {"load_no": 1}
+    assert store["fact_by_month"].notes() == {"load_no": 1, "newest_row": 2**62}
     resumed = fact_loads.fact_incremental_load(spark, awkward_dir, store.folder)
     assert_matches_sql(resumed, FACT_INCREMENTAL_LOAD_SQL, awkward_dir)
 
@@ -128,3 +132,56 @@ def test_merchant_records_without_id_or_date_are_set_aside(spark, store, tmp_pat
     assert history.isEmpty()
     reasons = quarantined(store["merchant_records"].read()).select("reason")
     assert_rows(reasons, [("no id",), ("no date",)])
+
+
+@pytest.fixture
+def earlier_dir(tmp_path) -> str:
+    """The awkward feeds as they were before the later half of the orders and files came."""
+    feeds = awkward_feeds()
+    feeds["order_data"] = sorted(feeds["order_data"], key=lambda row: row["row_no"])[:55]
+    feeds["feed_files"] = feeds["feed_files"][:15]
+    return write_feeds(tmp_path / "earlier", **feeds)
+
+
+def test_a_later_run_adds_the_orders_that_came_since(spark, earlier_dir, awkward_dir, store):
+    for data_dir in (earlier_dir, awkward_dir, awkward_dir):
+        fact = fact_loads.fact_incremental_load(spark, data_dir, store.folder)
+    assert store["fact_by_month"].notes()["load_no"] == 4
+    assert_matches_sql(fact.drop("order_month", "load_no"), TRANSACTION_FACT_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (order_corrections.order_upsert, "current_orders"),
+        (order_corrections.order_month_rewrite, "orders_by_month"),
+    ],
+)
+def test_a_later_merge_reads_only_new_files(spark, earlier_dir, tmp_path, store, job, table):
+    job(spark, earlier_dir, store.folder)
+    later_dir = write_feeds(
+        tmp_path / "later",
+        order_data=read_feed(earlier_dir, "order_data"),
+        feed_files=awkward_feeds()["feed_files"],
+    )
+    job(spark, later_dir, store.folder)
+    assert store["order_changes"].read().agg(F.min("file_no")).first()[0] == 15
+    expected = [(order, *values) for order, values in merged_orders(later_dir)[1].items()]
+    assert_rows(store[table].read().drop("order_month"), expected)
+
+
+def test_merging_the_same_changes_again_alters_nothing(spark, awkward_dir, store):
+    merged = order_corrections.order_upsert(spark, awkward_dir, store.folder)
+    changes = order_corrections.take_in_changes(Feeds(spark, awkward_dir), store, store["unused"])
+    again = order_corrections.merge_orders(store["current_orders"], changes)
+    assert_rows(again.select("merge_action").distinct(), [("kept",), ("unchanged",)])
+    assert_rows(again.drop("merge_action"), merged.drop("merge_action"))
+
+
+def test_changes_are_taken_against_the_stored_version(spark, awkward_dir, tmp_path, store):
+    other_dir = write_feeds(tmp_path / "other", **awkward_feeds(seed=1))
+    old = order_dimension(spark, other_dir, store.folder)
+    changes = versions.order_dimension_changes(spark, awkward_dir, store.folder)
+    new = store["order_dimension"].read()
+    assert_matches_sql(new, ORDER_DIMENSION_SQL, awkward_dir)
+    assert_rows(changes.drop("change_kind"), old.subtract(new).union(new.subtract(old)))
