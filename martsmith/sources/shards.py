@@ -13,27 +13,31 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martsmith.operators.columns import Schema
-from martsmith.operators.duplicates import keep_first
-from martsmith.operators.joins import skew_join, stack
+from martsmith.operators.joins import stack
 from martsmith.session import concurrently, materialize
-from martsmith.sources import delimited
+from martsmith.sources import delimited, splits
 from martsmith.sources.formats import BINARY_FORMATS, SEPARATORS, UNREADABLE, read_grid
 from martsmith.sources.grids import cell
 
 # The name by which a schema can ask for the unnamed index column that exports start with.
 EXPORT_INDEX = "export_index"
 
+FORMATS = ("csv", "tsv", "jsonl", "parquet", "json", "html", "xlsx")
+
+# A shard with a larger JSON or HTML file than this is read in splits.
+WHOLE_DOCUMENT_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Shard:
-    """Where a shard lies, and its format: csv, tsv, jsonl, parquet, json, html or xlsx.
+    """Where a shard lies, and which of the ``FORMATS`` it has.
 
-    Files of the first four formats are split over tasks; the others only make sense whole. Turn
+    Files of any size are split over tasks, except workbooks, whose format limits their rows. Turn
     ``multiline`` off for delimited files that have no line breaks in values: that saves a scan,
     and lets values hold stray quotes.
     """
@@ -42,6 +46,10 @@ class Shard:
     file_format: str
     multiline: bool = True
 
+    def __post_init__(self) -> None:
+        if self.file_format not in FORMATS:
+            raise ValueError(f"{self.path}: unknown file format {self.file_format!r}")
+
 
 class _Scan(NamedTuple):
     """A shard's rows, and how to get the value under a heading from them.
@@ -106,7 +114,7 @@ def _scan(spark: SparkSession, shard: Shard, headings: Sequence[str]) -> _Scan:
         return _by_header(_documents(spark, shard, headings))
     broken = spark.read.text(path).where(delimited.has_odd_quotes(F.col("value")))
     if shard.multiline and not broken.isEmpty():
-        return _by_header(_multiline_records(spark, path, SEPARATORS[file_format]))
+        return _by_header(splits.delimited_rows(spark, path, SEPARATORS[file_format]))
     return _by_column(_single_line_records(spark, path, SEPARATORS[file_format]))
 
 
@@ -116,31 +124,17 @@ def _by_column(rows: DataFrame) -> _Scan:
     def value(heading: str) -> Column:
         return F.col(f"`{heading}`") if heading in present else F.lit(None)
 
-    return _Scan(_with_places(rows), value)
+    return _Scan(splits.with_places(rows), value)
 
 
 def _by_header(rows: DataFrame) -> _Scan:
     return _Scan(rows, partial(cell, F.col("header"), F.col("cells")))
 
 
-def _with_places(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_offset": F.col("_metadata.file_block_start"),
-            "_place": F.monotonically_increasing_id(),
-        }
-    )
-
-
 def _text_schema(headings: Sequence[str]) -> StructType:
     return StructType([StructField(heading, StringType()) for heading in headings])
 
 
-def _unreadable(reason: str) -> Column:
-    return F.raise_error(F.concat_ws(": ", "_file", F.lit(reason)))
-
-
 def _single_line_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Read by the header of one file, and have Spark check that all others have the same."""
     options = {"sep": separator, "escape": '"', "header": True}
@@ -148,34 +142,22 @@ def _single_line_records(spark: SparkSession, path: str, separator: str) -> Data
     return spark.read.csv(path, _text_schema(headings), enforceSchema=False, **options)
 
 
-def _multiline_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Spark's own multi-line mode would give each file to one task and alter its line breaks."""
-    order, record = ["_offset", "_place"], F.col("value")
-    lines = materialize(_with_places(spark.read.text(path, lineSep="\n")))
-    cells = F.when(
-        delimited.is_one_record(record, separator), delimited.split_record(record, separator)
-    ).otherwise(_unreadable("a quote is never closed"))
-    joined = delimited.join_broken_records(lines, "_file", order)
-    records = materialize(joined.select("_file", *order, cells.alias("cells")))
-    headers = keep_first(records, ["_file"], order).select(
-        "_file", F.struct(*order).alias("_start"), F.col("cells").alias("header")
-    )
-    in_split = Window.partitionBy("_file", "_offset").orderBy("_place")
-    return (
-        skew_join(records, headers, ["_file"])
-        .where(F.struct(*order) != F.col("_start"))
-        .withColumn("_place", F.row_number().over(in_split))
-    )
-
-
 def _documents(spark: SparkSession, shard: Shard, headings: Sequence[str]) -> DataFrame:
-    content = F.col("content").cast("binary" if shard.file_format in BINARY_FORMATS else "string")
-    grid = read_grid(shard.file_format, content, headings)
+    """Parse each file in one task, which needs no shuffle, unless one is too large for that."""
+    files = spark.read.format("binaryFile").load(shard.path).withColumnRenamed("path", "_file")
+    is_binary = shard.file_format in BINARY_FORMATS
+    if not is_binary and not files.where(F.col("length") > WHOLE_DOCUMENT_BYTES).isEmpty():
+        if shard.file_format == "html":
+            return splits.html_rows(spark, shard.path)
+        return splits.json_rows(spark, shard.path, headings)
+
+    content = F.col("content").cast("binary" if is_binary else "string")
+    grid = F.coalesce(
+        read_grid(shard.file_format, content, headings),
+        splits.unreadable(UNREADABLE[shard.file_format]),
+    )
     return (
-        spark.read.format("binaryFile")
-        .load(shard.path)
-        .withColumnRenamed("path", "_file")
-        .select("_file", F.coalesce(grid, _unreadable(UNREADABLE[shard.file_format])).alias("grid"))
+        files.select("_file", grid.alias("grid"))
         .select("_file", F.lit(0).alias("_offset"), "grid.*")
         .select("_file", "_offset", "header", F.posexplode_outer("rows").alias("_place", "cells"))
         .where(F.col("_place").isNotNull())

@@ -35,7 +35,18 @@ def write_file(path: Path, content: str | bytes) -> str:
     return str(path)
 
 
-def test_rows_are_numbered_by_shard_file_and_place(spark, tmp_path):
+@pytest.fixture
+def in_splits(spark, monkeypatch):
+    """Make every document too large to be read whole, and every split tiny."""
+    monkeypatch.setattr("martsmith.sources.shards.WHOLE_DOCUMENT_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        yield
+
+
+@pytest.mark.parametrize("is_split", [False, True])
+def test_rows_are_numbered_by_shard_file_and_place(spark, request, tmp_path, is_split):
+    if is_split:
+        request.getfixturevalue("in_splits")
     shards, expected = [], []
     for shard_no, (file_format, write) in enumerate(WRITERS.items(), 1):
         shards.append(Shard(str(tmp_path / file_format), file_format))
@@ -72,11 +83,65 @@ def test_a_large_file_keeps_its_order_and_its_line_breaks(spark, tmp_path, end):
     [("html", "<table><tr><td>", "no complete table"), ("csv", 'order_id\n"a', "a quote is never")],
 )
 def test_an_unreadable_file_stops_the_job(spark, tmp_path, file_format, content, reason):
+    # The broken files are made up for the test.
     shard = Shard(write_file(tmp_path / "cut", content), file_format)
     with pytest.raises(Exception, match=f"cut: {reason}"):
         read_shards(spark, [shard], SCHEMA).collect()
 
 
+@pytest.mark.parametrize(
+    ("file_format", "write"),
+    [
+        ("json", exports.as_json_records),
+        ("json", exports.as_json_columns),
+        ("html", lambda *table: exports.as_html(*table) + exports.as_html(["order_id"], [["no"]])),
+    ],
+)
+def test_a_large_document_is_read_in_splits(spark, in_splits, tmp_path, file_format, write):
+    values = ['a", "b": {"c', None, "x\\", '\\",', "},{", ",,,", "</tr></table> é &amp;"]
+    rows = [[values[n % 7], n % 3 or None, 'in, "name"'] for n in range(600)]
+    shard = Shard(write_file(tmp_path / "export", write([*SCHEMA, "a, b"], rows)), file_format)
+    read = read_shards_in_order(spark, [shard], SCHEMA)
+    assert_rows(read, [(n, 1, *row[:2]) for n, row in enumerate(rows)])
+
+
+def test_split_json_keeps_empty_records_and_labels_of_any_column(spark, in_splits, tmp_path):
+    documents = [
+        '[{}, {"order_id": "a"}]',
+        "[]",
+        '{"order_id": {"10": "c", "9": "b"}, "x": {}, "delay in days": {"9000000": 1, "-1": 2}}',
+    ]
+    for number, document in enumerate(documents):
+        write_file(tmp_path / f"{number}.json", document)
+    read = read_shards_in_order(spark, [Shard(str(tmp_path), "json")], SCHEMA).drop("shard_no")
+    rows = [(None, None), ("a", None), (None, 2), ("b", None), ("c", None), (None, 1)]
+    assert_rows(read, [(n, *row) for n, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize(
+    ("file_format", "content", "reason"),
+    [
+        ("html", "<table><tr><td>a</td></tr><tr><td>b", "no complete table"),
+        (
+            "html",
+            "<table><tr><td>a<tr><td>b</td></tr></table>",
+            "a row holds a table or has no end",
+        ),
+        ("json", '[{"order_id": "a"}, {"order_id": "b"}', "not flat JSON"),
+        ("json", '[{"order_id": "a, b', "not flat JSON"),
+        ("json", '[{"order_id": [1, 2]}]', "not flat JSON"),
+        ("json", '[{"x": 1, "order_id": {"a": 1}, "y": 2}]', "not flat JSON"),
+    ],
+)
+def test_a_split_document_that_is_not_plain_stops_the_job(
+    spark, in_splits, tmp_path, file_format, content, reason
+):
+    # The broken documents are made up for the test.
+    shard = Shard(write_file(tmp_path / "odd", content), file_format)
+    with pytest.raises(Exception, match=f"odd: {reason}"):
+        read_shards(spark, [shard], SCHEMA).collect()
+
+
 def test_from_department_files_to_the_mart(spark, sample_dir, store, tmp_path, capsys):
     layouts = {
         "product_list": ["xlsx"],
