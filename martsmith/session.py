@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.sinks.paths import StoragePath
 
-# Without this setting Spark leaves a hot join key in one task whenever the next operator could
-# reuse the join's partitioning, which is the case for every chain of joins on order_id.
-SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+HOT_KEY_SETTINGS = {
+    # Without this, Spark leaves a hot join key in one task whenever the next operator could reuse
+    # the join's partitioning, which is the case for every chain of joins on order_id.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark judges by compressed size, and the rows of one key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 DEFAULT_SETTINGS = {
-    SPLIT_HOT_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,13 +39,16 @@ def build_session(
     """Start a session suited to the jobs. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("martsmith")
     builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    enable_hot_key_splitting(spark)
+    return spark
 
 
 def enable_hot_key_splitting(spark: SparkSession) -> None:
-    """Let Spark split skewed joins in a session built elsewhere, unless its owner decided."""
-    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS, "true")
+    """Apply the ``HOT_KEY_SETTINGS`` that the session's owner hasn't decided otherwise."""
+    for name, value in HOT_KEY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

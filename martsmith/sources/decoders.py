@@ -4,6 +4,7 @@ import html
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Callable
@@ -89,27 +90,35 @@ def _read_workbook(payload: bytes) -> Rows:
         first_sheet = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
         link_id = [value for name, value in first_sheet.items() if name.endswith("}id")][0]
         sheet = part(links[link_id]["Target"])
+        space = sheet.tag.removesuffix("worksheet")
         shared = [
-            _rich_text(item)
+            _rich_text(item, space)
             for link in links.values()
             if link["Type"].endswith("/sharedStrings")
-            for item in part(link["Target"]).iterfind("{*}si")
+            for item in part(link["Target"]).findall(f"{space}si")
         ]
-    rows = [_sheet_row(row, shared) for row in sheet.iterfind("{*}sheetData/{*}row")]
+    rows = [_sheet_row(row, shared, space) for row in sheet.iter(f"{space}row")]
     return rows[:1] + [row for row in rows[1:] if any(row)]
 
 
-def _sheet_row(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+def _sheet_row(row: ElementTree.Element, shared: list[str], space: str) -> list[str | None]:
     values, place = {}, 0
-    for cell in row.iterfind("{*}c"):
-        letters = re.match("[A-Z]{0,3}", cell.get("r", ""))[0]
-        named = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(letters[::-1]))
-        place = named or place + 1
-        text = cell.findtext("{*}v") or "".join(map(_rich_text, cell.iterfind("{*}is")))
+    for cell in row.findall(f"{space}c"):
+        place = _column_number(cell.get("r", "")) or place + 1
+        inline = cell.find(f"{space}is")
+        text = cell.findtext(f"{space}v") if inline is None else _rich_text(inline, space)
         values[place] = shared[int(text)] if text and cell.get("t") == "s" else text
     return [values.get(place) or None for place in range(1, max(values, default=0) + 1)]
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return "".join(run.text or "" for run in runs)
+def _column_number(address: str) -> int:
+    """1 for A7, 28 for AB3, and 0 for a cell without an address."""
+    number = 0
+    for letter in address.rstrip(string.digits)[:3]:
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    return number
+
+
+def _rich_text(item: ElementTree.Element, space: str) -> str:
+    """The item's own text and that of its runs, without hints on pronunciation."""
+    return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))

@@ -36,7 +36,7 @@ _JSON_ENTRY = (
 _ENTRY_PARTS = ("begins", "opening", "member", "closes", "ends")
 
 # Records of JSON by columns are spread over the whole file, so this many labels count as a split.
-_LABELS_PER_SPLIT = 1 << 20
+_LABELS_PER_SPLIT = 250_000
 
 
 def with_places(rows: DataFrame) -> DataFrame:
@@ -101,9 +101,8 @@ def json_rows(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFr
     )
 
     by_columns, label = F.col("within.column").isNotNull(), F.col("key").cast("long")
-    split = F.when(
-        by_columns, F.floor(label / _LABELS_PER_SPLIT)
-    ).otherwise(F.col("within._offset"))
+    label_block = F.floor(label / _LABELS_PER_SPLIT)
+    split = F.when(by_columns, label_block).otherwise(F.col("within._offset"))
     record = F.when(by_columns, label).otherwise(F.col("within._place"))
     heading = F.coalesce("within.column", "key")
     cells = F.array(*(F.min_by("value", F.when(heading == name, F.col("at"))) for name in headings))

@@ -29,6 +29,10 @@ def as_json_records(header: Sequence[str], rows: Rows) -> str:
     return json.dumps([dict(zip(header, row)) for row in rows], indent=1)
 
 
+def as_json_lines(header: Sequence[str], rows: Rows) -> str:
+    return "".join(json.dumps(dict(zip(header, row))) + "\n" for row in rows)
+
+
 def as_json_columns(header: Sequence[str], rows: Rows) -> str:
     return json.dumps(
         {name: dict(enumerate(row[at] for row in rows)) for at, name in enumerate(header)}

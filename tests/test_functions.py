@@ -144,9 +144,8 @@ def test_availed_labels(apply):
 
 
 def test_only_valid_time_text_is_parsed(apply):
-    assert apply(times.parse_time, awkward.TIMES) == list(
-        map(datetime.fromisoformat, awkward.TIMES)
-    )
+    moments = [datetime.fromisoformat(each) for each in awkward.TIMES]
+    assert apply(times.parse_time, awkward.TIMES) == moments
     assert set(apply(times.parse_time, awkward.BAD_TIMES)) == {None}
 
 

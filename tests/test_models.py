@@ -161,13 +161,9 @@ def test_recommendations_equal_scoring_every_product(spark):
     everyone = Fraction(recommendations.PRIOR_PURCHASES, len(bought))
     expected = []
     for user in {user for user, _ in bought}:
+        taste = {kind: Fraction(tastes[user, kind], sales[kind]) + everyone for kind in sales}
         ranked = sorted(
-            (
-                -buyers[name] * (
-                    Fraction(tastes[user, kinds[name]], sales[kinds[name]]) + everyone
-                ),
-                name,
-            )
+            (-buyers[name] * taste[kinds[name]], name)
             for name in buyers
             if (user, name) not in bought
         )

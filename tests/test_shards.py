@@ -20,9 +20,7 @@ WRITERS = {
     "csv": exports.as_delimited,
     "tsv": lambda header, rows: exports.as_delimited(header, rows, "\t", "\r\n"),
     "json": exports.as_json_columns,
-    "jsonl": lambda header, rows: "".join(
-        json.dumps(dict(zip(header, row))) + "\n" for row in rows
-    ),
+    "jsonl": exports.as_json_lines,
     "html": exports.as_html,
     "xlsx": exports.as_workbook,
     "parquet": exports.as_parquet,
