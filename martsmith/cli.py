@@ -12,7 +12,13 @@ from typing import Any
 
 from martsmith.jobs import JOBS, TOPICS, purpose
 from martsmith.plans.intake.folders import land_feeds
-from martsmith.plans.mart.refresh import REPORT_TABLES, STAR_TABLES, refresh, table_sizes
+from martsmith.plans.mart.refresh import (
+    REPORT_TABLES,
+    STAR_TABLES,
+    refresh,
+    table_sizes,
+    whole_mart,
+)
 from martsmith.plans.quality.feed_checks import time_text_rejects
 from martsmith.session import build_session
 from martsmith.sinks.tables import Store
@@ -56,7 +62,8 @@ def _land(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the mart, or some of its tables in the order given."""
-    store, tables = Store(build_session(), options.output), options.tables or STAR_TABLES
+    store = Store(build_session(), options.output)
+    tables = options.tables or whole_mart(store)
     if options.strict:
         time_text_rejects(store.spark, options.feeds, store.folder, strict=True)
     refresh(
@@ -68,7 +75,7 @@ def _refresh(options: argparse.Namespace) -> None:
         resume=options.resume,
         take_over=options.take_over,
     )
-    table_sizes(store, tables).show(truncate=False)
+    table_sizes(store, options.tables or STAR_TABLES).show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -85,7 +85,8 @@ def collapse_white_space(text: Column) -> Column:
 
 def strip_parentheses(text: Column) -> Column:
     """Remove everything from the first '(' to the last ')', and the white space before it."""
-    return F.regexp_replace(text, r"(?sU)\s*\(.*\)", "")
+    # Anchored, so that a long text without a match is passed over once, not once per character.
+    return F.regexp_replace(text, r"(?sU)\A((?:\s*+[^(\s])*+)\s*+\(.*\)", "$1")
 
 
 def repair_mojibake(text: Column) -> Column:

@@ -6,6 +6,7 @@ between batches, and a hot key can be split over tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -21,11 +22,16 @@ from martsmith.operators.numbering import Pairing
 from martsmith.session import materialize
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
+from martsmith.star.lines import LINE_HALVES
 from martsmith.streaming.runner import append_batch, catch_up, has_batch
 
 MATCH_WINDOW = timedelta(hours=24)
 
 
+class OutOfOrder(ValueError):
+    """A line feed has delivered a row that belongs before rows it delivered earlier."""
+
+
 def pair_batch(store: Store, halves: DataFrame, batch_id: int) -> None:
     """Pair a batch of line halves, after those that are waiting, and store the rest to wait.
 
@@ -35,11 +41,13 @@ def pair_batch(store: Store, halves: DataFrame, batch_id: int) -> None:
     waiting = store["waiting_line_halves"]
     if has_batch(waiting, batch_id):
         return
-    paired_before = waiting.notes().get("paired", 0)
+    before = waiting.notes()
+    paired_before = before.get("paired", 0)
+    newest_rows = _check_rising(halves, before.get("newest_rows", {}))
     queue = stack([halves, waiting.read()]) if waiting.exists() else halves
-    products, prices = queue.where("is_product"), queue.where("NOT is_product")
+    products, prices = (queue.where(F.col("feed") == feed) for feed in LINE_HALVES)
     pairing = Pairing(products, prices, ["row_no"])
-    pairs = pairing.join(products.drop("price", "quantity"), prices, "line_no").drop("is_product")
+    pairs = pairing.join(products.drop("price", "quantity"), prices, "line_no").drop("feed")
     numbered = pairs.withColumn("line_no", F.col("line_no") + paired_before)
     append_batch(store["streamed_line_pairs"], numbered, batch_id)
 
@@ -47,7 +55,19 @@ def pair_batch(store: Store, halves: DataFrame, batch_id: int) -> None:
         surplus = pairing.left.rows_from(products, pairing.size)
     else:
         surplus = pairing.right.rows_from(prices, pairing.size)
-    waiting.replace(surplus, notes={"batch": batch_id, "paired": paired_before + pairing.size})
+    paired = paired_before + pairing.size
+    waiting.replace(
+        surplus, notes={"batch": batch_id, "paired": paired, "newest_rows": newest_rows}
+    )
+
+
+def _check_rising(halves: DataFrame, newest_rows: Mapping[str, int]) -> dict[str, int]:
+    """Each feed's highest ``row_no`` so far. A row from the past would shift all later pairs."""
+    spans = halves.groupBy("feed").agg(F.min("row_no"), F.max("row_no")).collect()
+    for feed, first, _ in spans:
+        if feed in newest_rows and first <= newest_rows[feed]:
+            raise OutOfOrder(f"row {first} of {feed} has arrived after row {newest_rows[feed]}")
+    return {**newest_rows, **{feed: last for feed, _, last in spans}}
 
 
 def match_batch(store: Store, arrivals: DataFrame, batch_id: int) -> None:
@@ -117,12 +137,15 @@ def stream_line_pairing(
     """Pair the halves of order lines as both feeds arrive, each in rising ``row_no``.
 
     Pairs are appended to ``streamed_line_pairs``. Rows of the feed that is ahead wait in
-    ``waiting_line_halves``, so the result doesn't depend on where the batches are cut.
+    ``waiting_line_halves``, so the result doesn't depend on where the batches are cut. A row that
+    arrives out of order stops the stream.
     """
     feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
     products = feeds.stream("line_item_products", files_per_batch)
     prices = feeds.stream("line_item_prices", files_per_batch).drop("order_id")
-    halves = stack([_marked(products, "is_product", True), _marked(prices, "is_product", False)])
+    halves = stack(
+        _marked(half, "feed", feed) for half, feed in zip((products, prices), LINE_HALVES)
+    )
     return catch_up(halves, store["streamed_line_pairs"], partial(pair_batch, store))
 
 
@@ -149,5 +172,5 @@ def stream_order_campaign_match(
     return catch_up(arrivals, store["order_campaign_matches"], partial(match_batch, store))
 
 
-def _marked(stream: DataFrame, flag: str, value: bool) -> DataFrame:
-    return stream.withColumn(flag, F.lit(value))
+def _marked(stream: DataFrame, column: str, value: bool | str) -> DataFrame:
+    return stream.withColumn(column, F.lit(value))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 import pytest
 
 from martsmith.cli import main
-from martsmith.jobs import JOBS
+from martsmith.jobs import JOBS, purpose
 from martsmith.plans.quality.feed_checks import InvalidTimeText
 from martsmith.sources.feeds import Feeds
 from tests.support import assert_rows, settings
@@ -30,6 +31,12 @@ def test_jobs_are_listed_and_described(run):
     assert "min_orders = 3" in run("list", "product_basket_pairs")
 
 
+def test_the_readme_lists_every_job_with_its_purpose():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    rows = [f"| `{name}` | {purpose(job).replace('``', '`')} |" for name, job in JOBS.items()]
+    assert [row for row in rows if row not in readme] == []
+
+
 def test_parameters_reach_the_job_and_unknown_ones_are_refused(run, awkward_dir):
     job = ["run", "time_text_rejects", "--feeds", awkward_dir]
     with pytest.raises(InvalidTimeText):

@@ -58,6 +58,13 @@ def test_street_equals_python(apply):
     ]
 
 
+def test_parentheses_go_as_in_python_and_long_texts_stay_whole(apply):
+    names = random_texts("ab(()) \n ")
+    expected = [re.sub(r"(?s)\s*\(.*\)", "", name) for name in names]
+    unclosed = " " * 300_000 + "x" * 300_000 + "(" * 300_000
+    assert apply(text.strip_parentheses, [*names, unclosed]) == [*expected, unclosed]
+
+
 def test_prices_equal_pandas(apply):
     random = Random(0)
     prices = [random.randrange(1, 10**7) / 1000 for _ in range(5000)]

@@ -66,6 +66,16 @@ def test_the_fact_job_takes_over_what_the_order_and_bridge_jobs_stored(
     assert_matches_sql(fact, STATEMENTS["transaction_fact"], awkward_dir)
 
 
+def test_a_full_refresh_leaves_no_stale_table_for_reports_to_read(
+    spark, awkward_dir, empty_dir, store
+):
+    refresh(store, empty_dir, ["orders_clean", "order_totals"])
+    refresh(store, awkward_dir)
+    for job in ("weekly_revenue", "merchant_rolling_revenue"):
+        report = JOBS[job](spark, awkward_dir, mart_dir=store.folder)
+        assert_matches_sql(report, STATEMENTS[job], awkward_dir)
+
+
 def test_a_mart_folder_without_tables_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no tables"):
         Mart(spark, awkward_dir, str(tmp_path / "mistyped"))

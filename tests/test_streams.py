@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martsmith.plans.mart import orders_sql
+from martsmith.star.lines import LINE_HALVES
 from martsmith.streaming import matching, order_streams, streams_sql, totals
 from tests.awkward import awkward_feeds
 from tests.plain_intake import delivered_orders
@@ -117,3 +118,18 @@ def test_a_batch_of_merchants_rewrites_only_its_own_buckets(spark, store, tmp_pa
     assert_rows(merchants.groupBy("name", "rows_seen").count(), [("old", 1, 39), ("earlier", 2, 1)])
     assert len(before) > 1
     assert len(before.keys() - stored_files(store["current_merchants"]).keys()) == 1
+
+
+def test_a_line_from_the_past_stops_the_pairing(spark, store, tmp_path):
+    def deliver(name: str, *row_numbers: int):
+        for feed, row_no in zip(LINE_HALVES, row_numbers):
+            (tmp_path / f"{feed}.parquet").mkdir(exist_ok=True)
+            pq.write_table(
+                feed_table(feed, [{"row_no": row_no}]), tmp_path / f"{feed}.parquet" / name
+            )
+        return matching.stream_line_pairing(spark, str(tmp_path), store.folder)
+
+    deliver("first", 5, 50)
+    with pytest.raises(Exception, match="row 7 of line_item_prices has arrived after row 50"):
+        deliver("second", 6, 7)
+    assert store["streamed_line_pairs"].read().count() == 1
