@@ -71,8 +71,12 @@ class Pieces:
         return self._reaches(slice(piece - 1, piece), F.lit(0)) if piece else F.lit(True)
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
-        """Give each piece a task of its own; hashing would pile several onto some."""
-        return labelled.repartitionById(self.count, PIECE)
+        """Give each piece a task of its own; hashing would pile several onto some.
+
+        A window sorts by the piece first, and Spark's sort is slow when the first key is the same
+        in every row. Sorting by the real keys beforehand leaves it nothing to do.
+        """
+        return labelled.repartitionById(self.count, PIECE).sortWithinPartitions(*self._columns)
 
     def _reaches(self, chosen: slice, place: Column) -> Column:
         """Whether the chosen cuts have one at ``place``, and the row's key is not below it."""
