@@ -75,8 +75,8 @@ def read_shards_in_order(spark: SparkSession, shards: Sequence[Shard], schema: S
     """
     split = ["shard_no", "_file", "_offset"]
     rows = materialize(_read_all(spark, shards, schema))
-    splits = rows.groupBy(*split).agg(F.count("*").alias("size"), F.max("_place").alias("_last"))
-    sizes = splits.toArrow().sort_by([(column, "ascending") for column in split])
+    counted = rows.groupBy(*split).agg(F.count("*").alias("size"), F.max("_place").alias("_last"))
+    sizes = counted.toArrow().sort_by([(column, "ascending") for column in split])
     ends = spark.createDataFrame(
         sizes.append_column("_end", pc.cumulative_sum(sizes["size"])).drop_columns("size")
     )

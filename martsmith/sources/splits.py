@@ -60,12 +60,17 @@ def delimited_rows(spark: SparkSession, path: str, separator: str) -> DataFrame:
 
     Spark's own multi-line mode would give each file to one task and alter those line breaks.
     """
-    lines = _chunks(spark, path, "\n")
-    joined = _join_quoted(lines, "\n", delimited.has_odd_quotes(F.col("value")))
+    lines, is_odd = _chunks(spark, path, "\n"), delimited.has_odd_quotes(F.col("value"))
+    # Checked first, or one stray quote would gather the rest of its file into a single record.
+    odd_lines = lines.where(is_odd).groupBy("_file").count()
+    if unclosed := odd_lines.where(F.col("count") % 2 == 1).first():
+        raise ValueError(f"{unclosed['_file']}: a quote is never closed")
+
+    joined = _join_quoted(lines, "\n", is_odd)
     record = F.regexp_replace("value", r"\r\z", "")
     cells = F.when(
         delimited.is_one_record(record, separator), delimited.split_record(record, separator)
-    ).otherwise(unreadable("a quote is never closed"))
+    ).otherwise(unreadable("a quote stands inside an unquoted value"))
     return _under_headers(joined.where(record != ""), cells)
 
 

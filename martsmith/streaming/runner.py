@@ -75,6 +75,7 @@ def upsert_stream(
             table.replace(batch, BUCKET, notes)
             return
         changed = materialize(batch)
+        # There is at most one value per bucket, however large the batch.
         touched = [bucket for (bucket,) in changed.select(BUCKET).distinct().collect()]
         merged = upsert(table.read().where(F.col(BUCKET).isin(touched)), changed, keys)
         table.replace_partitions(merged.hint("rebalance", BUCKET), BUCKET, touched, notes)

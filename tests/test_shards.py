@@ -78,7 +78,11 @@ def test_a_large_file_keeps_its_order_and_its_line_breaks(spark, tmp_path, end):
 
 @pytest.mark.parametrize(
     ("file_format", "content", "reason"),
-    [("html", "<table><tr><td>", "no complete table"), ("csv", 'order_id\n"a', "a quote is never")],
+    [
+        ("html", "<table><tr><td>", "no complete table"),
+        ("csv", 'order_id\n"a', "a quote is never"),
+        ("csv", 'order_id\n5" nail\n6" nail', "a quote stands inside"),
+    ],
 )
 def test_an_unreadable_file_stops_the_job(spark, tmp_path, file_format, content, reason):
     # The broken files are made up for the test.
