@@ -40,8 +40,9 @@ def assign_segments(buyers: DataFrame) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
+    # The block solver, which Spark may choose by itself, fails on fewer distinct points than k.
     learners = [
-        KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+        KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment")
         for seed in range(STARTS)
     ]
     models = concurrently(buyers.sparkSession, *(partial(each.fit, vectors) for each in learners))

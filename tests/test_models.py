@@ -122,6 +122,13 @@ def test_equal_buyers_share_a_segment(spark):
     assert len({row["segment"] for row in dicts(segments.assign_segments(buyers))}) == 1
 
 
+@pytest.mark.parametrize("different", [1, 2, 4])
+def test_fewer_kinds_of_buyers_than_segments_get_one_segment_each(spark, different):
+    schema = "user_id string, recency_days int, order_count long, spending decimal(38,2)"
+    buyers = frame(spark, schema, [(f"u{n}", n, n + 1, Decimal(n)) for n in range(different)])
+    assert len({row["segment"] for row in dicts(segments.assign_segments(buyers))}) == different
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     purchases = run_sql(
         f"""SELECT DISTINCT user_id, product_name, order_time < '2023-01-01' AS is_past
