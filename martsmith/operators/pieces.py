@@ -34,12 +34,18 @@ class Pieces:
     ``per_task`` asks for a finer division. The sample grows with the tasks, not with the data.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], per_task: int = 1):
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        per_task: int = 1,
+        small_task_rows: int | None = None,
+    ):
         self._columns = list(columns)
         keys = df.select(*columns)
         self._cut_type = ArrayType(keys.schema)
         self.rows = keys.count()
-        worthwhile = max(MIN_TASKS, self.rows // SMALL_TASK_ROWS)
+        worthwhile = max(MIN_TASKS, self.rows // (small_task_rows or SMALL_TASK_ROWS))
         tasks = min(shuffle_partitions(df.sparkSession), worthwhile)
         sample = _sorted_sample(keys, tasks * SAMPLED_KEYS_PER_TASK, self.rows)
         self.count = tasks * per_task if sample else 1
