@@ -22,7 +22,9 @@ GATES = CONFIDENCES**2
 MAX_ODDS = 12
 KNOTS = 2 * MAX_ODDS + 2
 
-MIXER_RATE, REFINER_RATE = 0.03, 0.05
+MIXER_RATE, REFINER_RATE = 1.2, 4.0
+# A parameter starts out as settled as if this many bits had confirmed it.
+PRIOR_EXPERIENCE = 4096
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BIT_PLACES = np.arange(7, -1, -1)
@@ -112,11 +114,12 @@ class Mixer:
         return _Guess(inputs, gates, mixed, knots, beyond, refined)
 
     def _nudge(self, places: np.ndarray, uses: np.ndarray, steps: np.ndarray) -> None:
-        """Move each parameter by the mean step of the bits that used it."""
+        """Move each parameter by the mean step of its bits, the less the more it has seen."""
         size = len(self.parameters)
         mass = np.bincount(places.ravel(), uses.ravel(), size)
-        self.parameters += np.bincount(places.ravel(), (uses * steps).ravel(), size) / (mass + 16)
         self.experience += mass
+        inertia = np.sqrt((mass + PRIOR_EXPERIENCE) * (self.experience + PRIOR_EXPERIENCE))
+        self.parameters += np.bincount(places.ravel(), (uses * steps).ravel(), size) / inertia
 
 
 class _Guess(NamedTuple):

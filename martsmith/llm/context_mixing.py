@@ -125,10 +125,15 @@ def _bit_counts(events: DataFrame, distinct: int, predictors: Predictors) -> np.
 def _learned_mixer(
     events: DataFrame, distinct: int, predictors: Predictors, counts: Broadcast
 ) -> Mixer:
-    """The mean of the shards' mixers, in which each parameter counts by how much it was used."""
+    """The mean of the shards' mixers, in which each parameter counts by how much it was used.
+
+    Events come in the order of a hash of their history. All bytes that followed one history are so
+    met together, where each alone would pull the weights its own way.
+    """
 
     def learned(shard: pa.Table) -> pa.Table:
-        shard, mixer = shard.sort_by("rank"), Mixer(predictors)
+        shard = shard.sort_by([("rank", "ascending"), ("event", "ascending")])
+        mixer = Mixer(predictors)
         in_order, uses = shard["event"].to_numpy(), shard["uses"].to_numpy()
         for part in _slices(len(shard), EVENTS_PER_UPDATE):
             mixer.learn(counts.value, Bits.of(in_order[part], predictors), uses[part])
@@ -137,7 +142,7 @@ def _learned_mixer(
         return pa.table(columns, ["place", "value", "experience"])
 
     shards = max(1, math.ceil(distinct / EVENTS_PER_SHARD))
-    ranked = events.withColumn("rank", F.xxhash64("event"))
+    ranked = events.withColumn("rank", F.xxhash64(F.shiftright("event", 8)))
     means = (
         ranked.groupBy(F.pmod("rank", shards))
         .applyInArrow(learned, "place long, value float, experience double")

@@ -11,6 +11,9 @@ from martsmith.session import enable_hot_key_splitting
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Documents are long, so this many are already worth a task of their own.
+SMALL_TASK_DOCUMENTS = 2000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,3 +63,13 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     which makes work on a text quadratic. It copies nothing through a generator.
     """
     return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def set_aside(df: DataFrame, **own: Column | str) -> tuple[DataFrame, list[Column]]:
+    """The ``own`` columns, with all of ``df``'s carried along under names that clash with none.
+
+    Selecting the returned columns brings those back under their old names.
+    """
+    carried = {f"_carried_{place}": name for place, name in enumerate(df.columns)}
+    rows = df.select(*own.values(), "*").toDF(*own, *carried)
+    return rows, [F.col(hidden).alias(name) for hidden, name in carried.items()]

@@ -9,6 +9,7 @@ no markup explains are not.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from martsmith.llm.html_blocks import CONTENT, FURNITURE, UNMARKED, Block
 
@@ -53,10 +54,27 @@ LAYOUTS = {
         article  h1 1
         frame    58:5
     """,
+    "link digest": """
+        frame    1:100 1:100 2:100
+        article  h7:100 26 5:100 18 9:60 3 4:100 35 12:70 21
+        frame    1:100 2:100 1:100 4
+    """,
+    "shop notice": """
+        frame    2:100 2:100 6
+        article  h4 49 8:55 13
+        frame    2:100 1:100 2
+    """,
     "plain letter": "article 2 64 29 15 3",
     "bare sentence": "article 6",
 }
 
+# Where markup says that a block is the article, it is, whatever its length and its neighbours.
+MARKED_LAYOUTS = [
+    f"{before}\narticle {words}\n{after}"
+    for words in (1, 8, 20, 90)
+    for before, after in product(("", "links 3:100", "frame 30"), repeat=2)
+]
+
 _REGIONS = {"article": CONTENT, "links": CONTENT, "frame": FURNITURE, "loose": UNMARKED}
 
 # Sites mark everything, only their frame, only their article, or nothing. Each layout is learned
@@ -66,7 +84,8 @@ _MARKINGS = ({FURNITURE, CONTENT}, {FURNITURE}, {CONTENT}, set())
 
 def labelled_pages() -> list[dict]:
     """Pages as their ``blocks``, without text, and whether each of those is ``wanted``."""
-    return [_page(layout, marked) for layout in LAYOUTS.values() for marked in _MARKINGS]
+    forms = [*product(LAYOUTS.values(), _MARKINGS), *product(MARKED_LAYOUTS, _MARKINGS[:1])]
+    return [_page(layout, marked) for layout, marked in forms]
 
 
 def _page(layout: str, marked: set[int]) -> dict:

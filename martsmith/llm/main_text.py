@@ -13,13 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from martsmith.llm.batches import map_texts
-from martsmith.llm.corpus import with_computed
+from martsmith.llm.corpus import set_aside, with_computed
 from martsmith.llm.html_blocks import CONTENT, UNMARKED, text_blocks
 from martsmith.llm.labelled_blocks import labelled_pages
 
-_BLOCKS_TYPE = "array<struct<text string, words int, link_density double, region int, heading boolean>>"
 _BLOCKS = pa.list_(
     pa.struct(
         {
@@ -51,10 +51,10 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
     """
     if tree is None:
         tree = train_block_tree(example_pages(pages.sparkSession))
-    rows = pages.drop("text").select(F.struct("*").alias("row"), page_blocks(F.col("html")))
+    rows, columns = set_aside(pages.drop("text"), blocks=page_blocks(F.col("html")))
     wanted = F.filter("blocks", lambda _, at: _decision(tree, _features(at)))
-    text = F.array_join(wanted["text"], "\n\n").alias("text")
-    return _with_page_traits(rows.toDF("row", "blocks")).select("row.*", text).drop("html")
+    joined = _with_page_traits(rows).withColumn("text", F.array_join(wanted["text"], "\n\n"))
+    return joined.select(*columns, "text").drop("html")
 
 
 def page_blocks(html: Column) -> Column:
@@ -63,7 +63,7 @@ def page_blocks(html: Column) -> Column:
     def flattened(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(map(text_blocks, pages.to_pylist()), _BLOCKS) for pages in chunks)
 
-    return map_texts(html, flattened, _BLOCKS_TYPE)
+    return map_texts(html, flattened, from_arrow_type(_BLOCKS).simpleString())
 
 
 def example_pages(spark: SparkSession) -> DataFrame:

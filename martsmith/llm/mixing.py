@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.copies import explode_copies
-from martsmith.llm.corpus import whole_text, with_computed
+from martsmith.llm.corpus import set_aside, whole_text, with_computed
 from martsmith.operators.joins import lookup
 from martsmith.session import materialize, shuffle_partitions
 
@@ -56,15 +56,16 @@ def mix_sources(docs: DataFrame, weights: Column, epochs: float = 1.0, seed: int
     """
     rates = source_rates(docs, weights, epochs).select("source", "rate")
     (highest_rate,) = rates.agg(F.max("rate")).first()
-    rows = docs.drop("copy", "shuffle_key").select(
-        "source", F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed")
-    )
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows, columns = set_aside(docs.drop("copy", "shuffle_key"), source="source", seed=hashed)
     rated = with_computed(
         lookup(rows, rates, ["source"], null_safe=True), "draw", _as_fraction(F.col("seed"))
     )
     counted = with_computed(rated, "copies", poisson_quantile(F.col("draw"), F.col("rate")))
-    copies = explode_copies(counted, highest_rate or 0).select(
-        "row.*", "copy", F.xxhash64("seed", "copy").alias("shuffle_key")
+    copies = (
+        explode_copies(counted, highest_rate or 0)
+        .withColumn("shuffle_key", F.xxhash64("seed", "copy"))
+        .select(*columns, "copy", "shuffle_key")
     )
     # The keys are uniform, so equal ranges balance the sort without the usual sampling pass.
     tasks = shuffle_partitions(docs.sparkSession)

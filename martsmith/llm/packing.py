@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, keeping conflicting documents apart.
 
 Only sizes are shuffled. They are dealt by hash into shards of bounded size, so a hot source or a
-large group of copies is spread over all shards, and each shard is packed largest piece first.
+large group of copies is spread over all shards, and each shard is packed hardest piece first.
 """
 
 from __future__ import annotations
@@ -76,8 +76,7 @@ def pack_documents(
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        ties = ("cluster", "source", "doc_id", "size", "copy", "piece_start")
-        shard = shard.sort_by([("n_tokens", "descending"), *((tie, "ascending") for tie in ties)])
+        shard = _hardest_first(shard)
         columns = (shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
         for name, values in zip(("bin", "bin_offset"), zip(*best_fit(*columns, rules))):
             shard = shard.append_column(name, pa.array(values, pa.int64()))
@@ -91,6 +90,19 @@ def pack_documents(
     )
 
 
+def _hardest_first(pieces: pa.Table) -> pa.Table:
+    """Sort by size times the pieces of the same cluster.
+
+    Many small copies need as many bins, and would find all of them full if they came last.
+    """
+    clusters = pieces["cluster"].to_pylist()
+    rivals = {**Counter(clusters), None: 1}
+    demand = pieces["n_tokens"].to_numpy() * [rivals[cluster] for cluster in clusters]
+    ties = ("cluster", "source", "doc_id", "size", "copy", "piece_start")
+    order = [("demand", "descending"), *((tie, "ascending") for tie in ties)]
+    return pieces.append_column("demand", [demand]).sort_by(order).drop_columns("demand")
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], rules: BinRules
 ) -> Iterator[tuple[int, int]]:

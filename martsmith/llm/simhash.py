@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.arrays import let
 from martsmith.llm.batches import chunks, list_bounds, sums_between
-from martsmith.llm.corpus import ascii_lower, indexes, row_key, words
+from martsmith.llm.corpus import ascii_lower, indexes, row_key, with_computed, words
 from martsmith.llm.hamming_trie import hamming_links
 from martsmith.operators.components import connected_components
 from martsmith.operators.joins import lookup

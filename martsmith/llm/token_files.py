@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm.batches import list_bounds
+from martsmith.llm.corpus import SMALL_TASK_DOCUMENTS
 from martsmith.llm.tokenizing import Encoder
 from martsmith.operators.pieces import Pieces
 from martsmith.operators.running import with_total_before
@@ -38,7 +39,7 @@ def write_token_files(
     a file without rows. The texts are shuffled before they are encoded, as ids take more room.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    pieces = Pieces(texts, ["doc_id"])
+    pieces = Pieces(texts, ["doc_id"], small_task_rows=SMALL_TASK_DOCUMENTS)
     in_order = pieces.distribute(pieces.label(texts)).sortWithinPartitions("doc_id", "text")
     encoded = in_order.select("doc_id", encoder.ids(F.col("text")).alias("ids"))
     options = {
