@@ -77,14 +77,18 @@ MARKED_LAYOUTS = [
 
 _REGIONS = {"article": CONTENT, "links": CONTENT, "frame": FURNITURE, "loose": UNMARKED}
 
-# Sites mark everything, only their frame, only their article, or nothing. Each layout is learned
-# in all four forms, so that words and links decide wherever markup does not.
+# Sites mark everything, only their frame, only their article, or nothing. Each layout, and its
+# bare article, is learned in all four forms, so that words and links decide where markup doesn't.
 _MARKINGS = ({FURNITURE, CONTENT}, {FURNITURE}, {CONTENT}, set())
 
 
 def labelled_pages() -> list[dict]:
     """Pages as their ``blocks``, without text, and whether each of those is ``wanted``."""
-    forms = [*product(LAYOUTS.values(), _MARKINGS), *product(MARKED_LAYOUTS, _MARKINGS[:1])]
+    bare_articles = re.findall("article.*", "\n".join(LAYOUTS.values()))
+    forms = [
+        *product([*LAYOUTS.values(), *bare_articles], _MARKINGS),
+        *product(MARKED_LAYOUTS, _MARKINGS[:1]),
+    ]
     return [_page(layout, marked) for layout, marked in forms]
 
 
