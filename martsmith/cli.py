@@ -11,7 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from martsmith.jobs import JOBS, TOPICS, purpose
-from martsmith.plans.intake.folders import land_feeds
+from martsmith.plans.intake.folders import land_feeds, read_manifest
 from martsmith.plans.mart.refresh import (
     REPORT_TABLES,
     STAR_TABLES,
@@ -19,11 +19,9 @@ from martsmith.plans.mart.refresh import (
     table_sizes,
     whole_mart,
 )
-from martsmith.plans.quality.feed_checks import time_text_rejects
 from martsmith.session import build_session
 from martsmith.sinks.tables import Store
 from martsmith.sinks.warehouse import Warehouse
-from martsmith.sources.shards import Shard
 
 FEEDS_HELP = "folder of the <feed>.parquet tables"
 OUTPUT_HELP = "folder of the stored tables"
@@ -55,23 +53,21 @@ def _list(options: argparse.Namespace) -> None:
 
 def _land(options: argparse.Namespace) -> None:
     """Turn department files into feeds."""
-    manifest = json.loads(options.manifest.read_text())
-    sources = {feed: [Shard(**shard) for shard in shards] for feed, shards in manifest.items()}
-    land_feeds(build_session(), sources, options.feeds, options.append)
+    spark = build_session()
+    land_feeds(spark, read_manifest(spark, options.manifest), options.feeds, options.mode)
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the mart, or some of its tables in the order given."""
     store = Store(build_session(), options.output)
     tables = options.tables or whole_mart(store)
-    if options.strict:
-        time_text_rejects(store.spark, options.feeds, store.folder, strict=True)
     refresh(
         store,
         options.feeds,
         [*tables, *REPORT_TABLES] if options.reports else tables,
         warehouse=options.warehouse,
         in_order=bool(options.tables),
+        strict=options.strict,
         resume=options.resume,
         take_over=options.take_over,
     )
@@ -99,13 +95,6 @@ def _compact(options: argparse.Namespace) -> None:
         store[table].compact()
 
 
-def _folders(options: argparse.Namespace) -> None:
-    """Print the folders that hold the stored tables now, or those they no longer use."""
-    for table in Store(build_session(), options.output).tables():
-        for folder in table.superseded() if options.superseded else table.folders():
-            print(folder)
-
-
 def _warehouse(path: str) -> Warehouse:
     return Warehouse(**json.loads(Path(path).read_text()))
 
@@ -132,9 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     add("job", nargs="?", choices=JOBS, metavar="job")
 
     add = command("land", _land)
-    add("manifest", type=Path, help="JSON file that lists the shards of each feed")
+    add("manifest", help="JSON file that lists the shards of each feed")
     add("--feeds", required=True, help=FEEDS_HELP)
-    add("--append", action="store_true", help="add the rows to the end of existing feeds")
+    mode = {"action": "store_const", "dest": "mode", "default": "create"}
+    add("--append", const="append", help="add the rows to the end of existing feeds", **mode)
+    add("--replace", const="replace", help="put the rows in place of existing feeds", **mode)
 
     add = command("refresh", _refresh)
     add("tables", nargs="*", choices=STAR_TABLES, metavar="table")
@@ -142,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", required=True, help=OUTPUT_HELP)
     add("--warehouse", type=_warehouse, help=WAREHOUSE_HELP)
     add("--reports", action="store_true", help="also store the tables that reports start from")
-    add("--strict", action="store_true", help="build nothing if a feed holds an invalid date")
+    add("--strict", action="store_true", help="build nothing if a feed or file has a bad date")
     add("--resume", action="store_true", help="finish the latest refresh")
     add("--take-over", action="store_true", help="the active run is known to be dead")
 
@@ -158,8 +149,4 @@ def _parser() -> argparse.ArgumentParser:
     add = command("compact", _compact)
     add("tables", nargs="+", metavar="table")
     add("--output", required=True, help=OUTPUT_HELP)
-
-    add = command("folders", _folders)
-    add("--output", required=True, help=OUTPUT_HELP)
-    add("--superseded", action="store_true", help="old versions, which retention may expire")
     return parser

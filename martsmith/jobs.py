@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from martsmith.plans.identity import catalogue, people, resent_orders, shops, user_ids
 from martsmith.plans.intake import audit, records
-from martsmith.plans.maintenance import fact_loads, order_corrections, versions
+from martsmith.plans.maintenance import fact_loads, order_corrections, restatement, versions
 from martsmith.plans.mart import dimensions, orders, publication, refresh
 from martsmith.plans.models import forecast, outcomes, product_types, recommendations, segments
 from martsmith.plans.quality import dimension_checks, fact_checks, feed_checks, line_checks
-from martsmith.plans.reports import assortment, customers, revenue, sales, sellers
+from martsmith.plans.reports import assortment, backlog, customers, revenue, sales, sellers
 from martsmith.plans.sketches import feed_profiles, sales_estimates
 from martsmith.streaming import matching, order_streams, totals
 
@@ -25,6 +25,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         refresh.mart_refresh_restart,
         refresh.merchant_staff_refresh,
         publication.warehouse_publish,
+        publication.weekly_view_publish,
     ),
     "The star schema, table by table": (
         dimensions.campaign_dimension,
@@ -74,6 +75,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         feed_checks.key_uniqueness_report,
         feed_checks.distinct_value_census,
         feed_checks.time_text_rejects,
+        feed_checks.delivered_date_gate,
         feed_checks.order_feed_coverage,
         line_checks.line_pairing_audit,
         line_checks.line_price_deviation,
@@ -87,6 +89,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Incremental loads": (
         order_corrections.order_upsert,
         order_corrections.order_month_rewrite,
+        restatement.mart_order_restatement,
         fact_loads.fact_incremental_load,
         fact_loads.inferred_dimension_members,
         versions.merchant_history,
@@ -116,6 +119,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         customers.customer_value_scores,
         customers.customer_group_revenue,
         customers.cohort_retention,
+        backlog.daily_delivery_backlog,
     ),
     "Estimates": (
         sales_estimates.approx_distinct_buyers,

@@ -1,9 +1,8 @@
 """Counting the pairs of items that share baskets, without shuffling a row per pair.
 
-As in parallel FP-growth (Li et al., RecSys 2008), items are coded from rare to common, and each
-receives from its baskets only the commoner items, as one array. The hottest item so receives
-nothing, and a large basket is counted by many tasks. An array holds each code at most once, so the
-size of the catalogue bounds it.
+As in parallel FP-growth (Li et al., RecSys 2008), items are coded from rare to common, and a basket
+becomes one array per item, holding only the commoner items. A large basket is so counted by many
+tasks. An array holds each code at most once, so the size of the catalogue bounds it.
 
 A pair that shares n baskets also occurs outside any n - 1 of them. The n - 1 largest baskets are
 therefore never taken apart: they are only checked for the pairs that the others have brought up.
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.joins import skew_join
 from martsmith.operators.numbering import number_rows
-from martsmith.session import concurrently, materialize
+from martsmith.session import concurrently, materialize, shuffle_partitions
 
 # Membership in the largest baskets is kept in the bits of one integer.
 MASK_BITS = 63
@@ -53,7 +52,7 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
         .select("code", F.struct("item", "baskets", "in_largest"))
     )
 
-    pairs = _count_pairs(marked.where(F.col("bit") == 0))
+    pairs = pair_occurrences(marked.where(F.col("bit") == 0)).groupBy("one", "other").count()
     for side in ("one", "other"):
         pairs = skew_join(pairs, items.toDF(side, f"{side}_item"), [side])
     first, second = F.least("one_item", "other_item"), F.greatest("one_item", "other_item")
@@ -70,15 +69,17 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
     )
 
 
-def _count_pairs(baskets: DataFrame) -> DataFrame:
-    """For each code ``one`` and each commoner code ``other``, the ``count`` of shared baskets."""
+def pair_occurrences(baskets: DataFrame) -> DataFrame:
+    """One row for each basket, each code ``one`` in it, and each commoner code ``other``.
+
+    The arrays are dealt out by basket as well as by item, so a hot item is shared by all tasks,
+    each of which can sum its pairs before they are shuffled.
+    """
     commoner = F.slice("codes", F.col("place") + 2, F.size("codes"))
     return (
-        baskets.select("codes", F.posexplode("codes").alias("place", "one"))
+        baskets.select("basket", "codes", F.posexplode("codes").alias("place", "one"))
         .where(F.col("place") + 1 < F.size("codes"))
-        .select("one", commoner.alias("others"))
-        .repartition("one")
+        .select("one", commoner.alias("others"), F.hash("basket").alias("salt"))
+        .repartition(shuffle_partitions(baskets.sparkSession), "one", "salt")
         .select("one", F.explode("others").alias("other"))
-        .groupBy("one", "other")
-        .count()
     )

@@ -14,21 +14,6 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup
 from martsmith.operators.running import with_occurrence_number
-from martsmith.session import shuffle_partitions
-
-# The rows that are sampled per shuffle partition to tell whether a key is hot.
-SAMPLED_ROWS_PER_PARTITION = 50
-
-
-def has_hot_key(df: DataFrame, key: str) -> bool:
-    """Whether some value of ``key``, or null, has more rows than a shuffle partition's share.
-
-    This is judged from a sample, so use it to choose between plans that give the same rows.
-    """
-    wanted = SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    sample = df.select(key).sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
-    hot = sample.groupBy(key).count().where(F.col("count") > SAMPLED_ROWS_PER_PARTITION)
-    return not hot.isEmpty()
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,48 +1,19 @@
-"""Finding an increment and, without a shuffle, the rows of a large table that it can concern.
-
-A join with an increment that is too large to broadcast would shuffle the whole table. What is
-broadcast here instead is a Bloom filter of the increment's keys, which has at most ``FILTER_WORDS``
-rows whatever the increment's size. Only the rows that pass it need to take part in the join.
-"""
+"""Telling what is new since an earlier run."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The filter's 64-bit words. With a million keys it lets one other row in 580 through, and with ten
-# million one in 14.
-FILTER_WORDS = 1 << 20
-
 
 def rows_after(feed: DataFrame, number: str, last_seen: int | None) -> DataFrame:
     """The rows whose rising ``number`` is above ``last_seen``; all of them if none were seen."""
     return feed if last_seen is None else feed.where(F.col(number) > last_seen)
 
 
-def likely_matches(table: DataFrame, increment: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows of ``table`` whose key, null or not, is in ``increment``, and a few others."""
-    return _filtered(table, increment, on, "left_semi")
-
-
-def certain_misses(table: DataFrame, increment: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` that are not among its ``likely_matches``."""
-    return _filtered(table, increment, on, "left_anti")
-
-
-def _filtered(table: DataFrame, increment: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A key's hash chooses one word of the filter and two bits in it."""
-    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
-    word = digest.bitwiseAND(FILTER_WORDS - 1)
-    first, second = (
-        F.call_function("shiftleft", one, F.shiftright(digest, start).bitwiseAND(63).cast("int"))
-        for start in (32, 38)
-    )
-    bits = first.bitwiseOR(second)
-    # Equal values of different types would hash differently.
-    keys = increment.select(*(F.col(key).cast(table.schema[key].dataType) for key in on))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), passes, how)
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when a file under ``paths`` comes, goes or changes. None is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.running import with_previous
+from martsmith.operators.skew import has_hot_key
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -76,8 +77,16 @@ def with_missing_keys(table: DataFrame, wanted: DataFrame, on: Sequence[str]) ->
     return stack([table, _key_sides(wanted, table, on).where(~F.col("_in_right")).select(*on)])
 
 
-def full_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A full outer join for keys that may be hot on either side: both get the keys they lack."""
+def full_outer_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], is_skewed: bool | None = None
+) -> DataFrame:
+    """A full outer join for keys that may be hot on either side, which is checked unless told.
+
+    Spark can't split its own full outer join. So if a key is hot, both sides get the keys they lack
+    and meet in an inner join.
+    """
+    if not (has_hot_key([left, right], on) if is_skewed is None else is_skewed):
+        return left.join(right, list(on), "full")
     keys = _key_sides(left, right, on)
     one_sided = keys.where(F.col("_in_left") != F.col("_in_right"))
     padded_left = stack([left, one_sided.where("_in_right").select(*on)])

@@ -7,18 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.increments import certain_misses, likely_matches
 from martsmith.operators.joins import skew_join, stack
 
 
 def without_keys(df: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose key is not in ``removed``, nulls counting as equal.
 
-    Both tables are read more than once, but only the rows that may be affected are shuffled.
+    Pass stored data as ``removed``. Spark then knows its size, and shuffles nothing if it is small.
     """
-    doubtful = likely_matches(df, removed, keys)
-    spared = skew_join(doubtful, removed.select(*keys), keys, "left_anti", null_safe=True)
-    return stack([certain_misses(df, removed, keys), spared])
+    return skew_join(df, removed.select(*keys), keys, "left_anti", null_safe=True)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

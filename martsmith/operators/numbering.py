@@ -32,9 +32,11 @@ class Numbering:
     ``starts`` lists the position at which each of the ``pieces`` begins, and then ``size``.
     """
 
-    def __init__(self, df: DataFrame, order: Sequence[str], pieces_per_task: int = 1):
+    def __init__(
+        self, df: DataFrame, order: Sequence[str], pieces_per_task: int = 1, size: int | None = None
+    ):
         self.order = order
-        self.pieces = Pieces(df, order, pieces_per_task)
+        self.pieces = Pieces(df, order, pieces_per_task, rows=size)
         self.size = self.pieces.rows
         sizes = dict(self.pieces.label(df).groupBy(PIECE).count().collect() if self.size else [])
         self.starts = [0, *accumulate(sizes.get(piece, 0) for piece in range(self.pieces.count))]
@@ -91,10 +93,12 @@ class Pairing:
     hold the same positions. Rows are then numbered and joined where they are.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, order: Sequence[str]):
+    def __init__(
+        self, left: DataFrame, right: DataFrame, order: Sequence[str], left_size: int | None = None
+    ):
         self.left, self.right = concurrently(
             left.sparkSession,
-            lambda: Numbering(left, order),
+            lambda: Numbering(left, order, size=left_size),
             lambda: Numbering(right, order, BLOCKS_PER_PIECE),
         )
         self.size = min(self.left.size, self.right.size)

@@ -20,6 +20,8 @@ PIECE = "_piece"
 SMALL_TASK_ROWS = 20_000
 MIN_TASKS = 4
 SAMPLED_KEYS_PER_TASK = 50
+# A division that is finer than the tasks stops at this many pieces, to keep plans small.
+MAX_FINE_PIECES = 40_000
 
 # Keys travel as JSON, which would otherwise round times to milliseconds.
 _EXACT_TIMES = {
@@ -31,7 +33,8 @@ _EXACT_TIMES = {
 class Pieces:
     """An even division of a table's ``rows``, sorted by ``columns``, into ``count`` pieces.
 
-    ``per_task`` asks for a finer division. The sample grows with the tasks, not with the data.
+    ``per_task`` asks for a finer division, and ``small_task_rows`` for smaller tasks where rows are
+    long. Passing ``rows`` saves counting them. Only the cuts are collected.
     """
 
     def __init__(
@@ -40,16 +43,17 @@ class Pieces:
         columns: Sequence[str],
         per_task: int = 1,
         small_task_rows: int | None = None,
+        rows: int | None = None,
     ):
         self._columns = list(columns)
         keys = df.select(*columns)
         self._cut_type = ArrayType(keys.schema)
-        self.rows = keys.count()
+        self.rows = keys.count() if rows is None else rows
         worthwhile = max(MIN_TASKS, self.rows // (small_task_rows or SMALL_TASK_ROWS))
         tasks = min(shuffle_partitions(df.sparkSession), worthwhile)
-        sample = _sorted_sample(keys, tasks * SAMPLED_KEYS_PER_TASK, self.rows)
-        self.count = tasks * per_task if sample else 1
-        self._cuts = [sample[len(sample) * piece // self.count] for piece in range(1, self.count)]
+        count = min(tasks * per_task, max(tasks, MAX_FINE_PIECES))
+        self._cuts = _sampled_cuts(keys, count, tasks * SAMPLED_KEYS_PER_TASK, self.rows)
+        self.count = len(self._cuts) + 1
 
     def cuts(self, chosen: slice = slice(None)) -> Column:
         """The keys at which the pieces after the first start, as an array of structs."""
@@ -93,10 +97,15 @@ class Pieces:
         return (F.get(cuts, place) <= key).eqNullSafe(True)
 
 
-def _sorted_sample(keys: DataFrame, size: int, rows: int) -> list[str]:
-    """About ``size`` of the ``rows`` keys, in rising order and as JSON."""
-    if rows == 0:
+def _sampled_cuts(keys: DataFrame, count: int, size: int, rows: int) -> list[str]:
+    """The keys, as JSON, that cut a sample of about ``size`` of the ``rows`` into ``count`` parts."""
+    if rows == 0 or count == 1:
         return []
     sample = keys.dropna("all").sample(min(1.0, size / rows), seed=0)
-    in_order = sample.orderBy(*keys.columns).limit(2 * size)
-    return [key for (key,) in in_order.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
+    in_order = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+    step = F.size("keys") / count
+    cuts = F.transform(
+        F.sequence(F.lit(1), F.lit(count - 1)),
+        lambda piece: F.to_json(F.get("keys", (piece * step).cast("int")), _EXACT_TIMES),
+    )
+    return in_order.select(F.array_compact(cuts)).first()[0]

@@ -15,19 +15,27 @@ ICU_TRANSFORM = "NFKC; Any-Latin; Latin-ASCII; NFD; [[:Mark:][:Format:]] Remove"
 # What stands for a character that has no Latin reading.
 UNREADABLE = "?"
 
+# Characters that are read together: a Greek digraph, a kana with the small ones and the length mark
+# that change its sound, or any character with its vowel signs. Accents alter no reading.
+_UNIT = (
+    r"(?s)(?iu:[αεηο][υύ]|γ[γκξχ])"
+    r"|[っッ]?[\p{IsHiragana}\p{IsKatakana}][ぁぃぅぇぉゃゅょァィゥェォャュョ]?ー?"
+    r"|\p{L}[\p{M}&&\P{IsInherited}]{1,3}|."
+)
+
 
 def with_ascii_spelling(df: DataFrame, name: str, text: str) -> DataFrame:
-    """Add ``text`` with each character replaced by its ASCII reading: Велория gives Veloria.
+    """Add ``text`` in its ASCII reading: Велория gives Veloria, and ニッポン gives nippon.
 
-    Only the distinct texts that aren't ASCII already are taken apart, and ICU is asked once for
-    each distinct character, of which Unicode has a fixed number.
+    Only the distinct texts that aren't ASCII already are taken apart, into units of one to four
+    characters. ICU is asked once for each distinct unit, and scripts have only so many.
     """
     foreign = materialize(df.select(text).where(~is_ascii(F.col(text))).distinct())
-    taken_apart = F.posexplode(F.regexp_extract_all(text, F.lit("(?s)."), 0))
-    characters = foreign.select(text, taken_apart.alias("place", "character"))
-    alphabet = characters.select("character").distinct().toArrow()["character"].to_pylist()
+    taken_apart = F.posexplode(F.regexp_extract_all(text, F.lit(_UNIT), 0))
+    units = foreign.select(text, taken_apart.alias("place", "unit"))
+    syllabary = units.select("unit").distinct().toArrow()["unit"].to_pylist()
     spelled = (
-        characters.join(F.broadcast(_readings(df.sparkSession, alphabet)), "character")
+        units.join(_readings(df.sparkSession, syllabary), "unit")
         .groupBy(text)
         .agg(F.sort_array(F.collect_list(F.struct("place", "reading"))).alias("parts"))
         .select(text, F.array_join("parts.reading", "").alias(name))
@@ -35,14 +43,14 @@ def with_ascii_spelling(df: DataFrame, name: str, text: str) -> DataFrame:
     return lookup(df, spelled, [text]).withColumn(name, F.coalesce(name, text))
 
 
-def _readings(spark: SparkSession, alphabet: list[str]) -> DataFrame:
+def _readings(spark: SparkSession, syllabary: list[str]) -> DataFrame:
     icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(ICU_TRANSFORM)
 
-    def reading(character: str) -> str:
-        latin = character if character.isascii() else icu.transliterate(character)
+    def reading(unit: str) -> str:
+        latin = unit if unit.isascii() else icu.transliterate(unit)
         return latin.encode("ascii", "ignore").decode() or (UNREADABLE if latin else "")
 
-    columns = {"character": alphabet, "reading": [reading(character) for character in alphabet]}
+    columns = {"unit": syllabary, "reading": [reading(unit) for unit in syllabary]}
     return spark.createDataFrame(
         pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
     )

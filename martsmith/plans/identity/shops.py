@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import stack
+from martsmith.operators.joins import skew_join, stack
 from martsmith.operators.similarity import one_edit_pairs
-from martsmith.session import materialize
+from martsmith.session import materialize, shuffle_partitions
 from martsmith.star.mart import Mart
 
+SHOPS_PER_BLOCK = 100
+
 
 def find_near_duplicates(merchants: DataFrame) -> DataFrame:
     """The pairs of cleaned merchants of one city whose names are at most one edit apart.
 
     Names are matched first, each spelling once. Merchants are paired only for names that match,
-    so every pair that is formed belongs to the result.
+    so every pair that is formed belongs to the result. Namesakes are cut into blocks, and the
+    pairs of blocks are dealt out to all tasks.
     """
     shops = materialize(
         merchants.dropna(subset=["merchant_id", "name", "city"]).select(
@@ -26,12 +29,25 @@ def find_near_duplicates(merchants: DataFrame) -> DataFrame:
     shared = names.where(F.col("count") > 1).select(
         "city", F.col("text").alias("text_a"), F.col("text").alias("text_b")
     )
+    block = F.pmod(F.xxhash64("shop"), F.ceil(F.col("count") / SHOPS_PER_BLOCK))
+    blocks = materialize(
+        skew_join(shops, names, ["city", "text"])
+        .groupBy("city", "text", block.alias("block"))
+        .agg(F.collect_list("shop").alias("shops"))
+    )
+    a, b = (blocks.toDF("city", f"text_{side}", f"block_{side}", f"shops_{side}") for side in "ab")
     is_edited = F.col("text_a") != F.col("text_b")
     pairs = (
         stack([shared, one_edit_pairs(names, "text", ["city"])])
-        .join(shops.toDF("city", "text_a", "one"), ["city", "text_a"])
-        .join(shops.toDF("city", "text_b", "other"), ["city", "text_b"])
-        .where(is_edited | (F.col("one") < F.col("other")))
+        .join(a.drop("shops_a"), ["city", "text_a"])
+        .join(b.drop("shops_b"), ["city", "text_b"])
+        .where(is_edited | (F.col("block_a") <= F.col("block_b")))
+        .join(a, ["city", "text_a", "block_a"])
+        .join(b, ["city", "text_b", "block_b"])
+        .repartition(shuffle_partitions(merchants.sparkSession))
+        .withColumn("one", F.explode("shops_a"))
+        .withColumn("other", F.explode("shops_b"))
+        .where(is_edited | (F.col("block_a") < F.col("block_b")) | (F.col("one") < F.col("other")))
     )
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(

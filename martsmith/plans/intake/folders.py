@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Literal, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +15,11 @@ from martsmith.functions.times import parse_time
 from martsmith.operators.columns import Schema, conform
 from martsmith.operators.joins import stack
 from martsmith.operators.numbering import number_rows
+from martsmith.plans.intake.audit import feed_file_audit
+from martsmith.plans.mart.refresh import refresh
 from martsmith.session import concurrently
 from martsmith.sinks.paths import StoragePath
+from martsmith.sinks.tables import Store
 from martsmith.sources.deliveries import CAMPAIGN_FILES, STAFF_FILES
 from martsmith.sources.feeds import FEED_SCHEMAS
 from martsmith.sources.formats import BINARY_FORMATS
@@ -49,53 +55,106 @@ def read_line_folder(
     return products.join(prices, "row_no").drop("shard_no").withColumnRenamed("row_no", "line_no")
 
 
+class Manifest(NamedTuple):
+    """Where the departments' files lie.
+
+    ``shards`` lists those of each feed in their order. ``inbox`` is a folder of single deliveries
+    ``<feed>/<name>.<format>``, whose names sort in the order of their arrival.
+    """
+
+    shards: Mapping[str, Sequence[Shard]]
+    inbox: str | None = None
+
+
+def read_manifest(spark: SparkSession, path: str) -> Manifest:
+    """Read a JSON object of feeds and their shards, and ``inbox``. Paths may be relative to it."""
+
+    def located(place: str) -> str:
+        return place if urlsplit(place).scheme else posixpath.join(posixpath.dirname(path), place)
+
+    listed = StoragePath(spark, path).read_json()
+    inbox = listed.pop("inbox", None)
+    shards = {
+        feed: [Shard(**shard | {"path": located(shard["path"])}) for shard in own]
+        for feed, own in listed.items()
+    }
+    return Manifest(shards, inbox and located(inbox))
+
+
 def land_feeds(
-    spark: SparkSession, sources: Mapping[str, Sequence[Shard]], data_dir: str, append: bool = False
+    spark: SparkSession,
+    manifest: Manifest,
+    data_dir: str,
+    mode: Literal["create", "append", "replace"] = "create",
 ) -> None:
     """Turn department files into the feeds that the jobs read.
 
-    ``sources`` lists the shards of each feed in their order. A feed must not be in ``data_dir``
-    yet, unless ``append`` is set: then its new rows are numbered after those it has.
+    To 'create' a feed, it must not be in ``data_dir`` yet. Rows that are appended are numbered
+    after those it has.
     """
+    sources = manifest.shards
     whole = {feed: shards for feed, shards in sources.items() if feed in WHOLE_FILE_FEEDS}
-    if unknown := sources.keys() - whole.keys() - (FEED_SCHEMAS.keys() - {"feed_files"}):
+    typed = sources.keys() - whole.keys()
+    if unknown := typed - (FEED_SCHEMAS.keys() - {"feed_files"}):
         raise ValueError(f"unknown feeds: {', '.join(sorted(unknown))}")
 
     def land(feed: str) -> None:
-        is_whole = feed == "feed_files"
-        rows = _whole_files(spark, whole) if is_whole else _rows(spark, feed, sources[feed])
-        rows = conform(rows.withColumn("received_at", F.localtimestamp()), FEED_SCHEMAS[feed])
-        path, number = f"{data_dir}/{feed}.parquet", rows.columns[0]
-        if append and StoragePath(spark, path).exists():
-            following = spark.read.parquet(path).agg(F.max(number) + 1).first()[0] or 0
-            rows = rows.withColumn(number, F.col(number) + following)
-        rows.write.parquet(path, mode="append" if append else "errorifexists")
-
-    feeds = dict.fromkeys("feed_files" if feed in whole else feed for feed in sources)
+        if feed == "feed_files":
+            rows = _whole_files(spark, whole, manifest.inbox)
+        else:
+            rows = read_shards_in_order(spark, sources[feed], delivered_columns(feed))
+        arrived = rows.withColumns({"received_at": F.localtimestamp(), "shard": F.col("shard_no")})
+        rows = conform(arrived, FEED_SCHEMAS[feed])
+        table, number = Store(spark, data_dir)[f"{feed}.parquet"], rows.columns[0]
+        if mode == "replace":
+            table.replace(rows)
+        elif mode == "append" and table.path.exists():
+            following = spark.read.parquet(str(table.path)).agg(F.max(number) + 1).first()[0] or 0
+            rows.withColumn(number, F.col(number) + following).write.parquet(str(table.path), mode)
+        else:
+            rows.write.parquet(str(table.path), "errorifexists")
+
+    feeds = [*typed, "feed_files"] if whole or manifest.inbox else typed
     concurrently(spark, *(partial(land, feed) for feed in feeds))
 
 
-def _rows(spark: SparkSession, feed: str, shards: Sequence[Shard]) -> DataFrame:
-    rows = read_shards_in_order(spark, shards, delivered_columns(feed))
-    return rows.withColumnRenamed("shard_no", "shard")
+def refresh_from_files(spark: SparkSession, files_dir: str, output_dir: str) -> Store:
+    """Go all the way from the files that ``manifest.json`` in ``files_dir`` lists to the mart.
+
+    The feeds are replaced in ``feeds`` and the tables in ``mart`` below ``output_dir``. The mart,
+    which is returned, also gets a ``feed_file_audit`` of the rejected files and records.
+    """
+    data_dir, store = f"{output_dir}/feeds", Store(spark, f"{output_dir}/mart")
+    land_feeds(spark, read_manifest(spark, f"{files_dir}/manifest.json"), data_dir, "replace")
+    concurrently(
+        spark,
+        lambda: refresh(store, data_dir),
+        lambda: store["feed_file_audit"].replace(feed_file_audit(spark, data_dir)),
+    )
+    return store
 
 
-def _whole_files(spark: SparkSession, sources: Mapping[str, Sequence[Shard]]) -> DataFrame:
-    listed = [(feed, shard) for feed, shards in sources.items() for shard in shards]
+def _whole_files(
+    spark: SparkSession, sources: Mapping[str, Sequence[Shard]], inbox: str | None
+) -> DataFrame:
+    """The files of the shards and then of the inbox. Spark doesn't list files of no bytes."""
+    places = [
+        (shard.path, F.lit(feed), F.lit(shard.file_format))
+        for feed, shards in sources.items()
+        for shard in shards
+    ]
+    if inbox:
+        folder, extension = F.split_part("path", F.lit("/"), F.lit(-2)), r"\.([^./]*)$"
+        places.append((inbox, folder, F.regexp_extract("path", extension, 1)))
+    name = F.substring_index("path", "/", -1)
     files = stack(
-        spark.read.format("binaryFile")
-        .load(shard.path)
-        .select(
-            F.lit(number).alias("shard_no"),
-            F.lit(feed).alias("feed"),
-            F.lit(shard.file_format).alias("file_format"),
-            F.col("path").alias("file_name"),
-            "content",
-        )
-        for number, (feed, shard) in enumerate(listed)
+        spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        .select(F.lit(number), name, "path", feed, file_format, "content")
+        .toDF("shard_no", "name", "file_name", "feed", "file_format", "content")
+        for number, (path, feed, file_format) in enumerate(places)
     )
     is_binary = F.col("file_format").isin(*BINARY_FORMATS)
-    return number_rows(files, ["shard_no", "file_name"], "file_no").rows.withColumns(
+    return number_rows(files, ["shard_no", "name", "file_name"], "file_no").rows.withColumns(
         {
             "body": F.when(~is_binary, F.col("content").cast("string")),
             "payload": F.when(is_binary, F.col("content")),

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,11 @@ INFERRING_DIMENSIONS = (
 
 
 def add_load(
-    table: Table, unclaimed: DataFrame, orders: DataFrame, load_no: int, newest_row: int | None
+    table: Table,
+    unclaimed: Callable[[], DataFrame],
+    orders: DataFrame,
+    load_no: int,
+    newest_row: int | None,
 ) -> None:
     """Append the fact rows of one load of order rows, unless that load is finished already.
 
@@ -47,7 +51,7 @@ def add_load(
     if table.notes().get("load_no", 0) >= load_no:
         log.info("load %d is already in %s", load_no, table.path)
         return
-    rows = add_buyers(unclaimed, orders, carried=["transaction_date"])
+    rows = add_buyers(unclaimed(), orders, carried=["transaction_date"])
     monthly = by_month(rows, F.col("transaction_date")).drop("transaction_date")
     notes = {"load_no": load_no, "newest_row": newest_row}
     table.append(monthly.withColumn("load_no", F.lit(load_no)), MONTH, notes)
@@ -72,12 +76,14 @@ def fact_incremental_load(
     The first run divides the order feed into loads at ``load_starts``, by time of receipt, and
     offers the last one twice, as happens after a crash that left its fate unknown. Each later run
     adds the rows that have arrived since as one more load. A late order joins its own month.
+
+    Lines, merchants and campaigns are joined and stored once, and again only after their feeds have
+    changed. A run without new orders writes nothing.
     """
     mart, store = Mart(spark, data_dir, mart_dir), Store(spark, output_dir)
     orders, table = mart.derive("orders_clean"), store["fact_by_month"]
-    unclaimed, (newest_row,) = concurrently(
-        spark, lambda: mart.rebuild("unclaimed_fact", store), orders.agg(F.max("row_no")).first
-    )
+    unclaimed = cache(partial(mart.keep_current, "unclaimed_fact", store))
+    (newest_row,) = orders.agg(F.max("row_no")).first()
     loads = list(enumerate(pairwise([None, *load_starts, None]), 1))
     for load_no, period in [*loads, loads[-1]]:
         add_load(table, unclaimed, received_between(orders, *period), load_no, newest_row)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import month_label
-from martsmith.operators.counting import count_by_source
 from martsmith.operators.duplicates import keep_last
-from martsmith.operators.increments import likely_matches, rows_after
+from martsmith.operators.increments import rows_after
+from martsmith.operators.joins import having_match
 from martsmith.operators.merging import upsert
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
@@ -41,30 +40,34 @@ class Changes(NamedTuple):
     """One row per changed order, and the notes by which a table remembers their files."""
 
     rows: DataFrame
-    notes: Mapping
+    notes: dict
 
 
-def take_in_changes(feeds: Feeds, store: Store, table: Table) -> Changes:
-    """The last record of each order in the files that ``table`` hasn't received yet.
+def receive_order_files(feeds: Feeds, store: Store) -> None:
+    """Append the records of newly delivered files to ``order_changes``, each file once.
 
-    The records are stored as ``order_changes``, with those that lack an order id in quarantine.
+    Rejects and records without an order id stay in its quarantine.
     """
-    files = feeds["feed_files"]
-    records = order_records(rows_after(files, "file_no", table.notes().get("newest_file")))
-    reason = F.coalesce("reason", F.when(F.isnull("order_id"), "no order id"))
-    stored, (newest_file,) = concurrently(
-        store.spark,
-        lambda: store_with_quarantine(records.withColumn("reason", reason), store["order_changes"]),
-        files.agg(F.max("file_no")).first,
-    )
-    latest = keep_last(accepted(stored), ["order_id"], ["file_no", "record_no"])
-    rows = materialize(latest.select("order_id", *ORDER_VALUES))
-    return Changes(rows, {"newest_file": newest_file})
+    files, received = feeds["feed_files"], store["order_changes"]
+    notes = {"newest_file": files.agg(F.max("file_no")).first()[0]}
+    if received.notes() != notes:
+        records = order_records(rows_after(files, "file_no", received.notes().get("newest_file")))
+        reason = F.coalesce("reason", F.when(F.isnull("order_id"), "no order id"))
+        store_with_quarantine(records.withColumn("reason", reason), received, notes, append=True)
+
+
+def pending_changes(store: Store, table: Table) -> Changes:
+    """The last record of each order in the received files that ``table`` hasn't taken in yet."""
+    received, taken_in = store["order_changes"], table.notes().get("newest_file")
+    records = rows_after(accepted(received.read()), "file_no", taken_in)
+    latest = keep_last(records, ["order_id"], ["file_no", "record_no"])
+    rows, notes = latest.select("order_id", *ORDER_VALUES), received.notes()
+    return Changes(rows.limit(0) if notes["newest_file"] == taken_in else materialize(rows), notes)
 
 
 def classify_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Each change with its ``merge_action`` and, as ``before``, the stored values it meets."""
-    stored = likely_matches(target, changes, ["order_id"]).select(
+    stored = having_match(target, changes, ["order_id"]).select(
         "order_id", F.struct(*ORDER_VALUES).alias("before")
     )
     action = (
@@ -75,48 +78,53 @@ def classify_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.join(stored, "order_id", "left").withColumn("merge_action", action)
 
 
-def merge_orders(table: Table, changes: Changes) -> DataFrame:
-    """Merge ``changes`` into ``table`` and return its new rows with what happened to each."""
-    target = table.read()
-    classified = materialize(classify_changes(target, changes.rows))
-    merged = table.replace(upsert(target, classified, ["order_id"]), notes=changes.notes)
-    actions = classified.select("order_id", "merge_action")
-    return merged.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
+class Merge(NamedTuple):
+    """The ``merge_action`` of each changed order, and the months that were rewritten."""
 
+    actions: DataFrame
+    months: list[str]
 
-def rewrite_months(table: Table, changes: Changes) -> list[str]:
-    """Apply ``changes`` to a table stored by month and return the months that were rewritten."""
-    target = table.read()
-    effective = materialize(
-        classify_changes(target, changes.rows).where(F.col("merge_action") != "unchanged")
-    )
-    left_month = F.when(F.col("before").isNotNull(), month_label(F.col("before.transaction_date")))
-    touched = distinct_months(effective, month_label(F.col("transaction_date")), left_month)
-    if touched:
-        rows = upsert(target.where(F.col(MONTH).isin(touched)).drop(MONTH), effective, ["order_id"])
-        table.replace_partitions(_by_order_month(rows), MONTH, touched, changes.notes)
-    return touched
+
+def merge_orders(table: Table, changes: Changes) -> Merge:
+    """Apply ``changes`` to a table stored by month, rewriting only the months that they touch."""
+    classified, touched = classify_changes(table.read(), changes.rows), []
+    if not changes.rows.isEmpty():
+        classified = materialize(classified)
+        effective = classified.where(F.col("merge_action") != "unchanged")
+        left = F.when(F.col("before").isNotNull(), month_label(F.col("before.transaction_date")))
+        touched = distinct_months(effective, month_label(F.col("transaction_date")), left)
+        old = table.read().where(F.col(MONTH).isin(touched)).drop(MONTH)
+        rows = _by_order_month(upsert(old, effective, ["order_id"]))
+        table.replace_partitions(rows, MONTH, touched, changes.notes)
+    return Merge(classified.select("order_id", "merge_action"), touched)
 
 
 def _by_order_month(orders: DataFrame) -> DataFrame:
     return by_month(orders, F.col("transaction_date"))
 
 
+def _prepare(feeds: Feeds, store: Store, name: str) -> tuple[Table, Changes]:
+    """The stored orders, which start from the order feed, and the changes that wait for them."""
+    table = store[name]
+    concurrently(
+        store.spark,
+        lambda: table.read_or_create(lambda: _by_order_month(start_orders(feeds, store)), MONTH),
+        lambda: receive_order_files(feeds, store),
+    )
+    return table, pending_changes(store, table)
+
+
 def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered order files into ``current_orders``, which starts from the order feed.
 
     The last delivered record of an order wins. The result is the merged table with what happened
-    to each order: inserted, updated, unchanged or kept. A merge that fails leaves the old table,
-    and a later run reads only the files that were delivered since.
+    to each order: inserted, updated, unchanged or kept. A merge that fails leaves the old table. A
+    later run reads only the files that were delivered since, and rewrites only their months.
     """
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
-    table = store["current_orders"]
-    _, changes = concurrently(
-        spark,
-        lambda: table.read_or_create(lambda: start_orders(feeds, store)),
-        lambda: take_in_changes(feeds, store, table),
-    )
-    return merge_orders(table, changes)
+    table, changes = _prepare(Feeds(spark, data_dir), Store(spark, output_dir), "current_orders")
+    actions = merge_orders(table, changes).actions
+    merged = table.read().drop(MONTH).join(actions, "order_id", "left")
+    return merged.fillna({"merge_action": "kept"})
 
 
 def order_month_rewrite(
@@ -127,17 +135,11 @@ def order_month_rewrite(
     Corrections cluster in recent months, so most of the table is left as it is. The result has
     one row per month with its size before and after, and whether it was rewritten.
     """
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
-    table = store["orders_by_month"]
+    table, changes = _prepare(Feeds(spark, data_dir), Store(spark, output_dir), "orders_by_month")
 
-    def first_version() -> DataFrame:
-        return _by_order_month(start_orders(feeds, store))
+    def sizes(name: str) -> DataFrame:
+        return materialize(table.read().groupBy(MONTH).agg(F.count("*").alias(name)))
 
-    before, changes = concurrently(
-        spark,
-        lambda: table.read_or_create(first_version, MONTH),
-        lambda: take_in_changes(feeds, store, table),
-    )
-    touched = rewrite_months(table, changes)
-    months = count_by_source({"rows_before": before, "rows_after": table.read()}, [MONTH])
+    before, touched = sizes("rows_before"), merge_orders(table, changes).months
+    months = before.join(sizes("rows_after"), MONTH, "full").fillna(0)
     return months.withColumn("rewritten", F.col(MONTH).isin(touched))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.times import moment
 from martsmith.operators.duplicates import keep_last
-from martsmith.operators.increments import likely_matches
+from martsmith.operators.joins import having_match
 from martsmith.operators.merging import apply_row_changes, row_changes
 from martsmith.operators.running import with_occurrence_number, with_previous
 from martsmith.session import materialize
@@ -48,11 +48,11 @@ def build_history(records: DataFrame) -> DataFrame:
 def find_order_changes(old: DataFrame, arrivals: DataFrame, *inputs: DataFrame) -> DataFrame:
     """The rows that the order dimension ``old`` gains and loses through the orders in ``arrivals``.
 
-    Only those orders are built anew, from the dimension's complete ``inputs``. The few others that
-    pass the filter do so in every table alike, and so come out unchanged.
+    Only those orders are built anew, from the dimension's complete ``inputs``.
     """
-    before = likely_matches(old, arrivals.withColumnRenamed("order_id", "ORDER_ID"), ["ORDER_ID"])
-    after = build_orders(*(likely_matches(df, arrivals, ["order_id"]) for df in inputs))
+    ids = materialize(arrivals.select("order_id").distinct())
+    before = having_match(old, ids.toDF("ORDER_ID"), ["ORDER_ID"])
+    after = build_orders(*(having_match(df, ids, ["order_id"]) for df in inputs))
     return row_changes(before, after)
 
 

@@ -1,5 +1,6 @@
 """Forecasting weekly revenue per product type."""
 
+import math
 from datetime import date
 
 import numpy as np
@@ -13,18 +14,32 @@ from martsmith.star.mart import Mart
 
 WEEKS_PER_YEAR = 365.25 / 7
 
-# A week that lies this far back counts half, so a stray date from long ago can't bend the trend.
+# A week that lies this far back counts half.
 HALF_LIFE_WEEKS = 3 * WEEKS_PER_YEAR
 REWEIGHTINGS = 20
 
+# The first few weeks with sales are strays if a pause this many times the usual one follows them.
+STRAY_PAUSE, STRAY_SHARE = 4, 0.1
+
+
+def start_of_regular_sales(weeks: np.ndarray) -> int:
+    """The first of the weeks with sales that is not a stray, such as a mistyped year makes."""
+    rising = np.sort(weeks)
+    pauses = np.diff(rising)
+    early = pauses[: math.ceil(STRAY_SHARE * len(pauses))]
+    long = np.flatnonzero(early > STRAY_PAUSE * np.median(pauses)) if len(pauses) else []
+    return rising[max(long, default=-1) + 1]
+
 
 def extrapolate(weeks: np.ndarray, revenue: np.ndarray, horizon: int) -> np.ndarray:
     """Continue a series, whose ``weeks`` are negative, over the weeks 0 to ``horizon`` - 1.
 
     The model is a linear trend with a yearly wave that grows along with it. The trend needs a
     year of history and its effect on the wave two. Huber weights keep single bulk orders from
-    pulling the fit.
+    pulling the fit. Weeks without sales count as zero, but only once regular sales have begun.
     """
+    is_regular = weeks >= start_of_regular_sales(weeks)
+    weeks, revenue = weeks[is_regular], revenue[is_regular]
     past = np.arange(weeks.min(), 0)
     observed = np.zeros(len(past))
     observed[weeks - weeks.min()] = revenue

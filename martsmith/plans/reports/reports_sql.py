@@ -174,3 +174,24 @@ SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS pai
 FROM members a JOIN members b ON a.order_id = b.order_id AND a.product_name < b.product_name
 GROUP BY a.product_name, b.product_name, a.orders, b.orders HAVING count(*) >= 3
 """
+
+DAILY_DELIVERY_BACKLOG_SQL = f"""
+WITH journeys AS (
+    SELECT ({time_of("transaction_date")})::DATE - DATE '1970-01-01' AS placed,
+           placed + try_cast(regexp_extract(estimated_arrival, '[0-9]+') AS INT) AS due,
+           due + greatest(0, (SELECT max(delay_in_days) FROM order_delays d
+                              WHERE d.order_id = o.order_id)) AS delivered
+    FROM (FROM order_data WHERE order_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_no DESC) = 1) o
+    WHERE delivered <= DATE '9999-12-31' - DATE '1970-01-01'
+)
+SELECT DATE '1970-01-01' + day::INT AS calendar_day,
+       count(*) FILTER (placed = day) AS placed_orders,
+       count(*) FILTER (due = day) AS due_orders,
+       count(*) FILTER (delivered = day) AS delivered_orders,
+       count(*) FILTER (delivered > day) AS open_orders,
+       count(*) FILTER (delivered > day AND due <= day) AS overdue_orders
+FROM (SELECT DISTINCT unnest([placed, due, delivered]) AS day FROM journeys)
+JOIN journeys ON day BETWEEN placed AND delivered
+GROUP BY day
+"""

@@ -36,6 +36,12 @@ class StoragePath:
         """Remove this folder when the application ends. Only for one that this run has made."""
         self._files.deleteOnExit(self._path)
 
+    def rename(self, target: StoragePath) -> None:
+        """Move this file or folder to a ``target`` that doesn't exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"{self} could not be renamed to {target}")
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:

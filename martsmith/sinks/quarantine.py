@@ -22,14 +22,16 @@ def with_outcome(rows: DataFrame) -> DataFrame:
     return rows.withColumn(OUTCOME, F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED))
 
 
-def store_with_quarantine(rows: DataFrame, table: Table, notes: Mapping | None = None) -> DataFrame:
-    """Replace ``table`` with ``rows``, one folder per outcome, and log how many were rejected."""
+def store_with_quarantine(
+    rows: DataFrame, table: Table, notes: Mapping | None = None, append: bool = False
+) -> DataFrame:
+    """Store ``rows`` in one folder per outcome, log how many were rejected, and return the table."""
     tally = Observation()
     counted = with_outcome(rows).observe(tally, F.count("reason").alias("rejects"))
-    stored = table.replace(counted, OUTCOME, notes)
+    (table.append if append else table.replace)(counted, OUTCOME, notes)
     if rejects := tally.get["rejects"]:
         log.warning("%d rejects were quarantined in %s", rejects, table.path)
-    return stored
+    return table.read()
 
 
 def accepted(stored: DataFrame) -> DataFrame:

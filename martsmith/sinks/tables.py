@@ -1,51 +1,54 @@
-"""Parquet tables that readers never see half-written.
+"""Tables as plain Parquet folders, which any reader can open and which hold the current rows only.
 
-Every write goes to a new ``version=N`` folder and ends by creating a commit file there, which
-lists the folders that now make up the table. A write that fails leaves the table as it was, and a
-job can read a table while it writes the next version. Nothing is deleted here: ``superseded``
-names the folders that a retention policy may expire.
+A write is staged beside the table and renamed into place once it is complete. One that fails
+therefore leaves the table as it was, and a job can read a table while it writes its next rows. What
+a write replaces is moved to ``_history`` in the same output folder, for retention to expire.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from threading import RLock
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martsmith.session import new_scratch_folder
+from martsmith.session import NO_SUCCESS_FILE, new_scratch_folder
 from martsmith.sinks.paths import StoragePath
 
-COMMIT_FILE = "_commit.json"
-VERSION_PREFIX = "version="
+# Lies in the table's folder, where Parquet readers skip it, and holds its schema and notes.
+ABOUT_FILE = "_table.json"
+
+_renaming = RLock()
 
 
 class Table:
-    """A stored table. It takes one writer at a time and any number of readers."""
+    """A stored table. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = StoragePath(spark, path)
+    def __init__(self, store: Store, name: str):
+        self.spark, self._store, self._name = store.spark, store, name
+        self._root = StoragePath(store.spark, store.folder)
+        self.path, self.checkpoint = self._root / name, f"{store.folder}/_checkpoints/{name}"
+        self._due_renames = self._root / f"_staging/{name}/renames.json"
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._last_commit())
+        return bool(self._about())
 
     def notes(self) -> dict[str, Any]:
         """What the last completed write recorded about itself, such as its load number."""
-        return self._last_commit().get("notes", {})
-
-    def folders(self) -> list[str]:
-        """The folders that hold the table now, for readers other than this class."""
-        return [f"{self.path}/{folder}" for folder in self._last_commit().get("folders", [])]
+        return self._about().get("notes", {})
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned rows."""
-        if not (commit := self._last_commit()):
+        """The table as it is now. Rows that a later write replaces can no longer be read."""
+        if not (about := self._about()):
             raise FileNotFoundError(f"no complete table at {self.path}")
-        return self._read(commit)
+        schema = StructType.fromJson(about["schema"])
+        rows = self.spark.read.schema(schema).parquet(str(self.path))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def read_or_create(
         self, rows: Callable[[], DataFrame], partition_by: str | None = None
@@ -57,96 +60,90 @@ class Table:
         self, df: DataFrame, partition_by: str | None = None, notes: Mapping | None = None
     ) -> DataFrame:
         """Make ``df`` the whole table and return it as stored."""
-        return self._read(self._write(df, [], partition_by, notes))
+        self._put_in_place(self._stage(df, partition_by, notes), old=[""], new=[""])
+        return self.read()
 
     def append(
         self, df: DataFrame, partition_by: str | None = None, notes: Mapping | None = None
     ) -> None:
-        """Add the rows of ``df``. They and the ``notes`` become visible together."""
-        self._write(df, self._last_commit().get("folders", []), partition_by, notes)
+        """Add the rows of ``df``. They and the ``notes`` take effect together."""
+        write = self._stage(df, partition_by, notes)
+        staged = self._root / f"_staging/{write}"
+        folders = _partitions(staged) if partition_by else [""]
+        files = [f"{folder}/{name}" for folder in folders for name in (staged / folder).names()]
+        data = [file for file in files if file.endswith(".parquet")]
+        self._put_in_place(write, old=[ABOUT_FILE], new=[*data, ABOUT_FILE])
 
     def replace_partitions(
         self, df: DataFrame, column: str, values: Iterable, notes: Mapping | None = None
-    ) -> DataFrame:
-        """Put ``df`` in place of the partitions with the given values; the rest stay untouched.
+    ) -> None:
+        """Put ``df`` in place of its own partitions and those with the given values.
 
-        A named partition for which ``df`` has no rows leaves the table.
+        A named partition for which ``df`` has no rows leaves the table. The rest stay untouched.
         """
-        replaced = {f"{column}={value}" for value in values}
-        kept = [
-            folder
-            for folder in self._last_commit().get("folders", [])
-            if unquote(folder.rpartition("/")[2]) not in replaced
-        ]
-        return self._read(self._write(df, kept, column, notes))
+        write = self._stage(df, column, notes)
+        new = _partitions(self._root / f"_staging/{write}")
+        replaced = {*(f"{column}={value}" for value in values), *map(unquote, new)}
+        old = [folder for folder in _partitions(self.path) if unquote(folder) in replaced]
+        self._put_in_place(write, old=[*old, ABOUT_FILE], new=[*new, ABOUT_FILE])
 
     def compact(self) -> None:
         """Rewrite the table as files of even size, after many appends have left small ones."""
-        rows, commit = self.read(), self._last_commit()
-        column = commit["partition_by"]
-        balanced = rows.hint("rebalance", column) if column else rows.hint("rebalance")
-        self.replace(balanced, column, commit["notes"])
-
-    def superseded(self) -> list[str]:
-        """Folders from before the last completed write that the table no longer uses."""
-        commit = self._last_commit()
-        live = set(commit.get("folders", []))
-        unused = []
-        for number in self._versions():
-            version = f"{VERSION_PREFIX}{number}"
-            if number >= commit.get("version", 0) or version in live:
-                continue
-            partitions = self._partitions(version)
-            is_partly_live = not live.isdisjoint(partitions)
-            unused += sorted(set(partitions) - live) if is_partly_live else [version]
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _write(
-        self, df: DataFrame, kept: Sequence[str], partition_by: str | None, notes: Mapping | None
-    ) -> dict:
-        number = max(self._versions(), default=0) + 1
-        version = f"{VERSION_PREFIX}{number}"
-        df.write.parquet(f"{self.path}/{version}", partitionBy=partition_by)
-        commit = {
-            "version": number,
-            "folders": [*kept, *(self._partitions(version) if partition_by else [version])],
-            "schema": df.schema.jsonValue(),
-            "partition_by": partition_by,
-            "notes": dict(notes or {}),
-        }
-        (self.path / f"{version}/{COMMIT_FILE}").create_json(commit)
-        return commit
-
-    def _read(self, commit: Mapping) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", str(self.path))
-        folders = [f"{self.path}/{folder}" for folder in commit["folders"]]
-        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _versions(self) -> list[int]:
-        names = (name for name in self.path.names() if name.startswith(VERSION_PREFIX))
-        return sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names)
-
-    def _partitions(self, version: str) -> list[str]:
-        return [f"{version}/{name}" for name in (self.path / version).names() if "=" in name]
-
-    def _last_commit(self) -> dict:
-        for number in reversed(self._versions()):
-            commit = self.path / f"{VERSION_PREFIX}{number}/{COMMIT_FILE}"
-            if commit.exists():
-                return commit.read_json()
-        return {}
+        rows, column = self.read(), self._about()["partition_by"]
+        self.replace(rows.hint("rebalance", *filter(None, [column])), column, self.notes())
+
+    def _stage(self, df: DataFrame, partition_by: str | None, notes: Mapping | None) -> str:
+        """Write the rows to a new folder, and return its path below ``_staging``."""
+        version = self._about().get("version", 0) + 1
+        write = f"{self._name}/{version}-{uuid.uuid4().hex}"
+        staged = self._root / f"_staging/{write}"
+        df.write.options(**NO_SUCCESS_FILE).parquet(str(staged), partitionBy=partition_by)
+        about = {"version": version, "schema": df.schema.jsonValue(), "partition_by": partition_by}
+        (staged / ABOUT_FILE).create_json({**about, "notes": dict(notes or {})})
+        return write
+
+    def _put_in_place(self, write: str, old: list[str], new: list[str]) -> None:
+        """Record the renames and then make them, so that a stop between two can be made good."""
+        present = [part for part in old if (self.path / part).exists()]
+        renames = [(f"{self._name}/{part}", f"_history/{write}/{part}") for part in present]
+        renames += [(f"_staging/{write}/{part}", f"{self._name}/{part}") for part in new]
+        with _renaming:
+            self._due_renames.create_json({"write": write, "renames": renames})
+            self._finish_renames()
+
+    def _finish_renames(self) -> None:
+        due = self._due_renames.read_json()
+        for source, target in due["renames"]:
+            if not (self._root / target).exists():
+                (self._root / source).rename(self._root / target)
+        self._due_renames.rename(self._root / f"_history/{due['write']}.json")
+
+    def _about(self) -> dict:
+        with _renaming:
+            if self._due_renames.exists():
+                if self._store.read_only:
+                    raise OSError(f"a write to {self.path} is not finished")
+                self._finish_renames()
+            about = self.path / ABOUT_FILE
+            return about.read_json() if about.exists() else {}
+
+
+def _partitions(folder: StoragePath) -> list[str]:
+    return [name for name in folder.names() if "=" in name]
 
 
 class Store:
-    """An output folder of named tables; a new one in the shared folder if none is given."""
+    """An output folder of named tables; a new one in the shared folder if none is given.
+
+    Open another job's folder ``read_only``: only the writer may finish a write that was stopped.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, read_only: bool = False):
+        self.spark, self.read_only = spark, read_only
         self.folder = str(output_dir).rstrip("/") if output_dir else new_scratch_folder(spark)
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self, name)
 
     def tables(self) -> list[Table]:
         """All tables in the folder."""

@@ -5,17 +5,15 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnknownException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from martsmith.operators.joins import stack
+from pyspark.sql.types import DecimalType
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +21,9 @@ log = logging.getLogger(__name__)
 TEXT_WIDTH = 255
 
 LOAD_ATTEMPTS = 2
+DERBY_DIGITS = 31
 
-# Ids end in a digit or, for orders, in a hexadecimal one.
-KEY_ENDINGS = "0123456789abcdef"
+SAMPLED_KEYS_PER_CONNECTION = 50
 
 
 class LoadMismatch(RuntimeError):
@@ -46,7 +44,7 @@ class Warehouse:
         A task whose executor is lost just after it committed is run again and inserts its rows
         twice. The row count is therefore checked, and a load that is off is repeated.
         """
-        expected = df.count()
+        expected, df = df.count(), self._with_exact_decimals(df)
         options = {"batchsize": "10000", **self.properties}
         for _ in range(LOAD_ATTEMPTS):
             df.coalesce(self.connections).write.jdbc(self.url, table, "overwrite", options)
@@ -61,18 +59,69 @@ class Warehouse:
         counted = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
         return int(spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0])
 
-    def read(self, spark: SparkSession, table: str, key: str) -> DataFrame:
-        """Read a table over several connections, divided by the last character of a text key."""
+    def replace_view(self, view: str, table: str, df: DataFrame) -> None:
+        """Load ``df`` as ``table`` and show it as ``view``, which is missing during the load."""
+        with closing(self._connect(df.sparkSession)) as connection:
+            catalog, statement = connection.getMetaData(), connection.createStatement()
+            stored_name = view.upper() if catalog.storesUpperCaseIdentifiers() else view
+            home = connection.getCatalog(), connection.getSchema()
+            with closing(catalog.getTables(*home, stored_name, None)) as found:
+                is_published = found.next()
+            if is_published:
+                statement.execute(f"DROP VIEW {view}")
+            self.replace(table, df)
+            statement.execute(f"CREATE VIEW {view} AS SELECT * FROM {table}")
+
+    def read(self, spark: SparkSession, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """Read a table or view, over several connections if ``keys`` is given.
+
+        That is one text column of the rows that were loaded. A sample of it sets the ranges of that
+        column that the connections read.
+        """
         options = {"preferTimestampNTZ": "true", **self.properties}
-        rows = spark.read.jdbc(self.url, table, properties=options)
-
-        def ends_in(endings: str) -> Column:
-            return reduce(or_, map(F.col(key).endswith, endings))
-
-        count = min(self.connections, len(KEY_ENDINGS))
-        shares = [ends_in(KEY_ENDINGS[start::count]) for start in range(count)]
-        shares[0] |= F.isnull(key) | ~ends_in(KEY_ENDINGS)
-        return stack(map(rows.where, shares))
+        ranges = None if keys is None else self._key_ranges(keys)
+        return spark.read.jdbc(self.url, table, predicates=ranges or None, properties=options)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby")
+
+    def _with_exact_decimals(self, df: DataFrame) -> DataFrame:
+        """Spark would fit a wide decimal into Derby by dropping its cents, not its unused digits."""
+        narrowed = {
+            column.name: df[column.name].cast(DecimalType(DERBY_DIGITS, kind.scale))
+            for column in df.schema
+            if isinstance(kind := column.dataType, DecimalType) and kind.precision > DERBY_DIGITS
+        }
+        return df.withColumns(narrowed) if self._is_derby else df
+
+    def _key_ranges(self, keys: DataFrame) -> list[str]:
+        """Conditions of which each row meets one, in whatever order the database sorts text."""
+        (key,) = keys.columns
+        starts = keys.dropna().select(F.regexp_extract(key, "^[0-9A-Za-z]{0,32}", 0))
+        size = SAMPLED_KEYS_PER_CONNECTION * self.connections
+        sample = sorted(start for (start,) in starts.orderBy(F.rand(seed=0)).take(size) if start)
+        step = len(sample) // self.connections + 1
+
+        column = self._dialect(keys.sparkSession).quoteIdentifier(key)
+        if self._is_derby:
+            # Spark stores text in Derby as large objects, which can't be compared as they are.
+            column = f"CAST({column} AS VARCHAR({TEXT_WIDTH}))"
+        ranges, beyond = [], []
+        for cut in dict.fromkeys(sample[step::step]):
+            ranges.append(" AND ".join([*beyond, f"{column} < '{cut}'"]))
+            beyond.append(f"{column} >= '{cut}'")
+        return ranges and [*ranges, f"({' AND '.join(beyond)}) OR {column} IS NULL"]
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        """A connection made as Spark makes its own, so that the same options apply."""
+        options = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        properties = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        connect = self._dialect(spark).createConnectionFactory(options(self.url, "none", properties))
+        return connect.apply(-1)
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ def parquet_rows(payload: Column) -> Column:
     return _decode(payload, _read_parquet, pa.list_(pa.list_(pa.string())))
 
 
-def with_basic_entities(markup: Column) -> Column:
-    """HTML in which every entity is resolved, except that markup characters stay escaped."""
-    return _decode(markup, _resolve_entities, pa.string())
+def simplified_html(markup: Column) -> Column:
+    """HTML without tables inside tables, and with no entities but those of markup characters."""
+    return _decode(markup, lambda text: _flatten_tables(_resolve_entities(text)), pa.string())
 
 
 def _decode(content: Column, read: Callable, result: pa.DataType) -> Column:
@@ -65,6 +66,21 @@ def _resolve_entities(markup: str) -> str:
     return re.sub(r"&#?[0-9A-Za-z]+;?", lambda found: html.escape(html.unescape(found[0])), markup)
 
 
+def _flatten_tables(markup: str) -> str:
+    """Turn the tags of inner tables, at any depth, into ones that give no structure."""
+    depth = 0
+
+    def outermost_only(tag: re.Match) -> str:
+        nonlocal depth
+        name = tag[1].lower()
+        depth += name == "table"
+        is_inner = depth > 1
+        depth = max(depth - (name == "/table"), 0)
+        return "<span" if is_inner else tag[0]
+
+    return re.sub(r"(?i)<(/?t(?:able|[rdh]))(?=[\s/>])", outermost_only, markup)
+
+
 def _read_parquet(payload: bytes) -> Rows:
     table = pq.ParquetFile(pa.BufferReader(payload)).read(use_threads=False)
     return [table.column_names, *map(list, zip(*map(_as_text, table.columns)))]
@@ -72,7 +88,9 @@ def _read_parquet(payload: bytes) -> Rows:
 
 def _as_text(column: pa.ChunkedArray) -> list[str | None]:
     if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.timestamp("us"), safe=False)
+        unit = "ns" if column.type.unit == "ns" else "us"
+        text = column.cast(pa.timestamp(unit)).cast(pa.string())
+        column = pc.replace_substring_regex(text, r"(\.[0-9]{6})000$", r"\1")
     try:
         return column.cast(pa.string()).to_pylist()
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
@@ -113,8 +131,10 @@ def _sheet_row(row: ElementTree.Element, shared: list[str], space: str) -> list[
 
 def _column_number(address: str) -> int:
     """1 for A7, 28 for AB3, and 0 for a cell without an address."""
-    number = 0
-    for letter in address.rstrip(string.digits)[:3]:
+    number, letters = 0, address.rstrip(string.digits)
+    if len(letters) > 3:
+        raise ValueError(f"no sheet has a cell {address}")
+    for letter in letters:
         number = number * 26 + string.ascii_uppercase.index(letter) + 1
     return number
 

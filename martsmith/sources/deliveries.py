@@ -117,7 +117,7 @@ def open_files(
 def _spread(files: DataFrame) -> DataFrame:
     """Parsing costs far more than moving text, so a scan that leaves cores idle is shuffled."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition("file_no") if len(files.inputFiles()) < cores else files
+    return files.repartition(cores, "file_no") if len(files.inputFiles()) < cores else files
 
 
 def has_surplus_fields(cells: Column) -> Column:

@@ -146,5 +146,9 @@ class Feeds:
         rows = reader.parquet(f"{self._folder}/{{{feed}}}.parquet")
         return conform(rows, FEED_SCHEMAS[feed], feed)
 
+    def path(self, feed: str) -> str:
+        """Where the feed lies."""
+        return f"{self._folder}/{feed}.parquet"
+
     def _as_stored(self, feed: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._folder}/{feed}.parquet")
+        return self.spark.read.parquet(self.path(feed))

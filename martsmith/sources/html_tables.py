@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.arrays import let
 from martsmith.functions.text import collapse_white_space, replace_in_order
-from martsmith.sources.decoders import with_basic_entities
+from martsmith.sources.decoders import simplified_html
 from martsmith.sources.grids import headed_grid
 
 # How exporters write a missing value.
@@ -16,9 +16,6 @@ NULL_WORDS = ("", "NaN", "None")
 # The entities that exporters use, with the ampersand last so that nothing is decoded twice.
 BASIC_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&amp;": "&"}
 
-# Tables inside cells are read as text down to this depth; a deeper document is rejected.
-NESTING_DEPTH = 4
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _NAME_END = r"(?=[\s/>])"
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}"
@@ -29,14 +26,11 @@ def html_grid(text: Column) -> Column:
     """Read the first table into a grid; null if there is none or it is never closed.
 
     The markup need not be well-formed: end tags of rows and cells may be missing.
+    A table inside a cell counts as that cell's text.
     """
-    nested = _table_pattern(NESTING_DEPTH)
-    first_table = rf"(?i)\A(?:[^<]++|<(?!table{_NAME_END}))*+{_element('table', nested)}</table\s*>"
-    skip_nested = rf"(?i)\G(?:[^<]++|{nested}|<(?!{{}}{_NAME_END}))*+"
-    row = F.lit(skip_nested.replace("{}", "tr") + _element("tr", nested))
-    cell = F.lit(skip_nested.replace("{}", "t[dh]") + _element("t[dh]", nested))
-
-    visible = F.regexp_replace(_with_basic_entities_only(text), _INVISIBLE, "")
+    first_table = rf"(?i)\A{_up_to('table')}{_element('table')}</table\s*>"
+    row, cell = (F.lit(rf"(?i)\G{_up_to(name)}{_element(name)}") for name in ("tr", "t[dh]"))
+    visible = _simple(F.regexp_replace(text, _INVISIBLE, ""))
     table = F.get(F.regexp_extract_all(visible, F.lit(first_table), 1), 0)
     return headed_grid(
         F.transform(
@@ -46,20 +40,22 @@ def html_grid(text: Column) -> Column:
     )
 
 
-def _element(name: str, nested: str) -> str:
-    """A start tag and, as group 1, all that follows up to the next tag of that name."""
-    return rf"<{name}{_NAME_END}{_ATTRIBUTES}((?:[^<]++|{nested}|<(?!/?{name}{_NAME_END}))*+)"
+def _up_to(name: str) -> str:
+    """All that comes before the next tag of that name."""
+    return rf"(?:[^<]++|<(?!{name}{_NAME_END}))*+"
 
 
-def _table_pattern(depth: int) -> str:
-    inner = f"{_table_pattern(depth - 1)}|" if depth > 1 else ""
-    return rf"<table{_NAME_END}(?:[^<]++|{inner}<(?!/?table{_NAME_END}))*+</table\s*>"
+def _element(name: str) -> str:
+    """A start tag and, as group 1, all that follows up to the next tag of that name."""
+    return rf"<{name}{_NAME_END}{_ATTRIBUTES}({_up_to('/?' + name)})"
 
 
-def _with_basic_entities_only(text: Column) -> Column:
-    """Only the rare document that uses other entities is sent to Python."""
+def _simple(text: Column) -> Column:
+    """Only the rare document with a table in a table, or with other entities, is sent to Python."""
     basic = "|".join(entity.removeprefix("&") for entity in BASIC_ENTITIES)
-    return F.coalesce(with_basic_entities(F.when(text.rlike(f"&(?!{basic})[#A-Za-z]"), text)), text)
+    is_nested = text.rlike(rf"(?i)\A{_up_to('table')}<{_up_to('/?table')}<table")
+    is_rare = is_nested | text.rlike(f"&(?!{basic})[#A-Za-z]")
+    return F.coalesce(simplified_html(F.when(is_rare, text)), text)
 
 
 def _cell_text(markup: Column) -> Column:

@@ -12,6 +12,14 @@ from martsmith.sources.grids import grid
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark would pass a number through a double, so each is parsed as a string between two marks. They
+# hold code points that Unicode keeps out of all interchange.
+_MARK = "\ufdd0number\ufdef"
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+
 
 def json_grid(text: Column, wanted: Sequence[str]) -> Column:
     """Read ``[{column: value}]`` or ``{column: {row label: value}}`` into a grid.
@@ -33,17 +41,24 @@ def _parse(text: Column, schema: str) -> Column:
     def sole_value(parts: Column) -> Column:
         return F.when((F.array_size(parts) == 2) & F.get(parts, 1).isNull(), F.get(parts, 0))
 
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    enclosed = F.concat(F.lit("["), marked, F.lit(",null]"))
     return let(F.from_json(enclosed, f"array<{schema}>", STRICT_JSON), sole_value)
 
 
+def _unmarked(value: Column) -> Column:
+    """A parsed value with its numbers, nested or not, as they were written."""
+    bare = F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]+){_MARK}"?', "$1")
+    return F.when(value.contains(_MARK), bare).otherwise(value)
+
+
 def _from_records(records: Column, wanted: Column) -> Column:
     def build(names: Column) -> Column:
         return let(
             F.array_intersect(wanted, names),
             lambda kept: grid(
                 F.array_union(kept, names),
-                F.transform(records, lambda record: F.transform(kept, lambda name: record[name])),
+                F.transform(records, lambda row: F.transform(kept, lambda n: _unmarked(row[n]))),
             ),
         )
 
@@ -58,7 +73,7 @@ def _from_columns(columns: Column, wanted: Column) -> Column:
         rows = let(
             F.transform(kept, lambda name: _values_by_label(columns[name], labels)),
             lambda values: F.transform(
-                labels, lambda _, place: F.transform(values, lambda column: column[place])
+                labels, lambda _, at: F.transform(values, lambda column: _unmarked(column[at]))
             ),
         )
         are_numbers = F.forall(labels, lambda label: label.rlike(r"\A-?[0-9]+\z"))

@@ -2,7 +2,8 @@
 
 A shard is a file, or a folder of files whose names sort in order. Columns are found by name, with
 a space in a heading standing for an underscore. Missing columns are null and others are dropped.
-These files are the system of record, so one that can't be read stops the job.
+These files are the system of record, so the job stops at one that can't be read, that lacks the
+table's key column, or that has a record with more fields than its header.
 """
 
 from __future__ import annotations
@@ -12,15 +13,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martsmith.operators.columns import Schema
+from martsmith.operators.columns import MissingColumns, Schema
 from martsmith.operators.joins import stack
+from martsmith.operators.running import with_total_before
 from martsmith.session import concurrently, materialize
-from martsmith.sources import delimited, splits
+from martsmith.sources import splits
 from martsmith.sources.formats import BINARY_FORMATS, SEPARATORS, UNREADABLE, read_grid
 from martsmith.sources.grids import cell
 
@@ -29,22 +30,24 @@ EXPORT_INDEX = "export_index"
 
 FORMATS = ("csv", "tsv", "jsonl", "parquet", "json", "html", "xlsx")
 
-# A shard with a larger JSON or HTML file than this is read in splits.
-WHOLE_DOCUMENT_BYTES = 64 << 20
-
 
 @dataclass(frozen=True)
 class Shard:
     """Where a shard lies, and which of the ``FORMATS`` it has.
 
-    Files of any size are split over tasks, except workbooks, whose format limits their rows. Turn
-    ``multiline`` off for delimited files that have no line breaks in values: that saves a scan,
-    and lets values hold stray quotes.
+    Delimited, JSON lines and Parquet files are split over tasks. A JSON document, a page or a
+    workbook is read by one task, so deliver large ones as many files. A file's size never decides
+    its rows.
+
+    Turn ``multiline`` off for delimited files that have no line breaks in values: that saves a
+    scan, and lets values hold stray quotes. With it, a record whose lines add up to more than
+    ``max_record_bytes`` is taken for the work of two stray quotes, and stops the job.
     """
 
     path: str
     file_format: str
     multiline: bool = True
+    max_record_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
@@ -71,25 +74,23 @@ def read_shards_in_order(spark: SparkSession, shards: Sequence[Shard], schema: S
     """Like ``read_shards``, with ``row_no`` counting from 0 by shard, file and place in the file.
 
     Numbering needs no shuffle: each split's size gives the number at which the next one starts.
-    There are only as many sizes as Spark's own file listing has splits.
     """
     split = ["shard_no", "_file", "_offset"]
     rows = materialize(_read_all(spark, shards, schema))
-    counted = rows.groupBy(*split).agg(F.count("*").alias("size"), F.max("_place").alias("_last"))
-    sizes = counted.toArrow().sort_by([(column, "ascending") for column in split])
-    ends = spark.createDataFrame(
-        sizes.append_column("_end", pc.cumulative_sum(sizes["size"])).drop_columns("size")
-    )
-    row_no = F.col("_end") - 1 - (F.col("_last") - F.col("_place"))
-    return rows.join(F.broadcast(ends), split).select(row_no.alias("row_no"), "shard_no", *schema)
+    counted = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("_place").alias("_first"))
+    sizes = materialize(counted.withColumn("_table", F.lit(0)))
+    starts = materialize(with_total_before(sizes, "_start", F.col("size"), ["_table"], split))
+    row_no = F.col("_start") + F.col("_place") - F.col("_first")
+    return rows.join(starts, split).select(row_no.alias("row_no"), "shard_no", *schema)
 
 
 def _read_all(spark: SparkSession, shards: Sequence[Shard], schema: Schema) -> DataFrame:
     spellings = {column: _headings(column) for column in schema}
     headings = [heading for each in spellings.values() for heading in each]
+    key = "order_id" if "order_id" in schema else next(iter(schema))
 
     def read(shard_no: int, shard: Shard) -> DataFrame:
-        rows, value = _scan(spark, shard, headings)
+        rows, value = _scan(spark, shard, headings, key)
         typed = [
             F.coalesce(*map(value, spellings[column])).cast(kind).alias(column)
             for column, kind in schema.items()
@@ -104,18 +105,26 @@ def _headings(column: str) -> list[str]:
     return list(dict.fromkeys([column, spaced]))
 
 
-def _scan(spark: SparkSession, shard: Shard, headings: Sequence[str]) -> _Scan:
-    path, file_format = shard.path, shard.file_format
-    if file_format == "jsonl" or not spark.read.text(path).inputFiles():
-        return _by_column(spark.read.json(path, _text_schema(headings), mode="FAILFAST"))
+def _scan(spark: SparkSession, shard: Shard, headings: Sequence[str], key: str) -> _Scan:
+    path, file_format, lines = shard.path, shard.file_format, spark.read.text(shard.path)
+    if not lines.inputFiles():
+        return _by_column(lines)
     if file_format == "parquet":
-        return _by_column(spark.read.parquet(path, mergeSchema=True))
+        rows = spark.read.parquet(path, mergeSchema=True)
+        if set(_headings(key)).isdisjoint(rows.columns):
+            raise MissingColumns(f"{path}: no column {key}")
+        return _by_column(rows)
+    if file_format == "jsonl":
+        names_key = F.bool_or(F.col("value").rlike(rf'"({"|".join(_headings(key))})"\s*:'))
+        files = lines.groupBy("_metadata.file_path").agg(names_key.alias("has_key"))
+        if keyless := files.where("NOT has_key").first():
+            raise MissingColumns(f"{keyless.file_path}: no column {key}")
+        return _by_column(spark.read.json(path, _text_schema(headings), mode="FAILFAST"))
     if file_format not in SEPARATORS:
-        return _by_header(_documents(spark, shard, headings))
-    broken = spark.read.text(path).where(delimited.has_odd_quotes(F.col("value")))
-    if shard.multiline and not broken.isEmpty():
-        return _by_header(splits.delimited_rows(spark, path, SEPARATORS[file_format]))
-    return _by_column(_single_line_records(spark, path, SEPARATORS[file_format]))
+        return _by_header(_documents(spark, shard, headings), key)
+
+    options = SEPARATORS[file_format], shard.multiline, shard.max_record_bytes
+    return _by_header(splits.delimited_rows(spark, path, *options), key, is_delimited=True)
 
 
 def _by_column(rows: DataFrame) -> _Scan:
@@ -127,30 +136,26 @@ def _by_column(rows: DataFrame) -> _Scan:
     return _Scan(splits.with_places(rows), value)
 
 
-def _by_header(rows: DataFrame) -> _Scan:
-    return _Scan(rows, partial(cell, F.col("header"), F.col("cells")))
+def _by_header(rows: DataFrame, key: str, is_delimited: bool = False) -> _Scan:
+    header, cells = F.col("header"), F.col("cells")
+    has_key = F.arrays_overlap(header, F.lit(_headings(key))).eqNullSafe(True)
+    has_surplus = F.lit(is_delimited) & (F.size(cells) > F.size(header))
+    checked = (
+        F.when(~has_key, splits.unreadable(f"no column {key}"))
+        .when(has_surplus, splits.unreadable("a record has more fields than the header"))
+        .otherwise(cells)
+    )
+    return _Scan(rows.withColumn("cells", checked), partial(cell, header, cells))
 
 
 def _text_schema(headings: Sequence[str]) -> StructType:
     return StructType([StructField(heading, StringType()) for heading in headings])
 
 
-def _single_line_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Read by the header of one file, and have Spark check that all others have the same."""
-    options = {"sep": separator, "escape": '"', "header": True}
-    headings = ["" if name == "_c0" else name for name in spark.read.csv(path, **options).columns]
-    return spark.read.csv(path, _text_schema(headings), enforceSchema=False, **options)
-
-
 def _documents(spark: SparkSession, shard: Shard, headings: Sequence[str]) -> DataFrame:
-    """Parse each file in one task, which needs no shuffle, unless one is too large for that."""
+    """Parse each file in one task, by the same rules as a delivered file."""
     files = spark.read.format("binaryFile").load(shard.path).withColumnRenamed("path", "_file")
     is_binary = shard.file_format in BINARY_FORMATS
-    if not is_binary and not files.where(F.col("length") > WHOLE_DOCUMENT_BYTES).isEmpty():
-        if shard.file_format == "html":
-            return splits.html_rows(spark, shard.path)
-        return splits.json_rows(spark, shard.path, headings)
-
     content = F.col("content").cast("binary" if is_binary else "string")
     grid = F.coalesce(
         read_grid(shard.file_format, content, headings),

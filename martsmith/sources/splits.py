@@ -1,46 +1,25 @@
-"""Reading text files of any size in splits, although a split alone doesn't tell its records.
+"""Reading delimited files of any size in splits, each file under its own header.
 
-A file is cut into chunks at a separator, which Spark can do from any offset. What depends on the
-text before, such as being inside quotes or under a header, is then worked out over the chunks.
-
-Each reader gives one row per record with its ``cells``, the file's ``header``, the ``_file`` and
-``_offset`` of its split, and a ``_place`` that rises by one from record to record in that split.
+Spark's CSV source takes one column order for all files and cuts surplus fields. With line breaks
+in values it also gives each file to one task and alters those breaks. So files are read as lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.functions.arrays import let, text_array
 from martsmith.operators.duplicates import keep_first
-from martsmith.operators.joins import lookup, skew_join, stack
-from martsmith.operators.running import with_previous, with_total_before
+from martsmith.operators.joins import skew_join, stack
+from martsmith.operators.running import with_total_before
 from martsmith.session import materialize
 from martsmith.sources import delimited
-from martsmith.sources.html_tables import html_grid
-from martsmith.sources.json_documents import STRICT_JSON
 
 ORDER = ["_offset", "_place"]
 
-# What lies between two commas of a JSON export whose values aren't nested. Its groups are the start
-# of the document, the start of a record or column, a name with its value, and the two ends.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NAME = rf"{_STRING}\s*+:\s*+"
-_JSON_ENTRY = (
-    rf"\A\s*+(\[|\{{(?=\s*+{_NAME}\{{))?+\s*+((?:{_NAME})?\{{)?+"
-    rf"""\s*+({_NAME}(?:{_STRING}|[^\s"{{}}\[\]]++))?+\s*+(\}})?+\s*+([\]}}])?+\s*+\z"""
-)
-_ENTRY_PARTS = ("begins", "opening", "member", "closes", "ends")
-
-# Records of JSON by columns are spread over the whole file, so this many labels count as a split.
-_LABELS_PER_SPLIT = 250_000
-
 
 def with_places(rows: DataFrame) -> DataFrame:
-    """Add ``_file``, ``_offset`` and ``_place`` to the rows of a file scan."""
+    """Add to a file scan each split's ``_file`` and ``_offset``, and a ``_place`` rising by one."""
     return rows.withColumns(
         {
             "_file": F.col("_metadata.file_path"),
@@ -55,131 +34,56 @@ def unreadable(reason: str) -> Column:
     return F.raise_error(F.concat_ws(": ", "_file", F.lit(reason)))
 
 
-def delimited_rows(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Read delimited files with line breaks in their values.
+def delimited_rows(
+    spark: SparkSession, path: str, separator: str, multiline: bool, max_record_bytes: int
+) -> DataFrame:
+    """One row per record with its ``cells``, its file's ``header`` and its places."""
+    lines, is_blank = spark.read.text(path, lineSep="\n"), F.col("value").isin("", "\r")
+    # The lines are stored, because a second scan might be split at other offsets.
+    if multiline and not lines.where(delimited.has_odd_quotes(F.col("value"))).isEmpty():
+        joined = _join_quoted(materialize(with_places(lines)), separator, max_record_bytes)
+        in_split = Window.partitionBy("_file", "_offset").orderBy("_place")
+        records = joined.where(~is_blank).withColumn("_place", F.row_number().over(in_split))
+    else:
+        records = with_places(lines.where(~is_blank))
+    records = materialize(records)
 
-    Spark's own multi-line mode would give each file to one task and alter those line breaks.
-    """
-    lines, is_odd = _chunks(spark, path, "\n"), delimited.has_odd_quotes(F.col("value"))
-    # Checked first, or one stray quote would gather the rest of its file into a single record.
-    odd_lines = lines.where(is_odd).groupBy("_file").count()
-    if unclosed := odd_lines.where(F.col("count") % 2 == 1).first():
-        raise ValueError(f"{unclosed['_file']}: a quote is never closed")
-
-    joined = _join_quoted(lines, "\n", is_odd)
     record = F.regexp_replace("value", r"\r\z", "")
-    cells = F.when(
-        delimited.is_one_record(record, separator), delimited.split_record(record, separator)
-    ).otherwise(unreadable("a quote stands inside an unquoted value"))
-    return _under_headers(joined.where(record != ""), cells)
-
-
-def html_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read the first table of pages in which each row ends in ``</tr>`` and holds no table."""
-    chunks, place = _chunks(spark, path, "</tr>"), F.struct(*ORDER)
-    is_end = F.col("value").rlike(r"(?i)\A(?:\s|</?t(?:head|body|foot)>)*+</table")
-    ends = chunks.where(is_end).groupBy("_file").agg(F.min(place).alias("_end"))
-    is_inside = F.coalesce(place < F.col("_end"), unreadable("no complete table"))
-
-    row = F.regexp_extract("value", r"(?is)<tr[\s>].*", 0)
-    cells = let(
-        html_grid(F.concat(F.lit("<table>"), row, F.lit("</table>"))),
-        lambda grid: F.when(F.array_size(grid["rows"]) == 0, grid["header"]),
-    )
-    return _under_headers(
-        lookup(chunks, ends, ["_file"]).where(is_inside),
-        F.coalesce(cells, unreadable("a row holds a table or has no end tag")),
+    is_whole = ~record.contains('"') | delimited.is_one_record(record, separator)
+    cells = F.when(is_whole, delimited.split_record(record, separator)).otherwise(
+        unreadable("a quote is never closed")
     )
-
-
-def json_rows(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFrame:
-    """Read the ``headings`` of JSON by records or by columns whose values aren't nested."""
-    opening = F.col("opening")
-    column = F.when(opening.contains(":"), F.map_keys(_json_object("opening", "}"))[0])
-    entries = _json_entries(spark, path).withColumn("column", column)
-    opened = F.when(opening != "", F.struct("column", *ORDER))
-    members = with_previous(entries, "_earlier", opened, ["_file"], ORDER).select(
-        "_file",
-        F.struct(*ORDER).alias("at"),
-        F.coalesce(opened, "_earlier").alias("within"),
-        F.explode_outer(_json_object("member")),
-    )
-
-    by_columns, label = F.col("within.column").isNotNull(), F.col("key").cast("long")
-    label_block = F.floor(label / _LABELS_PER_SPLIT)
-    split = F.when(by_columns, label_block).otherwise(F.col("within._offset"))
-    record = F.when(by_columns, label).otherwise(F.col("within._place"))
-    heading = F.coalesce("within.column", "key")
-    cells = F.array(*(F.min_by("value", F.when(heading == name, F.col("at"))) for name in headings))
-    return _renumbered(
-        members.where(record.isNotNull())
-        .groupBy("_file", split.alias("_offset"), record.alias("_place"))
-        .agg(cells.alias("cells"), text_array(headings).alias("header"))
+    headers = keep_first(records, ["_file"], ORDER).select(
+        "_file", F.struct(*ORDER).alias("_start"), cells.alias("header")
     )
+    headed = skew_join(records, materialize(headers), ["_file"])
+    return headed.where(F.struct(*ORDER) != F.col("_start")).withColumn("cells", cells)
 
 
-def _json_entries(spark: SparkSession, path: str) -> DataFrame:
-    """The ``_ENTRY_PARTS`` of all entries, once it is certain that they add up to documents."""
-    is_odd = delimited.has_odd_quotes(F.regexp_replace("value", r"\\.", ""))
-    parts = [
-        F.regexp_extract("value", _JSON_ENTRY, group).alias(name)
-        for group, name in enumerate(_ENTRY_PARTS, 1)
-    ]
-    joined = _join_quoted(_chunks(spark, path, ","), ",", is_odd)
-    entries = materialize(joined.select("_file", *ORDER, *parts))
+def _join_quoted(lines: DataFrame, separator: str, max_record_bytes: int) -> DataFrame:
+    """Put the lines of each record together again. It takes the place of its first line.
 
-    begins, opens, _, closes, ends = (F.count_if(F.col(part) != "") for part in _ENTRY_PARTS)
-    is_whole = (begins == 1) & (ends == 1) & (opens == closes)
-    has_one_layout = F.count_if(F.col("opening") == "{").isin(F.lit(0), opens)
-    is_understood = F.every(F.concat(*_ENTRY_PARTS) != "")
-    files = entries.groupBy("_file").agg((is_whole & has_one_layout & is_understood).alias("sound"))
-    if broken := files.where("NOT sound").first():
-        raise ValueError(f"{broken['_file']}: not flat JSON by records or by columns")
-    return entries
-
-
-def _json_object(part: str, closing: str = "") -> Column:
-    """A part of an entry, completed to an object and parsed."""
-    text = F.concat(F.lit("{"), part, F.lit(closing + "}"))
-    return F.from_json(text, "map<string,string>", {**STRICT_JSON, "mode": "FAILFAST"})
-
-
-def _chunks(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Stored, because a second scan might be split at other offsets."""
-    return materialize(with_places(spark.read.text(path, lineSep=separator)))
-
-
-def _join_quoted(chunks: DataFrame, separator: str, has_odd_quotes: Column) -> DataFrame:
-    """Put together again what was cut at a separator inside quotes.
-
-    Chunks with an odd number of quotes alternately open and close such a stretch, so a running
-    count of them tells each chunk where it belongs. A stretch takes the place of its first chunk.
+    Lines with an odd number of quotes alternately open and close a record of several lines, so a
+    running count of them tells each line where it belongs. Every such record is measured before it
+    is gathered, or two stray quotes could put all the text between them into one row.
     """
-    counted = with_total_before(chunks, "_odd", has_odd_quotes.cast("int"), ["_file"], ORDER)
-    is_part = has_odd_quotes | (F.col("_odd") % 2 == 1)
-    joined = (
-        counted.where(is_part)
-        .groupBy("_file", F.shiftright("_odd", 1))
-        .agg(F.sort_array(F.collect_list(F.struct(*ORDER, "value"))).alias("parts"))
-        .select(
-            "_file",
-            *(F.col("parts")[0][column].alias(column) for column in ORDER),
-            F.array_join("parts.value", separator).alias("value"),
-        )
+    line = F.col("value")
+    is_odd, is_inside = delimited.has_odd_quotes(line), F.col("_odd") % 2 == 1
+    counted = materialize(with_total_before(lines, "_odd", is_odd.cast("int"), ["_file"], ORDER))
+    records = counted.where(is_odd | is_inside).groupBy("_file", F.shiftright("_odd", 1))
+
+    is_stray = ~is_inside & delimited.is_one_record(line, separator)
+    fault = (
+        F.when(F.bool_or(is_stray), "a quote stands inside an unquoted value")
+        .when(F.count_if(is_odd) < 2, "a quote is never closed")
+        .when(F.sum(F.octet_length(line) + 1) > max_record_bytes, "a record of lines is too long")
     )
-    return stack([counted.where(~is_part).drop("_odd"), joined])
-
+    if broken := records.agg(fault.alias("fault")).dropna(subset="fault").first():
+        raise ValueError(f"{broken['_file']}: {broken['fault']}")
 
-def _under_headers(chunks: DataFrame, cells: Column) -> DataFrame:
-    """Split chunks into ``cells``, and give those of each file's first to the rest as header."""
-    records = materialize(chunks.select("_file", *ORDER, cells.alias("cells")))
-    headers = keep_first(records, ["_file"], ORDER).select(
-        "_file", F.struct(*ORDER).alias("_start"), F.col("cells").alias("header")
+    joined = records.agg(F.sort_array(F.collect_list(F.struct(*ORDER, line))).alias("parts")).select(
+        "_file",
+        *(F.col("parts")[0][column].alias(column) for column in ORDER),
+        F.array_join("parts.value", "\n").alias("value"),
     )
-    headed = skew_join(records, headers, ["_file"])
-    return _renumbered(headed.where(F.struct(*ORDER) != F.col("_start")))
-
-
-def _renumbered(records: DataFrame) -> DataFrame:
-    in_split = Window.partitionBy("_file", "_offset").orderBy("_place")
-    return records.withColumn("_place", F.row_number().over(in_split))
+    return stack([counted.where(~is_odd & ~is_inside).drop("_odd"), joined])

@@ -7,13 +7,14 @@ repeated row in any of them multiplies the order's lines, and an order may be ho
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions import standards
-from martsmith.operators.increments import likely_matches
 from martsmith.operators.joins import reshuffled, skew_join, with_missing_keys
+from martsmith.operators.skew import has_hot_key
 from martsmith.star.bridge import ASSIGNMENT
 from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS
 
@@ -24,28 +25,39 @@ def build_fact(
     lines: DataFrame, bridge: DataFrame, orders: DataFrame, campaign_use: DataFrame
 ) -> DataFrame:
     """The whole fact. Order-level tables meet first, so the many lines take part in one join."""
-    buyers = _with_campaigns(orders.select("order_id", "user_id"), campaign_use)
-    keys = skew_join(bridge.select(*ASSIGNMENT), buyers, ORDER)
-    return _fact_columns(skew_join(reshuffled(lines, ORDER), keys, ORDER))
+    buyers = orders.select("order_id", "user_id")
+    return _fact_columns(_with_order_keys(lines, [bridge.select(*ASSIGNMENT), buyers], campaign_use))
 
 
 def build_unclaimed_fact(lines: DataFrame, bridge: DataFrame, campaign_use: DataFrame) -> DataFrame:
     """All of the fact but its buyers, so that arriving orders need only ``add_buyers``."""
-    keys = _with_campaigns(bridge.select(*ASSIGNMENT), campaign_use)
-    return skew_join(reshuffled(lines, ORDER), keys, ORDER)
+    return _with_order_keys(lines, [bridge.select(*ASSIGNMENT)], campaign_use)
 
 
 def add_buyers(unclaimed: DataFrame, orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The fact rows of the given order rows, followed by their ``carried`` columns."""
     buyers = orders.select("order_id", "user_id", *carried)
-    return _fact_columns(buyers.join(likely_matches(unclaimed, buyers, ORDER), ORDER), carried)
+    return _fact_columns(unclaimed.join(buyers, ORDER), carried)
 
 
-def _with_campaigns(rows: DataFrame, campaign_use: DataFrame) -> DataFrame:
-    """Each row with each campaign of its order, or with the 'No Campaign' key."""
-    campaigns = with_missing_keys(campaign_use.select("order_id", "campaign_id"), rows, ORDER)
+def _with_order_keys(
+    lines: DataFrame, required: Sequence[DataFrame], campaign_use: DataFrame
+) -> DataFrame:
+    """Each line with its order's rows in all ``required`` tables, and its campaigns if it has any.
+
+    Lines that are divided by order already stay where they are. Only if an order is hot in one of
+    the other tables do the joins take the costlier shapes that Spark can split.
+    """
+    campaigns = campaign_use.select("order_id", "campaign_id")
+    if has_hot_key([*required, campaigns], ORDER):
+        padded = with_missing_keys(campaigns, required[-1], ORDER)
+        keys = reduce(partial(skew_join, on=ORDER), [*required, padded])
+        lines = reshuffled(lines, ORDER)
+    else:
+        keys = reduce(lambda known, more: known.join(more, ORDER), required)
+        keys = keys.join(campaigns, ORDER, "left")
     campaign_id = standards.campaign_id(F.col("campaign_id"))
-    return rows.join(campaigns, ORDER).withColumn("campaign_id", campaign_id)
+    return skew_join(lines, keys.withColumn("campaign_id", campaign_id), ORDER)
 
 
 def _fact_columns(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

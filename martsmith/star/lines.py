@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from martsmith.functions import standards
 from martsmith.functions.text import title_key
-from martsmith.operators.duplicates import has_hot_key
 from martsmith.operators.numbering import Pairing
+from martsmith.operators.skew import profile_key
 from martsmith.session import concurrently, materialize
 
 LINE_HALVES = ("line_item_products", "line_item_prices")
@@ -26,6 +26,7 @@ class CataloguedLines(NamedTuple):
     rows: DataFrame
     catalogue: DataFrame
     pairing: Pairing
+    has_huge_order: bool
 
     def with_products(self, df: DataFrame) -> DataFrame:
         """Replace ``product_no`` by the product's id, name, type and price."""
@@ -36,10 +37,13 @@ def catalogue_lines(
     product_half: DataFrame, price_half: DataFrame, products: DataFrame
 ) -> CataloguedLines:
     """Pair the halves by position and keep the lines whose title-cased name is a product's."""
-    catalogue, pairing = concurrently(
-        products.sparkSession,
-        lambda: _numbered_catalogue(products),
-        lambda: Pairing(product_half, price_half, ["row_no"]),
+
+    def measure() -> tuple[Pairing, bool]:
+        size, is_skewed = profile_key(product_half, ["order_id"])
+        return Pairing(product_half, price_half, ["row_no"], size), is_skewed
+
+    catalogue, (pairing, has_huge_order) = concurrently(
+        products.sparkSession, lambda: _numbered_catalogue(products), measure
     )
     name_key = title_key(F.col("product_name")).alias("name_key")
     billed = product_half.select(
@@ -53,7 +57,7 @@ def catalogue_lines(
         .withColumn("quantity", standards.quantity(F.col("quantity")))
         .select("order_id", "product_no", "quantity", "billed_id", "price")
     )
-    return CataloguedLines(rows, catalogue.drop("name_key"), pairing)
+    return CataloguedLines(rows, catalogue.drop("name_key"), pairing, has_huge_order)
 
 
 def build_lines(product_half: DataFrame, price_half: DataFrame, products: DataFrame) -> DataFrame:
@@ -62,13 +66,9 @@ def build_lines(product_half: DataFrame, price_half: DataFrame, products: DataFr
     Repeats are normally dropped in a shuffle by order, which later sums per order reuse. If one
     order would overload a task that way, the lines are spread by all their values instead.
     """
-    catalogued, has_huge_order = concurrently(
-        products.sparkSession,
-        lambda: catalogue_lines(product_half, price_half, products),
-        lambda: has_hot_key(product_half, "order_id"),
-    )
+    catalogued = catalogue_lines(product_half, price_half, products)
     lines = catalogued.rows.select("order_id", "product_no", "quantity")
-    different = (lines if has_huge_order else lines.repartition("order_id")).distinct()
+    different = (lines if catalogued.has_huge_order else lines.repartition("order_id")).distinct()
     return catalogued.with_products(different).select(
         "order_id", "product_name", "quantity", "product_id", "product_type", "product_price"
     )

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.columns import conform
+from martsmith.operators.increments import listing_digest
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.quarantine import store_with_quarantine
 from martsmith.sinks.tables import Store
@@ -67,6 +68,7 @@ RECIPES = {
     "unclaimed_fact": Recipe(
         fact.build_unclaimed_fact, (LINES_TABLE, "order_merchant_bridge", "campaign_use")
     ),
+    "order_times": Recipe(sales.build_order_times, ("orders_clean",)),
     "user_details": Recipe(users.user_details, users.USER_FEEDS),
     "first_holders": Recipe(users.first_holders, users.USER_FEEDS),
     "users_with_own_ids": Recipe(users.users_with_own_ids, ("user_dimension", "user_data")),
@@ -125,7 +127,7 @@ class Mart:
     def __init__(self, spark: SparkSession, data_dir: str, mart_dir: str | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
-        self._source = Store(spark, mart_dir) if mart_dir else None
+        self._source = Store(spark, mart_dir, read_only=True) if mart_dir else None
         if self._source and not self._source.tables():
             raise FileNotFoundError(f"no tables are stored in {mart_dir}")
         self._ready: dict[str, DataFrame] = {}
@@ -161,11 +163,29 @@ class Mart:
         self._ready[table] = publish(table, self.derive(table), store, warehouse)
         return self._ready[table]
 
+    def keep_current(self, table: str, store: Store) -> DataFrame:
+        """The table from ``store``. It is derived only if files it is made of have changed."""
+        notes = {"made_of": listing_digest(self.spark, sorted(self._input_paths(table)))}
+        if store[table].notes() == notes:
+            return store[table].read()
+        return publish(table, self.derive(table), store, notes=notes)
+
     def pin(self, table: str) -> None:
         """Compute a table once, unless it is stored, before several others are derived from it."""
         if not self._is_stored(table):
             self._ready[table] = materialize(self[table])
 
+    def _input_paths(self, table: str) -> set[str]:
+        paths = set()
+        for name in RECIPES[table].inputs:
+            if name not in RECIPES:
+                paths.add(self.feeds.path(name))
+            elif self._is_stored(name):
+                paths.add(str(self._source[name].path))
+            else:
+                paths |= self._input_paths(name)
+        return paths
+
     def _is_stored(self, table: str) -> bool:
         return self._source is not None and self._source[table].exists()
 

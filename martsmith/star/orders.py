@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martsmith.functions import standards
 from martsmith.functions.times import parse_time
 from martsmith.operators.joins import full_outer_join, skew_join
+from martsmith.operators.skew import has_hot_key
 
 
 def with_parsed_date(rows: DataFrame) -> DataFrame:
@@ -15,12 +16,13 @@ def with_parsed_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("transaction_date", parse_time(F.col("transaction_date")))
 
 
-def attach_delays(orders: DataFrame, delays: DataFrame) -> DataFrame:
+def attach_delays(orders: DataFrame, delays: DataFrame, is_skewed: bool | None = None) -> DataFrame:
     """Every pair of an order row and a delay report, and each row of either that has no partner."""
     combined = full_outer_join(
         orders.withColumn("is_ordered", F.lit(True)),
         delays.select("order_id", "delay_in_days", F.lit(True).alias("is_reported")),
         ["order_id"],
+        is_skewed,
     )
     found_in = (
         F.when(F.col("is_reported").isNull(), "orders")
@@ -37,12 +39,15 @@ def build_orders(
     """Each distinct combination of arrival, time, delay and campaign use of the sold orders.
 
     ``orders`` has parsed dates. Every input is made distinct before the joins, so repeats never
-    multiply and the result needs no further pass.
+    multiply and the result needs no further pass. Unless an order is hot, one shuffle by order
+    serves both steps.
     """
-    headers = orders.select("order_id", "estimated_arrival", "transaction_date").distinct()
-    reports = delays.select("order_id", "delay_in_days").fillna({"delay_in_days": 0}).distinct()
-    labels = _availed_labels(lines, campaign_use)
-    return skew_join(attach_delays(headers, reports), labels, ["order_id"]).select(
+    headers = orders.select("order_id", "estimated_arrival", "transaction_date")
+    reports = delays.select("order_id", "delay_in_days").fillna({"delay_in_days": 0})
+    if not (is_skewed := has_hot_key([orders, delays], ["order_id"])):
+        headers, reports = headers.repartition("order_id"), reports.repartition("order_id")
+    delayed = attach_delays(headers.distinct(), reports.distinct(), is_skewed)
+    return skew_join(delayed, _availed_labels(lines, campaign_use), ["order_id"]).select(
         F.col("order_id").alias("ORDER_ID"),
         F.col("estimated_arrival").alias("ORDER_ESTIMATED_ARRIVAL"),
         F.col("transaction_date").alias("ORDER_TRANSACTION_DATE"),

@@ -21,6 +21,11 @@ def first_per_order(feed: DataFrame, *columns: str) -> DataFrame:
     return keep_first(rows, ["order_id"], ["row_no"]).drop("row_no")
 
 
+def build_order_times(orders: DataFrame) -> DataFrame:
+    """Each order whose first row is dated, with that ``order_time``."""
+    return first_per_order(orders, "transaction_date").toDF("order_id", "order_time").dropna()
+
+
 def longest_delays(delays: DataFrame) -> DataFrame:
     """The largest reported delay of each order, as ``delay_days``."""
     return delays.groupBy("order_id").agg(F.max("delay_in_days").alias("delay_days"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import month_label, parse_time
-from martsmith.operators.increments import likely_matches
 from martsmith.operators.joins import skew_join
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.plans.intake.records import order_records
@@ -62,7 +63,7 @@ def stream_order_dedup(
         new = batch.distinct()
         if table.exists():
             seen = table.read().where(F.col(MONTH).isin(distinct_months(batch, month_label(time))))
-            originals = likely_matches(seen, batch, batch.columns).drop(MONTH)
+            originals = skew_join(seen.drop(MONTH), new, batch.columns, "left_semi", null_safe=True)
             new = skew_join(new, originals, batch.columns, "left_anti", null_safe=True)
         append_batch(table, by_month(new, time), batch_id, MONTH)
 
@@ -78,13 +79,14 @@ def stream_transaction_fact(
 ) -> DataFrame:
     """Append fact rows to ``streamed_fact`` as orders arrive, in place of the hourly rebuild.
 
-    Lines, merchants and campaigns must be complete by then. They are joined once at the start, so
-    a batch needs a single join.
+    Lines, merchants and campaigns must be complete by then. They are joined and stored once, and
+    again only after their feeds have changed, so a batch needs a single join.
     """
     mart, store = Mart(spark, data_dir, mart_dir), Store(spark, output_dir)
-    unclaimed, table = mart.rebuild("unclaimed_fact", store), store["streamed_fact"]
+    unclaimed = cache(partial(mart.keep_current, "unclaimed_fact", store))
+    table = store["streamed_fact"]
 
     def append_facts(orders: DataFrame, batch_id: int) -> None:
-        append_batch(table, add_buyers(unclaimed, orders), batch_id)
+        append_batch(table, add_buyers(unclaimed(), orders), batch_id)
 
     return catch_up(mart.feeds.stream("order_data", files_per_batch), table, append_facts)

@@ -24,7 +24,7 @@ def catch_up(
 ) -> DataFrame:
     """Pass each waiting batch of ``stream`` to ``handle``, then return ``table``.
 
-    The checkpoint lies in the table's folder, so the two can't get separated. ``large_state``
+    The checkpoint lies in the table's output folder, so the two stay together. ``large_state``
     keeps state in RocksDB instead of on the heap, unless the session names a state store.
     """
     spark = table.spark
@@ -33,7 +33,7 @@ def catch_up(
     if choose_store:
         spark.conf.set(STATE_STORE, ROCKSDB)
     try:
-        query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+        query = writer.start(checkpointLocation=table.checkpoint)
     finally:
         if choose_store:
             spark.conf.unset(STATE_STORE)

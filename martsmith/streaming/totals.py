@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from martsmith.functions import standards
 from martsmith.functions.money import to_price
 from martsmith.functions.times import parse_time
-from martsmith.operators.increments import likely_matches
 from martsmith.plans.reports.revenue import sum_by_week
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
+from martsmith.star.mart import Mart
 from martsmith.star.merchants import clean_merchant_details, widen_merchant_ids
-from martsmith.star.sales import first_per_order
 from martsmith.streaming.runner import catch_up, has_batch, upsert_stream
 
 LATE_AFTER = timedelta(hours=48)
@@ -30,17 +30,13 @@ def stream_weekly_billed_revenue(
     """Keep weekly totals of billed prices current as price lines arrive.
 
     Each batch is summed as a batch query, where Spark can split the lines of a huge order, and
-    added to the stored weeks.
+    added to the stored weeks. The orders' times are stored, and derived anew only after a change.
     """
-    feeds, store = Feeds(spark, data_dir), Store(spark, output_dir)
+    mart, store = Mart(spark, data_dir), Store(spark, output_dir)
     table = store["weekly_billed_revenue"]
-    order_times = store["order_times"].replace(
-        first_per_order(feeds["order_data"], "transaction_date")
-        .select("order_id", parse_time(F.col("transaction_date")).alias("order_time"))
-        .dropna()
-    )
+    order_times = cache(partial(mart.keep_current, "order_times", store))
     price = to_price(F.col("price"))
-    lines = feeds.stream("line_item_prices", files_per_batch).select(
+    lines = mart.feeds.stream("line_item_prices", files_per_batch).select(
         "order_id",
         price.alias("product_price"),
         (price * standards.units(F.col("quantity"))).alias("amount"),
@@ -49,8 +45,7 @@ def stream_weekly_billed_revenue(
     def add_to_weeks(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        dated = batch.join(likely_matches(order_times, batch, ["order_id"]), "order_id")
-        weeks = sum_by_week(dated)
+        weeks = sum_by_week(batch.join(order_times(), "order_id"))
         if table.exists():
             sums = [F.sum(name).alias(name) for name in ("line_count", "total_price", "revenue")]
             weeks = weeks.unionByName(table.read()).groupBy("order_year", "order_week").agg(*sums)

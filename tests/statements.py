@@ -24,6 +24,7 @@ _MODULES = (
 )
 
 STATEMENTS = {
+    "weekly_view_publish": reports_sql.WEEKLY_REVENUE_SQL,
     "stream_line_pairing": orders_sql.LINE_ITEMS_PAIRED_SQL,
     "stream_transaction_fact": orders_sql.TRANSACTION_FACT_SQL,
 } | {

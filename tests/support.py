@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martsmith.sinks.paths import StoragePath
-from martsmith.sinks.tables import Table
+from martsmith.sinks.tables import Store, Table
 from martsmith.sources.feeds import FEED_SCHEMAS
 
 ARROW_TYPES = {
@@ -117,19 +117,19 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
-def stored_files(table: Table) -> dict[Path, int]:
-    """The files that make up a stored table, with the time each was written."""
-    files = (file for folder in table.folders() for file in Path(folder).glob("*.parquet"))
-    return {file: file.stat().st_mtime_ns for file in files}
+def stored_files(table: Table | Store) -> dict[Path, int]:
+    """The data files of a stored table, or all below an output folder, and when each was written."""
+    folder = Path(table.folder if isinstance(table, Store) else str(table.path))
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
 @contextmanager
-def crash_at_commit(version: str, committed: bool = False) -> Iterator[None]:
-    """Expect the block to die just before, or just after, it commits ``table/version=N``."""
+def crash_at_commit(table: str, version: int, committed: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, it commits that write to ``table``."""
     create = StoragePath.create_json
 
-    def create_or_crash(path: StoragePath, content: object) -> None:
-        is_fatal = f"/{version}/" in str(path)
+    def create_or_crash(path: StoragePath, content: dict) -> None:
+        is_fatal = content.get("write", "").startswith(f"{table}/{version}-")
         if committed or not is_fatal:
             create(path, content)
         if is_fatal:

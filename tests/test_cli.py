@@ -12,7 +12,8 @@ from martsmith.cli import main
 from martsmith.jobs import JOBS, purpose
 from martsmith.plans.quality.feed_checks import InvalidTimeText
 from martsmith.sources.feeds import Feeds
-from tests.support import assert_rows, settings
+from tests import exports
+from tests.support import assert_rows, settings, stored_files, write_feeds
 
 
 @pytest.fixture
@@ -51,6 +52,20 @@ def test_a_strict_refresh_stops_at_invalid_dates(run, awkward_dir, store):
     assert not store["product_dimension"].exists()
 
 
+def test_a_strict_refresh_stops_at_a_staff_date_only_if_it_is_kept(run, store, tmp_path):
+    def refresh_staff(*dates: str) -> None:
+        page = exports.as_html(["staff_id", "creation_date"], [["S1", text] for text in dates])
+        file = {"feed": "staff_data", "file_format": "html", "body": page}
+        feeds = write_feeds(tmp_path / dates[0], feed_files=[file])
+        run("refresh", "staff_dimension", "--feeds", feeds, "--output", store.folder, "--strict")
+
+    refresh_staff("2020-01-01", "soon")
+    published = stored_files(store["staff_dimension"])
+    with pytest.raises(InvalidTimeText, match="delivered_date_rejects"):
+        refresh_staff("soon", "2020-01-01")
+    assert stored_files(store["staff_dimension"]) == published
+
+
 def test_appended_deliveries_feed_a_stream_whose_table_is_compacted(run, spark, store, tmp_path):
     feeds = tmp_path / "feeds"
 
@@ -63,10 +78,9 @@ def test_appended_deliveries_feed_a_stream_whose_table_is_compacted(run, spark,
 
     deliver("a", "b")
     deliver("b", "c")
-    assert len(run("folders", "--output", store.folder).split()) == 2
+    assert len(stored_files(store["distinct_orders"])) == 2
     run("compact", "distinct_orders", "--output", store.folder)
-    assert len(run("folders", "--output", store.folder).split()) == 1
-    assert len(run("folders", "--output", store.folder, "--superseded").split()) == 2
+    assert len(stored_files(store["distinct_orders"])) == 1
     deliver("a", "d")
 
     landed = Feeds(spark, str(feeds))["order_data"]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,14 @@ CORNER_CASES = {
             [None, None],
             ["z", "1"],
         ],
+        '[{"a": 1.50, "b": [1e3, "2.0 \\" 3,"]}, {"a": -0, "b": 12345678901234567890.12}]': [
+            ["a", "b"],
+            ["1.50", '[1e3,"2.0 \\" 3,"]'],
+            ["-0", "12345678901234567890.12"],
+        ],
+        '{"a": {"0": 0.0001 }}': [["a"], ["0.0001"]],
+        '{"a": {0: 1}}': None,
+        '[{"a": 01.5}]': None,
         '{"a": {}}': [["a"]],
         '{"a": {"first": 1}}': None,
         '{"a": {"0": 1}, "b": null}': None,
@@ -146,6 +155,9 @@ CORNER_CASES = {
         "<table><tr><td>a<table><tr><td>b</td></tr></table></td><td>c</td></tr></table>": [
             ["ab", "c"]
         ],
+        "<table><tr><td>a" * 50 + "</table>" * 49 + "<td>b</table><table><tr><td>c</table>": [
+            ["a" * 50, "b"]
+        ],
         "<table><tr><td>cut off<table><tr><td>a</td></tr></table>": None,
         "<tablet>no table</tablet>": None,
     },
@@ -156,9 +168,15 @@ CORNER_CASES = {
             "<si><r><t>or</t></r><r><t>der</t></r><rPh><t>hint</t></rPh></si>",
         ): [[None, "order"], ["4.50", *[None] * 26, " x "]],
         exports.workbook('<row><c t="s"><v>5</v></c></row>'): None,
+        exports.workbook('<row><c r="ABCD1"><v>1</v></c></row>'): None,
         exports.workbook("<row>"): None,
     },
     "parquet": {
+        exports.as_parquet("a", [[np.datetime64(nanoseconds, "ns")] for nanoseconds in (1, 1000)]): [
+            ["a"],
+            ["1970-01-01 00:00:00.000000001"],
+            ["1970-01-01 00:00:00.000001"],
+        ],
         exports.as_parquet("abc", [[1, datetime(2024, 1, 2), [3]]]): [
             ["a", "b", "c"],
             ["1", "2024-01-02 00:00:00.000000", "[3]"],

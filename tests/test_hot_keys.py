@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators import joins, pieces, running
-from martsmith.operators.duplicates import has_hot_key
+from martsmith.operators.baskets import pair_occurrences
+from martsmith.operators.skew import has_hot_key
+from martsmith.plans.identity.shops import find_near_duplicates
 from martsmith.session import materialize
 from martsmith.star.fact import build_fact
 from martsmith.star.lines import build_lines
@@ -86,7 +88,7 @@ def test_lines_are_cleaned_evenly_with_and_without_a_huge_order(spark, table, is
     )
     schema = "PRODUCT_ID string, PRODUCT_NAME string, PRODUCT_TYPE string, PRODUCT_PRICE int"
     lines = build_lines(halves, halves, frame(spark, schema, [("P", "Saw", "tools", 1)]))
-    assert has_hot_key(halves, "order_id") == is_hot
+    assert has_hot_key([halves], ["order_id"]) == is_hot
     assert lines.count() == halves.count()
     assert largest_share(lines) < 0.1
 
@@ -102,3 +104,17 @@ def test_a_hot_group_is_numbered_by_many_tasks(table, monkeypatch):
     numbered = running.with_occurrence_number(table(["a"], True), "n", ["order_id"], ["a"])
     assert largest_share(numbered) < 0.1
     assert numbered.agg(F.max("n")).first()[0] == ROWS // 3
+
+
+def test_two_hot_products_that_are_bought_together_are_counted_by_many_tasks(spark):
+    basket = F.col("id")
+    codes = F.when(basket % 3 == 0, F.lit([5000, 5001])).otherwise(F.array(basket % 2000, F.lit(4000)))
+    baskets = spark.range(ROWS).select(basket.alias("basket"), codes.alias("codes"))
+    assert largest_share(pair_occurrences(baskets)) < 0.1
+
+
+def test_the_pairs_of_many_namesakes_are_made_by_many_tasks(spark):
+    namesakes = [(f"M{number}", "Corner Shop", "Lima") for number in range(2000)]
+    pairs = find_near_duplicates(frame(spark, "merchant_id string, name string, city string", namesakes))
+    assert pairs.where("merchant_id_a < merchant_id_b").distinct().count() == 1_999_000
+    assert largest_share(pairs.select("distance")) < 0.1

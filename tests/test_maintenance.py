@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from martsmith.plans.maintenance import fact_loads, order_corrections, versions
+from martsmith.plans.maintenance import fact_loads, order_corrections, restatement, versions
 from martsmith.plans.maintenance.maintenance_sql import FACT_INCREMENTAL_LOAD_SQL
 from martsmith.plans.mart.orders import order_dimension
 from martsmith.plans.mart.orders_sql import ORDER_DIMENSION_SQL, TRANSACTION_FACT_SQL
 from martsmith.plans.mart.refresh_sql import MART_TABLES
+from martsmith.session import materialize
 from martsmith.sinks.quarantine import quarantined
-from martsmith.sources.feeds import Feeds
+from martsmith.sources.feeds import FEED_SCHEMAS
+from martsmith.star.mart import Mart
 from tests.awkward import awkward_feeds
 from tests.plain_intake import delivered_orders, time_or_none
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    bag,
     crash_at_commit,
     read_feed,
+    run_sql,
     stored_files,
     write_feeds,
 )
@@ -59,9 +65,11 @@ def test_upsert_merges_once(spark, data_dir, store):
     nameless = [row for row in read_feed(data_dir, "order_data") if row["order_id"] is None]
     assert_rows(store["orders_without_id"].read(), [row.values() for row in nameless])
 
+    written = stored_files(store)
     again = order_corrections.order_upsert(spark, data_dir, store.folder)
+    assert stored_files(store) == written
     assert again.where("merge_action IN ('inserted', 'updated')").isEmpty()
-    assert_rows(store["current_orders"].read(), merged.drop("merge_action"))
+    assert_rows(store["current_orders"].read().drop("order_month"), merged.drop("merge_action"))
 
 
 def test_only_touched_months_are_rewritten(spark, data_dir, store):
@@ -79,8 +87,8 @@ def test_only_touched_months_are_rewritten(spark, data_dir, store):
     assert_rows(report, [(each, was[each], now[each], each in touched) for each in was | now])
     table = store["orders_by_month"]
     assert_rows(table.read(), [(order, *values, month(values)) for order, values in after.items()])
-    original = {file.parent.name for file in stored_files(table) if "version=1" in file.parts}
-    assert original == {f"order_month={each}" for each in now.keys() - touched}
+    replaced = {month.name for month in Path(store.folder).glob("_history/orders_by_month/*/*=*")}
+    assert replaced == {f"order_month={each}" for each in was.keys() & touched}
 
 
 def test_a_month_that_loses_its_last_order_is_empty(spark, tmp_path):
@@ -100,7 +108,7 @@ def test_a_month_that_loses_its_last_order_is_empty(spark, tmp_path):
 
 
 def test_a_load_that_stopped_midway_is_not_doubled(spark, awkward_dir, store):
-    with crash_at_commit("fact_by_month/version=2"):
+    with crash_at_commit("fact_by_month", 2):
         fact_loads.fact_incremental_load(spark, awkward_dir, store.folder)
     assert store["fact_by_month"].notes() == {"load_no": 1, "newest_row": 2**62}
     resumed = fact_loads.fact_incremental_load(spark, awkward_dir, store.folder)
@@ -159,28 +167,75 @@ def test_a_later_run_adds_the_orders_that_came_since(spark, earlier_dir, awkward
 )
 def test_a_later_merge_reads_only_new_files(spark, earlier_dir, tmp_path, store, job, table):
     job(spark, earlier_dir, store.folder)
+    received = stored_files(store["order_changes"])
     later_dir = write_feeds(
         tmp_path / "later",
         order_data=read_feed(earlier_dir, "order_data"),
         feed_files=awkward_feeds()["feed_files"],
     )
     job(spark, later_dir, store.folder)
-    assert store["order_changes"].read().agg(F.min("file_no")).first()[0] == 15
+    added = stored_files(store["order_changes"]).keys() - received.keys()
+    assert spark.read.parquet(*map(str, added)).agg(F.min("file_no")).first()[0] == 15
+    assert any("quarantined" in str(file) and file.exists() for file in received)
     expected = [(order, *values) for order, values in merged_orders(later_dir)[1].items()]
     assert_rows(store[table].read().drop("order_month"), expected)
 
 
 def test_merging_the_same_changes_again_alters_nothing(spark, awkward_dir, store):
-    merged = order_corrections.order_upsert(spark, awkward_dir, store.folder)
-    changes = order_corrections.take_in_changes(Feeds(spark, awkward_dir), store, store["unused"])
+    order_corrections.order_upsert(spark, awkward_dir, store.folder)
+    merged = stored_files(store["current_orders"])
+    changes = order_corrections.pending_changes(store, store["unused"])
     again = order_corrections.merge_orders(store["current_orders"], changes)
-    assert_rows(again.select("merge_action").distinct(), [("kept",), ("unchanged",)])
-    assert_rows(again.drop("merge_action"), merged.drop("merge_action"))
+    assert_rows(again.actions.select("merge_action").distinct(), [("unchanged",)])
+    assert stored_files(store["current_orders"]) == merged
+
+
+def test_new_orders_alone_do_not_rebuild_the_lines(spark, earlier_dir, awkward_dir, store):
+    fact_loads.fact_incremental_load(spark, earlier_dir, store.folder)
+    written = stored_files(store)
+    fact_loads.fact_incremental_load(spark, earlier_dir, store.folder)
+    assert stored_files(store) == written
+
+    joined_lines = stored_files(store["unclaimed_fact"])
+    shutil.copy(f"{awkward_dir}/order_data.parquet", earlier_dir)
+    fact = fact_loads.fact_incremental_load(spark, earlier_dir, store.folder)
+    assert stored_files(store["unclaimed_fact"]) == joined_lines
+    assert_matches_sql(fact.drop("order_month", "load_no"), TRANSACTION_FACT_SQL, awkward_dir)
+
+    Mart(spark, earlier_dir).keep_current("order_times", store)
+    write_feeds(Path(earlier_dir))
+    assert Mart(spark, earlier_dir).keep_current("order_times", store).isEmpty()
+
+
+def test_a_restated_mart_equals_one_built_from_corrected_orders(spark, data_dir, store, tmp_path):
+    feeds = {feed: read_feed(data_dir, feed) for feed in FEED_SCHEMAS}
+    columns = ["order_id", *order_corrections.ORDER_VALUES]
+    changes = {
+        order: dict(zip(columns, [order, user, arrival, time and time.isoformat()]))
+        for *_, order, user, arrival, time in delivered_orders(data_dir)
+        if order is not None
+    }
+    kept = [row for row in feeds["order_data"] if row["order_id"] not in changes]
+    corrected = write_feeds(tmp_path / "feeds", **feeds | {"order_data": [*kept, *changes.values()]})
+
+    expected = []
+    for table in restatement.RESTATED_TABLES:
+        old, new = (bag(run_sql(MART_TABLES[table][1], folder)) for folder in (data_dir, corrected))
+        counts = [Counter(row[0] for row in rows.elements()) for rows in (old - new, new - old, new)]
+        expected += [(table, order, *(n[order] for n in counts)) for order in counts[0] | counts[1]]
+    assert expected
+    assert_rows(restatement.mart_order_restatement(spark, data_dir, store.folder), expected)
+    for table in restatement.RESTATED_TABLES:
+        assert_matches_sql(store[table].read(), MART_TABLES[table][1], corrected)
+
+    written = stored_files(store)
+    assert restatement.mart_order_restatement(spark, data_dir, store.folder).isEmpty()
+    assert stored_files(store) == written
 
 
 def test_changes_are_taken_against_the_stored_version(spark, awkward_dir, tmp_path, store):
     other_dir = write_feeds(tmp_path / "other", **awkward_feeds(seed=1))
-    old = order_dimension(spark, other_dir, store.folder)
+    old = materialize(order_dimension(spark, other_dir, store.folder))
     changes = versions.order_dimension_changes(spark, awkward_dir, store.folder)
     new = store["order_dimension"].read()
     assert_matches_sql(new, ORDER_DIMENSION_SQL, awkward_dir)

@@ -216,3 +216,11 @@ def test_extrapolation_follows_trend_and_season_past_a_bulk_order():
     history = truth[:160].copy()
     history[150] *= 50
     assert forecast.extrapolate(weeks[:160], history, 25) == pytest.approx(truth[160:], rel=0.02)
+
+
+@pytest.mark.parametrize("length", [30, 180])
+@pytest.mark.parametrize("stray_week", [-200, -440, -100_000])
+def test_a_stray_old_date_does_not_move_the_forecast(length, stray_week):
+    weeks, revenue = np.arange(-length, 0), np.random.default_rng(0).normal(1000, 50, length)
+    with_stray = forecast.extrapolate(np.append(weeks, stray_week), np.append(revenue, 900), 25)
+    assert with_stray == pytest.approx(forecast.extrapolate(weeks, revenue, 25), rel=0.05)

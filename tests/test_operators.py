@@ -11,12 +11,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martsmith.operators import increments, joins, pieces, rekeying, running
+from martsmith.operators import joins, pieces, rekeying, running
 from martsmith.operators.baskets import frequent_pairs
 from martsmith.operators.columns import MissingColumns, conform, with_failing_columns
 from martsmith.operators.components import connected_components
 from martsmith.operators.duplicates import keep_first, keep_last
-from martsmith.operators.increments import likely_matches
 from martsmith.operators.merging import apply_row_changes, row_changes, upsert
 from martsmith.operators.ranking import exact_percentile, with_descending_rank
 from martsmith.operators.similarity import nearest_text, one_edit_pairs
@@ -97,9 +96,8 @@ def test_outer_joins_equal_the_built_in_ones(spark):
     assert_rows(
         left.join(padded, ["a", "b"]), left.dropna(subset="b").join(right, ["a", "b"], "left")
     )
-    assert_rows(
-        joins.full_outer_join(left, right, ["a", "b"]), left.join(right, ["a", "b"], "full")
-    )
+    padded_both_ways = joins.full_outer_join(left, right, ["a", "b"], is_skewed=True)
+    assert_rows(padded_both_ways, left.join(right, ["a", "b"], "full"))
 
 
 def test_null_keys_match_only_on_request(spark):
@@ -112,20 +110,10 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(joins.lacking_match(rows, table, ["key"]), [("b",), (None,)])
 
 
-def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
-    history = spark.range(200_000).select(F.col("id").cast("string"))
-    batch = spark.range(0, 400_000, 10).select(F.col("id").cast("string"))
-    kept = {int(row["id"]) for row in dicts(likely_matches(history, batch, ["id"]))}
-    assert kept >= set(range(0, 200_000, 10))
-    assert len(kept) < 20_100
-
-
-def test_an_upsert_is_exact_even_if_the_bloom_filter_is_crowded(spark, monkeypatch):
-    monkeypatch.setattr(increments, "FILTER_WORDS", 4)
+def test_an_upsert_matches_null_keys_and_keys_of_another_width(spark):
     target = frame(spark, "id long, version int", [(n, 1) for n in [None, *range(1000)]])
     changed = [None, *range(0, 1200, 10)]
     changes = frame(spark, "id int, version int", [(n, 2) for n in changed])
-    assert 200 < likely_matches(target, changes, ["id"]).count() < 800
     expected = dict.fromkeys(range(1000), 1) | dict.fromkeys(changed, 2)
     assert_rows(upsert(target, changes, ["id"]), expected.items())
 
@@ -272,6 +260,9 @@ def test_any_script_is_spelled_in_ascii(spark):
     spellings = {
         "Велория": "Veloria",
         "Ελλάδα": "Ellada",
+        "Λουξεμβούργο": "Louxembourgo",
+        "ニッポン": "nippon",
+        "भारत": "bharata",
         "한국": "hangug",
         "中国": "zhongguo",
         "Groß Łódź\nＡ": "Gross Lodz\nA",

@@ -7,8 +7,13 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martsmith.star.mart import RECIPES, Mart
+from martsmith.plans.intake.records import order_records
+from martsmith.star import lines
+from martsmith.star.fact import build_fact
+from martsmith.star.mart import LINES_TABLE, RECIPES, Mart
+from martsmith.star.orders import attach_delays
 from martsmith.star.schemas import FACT_TABLE
 from tests.support import physical_plan, settings
 
@@ -46,3 +51,43 @@ def test_the_fact_reads_only_the_columns_it_uses(mart):
 
 def test_other_feeds_files_are_skipped_by_the_scan(mart):
     assert "EqualTo(feed,campaign_data)" in physical_plan(mart["campaign_dimension"])
+
+
+def test_the_lines_cross_two_shuffles_if_only_the_catalogue_is_small(mart, monkeypatch):
+    def shuffles_above_lines(node) -> list[int]:
+        if node.children().isEmpty():
+            return [0] * ("line_item_products" in node.toString())
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        own = node.nodeName() == "Exchange"
+        return [own + below for child in children for below in shuffles_above_lines(child)]
+
+    catalogue = lines._numbered_catalogue(mart["product_dimension"])
+    monkeypatch.setattr(lines, "_numbered_catalogue", lambda _: F.broadcast(catalogue))
+    fact = build_fact(mart.derive(LINES_TABLE), *mart.open(*RECIPES[FACT_TABLE].inputs[1:]))
+    plan = fact._jdf.queryExecution().executedPlan().initialPlan()
+    assert shuffles_above_lines(plan) == [2]
+
+
+def test_the_lines_are_read_by_three_actions_before_the_real_one(spark, mart):
+    def plans_run() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(20)
+        listed = map(runs.apply, range(runs.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in listed}
+
+    earlier = plans_run()
+    mart.derive(LINES_TABLE)
+    plans = [plan for number, plan in plans_run().items() if number not in earlier]
+    assert [sum(half in plan for plan in plans) for half in lines.LINE_HALVES] == [3, 3]
+
+
+def test_orders_and_delays_meet_in_one_full_outer_join(mart):
+    plan = physical_plan(attach_delays(mart["orders_clean"].drop("row_no"), mart["order_delays"]))
+    assert plan.count("FullOuter") == 1
+    plan = physical_plan(mart["order_dimension"])
+    assert plan.count("order_data.parquet") == plan.count("order_delays.parquet") == 1
+
+
+def test_delivered_files_are_parsed_by_several_tasks(spark, mart):
+    tasks = order_records(mart["feed_files"]).select(F.spark_partition_id()).distinct()
+    assert tasks.count() >= min(2, spark.sparkContext.defaultParallelism)

@@ -10,12 +10,14 @@ import pytest
 from martsmith.operators.columns import MissingColumns
 from martsmith.plans.mart import refresh
 from martsmith.plans.mart.dimensions import product_dimension
+from martsmith.plans.mart.publication import weekly_view_publish
 from martsmith.plans.mart.refresh_sql import MART_TABLES
+from martsmith.plans.reports.reports_sql import WEEKLY_REVENUE_SQL
 from martsmith.sinks.warehouse import LoadMismatch, Warehouse, embedded_warehouse
-from martsmith.star.mart import RECIPES
+from martsmith.star.mart import LINES_TABLE, RECIPES
 from martsmith.star.schemas import FACT_TABLE
 from tests.awkward import awkward_feeds
-from tests.support import assert_matches_sql, assert_rows, frame, stored_files, write_feeds
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql, stored_files, write_feeds
 
 
 def fail_table(monkeypatch, table: str, times: int) -> Counter:
@@ -39,7 +41,7 @@ def test_a_stopped_refresh_resumes_over_an_older_mart(
     fail_table(monkeypatch, FACT_TABLE, times=2)
     with pytest.raises(OSError, match="storage is away"):
         refresh.refresh(store, awkward_dir)
-    half_written = tmp_path / "out" / FACT_TABLE / "version=2"
+    half_written = tmp_path / "out" / "_staging" / FACT_TABLE / "2-stopped"
     half_written.mkdir()
     (half_written / "part-0.parquet").write_bytes(b"PAR1")
     finished = {table: stored_files(store[table]) for table in MART_TABLES if table != FACT_TABLE}
@@ -47,10 +49,9 @@ def test_a_stopped_refresh_resumes_over_an_older_mart(
     with embedded_warehouse(spark) as warehouse:
         refresh.refresh(store, awkward_dir, resume=True, warehouse=warehouse)
         for table, (key, sql) in MART_TABLES.items():
-            assert_matches_sql(store[table].read(), sql, awkward_dir)
-            loaded = warehouse.read(spark, table, key)
-            plain = [name for name, kind in loaded.dtypes if not kind.startswith("timestamp")]
-            assert_rows(loaded.select(plain), store[table].read().select(plain))
+            stored = spark.read.parquet(f"{store.folder}/{table}")
+            assert_matches_sql(stored, sql, awkward_dir)
+            assert_rows(warehouse.read(spark, table, stored.select(key)), stored)
     assert {table: stored_files(store[table]) for table in finished} == finished
 
 
@@ -79,7 +80,26 @@ def test_publishing_twice_equals_publishing_once(spark, awkward_dir):
     with embedded_warehouse(spark) as warehouse:
         product_dimension(spark, awkward_dir, warehouse=warehouse)
         products = product_dimension(spark, awkward_dir, warehouse=warehouse)
-        assert_rows(warehouse.read(spark, "product_dimension", "PRODUCT_ID"), products)
+        loaded = warehouse.read(spark, "product_dimension", products.select("PRODUCT_ID"))
+        assert_rows(loaded, products)
+        assert 1 < loaded.rdd.getNumPartitions() <= warehouse.connections
+
+
+def test_the_weekly_view_is_replaced_and_outlasts_its_job(spark, sample_dir, awkward_dir):
+    with embedded_warehouse(spark) as warehouse:
+        weekly_view_publish(spark, sample_dir, warehouse=warehouse)
+        weekly_view_publish(spark, awkward_dir, warehouse=warehouse)
+        assert_rows(warehouse.read(spark, "weekly_revenue"), run_sql(WEEKLY_REVENUE_SQL, awkward_dir))
+
+
+def test_a_chosen_table_changes_no_other(spark, awkward_dir, store, tmp_path):
+    refresh.refresh(store, awkward_dir, refresh.SALES_TABLES)
+    others = [store[table] for table in ("product_dimension", LINES_TABLE, FACT_TABLE)]
+    before = list(map(stored_files, others))
+    no_catalogue = write_feeds(tmp_path / "feeds", **awkward_feeds() | {"product_list": []})
+    refresh.merchant_staff_refresh(spark, no_catalogue, store.folder, ["order_dimension"])
+    assert list(map(stored_files, others)) == before
+    assert_matches_sql(store["order_dimension"].read(), MART_TABLES["order_dimension"][1], awkward_dir)
 
 
 def test_a_load_with_doubled_rows_is_repeated_and_then_refused(spark, monkeypatch):

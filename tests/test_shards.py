@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -34,9 +35,8 @@ def write_file(path: Path, content: str | bytes) -> str:
 
 
 @pytest.fixture
-def in_splits(spark, monkeypatch):
-    """Make every document too large to be read whole, and every split tiny."""
-    monkeypatch.setattr("martsmith.sources.shards.WHOLE_DOCUMENT_BYTES", 0)
+def in_splits(spark):
+    """Make every split tiny."""
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         yield
 
@@ -82,11 +82,20 @@ def test_a_large_file_keeps_its_order_and_its_line_breaks(spark, tmp_path, end):
         ("html", "<table><tr><td>", "no complete table"),
         ("csv", 'order_id\n"a', "a quote is never"),
         ("csv", 'order_id\n5" nail\n6" nail', "a quote stands inside"),
+        ("csv", 'order_id\n"a' + "\nb" * 600 + '\n"c', "a record of lines is too long"),
+        ("csv", "order_id,user_id\na,x,u1", "a record has more fields"),
+        ("csv", 'order_id,user_id\n"a\nb",x,u1', "a record has more fields"),
+        ("csv", "id,user_id\na,u1", "no column order_id"),
+        ("jsonl", '{"id": "a"}', "no column order_id"),
+        ("json", '[{"id": "a"}]', "no column order_id"),
+        ("json", '[{"order_id": "a"}, {"order_id": "b"}', "not valid JSON"),
+        ("parquet", exports.as_parquet(["id"], [["a"]]), "no column order_id"),
     ],
+    ids=count(),
 )
 def test_an_unreadable_file_stops_the_job(spark, tmp_path, file_format, content, reason):
     # The broken files are made up for the test.
-    shard = Shard(write_file(tmp_path / "cut", content), file_format)
+    shard = Shard(write_file(tmp_path / "cut", content), file_format, max_record_bytes=1000)
     with pytest.raises(Exception, match=f"cut: {reason}"):
         read_shards(spark, [shard], SCHEMA).collect()
 
@@ -99,7 +108,7 @@ def test_an_unreadable_file_stops_the_job(spark, tmp_path, file_format, content,
         ("html", lambda *table: exports.as_html(*table) + exports.as_html(["order_id"], [["no"]])),
     ],
 )
-def test_a_large_document_is_read_in_splits(spark, in_splits, tmp_path, file_format, write):
+def test_a_document_larger_than_a_split_is_whole(spark, in_splits, tmp_path, file_format, write):
     values = ['a", "b": {"c', None, "x\\", '\\",', "},{", ",,,", "</tr></table> é &amp;"]
     rows = [[values[n % 7], n % 3 or None, 'in, "name"'] for n in range(600)]
     shard = Shard(write_file(tmp_path / "export", write([*SCHEMA, "a, b"], rows)), file_format)
@@ -107,7 +116,7 @@ def test_a_large_document_is_read_in_splits(spark, in_splits, tmp_path, file_for
     assert_rows(read, [(n, 1, *row[:2]) for n, row in enumerate(rows)])
 
 
-def test_split_json_keeps_empty_records_and_labels_of_any_column(spark, in_splits, tmp_path):
+def test_json_keeps_empty_records_and_labels_of_any_column(spark, in_splits, tmp_path):
     documents = [
         '[{}, {"order_id": "a"}]',
         "[]",
@@ -120,28 +129,34 @@ def test_split_json_keeps_empty_records_and_labels_of_any_column(spark, in_split
     assert_rows(read, [(n, *row) for n, row in enumerate(rows)])
 
 
-@pytest.mark.parametrize(
-    ("file_format", "content", "reason"),
-    [
-        ("html", "<table><tr><td>a</td></tr><tr><td>b", "no complete table"),
-        (
-            "html",
-            "<table><tr><td>a<tr><td>b</td></tr></table>",
-            "a row holds a table or has no end",
-        ),
-        ("json", '[{"order_id": "a"}, {"order_id": "b"}', "not flat JSON"),
-        ("json", '[{"order_id": "a, b', "not flat JSON"),
-        ("json", '[{"order_id": [1, 2]}]', "not flat JSON"),
-        ("json", '[{"x": 1, "order_id": {"a": 1}, "y": 2}]', "not flat JSON"),
-    ],
-)
-def test_a_split_document_that_is_not_plain_stops_the_job(
-    spark, in_splits, tmp_path, file_format, content, reason
-):
-    # The broken documents are made up for the test.
-    shard = Shard(write_file(tmp_path / "odd", content), file_format)
-    with pytest.raises(Exception, match=f"odd: {reason}"):
-        read_shards(spark, [shard], SCHEMA).collect()
+HEAD, SECOND_TABLE = "<table><tr><th>order_id</th></tr>", "<table><tr><td>other</td></tr></table>"
+TRICKY_DOCUMENTS = {
+    "html": {
+        f"{HEAD}<tr><td>a</td></tr><!-- <tr><td>dead</td></tr> --><tr><td>b</td></tr></table>": "ab",
+        f"{HEAD}<tr><td>c</td></tr><!-- end --></table>{SECOND_TABLE}": "c",
+        f"{HEAD}<tr><td>d</td></tr><tr><td>e</table>{SECOND_TABLE}": "de",
+        f"{HEAD}<TR><TD>f</TD></TR></TABLE>": "f",
+    },
+    "json": {'[{"order_id": "g", "tags": [1, 2]}]': "g"},
+}
+
+
+@pytest.mark.parametrize("file_format", TRICKY_DOCUMENTS)
+@pytest.mark.parametrize("padding", [0, 65 << 20])
+def test_the_size_of_a_document_does_not_decide_its_rows(spark, tmp_path, file_format, padding):
+    documents = TRICKY_DOCUMENTS[file_format]
+    for number, document in enumerate(documents):
+        write_file(tmp_path / str(number), document + " " * padding * (number == 0))
+    read = read_shards(spark, [Shard(str(tmp_path), file_format)], SCHEMA)
+    assert_rows(read.select("order_id"), zip("".join(documents.values())))
+
+
+@pytest.mark.parametrize("value", ["plain", "two\nlines"])
+def test_each_delimited_file_has_its_own_column_order(spark, tmp_path, value):
+    write_file(tmp_path / "a", f'\norder_id,delay_in_days\n"{value}",1\n\nshort\n')
+    write_file(tmp_path / "b", "delay_in_days,order_id\r\n2,b\r\n")
+    read = read_shards_in_order(spark, [Shard(str(tmp_path), "csv")], SCHEMA)
+    assert_rows(read, [(0, 1, value, 1), (1, 1, "short", None), (2, 1, "b", 2)])
 
 
 def test_from_department_files_to_the_mart(spark, sample_dir, store, tmp_path, capsys):

@@ -95,13 +95,18 @@ def test_stream_survives_stops(spark, awkward_dir, store, tmp_path, job, streame
 
     next(arrivals)
     next(arrivals)
-    with crash_at_commit(f"{table}/version=2"):
+    with crash_at_commit(table, 2):
         catch_up()
     next(arrivals)
-    with crash_at_commit(f"{table}/version=4", committed=True):
+    with crash_at_commit(table, 4, committed=True):
         catch_up()
     next(arrivals)
     assert_rows(catch_up(), run_sql(sql, awkward_dir) if sql else delivered_orders(awkward_dir))
+    written = stored_files(store)
+    catch_up()
+    assert stored_files(store) == written
+    for static_side in ("unclaimed_fact", "order_times"):
+        assert not list(Path(store.folder, "_history", static_side).rglob("*.parquet"))
 
 
 def test_a_batch_of_merchants_rewrites_only_its_own_buckets(spark, store, tmp_path):

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from martsmith.sinks.paths import StoragePath
 from martsmith.sinks.runs import RunInProgress, exclusive_run
+from martsmith.sinks.tables import Store
 from tests.support import assert_rows, frame, stored_files
 
 
@@ -30,10 +37,31 @@ def test_a_failed_write_leaves_the_old_table(store, rows):
     assert table.notes() == {"load_no": 1}
 
 
-def test_a_table_can_be_rewritten_from_itself(store, rows):
+def test_a_plain_reader_sees_only_the_current_rows(spark, store, rows):
     old = store["t"].replace(rows(("a", 1)))
     assert_rows(store["t"].replace(old.withColumn("n", F.col("n") + 1)), [("a", 2)])
-    assert_rows(old, [("a", 1)])
+    store["t"].append(rows(("b", 3)))
+    assert_rows(spark.read.parquet(f"{store.folder}/t"), [("a", 2), ("b", 3)])
+    assert_rows(pq.read_table(f"{store.folder}/t"), [("a", 2), ("b", 3)])
+    (replaced,) = Path(store.folder, "_history", "t").glob("2-*/")
+    assert_rows(pq.read_table(replaced), [("a", 1)])
+
+
+@pytest.mark.parametrize("finished_renames", [0, 1, 2])
+def test_the_writer_finishes_a_stopped_replacement(spark, store, rows, finished_renames):
+    def rename_or_crash(source: StoragePath, target: StoragePath) -> None:
+        if next(attempts) == finished_renames:
+            raise OSError("power cut")
+        rename(source, target)
+
+    store["t"].replace(rows(("a", 1)))
+    rename, attempts = StoragePath.rename, count()
+    with patch.object(StoragePath, "rename", rename_or_crash), pytest.raises(OSError):
+        store["t"].replace(rows(("b", 2)), notes={"run": 2})
+    with pytest.raises(OSError, match="not finished"):
+        Store(spark, store.folder, read_only=True)["t"].read()
+    assert_rows(store["t"].read(), [("b", 2)])
+    assert store["t"].notes() == {"run": 2}
 
 
 def test_partitions_keep_their_type_and_can_be_emptied(store, rows):
@@ -41,15 +69,9 @@ def test_partitions_keep_their_type_and_can_be_emptied(store, rows):
     table.replace(rows(("01", 1), ("a:b", 2), ("03", 3)), partition_by="part")
     table.replace_partitions(rows(("03", 30)), "part", ["a:b", "03"])
     assert_rows(table.read(), [("01", 1), ("03", 30)])
-    assert [folder.partition("/t/")[2] for folder in table.superseded()] == [
-        "version=1/part=03",
-        "version=1/part=a%3Ab",
-    ]
-    assert table.replace(rows(), partition_by="part").columns == ["part", "n"]
-    assert [folder.partition("/t/")[2] for folder in table.superseded()] == [
-        "version=1",
-        "version=2",
-    ]
+    assert {file.parent.name for file in stored_files(table)} == {"part=01", "part=03"}
+    emptied = table.replace(rows(), partition_by="part")
+    assert emptied.columns == ["part", "n"] and emptied.isEmpty()
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
@@ -57,7 +79,7 @@ def test_compaction_keeps_rows_and_notes_in_fewer_files(store, rows, partition_b
     table = store["t"]
     for batch in range(3):
         table.append(rows(("a", batch), ("b", None)), partition_by, {"batch": batch})
-    before = table.read()
+    before = table.read().toArrow()
     table.compact()
     assert_rows(table.read(), before)
     assert table.notes() == {"batch": 2}
