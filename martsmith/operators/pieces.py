@@ -98,7 +98,7 @@ class Pieces:
 
 
 def _sampled_cuts(keys: DataFrame, count: int, size: int, rows: int) -> list[str]:
-    """The keys, as JSON, that cut a sample of about ``size`` of the ``rows`` into ``count`` parts."""
+    """The keys, as JSON, that cut a sample of about ``size`` keys into ``count`` parts."""
     if rows == 0 or count == 1:
         return []
     sample = keys.dropna("all").sample(min(1.0, size / rows), seed=0)

@@ -29,10 +29,11 @@ def restate(mart: Mart, store: Store, name: str) -> DataFrame:
     """
     table, recipe = store[name], RECIPES[name]
     changes, stored = pending_changes(store, table), table.read()
-    narrowed = {each: having_match(mart[each], changes.rows, ["order_id"]) for each in recipe.inputs}
+    ids = changes.rows.select("order_id")
+    narrowed = {each: having_match(mart[each], ids, ["order_id"]) for each in recipe.inputs}
     inputs = (narrowed | {"orders_clean": changes.rows}).values()
     after = materialize(conform(recipe.build(*inputs), MART_SCHEMAS[name]))
-    corrected = changes.rows.select(F.col("order_id").alias("ORDER_ID"))
+    corrected = ids.toDF("ORDER_ID")
     before = having_match(stored, corrected, ["ORDER_ID"])
 
     gain = F.col("after") - F.col("before")

@@ -18,7 +18,7 @@ def compare_marts(store: Store, other: Store) -> DataFrame:
     Text counts by its length and times not at all. ``differing_rows`` are the rows of the column's
     table, repeats included, that only one of the two marts has.
     """
-    return stack(_compare(table, store[table].read(), other[table].read()) for table in MART_SCHEMAS)
+    return stack(_compare(name, store[name].read(), other[name].read()) for name in MART_SCHEMAS)
 
 
 def _compare(table: str, rows: DataFrame, other_rows: DataFrame) -> DataFrame:

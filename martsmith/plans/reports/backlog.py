@@ -24,12 +24,13 @@ def build_backlog(orders: DataFrame, delays: DataFrame) -> DataFrame:
     placed = F.unix_date(F.col("transaction_date").cast("date")).cast("long")
     due = placed + F.regexp_extract("estimated_arrival", "[0-9]+", 0).try_cast("int")
     delivered = due + F.greatest("delay_days", F.lit(0))
+    counts = [F.count_if(F.col("milestone") == n).alias(name) for n, name in enumerate(MILESTONES)]
     days = materialize(
         orders.join(longest_delays(delays), "order_id", "left")
         .where(delivered <= F.unix_date(F.lit(date.max)))
         .select(F.posexplode(F.array(placed, due, delivered)).alias("milestone", "day"))
         .groupBy("day", F.lit(0).alias("series"))
-        .agg(*(F.count_if(F.col("milestone") == n).alias(name) for n, name in enumerate(MILESTONES)))
+        .agg(*counts)
     )
     for name, entering in (("open_orders", "placed_orders"), ("overdue_orders", "due_orders")):
         change = F.col(entering) - F.col("delivered_orders")

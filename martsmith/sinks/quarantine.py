@@ -25,7 +25,7 @@ def with_outcome(rows: DataFrame) -> DataFrame:
 def store_with_quarantine(
     rows: DataFrame, table: Table, notes: Mapping | None = None, append: bool = False
 ) -> DataFrame:
-    """Store ``rows`` in one folder per outcome, log how many were rejected, and return the table."""
+    """Store ``rows`` in one folder per outcome, log the number of rejects, and return the table."""
     tally = Observation()
     counted = with_outcome(rows).observe(tally, F.count("reason").alias("rejects"))
     (table.append if append else table.replace)(counted, OUTCOME, notes)

@@ -87,7 +87,7 @@ class Warehouse:
         return self.url.startswith("jdbc:derby")
 
     def _with_exact_decimals(self, df: DataFrame) -> DataFrame:
-        """Spark would fit a wide decimal into Derby by dropping its cents, not its unused digits."""
+        """Spark would fit a wide decimal into Derby by dropping its cents, not unused digits."""
         narrowed = {
             column.name: df[column.name].cast(DecimalType(DERBY_DIGITS, kind.scale))
             for column in df.schema
@@ -120,7 +120,8 @@ class Warehouse:
         """A connection made as Spark makes its own, so that the same options apply."""
         options = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
         properties = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
-        connect = self._dialect(spark).createConnectionFactory(options(self.url, "none", properties))
+        target = options(self.url, "none", properties)
+        connect = self._dialect(spark).createConnectionFactory(target)
         return connect.apply(-1)
 
 

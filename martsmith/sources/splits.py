@@ -81,7 +81,8 @@ def _join_quoted(lines: DataFrame, separator: str, max_record_bytes: int) -> Dat
     if broken := records.agg(fault.alias("fault")).dropna(subset="fault").first():
         raise ValueError(f"{broken['_file']}: {broken['fault']}")
 
-    joined = records.agg(F.sort_array(F.collect_list(F.struct(*ORDER, line))).alias("parts")).select(
+    parts = F.sort_array(F.collect_list(F.struct(*ORDER, line)))
+    joined = records.agg(parts.alias("parts")).select(
         "_file",
         *(F.col("parts")[0][column].alias(column) for column in ORDER),
         F.array_join("parts.value", "\n").alias("value"),

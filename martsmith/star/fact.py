@@ -26,7 +26,8 @@ def build_fact(
 ) -> DataFrame:
     """The whole fact. Order-level tables meet first, so the many lines take part in one join."""
     buyers = orders.select("order_id", "user_id")
-    return _fact_columns(_with_order_keys(lines, [bridge.select(*ASSIGNMENT), buyers], campaign_use))
+    assignments = bridge.select(*ASSIGNMENT)
+    return _fact_columns(_with_order_keys(lines, [assignments, buyers], campaign_use))
 
 
 def build_unclaimed_fact(lines: DataFrame, bridge: DataFrame, campaign_use: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def physical_plan(df: DataFrame) -> str:
 
 
 def stored_files(table: Table | Store) -> dict[Path, int]:
-    """The data files of a stored table, or all below an output folder, and when each was written."""
+    """The data files of a table, or all below an output folder, and when each was written."""
     folder = Path(table.folder if isinstance(table, Store) else str(table.path))
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 

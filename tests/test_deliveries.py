@@ -172,7 +172,7 @@ CORNER_CASES = {
         exports.workbook("<row>"): None,
     },
     "parquet": {
-        exports.as_parquet("a", [[np.datetime64(nanoseconds, "ns")] for nanoseconds in (1, 1000)]): [
+        exports.as_parquet("a", [[np.datetime64(time, "ns")] for time in (1, 1000)]): [
             ["a"],
             ["1970-01-01 00:00:00.000000001"],
             ["1970-01-01 00:00:00.000001"],

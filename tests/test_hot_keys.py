@@ -108,13 +108,15 @@ def test_a_hot_group_is_numbered_by_many_tasks(table, monkeypatch):
 
 def test_two_hot_products_that_are_bought_together_are_counted_by_many_tasks(spark):
     basket = F.col("id")
-    codes = F.when(basket % 3 == 0, F.lit([5000, 5001])).otherwise(F.array(basket % 2000, F.lit(4000)))
+    ordinary = F.array(basket % 2000, F.lit(4000))
+    codes = F.when(basket % 3 == 0, F.lit([5000, 5001])).otherwise(ordinary)
     baskets = spark.range(ROWS).select(basket.alias("basket"), codes.alias("codes"))
     assert largest_share(pair_occurrences(baskets)) < 0.1
 
 
 def test_the_pairs_of_many_namesakes_are_made_by_many_tasks(spark):
     namesakes = [(f"M{number}", "Corner Shop", "Lima") for number in range(2000)]
-    pairs = find_near_duplicates(frame(spark, "merchant_id string, name string, city string", namesakes))
+    schema = "merchant_id string, name string, city string"
+    pairs = find_near_duplicates(frame(spark, schema, namesakes))
     assert pairs.where("merchant_id_a < merchant_id_b").distinct().count() == 1_999_000
     assert largest_share(pairs.select("distance")) < 0.1

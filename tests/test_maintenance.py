@@ -216,12 +216,14 @@ def test_a_restated_mart_equals_one_built_from_corrected_orders(spark, data_dir,
         if order is not None
     }
     kept = [row for row in feeds["order_data"] if row["order_id"] not in changes]
-    corrected = write_feeds(tmp_path / "feeds", **feeds | {"order_data": [*kept, *changes.values()]})
+    feeds["order_data"] = [*kept, *changes.values()]
+    corrected = write_feeds(tmp_path / "feeds", **feeds)
 
     expected = []
     for table in restatement.RESTATED_TABLES:
         old, new = (bag(run_sql(MART_TABLES[table][1], folder)) for folder in (data_dir, corrected))
-        counts = [Counter(row[0] for row in rows.elements()) for rows in (old - new, new - old, new)]
+        measured = old - new, new - old, new
+        counts = [Counter(row[0] for row in rows.elements()) for rows in measured]
         expected += [(table, order, *(n[order] for n in counts)) for order in counts[0] | counts[1]]
     assert expected
     assert_rows(restatement.mart_order_restatement(spark, data_dir, store.folder), expected)

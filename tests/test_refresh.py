@@ -89,7 +89,8 @@ def test_the_weekly_view_is_replaced_and_outlasts_its_job(spark, sample_dir, awk
     with embedded_warehouse(spark) as warehouse:
         weekly_view_publish(spark, sample_dir, warehouse=warehouse)
         weekly_view_publish(spark, awkward_dir, warehouse=warehouse)
-        assert_rows(warehouse.read(spark, "weekly_revenue"), run_sql(WEEKLY_REVENUE_SQL, awkward_dir))
+        expected = run_sql(WEEKLY_REVENUE_SQL, awkward_dir)
+        assert_rows(warehouse.read(spark, "weekly_revenue"), expected)
 
 
 def test_a_chosen_table_changes_no_other(spark, awkward_dir, store, tmp_path):
@@ -99,7 +100,8 @@ def test_a_chosen_table_changes_no_other(spark, awkward_dir, store, tmp_path):
     no_catalogue = write_feeds(tmp_path / "feeds", **awkward_feeds() | {"product_list": []})
     refresh.merchant_staff_refresh(spark, no_catalogue, store.folder, ["order_dimension"])
     assert list(map(stored_files, others)) == before
-    assert_matches_sql(store["order_dimension"].read(), MART_TABLES["order_dimension"][1], awkward_dir)
+    _, sql = MART_TABLES["order_dimension"]
+    assert_matches_sql(store["order_dimension"].read(), sql, awkward_dir)
 
 
 def test_a_load_with_doubled_rows_is_repeated_and_then_refused(spark, monkeypatch):

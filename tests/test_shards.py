@@ -132,7 +132,7 @@ def test_json_keeps_empty_records_and_labels_of_any_column(spark, in_splits, tmp
 HEAD, SECOND_TABLE = "<table><tr><th>order_id</th></tr>", "<table><tr><td>other</td></tr></table>"
 TRICKY_DOCUMENTS = {
     "html": {
-        f"{HEAD}<tr><td>a</td></tr><!-- <tr><td>dead</td></tr> --><tr><td>b</td></tr></table>": "ab",
+        f"{HEAD}<tr><td>a</td></tr><!-- <tr><td>dead</td></tr> --><tr><td>b</tr></table>": "ab",
         f"{HEAD}<tr><td>c</td></tr><!-- end --></table>{SECOND_TABLE}": "c",
         f"{HEAD}<tr><td>d</td></tr><tr><td>e</table>{SECOND_TABLE}": "de",
         f"{HEAD}<TR><TD>f</TD></TR></TABLE>": "f",
