@@ -15,7 +15,7 @@ CHUNK_BYTES = 2 << 20
 
 
 def chunks(values: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
-    """Consecutive slices whose ``sizes`` sum to at most ``limit`` plus that of their first value."""
+    """Consecutive slices whose ``sizes``, but for the first, sum to at most ``limit``."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1) // limit, prepend=-1))
     for start, end in pairwise([*cuts, len(values)]):
         yield values[start:end]

@@ -44,7 +44,7 @@ def hashed(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 class Bits(NamedTuple):
-    """Each bit of some events: its value, the bits of its byte so far, and its predictors' slots."""
+    """Each bit of some events: its value, the bits of its byte so far, and its table slots."""
 
     values: np.ndarray
     partial: np.ndarray

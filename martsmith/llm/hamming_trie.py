@@ -30,7 +30,9 @@ LEVELS_PER_JOIN = 4
 PAIRS_PER_STEP = 1 << 15
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, node_size: int = 1 << 16) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, node_size: int = 1 << 16
+) -> DataFrame:
     """Edges ``(a, b)`` that connect the same fingerprints as all links within ``max_distance`` do.
 
     ``fingerprints`` is stored data with distinct, non-null longs in ``fingerprint``. A task gets

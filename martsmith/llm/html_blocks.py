@@ -24,9 +24,9 @@ _SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright foot footer masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright foot footer masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "share side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A name such as has-sidebar tells what lies beside the content, not what the element is.

@@ -68,10 +68,11 @@ def pack_documents(
     shards = max(1, math.ceil((total or 0) / shard_pieces))
 
     starts = F.sequence(F.lit(0), last_token, F.lit(rules.capacity))
+    tokens_left = F.col("size") - F.col("piece_start")
     pieces = (
         explode_copies(distinct, most_copies or 0)
         .withColumn("piece_start", F.explode(starts))
-        .withColumn("n_tokens", F.least(F.col("size") - F.col("piece_start"), F.lit(rules.capacity)))
+        .withColumn("n_tokens", F.least(tokens_left, F.lit(rules.capacity)))
         .withColumn("shard", F.pmod(F.xxhash64(*identity, "copy", "piece_start"), shards))
     )
 

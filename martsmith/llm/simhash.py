@@ -43,7 +43,7 @@ def shingle_hashes(text: Column, shingle_words: int) -> Column:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Each row's ``key``, and as ``fingerprint`` the bits set in over half its ``shingle_hashes``."""
+    """Each row's ``key`` and ``fingerprint``: the bits set in over half its ``shingle_hashes``."""
 
     @F.arrow_udf("long")
     def majority(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,7 +82,8 @@ def drop_near_duplicates(
     chosen = groups.agg(F.min_by("key", rank).alias("key")).select("key")
     row = F.struct("*")
     rows = docs.select(row_key(), row, F.xxhash64(F.to_json(row.dropFields("text"))))
-    distinct = rows.toDF("key", "row", "tie").groupBy("key").agg(F.min_by("row", "tie").alias("row"))
+    copies = rows.toDF("key", "row", "tie").groupBy("key")
+    distinct = copies.agg(F.min_by("row", "tie").alias("row"))
     return distinct.join(chosen, "key", "left_semi").select("row.*")
 
 

@@ -62,7 +62,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_manifest(stored: DataFrame) -> DataFrame:
-    """Each stored row's ``doc_id``, ``start`` in the stream of all ids, ``n_tokens``, ``ids_crc32``.
+    """Each row's ``doc_id``, ``start`` in the stream of all ids, ``n_tokens`` and ``ids_crc32``.
 
     The checksum is over the ids as little-endian 32-bit integers. Rows that share a ``doc_id``
     take their places in the stream by size and then by checksum.

@@ -171,7 +171,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
         .select("toxic", "text", F.xxhash64("text", "toxic").alias("rank"))
     )
     room, fitting = [training.bytes_per_label] * 2, []
-    for rank, label, size in sorted(texts.select("rank", "toxic", F.octet_length("text")).collect()):
+    sizes = texts.select("rank", "toxic", F.octet_length("text")).collect()
+    for rank, label, size in sorted(sizes):
         if size <= room[label]:
             room[label] -= size
             fitting.append(rank)

@@ -35,7 +35,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of some texts, as ``uses`` of the ``distinct`` ones between the texts' ``bounds``."""
+    """The words of some texts, as ``uses`` of the ``distinct`` ones between their ``bounds``."""
 
     distinct: np.ndarray
     uses: np.ndarray
@@ -114,7 +114,7 @@ class WordInputs:
         return ratios
 
     def encode(self, words: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-        """A row of ``INPUT_WIDTH`` for each word. Its characters' embedding is a mean of trigrams."""
+        """A row of ``INPUT_WIDTH`` for each word. Its characters give a mean over trigrams."""
         buckets, owners, shares = self._trigrams(words)
         spelled = [
             np.bincount(owners, values[buckets] * shares, len(words))

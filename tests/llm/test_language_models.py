@@ -54,7 +54,8 @@ def model(spark):
 def test_events_equal_plain_python():
     texts = [text or "" for text in ODD_TEXTS]
     events, bounds = byte_events(pa.array(["cut off", *texts])[1:])
-    assert [part.tolist() for part in np.split(events, bounds[1:-1])] == list(map(plain_events, texts))
+    by_text = [part.tolist() for part in np.split(events, bounds[1:-1])]
+    assert by_text == list(map(plain_events, texts))
 
 
 def test_every_training_bit_is_counted_by_every_predictor(model):

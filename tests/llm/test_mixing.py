@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from tests.support import assert_rows, dicts, frame
 @pytest.fixture(scope="module")
 def skewed(spark):
     number = F.col("id")
-    source = F.when(number % 10 == 0, "books").when(number % 10 == 1, "spam").when(number % 10 > 2, "web")
+    source = F.lit(["books", "spam", None, *["web"] * 7])[(number % 10).cast("int")]
     text = F.when(source == "books", "x" * 29).otherwise("x" * 9)
-    return spark.range(30_000).select(number.alias("doc_id"), text.alias("text"), source.alias("source"))
+    return spark.range(30_000).select(number, text, source).toDF("doc_id", "text", "source")
 
 
 def test_the_quantile_inverts_the_distribution(spark):
@@ -28,7 +28,7 @@ def test_the_quantile_inverts_the_distribution(spark):
         masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, reached in enumerate(accumulate(masses)) if reached >= probability)
 
-    cases = [(p, mean) for p in (1e-9, 0.1, 0.5, 0.9, 1 - 1e-7) for mean in (1e-6, 0.5, 3.0, 2000.0)]
+    cases = list(product((1e-9, 0.1, 0.5, 0.9, 1 - 1e-7), (1e-6, 0.5, 3.0, 2000.0)))
     drawn = frame(spark, "p double, mean double", [*cases, (0.99, 0.0)]).withColumn(
         "count", poisson_quantile(F.col("p"), F.col("mean"))
     )
@@ -62,7 +62,8 @@ def test_one_row_with_very_many_copies_is_shared_by_all_tasks(spark):
 def test_odd_rows_are_mixed_with_their_columns(odd_docs, no_docs):
     mixed = mix_sources(odd_docs, tempered_weights(1), epochs=20)
     assert sorted(mixed.columns) == sorted(odd_docs.columns)
-    assert_rows(mixed.select(*no_docs.columns, "rate").distinct(), {(*row, "extra") for row in odd_rows()})
+    expected = {(*row, "extra") for row in odd_rows()}
+    assert_rows(mixed.select(*no_docs.columns, "rate").distinct(), expected)
     assert mix_sources(odd_docs, fixed_weights({})).isEmpty()
     assert mix_sources(no_docs, tempered_weights(0.5)).isEmpty()
     with pytest.raises(ValueError, match="negative"):

@@ -35,7 +35,7 @@ def test_odd_rows_equal_plain_python(odd_docs, no_docs):
     text = F.translate("text", "\v\f", "  ")
     found = odd_docs.select("doc_id", to_hex(fingerprint(text)))
     spaced = str.maketrans("\v\f", "  ")
-    expected = [(row[0], plain_fingerprint(row[1] and row[1].translate(spaced))) for row in odd_rows()]
+    expected = [(row[0], plain_fingerprint((row[1] or "").translate(spaced))) for row in odd_rows()]
     assert_rows(found, expected)
     assert "Python" not in physical_plan(found)
     assert no_docs.select(fingerprint(text)).isEmpty()

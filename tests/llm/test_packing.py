@@ -16,6 +16,7 @@ from tests.llm.corpora import odd_rows
 from tests.support import assert_rows, dicts, frame
 
 RULES = BinRules(capacity=20, max_sources=2, apart=(("a", "b"), ("c", "c")))
+SOURCES = st.sampled_from([*"abcd", None])
 
 
 def is_allowed(pieces: list[tuple], rules: BinRules) -> bool:
@@ -30,12 +31,7 @@ def is_allowed(pieces: list[tuple], rules: BinRules) -> bool:
 
 
 @search_settings(database=None, deadline=None)
-@given(
-    st.lists(
-        st.tuples(st.integers(0, 20), st.sampled_from([*"abcd", None]), st.none() | st.integers(0, 5)),
-        min_size=1,
-    )
-)
+@given(st.lists(st.tuples(st.integers(0, 20), SOURCES, st.none() | st.integers(0, 5)), min_size=1))
 def test_each_piece_gets_the_tightest_bin_that_may_take_it(pieces):
     bins, expected = [], []
     for piece in pieces:
@@ -50,7 +46,8 @@ def test_each_piece_gets_the_tightest_bin_that_may_take_it(pieces):
 def test_a_plan_holds_every_token_once_in_full_and_lawful_bins(spark):
     random, rules = Random(0), BinRules(capacity=256, max_sources=3)
     rows = [
-        (n, random.choice("aaabcdef"), n // 2, int(random.lognormvariate(4.5, 1))) for n in range(6000)
+        (n, random.choice("aaabcdef"), n // 2, int(random.lognormvariate(4.5, 1)))
+        for n in range(6000)
     ]
     rows += [(-1, "a", -1, 7)] * 1500
     docs = frame(spark, "doc_id long, source string, twin long, tokens int", rows)

@@ -18,7 +18,8 @@ KEY = "AKIA" + "MADEUP0" * 2
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
     texts = [f"{prose(n, 30)}{' grubwit snarfnose' * (n in TOXIC)}" for n in range(200)]
-    texts += [texts[1].encode().upper().decode(), prose(900, 3000), f"{prose(900, 3000)} ka", f"{prose(901, 9)} {KEY}"]
+    long = prose(900, 3000)
+    texts += [texts[1].encode().upper().decode(), long, f"{long} ka", f"{prose(901, 9)} {KEY}"]
     labels = [(n, 1, int(n in TOXIC)) for n in range(200)]
     return write_corpus(tmp_path_factory.mktemp("corpus"), documents(spark, texts), labels)
 

@@ -1,4 +1,4 @@
-"""Text statistics against plain Python, and decision lists against known rules and unseen labels."""
+"""Text statistics against plain Python, and learned rules against known ones and unseen labels."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def test_planted_rules_are_found_through_noise(spark):
     points = [(random.random(), random.random(), random.uniform(-1, 1)) for _ in range(3000)]
     rows = [(*p, is_bad(*p) != (n % 97 == 0), n % 3 == 0) for n, p in enumerate(points)]
     rows.append((None, float("nan"), float("inf"), False, False))
-    examples = frame(spark, "x double, y double, z double, positive boolean, for_pruning boolean", rows)
+    schema = "x double, y double, z double, positive boolean, for_pruning boolean"
+    examples = frame(spark, schema, rows)
     rules = learn_decision_list(materialize(examples.coalesce(1)), ["x", "y", "z"])
     verdicts = examples.dropna().select("x", "y", "z", rules.first_match().isNotNull()).collect()
     assert sum(verdict == is_bad(x, y, z) for x, y, z, verdict in verdicts) > 0.98 * len(points)

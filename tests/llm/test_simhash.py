@@ -73,7 +73,8 @@ def test_the_trie_finds_exactly_the_close_pairs(monkeypatch, distance):
 def test_crowded_nodes_are_split_without_losing_a_link(spark):
     values = clustered_values(9)
     signed = values.view(np.int64).tolist()
-    edges = hamming_trie.hamming_links(frame(spark, "fingerprint long", zip(signed)), 2, node_size=36)
+    fingerprints = frame(spark, "fingerprint long", zip(signed))
+    edges = hamming_trie.hamming_links(fingerprints, 2, node_size=36)
     links = [(signed.index(a), signed.index(b)) for a, b in edges.collect()]
     assert leaders(len(values), links) == leaders(len(values), plain_links(values, 2))
 

@@ -36,7 +36,8 @@ def test_gradients_equal_finite_differences():
     weights, lengths = new_network(3, 4, random), np.array([6, 2, 1])
     inputs, errors = np.float32(random.normal(size=(6, 3, 3))), np.float32([1, -2, 0.5])
     slopes, at_inputs = Pass(weights, inputs, lengths, learn=True).gradients(errors)
-    for values, slope in [*((weights[name], slopes[name]) for name in weights), (inputs, at_inputs)]:
+    checked = [(inputs, at_inputs), *((weights[name], slopes[name]) for name in weights)]
+    for values, slope in checked:
         for place in np.ndindex(values.shape):
             losses = []
             for change in (0.01, -0.02, 0.01):
