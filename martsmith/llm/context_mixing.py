@@ -30,6 +30,7 @@ EVENTS_PER_LOOKUP = 2048
 CELLS_PER_BLOCK = 1 << 16
 # A scoring task remembers the cost of the last event in each of two to the this many places.
 MEMO_BITS = 21
+SCORED_CHUNK_BYTES = 1 << 19
 
 
 class ContextModel(NamedTuple):
@@ -63,7 +64,8 @@ class ContextModel(NamedTuple):
                 names = ["bits", "n_bytes", "bits_per_byte"]
                 yield pa.StructArray.from_arrays([bits, sizes, bits / sizes], names)
 
-        return map_texts(text, measured, "bits double, n_bytes long, bits_per_byte double")
+        fields = "bits double, n_bytes long, bits_per_byte double"
+        return map_texts(text, measured, fields, SCORED_CHUNK_BYTES)
 
     def _costs(self, events: np.ndarray) -> np.ndarray:
         costs = np.empty(len(events), np.float32)
@@ -86,7 +88,7 @@ def train_context_model(docs: DataFrame, predictors: Predictors = PREDICTORS) ->
 
 
 def _event_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in text_chunks((batch["text"] for batch in batches), 4 << 20):
+    for texts in text_chunks(batch["text"] for batch in batches):
         events, _ = byte_events(texts)
         yield pa.record_batch(list(np.unique(events, return_counts=True)), ["event", "uses"])
 

@@ -21,7 +21,7 @@ from martsmith.session import materialize
 # At most this many words, of at most this many bytes, are broadcast. All others are joined.
 COMMON_WORDS, COMMON_BYTES = 1 << 19, 48
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 
 
 class UnigramModel(NamedTuple):
