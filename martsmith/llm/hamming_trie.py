@@ -15,7 +15,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import stack
@@ -79,7 +79,7 @@ def _child_pairs(parents: DataFrame, nodes: DataFrame, max_distance: int) -> Dat
     """The pairs ``(a, b)`` below ``parents`` that keep the budget, with the larger node's size."""
 
     def children(side: str) -> DataFrame:
-        parent: Column = F.shiftrightunsigned("node", LEVELS_PER_JOIN)
+        parent = F.shiftrightunsigned("node", LEVELS_PER_JOIN)
         return nodes.select(parent, "node", "count").toDF(side, f"child_{side}", f"size_{side}")
 
     a, b = F.col("child_a"), F.col("child_b")

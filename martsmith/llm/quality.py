@@ -20,7 +20,8 @@ RATIOS = {
     "words_per_line": ("n_words", "n_lines"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
@@ -32,9 +33,9 @@ _POSITION_MASK = (1 << 31) - 1
 def text_statistics(docs: DataFrame) -> DataFrame:
     """For each row its ``doc_id``, the following counts, and the ``RATIOS`` of them.
 
-    ``n_words``, and ``word_chars``, their code points; ``n_symbols``, ``n_capitals`` and
-    ``n_non_letters`` among those; ``n_lines`` with a word, and ``n_dup_lines``, those equal to an
-    earlier one; ``n_repeat_words``, the words in three-word windows that occur more than once.
+    ``n_words``, and ``word_chars``, their code points; ``n_symbols``, ``n_capitals``, ``n_digits``
+    and ``n_punctuation`` among those; ``n_lines`` with a word, and ``n_dup_lines``, those equal to
+    an earlier one; ``n_repeat_words``, the words in three-word windows that occur more than once.
 
     A null or empty text has 0 throughout. Repeated rows and null ids pass through, and other
     columns are ignored. Nothing is shuffled, and the work on a text of n words is n log n.
@@ -52,7 +53,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.size(F.array_distinct(F.flatten(covered))),
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s]")),
+        "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+        "n_punctuation": F.regexp_count(text, F.lit(r"[\p{P}\p{S}]")),
     }
     counted = rows.select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()))
     return counted.withColumns(

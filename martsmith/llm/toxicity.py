@@ -12,13 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.batches import bounds_of, map_texts
 from martsmith.llm.recurrent import Adam, Pass, Weights, new_network, sigmoid
 from martsmith.llm.simhash import shingle_hashes
-from martsmith.llm.word_inputs import INPUT_WIDTH, WordInputs, split_words
+from martsmith.llm.word_inputs import INPUT_WIDTH, WordInputs, count_inputs, split_words
 from martsmith.operators.joins import having_match
 from martsmith.session import materialize
 
@@ -111,8 +111,8 @@ def train_toxicity(
     words = split_words(sample["text"].combine_chunks().cast(pa.string()))
     toxic = sample["toxic"].to_numpy()
     random = np.random.default_rng(training.seed)
-    model = ToxicityModel(new_network(INPUT_WIDTH, UNITS, random), WordInputs(words, toxic))
-    ratios = vars(model.inputs).pop("training_ratios")
+    inputs, ratios = count_inputs(words, toxic)
+    model = ToxicityModel(new_network(INPUT_WIDTH, UNITS, random), inputs)
     pools = [np.flatnonzero((toxic == label) & (np.diff(words.bounds) > 0)) for label in (0, 1)]
     if not all(map(len, pools)):
         model.network["bias"][:] = -np.inf
@@ -176,9 +176,5 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
         if size <= room[label]:
             room[label] -= size
             fitting.append(rank)
-    ranks = _long_table(docs.sparkSession, "rank", fitting)
+    ranks = docs.sparkSession.createDataFrame(pa.table({"rank": pa.array(fitting, pa.int64())}))
     return texts.join(F.broadcast(ranks), "rank", "left_semi").toArrow().sort_by("rank")
-
-
-def _long_table(spark: SparkSession, name: str, values: list[int]) -> DataFrame:
-    return spark.createDataFrame(pa.table({name: pa.array(values, pa.int64())}))

@@ -77,33 +77,13 @@ class _Spelling:
 class WordInputs:
     """Turns words into the network's inputs. Its tables are bounded by the training sample."""
 
-    def __init__(self, words: Words, toxic: np.ndarray):
-        """Count in how many clean and ``toxic`` training texts each word occurs."""
-        kinds = max(len(words.distinct), 1)
-        owners = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-        text_nos, word_nos = np.divmod(pd.unique(owners * kinds + words.uses), kinds)
-        counts = np.stack(
-            [np.bincount(word_nos[toxic[text_nos] == label], None, kinds) for label in (0, 1)]
-        )[:, : len(words.distinct)]
-        self._toxic_share = (counts[1].sum() + 1) / (counts.sum() + 2)
-
-        commonest = np.argsort(-counts.sum(axis=0), kind="stable")[:EMBEDDED_WORDS]
-        self._embedded = pd.Index(words.distinct[commonest])
-        self._word_vectors = np.zeros((len(commonest) + 1, EMBEDDING_WIDTH), np.float32)
+    def __init__(self, embedded: np.ndarray, word_ratios: pd.Series, gram_ratios: list[pd.Series]):
+        self._embedded = pd.Index(embedded)
+        self._word_ratios, self._gram_ratios = word_ratios, gram_ratios
+        # The last row stands for all other words.
+        self._word_vectors = np.zeros((len(embedded) + 1, EMBEDDING_WIDTH), np.float32)
         self._trigram_vectors = np.zeros((1 << TRIGRAM_BITS, EMBEDDING_WIDTH), np.float32)
 
-        # A training text must not see its own label in the ratios, so its counts are left out.
-        self.training_ratios = np.zeros((2, len(words.distinct), 2), np.float32)
-        self.training_ratios[:, :, 0] = self._left_out_ratios(counts)
-        self._word_ratios = self._ratio_table(words.distinct, counts)
-        self._gram_ratios = []
-        for hashes, owners in _Spelling(words.distinct).grams():
-            gram_nos, grams = pd.factorize(hashes)
-            gram_counts = np.stack([np.bincount(gram_nos, own[owners]) for own in counts])
-            self._gram_ratios.append(self._ratio_table(grams, gram_counts))
-            for label, ratios in enumerate(self._left_out_ratios(gram_counts)):
-                np.maximum.at(self.training_ratios[label, :, 1], owners, ratios[gram_nos])
-
     def ratios(self, words: np.ndarray) -> np.ndarray:
         """For each word its own ratio, and the highest among its character n-grams."""
         ratios = np.zeros((len(words), 2), np.float32)
@@ -137,14 +117,36 @@ class WordInputs:
         buckets = (hashes >> (64 - TRIGRAM_BITS)).view(np.int64)
         return buckets, owners, (1 / spelling.lengths).astype(np.float32)[owners]
 
-    def _ratio(self, counts: np.ndarray) -> np.ndarray:
-        clean = np.log1p(counts[0] / (PRIOR_DOCUMENTS * (1 - self._toxic_share)))
-        toxic = np.log1p(counts[1] / (PRIOR_DOCUMENTS * self._toxic_share))
-        return np.maximum(toxic - clean - RATIO_FLOOR, 0).astype(np.float32)
-
-    def _left_out_ratios(self, counts: np.ndarray) -> list[np.ndarray]:
-        return [self._ratio(np.maximum(counts - own[:, None], 0)) for own in np.eye(2)]
 
-    def _ratio_table(self, keys: np.ndarray, counts: np.ndarray) -> pd.Series:
-        ratios = self._ratio(counts)
-        return pd.Series(ratios[ratios > 0], keys[ratios > 0])
+def count_inputs(words: Words, toxic: np.ndarray) -> tuple[WordInputs, np.ndarray]:
+    """Count in how many clean and ``toxic`` texts each word and each n-gram occurs.
+
+    A training text must not see its own label in its inputs. So this also returns, for each label,
+    the ``ratios`` of the training words with one text of that label left out.
+    """
+    kinds = len(words.distinct)
+    owners = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
+    text_nos, word_nos = np.divmod(pd.unique(owners * kinds + words.uses), kinds)
+    counts = np.stack([np.bincount(word_nos, toxic[text_nos] == label, kinds) for label in (0, 1)])
+    priors = PRIOR_DOCUMENTS * (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+
+    def ratios(seen: np.ndarray, left_out: int | None = None) -> np.ndarray:
+        own = np.arange(2)[:, None] == left_out
+        in_clean, in_toxic = np.log1p(np.maximum(seen - own, 0) / priors)
+        return np.maximum(in_toxic - in_clean - RATIO_FLOOR, 0).astype(np.float32)
+
+    def table(keys: np.ndarray, seen: np.ndarray) -> pd.Series:
+        values = ratios(seen)
+        return pd.Series(values[values > 0], keys[values > 0])
+
+    for_training, gram_tables = np.zeros((2, kinds, 2), np.float32), []
+    for_training[:, :, 0] = ratios(counts, left_out=0), ratios(counts, left_out=1)
+    for hashes, owners in _Spelling(words.distinct).grams():
+        gram_nos, grams = pd.factorize(hashes)
+        seen = np.stack([np.bincount(gram_nos, of_label[owners]) for of_label in counts])
+        gram_tables.append(table(grams, seen))
+        for label in (0, 1):
+            np.maximum.at(for_training[label, :, 1], owners, ratios(seen, label)[gram_nos])
+
+    commonest = words.distinct[np.argsort(-counts.sum(axis=0), kind="stable")[:EMBEDDED_WORDS]]
+    return WordInputs(commonest, table(words.distinct, counts), gram_tables), for_training
