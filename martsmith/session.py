@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -85,11 +86,22 @@ def materialize(df: DataFrame) -> DataFrame:
     It is written as Parquet rather than checkpointed, so Spark knows its true size when it decides
     on a broadcast, and reads only the columns it needs. The new folder goes when the session does.
     """
+    return _written(df, new_scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for work that recurs: the new folder goes when the block ends."""
+    folder = new_scratch_folder(df.sparkSession)
+    yield _written(df, folder)
+    StoragePath(df.sparkSession, folder).remove()
+
+
+def _written(df: DataFrame, new_folder: str) -> DataFrame:
     spark = df.sparkSession
-    folder = new_scratch_folder(spark)
-    df.write.options(**NO_SUCCESS_FILE).parquet(folder, mode="errorifexists")
-    StoragePath(spark, folder).remove_at_exit()
-    return spark.read.schema(df.schema).parquet(folder)
+    df.write.options(**NO_SUCCESS_FILE).parquet(new_folder, mode="errorifexists")
+    StoragePath(spark, new_folder).remove_at_exit()
+    return spark.read.schema(df.schema).parquet(new_folder)
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

@@ -32,6 +32,11 @@ class StoragePath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def remove(self) -> None:
+        """Remove this folder now. Only for one that this run has made."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for one that this run has made."""
         self._files.deleteOnExit(self._path)

@@ -7,7 +7,7 @@ repeated row in any of them multiplies the order's lines, and an order may be ho
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def _with_order_keys(
     campaigns = campaign_use.select("order_id", "campaign_id")
     if has_hot_key([*required, campaigns], ORDER):
         padded = with_missing_keys(campaigns, required[-1], ORDER)
-        keys = reduce(partial(skew_join, on=ORDER), [*required, padded])
+        keys = reduce(lambda known, more: skew_join(more, known, ORDER), reversed(required), padded)
         lines = reshuffled(lines, ORDER)
     else:
         keys = reduce(lambda known, more: known.join(more, ORDER), required)

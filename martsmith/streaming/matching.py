@@ -18,7 +18,7 @@ from martsmith.functions.times import month_label, parse_time
 from martsmith.operators.joins import having_match, stack
 from martsmith.operators.months import MONTH, by_month, distinct_months
 from martsmith.operators.numbering import Pairing
-from martsmith.session import materialize
+from martsmith.session import materialized
 from martsmith.sinks.tables import Store
 from martsmith.sources.feeds import Feeds
 from martsmith.star.lines import LINE_HALVES
@@ -75,22 +75,20 @@ def match_batch(store: Store, arrivals: DataFrame, batch_id: int) -> None:
     if has_batch(history, batch_id):
         return
     is_order, time = F.col("is_order"), F.col("time")
-    orders, offers = arrivals.where(is_order), arrivals.where(~is_order).distinct()
-    earlier = arrivals.limit(0)
+    nearby = arrivals.limit(0)
     if history.exists():
         reach = [month_label(time - MATCH_WINDOW), month_label(time + MATCH_WINDOW)]
         nearby = history.read().where(F.col(MONTH).isin(distinct_months(arrivals, *reach)))
-        earlier = materialize(having_match(nearby, arrivals, ["order_id"]))
-        offers = offers.join(earlier.where(~is_order), "row_no", "left_anti")
 
-    matches = stack(
-        [
-            _close_pairs(orders, stack([offers, earlier.where(~is_order)])),
+    with materialized(having_match(nearby, arrivals, ["order_id"])) as earlier:
+        orders, earlier_offers = arrivals.where(is_order), earlier.where(~is_order)
+        offers = arrivals.where(~is_order).distinct().join(earlier_offers, "row_no", "left_anti")
+        matches = [
+            _close_pairs(orders, stack([offers, earlier_offers])),
             _close_pairs(earlier.where(is_order), offers),
         ]
-    )
-    append_batch(store["order_campaign_matches"], matches, batch_id)
-    append_batch(history, by_month(stack([orders, offers]), time), batch_id, MONTH)
+        append_batch(store["order_campaign_matches"], stack(matches), batch_id)
+        append_batch(history, by_month(stack([orders, offers]), time), batch_id, MONTH)
 
 
 def _close_pairs(orders: DataFrame, offers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.merging import upsert
-from martsmith.session import materialize, shuffle_partitions
+from martsmith.session import materialized, shuffle_partitions
 from martsmith.sinks.tables import Table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -74,10 +74,10 @@ def upsert_stream(
         if not table.exists():
             table.replace(batch, BUCKET, notes)
             return
-        changed = materialize(batch)
-        # There is at most one value per bucket, however large the batch.
-        touched = [bucket for (bucket,) in changed.select(BUCKET).distinct().collect()]
-        merged = upsert(table.read().where(F.col(BUCKET).isin(touched)), changed, keys)
-        table.replace_partitions(merged.hint("rebalance", BUCKET), BUCKET, touched, notes)
+        with materialized(batch) as changed:
+            # There is at most one value per bucket, however large the batch.
+            touched = [bucket for (bucket,) in changed.select(BUCKET).distinct().collect()]
+            merged = upsert(table.read().where(F.col(BUCKET).isin(touched)), changed, keys)
+            table.replace_partitions(merged.hint("rebalance", BUCKET), BUCKET, touched, notes)
 
     return catch_up(bucketed, table, merge, large_state).drop(BUCKET)

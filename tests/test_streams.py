@@ -98,7 +98,7 @@ def test_stream_survives_stops(spark, awkward_dir, store, tmp_path, job, streame
     with crash_at_commit(table, 2):
         catch_up()
     next(arrivals)
-    with crash_at_commit(table, 4, committed=True):
+    with crash_at_commit(table, 3, committed=True):
         catch_up()
     next(arrivals)
     assert_rows(catch_up(), run_sql(sql, awkward_dir) if sql else delivered_orders(awkward_dir))
