@@ -14,6 +14,7 @@ from martsmith.llm.corpus import DOCUMENT_COLUMNS, read_table
 from martsmith.llm.credentials import redact_secrets
 from martsmith.llm.simhash import drop_near_duplicates
 from martsmith.session import materialize
+from martsmith.sinks.tables import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    They are kept under the stages' names in ``output_dir``, or else for as long as the session.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        docs = Store(spark, output_dir)[name].replace(result) if output_dir else materialize(result)
     return docs

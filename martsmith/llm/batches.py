@@ -34,20 +34,23 @@ def map_texts(
     result_type: str,
     limit: int = CHUNK_BYTES,
 ) -> Column:
-    """A column with one value per text. ``convert`` turns a task's chunks into arrays of those."""
+    """A column with one value per text. ``convert`` turns a task's chunks into arrays of those.
+
+    Bytes that aren't UTF-8, which Spark tolerates and Arrow doesn't, become replacement characters.
+    """
 
     @F.arrow_udf(result_type)
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from convert(text_chunks(batches, limit))
 
-    return converted(text)
+    return converted(F.make_valid_utf8(text))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets at which they start and end."""
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray, dtype: type) -> np.ndarray:

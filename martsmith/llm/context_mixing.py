@@ -68,9 +68,9 @@ class ContextModel(NamedTuple):
         return map_texts(text, measured, fields, SCORED_CHUNK_BYTES)
 
     def _costs(self, events: np.ndarray) -> np.ndarray:
-        costs = np.empty(len(events), np.float32)
+        costs, counts = np.empty(len(events), np.float32), self.counts.value
         for part in _slices(len(events), EVENTS_PER_LOOKUP):
-            costs[part] = self.mixer.costs(self.counts.value, Bits.of(events[part], self.predictors))
+            costs[part] = self.mixer.costs(counts, Bits.of(events[part], self.predictors))
         return costs
 
 

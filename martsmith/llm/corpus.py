@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,11 +66,14 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def set_aside(df: DataFrame, **own: Column | str) -> tuple[DataFrame, list[Column]]:
-    """The ``own`` columns, with all of ``df``'s carried along under names that clash with none.
+def set_aside(
+    df: DataFrame, own: Mapping[str, Column | str], dropped: Collection[str] = ()
+) -> tuple[DataFrame, list[Column]]:
+    """The ``own`` columns, with those of ``df`` carried along under names that clash with none.
 
-    Selecting the returned columns brings those back under their old names.
+    Selecting the returned columns brings them back under their old names, but for the ``dropped``.
     """
-    carried = {f"_carried_{place}": name for place, name in enumerate(df.columns)}
-    rows = df.select(*own.values(), "*").toDF(*own, *carried)
-    return rows, [F.col(hidden).alias(name) for hidden, name in carried.items()]
+    hidden = {f"_carried_{place}": name for place, name in enumerate(df.columns)}
+    carried = [column for column, name in hidden.items() if name.lower() not in dropped]
+    rows = df.select(*own.values(), "*").toDF(*own, *hidden).select(*own, *carried)
+    return rows, [F.col(column).alias(hidden[column]) for column in carried]

@@ -29,8 +29,8 @@ _FURNITURE_WORDS = frozenset(
     "share side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A name such as has-sidebar tells what lies beside the content, not what the element is.
-_LAYOUT_WORDS = frozenset("has layout no with without".split())
+# A name such as has-sidebar or tag-social tells of the layout or topic, not what the element is.
+_QUALIFIERS = frozenset("category has layout no tag with without".split())
 
 _INSIDE_TAG = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -146,11 +146,13 @@ class _Page:
 
 def _region(tag: str, attributes: dict[str, str], outer: int) -> int:
     """What an element is. Inside furniture all is furniture, up to the page's main element."""
+    if tag in ("html", "body"):
+        return outer
     if outer == _HIDDEN or tag in _HIDDEN_TAGS or "hidden" in attributes:
         return _HIDDEN
     if "style" in attributes and _NOT_SHOWN.search(attributes["style"]):
         return _HIDDEN
-    if tag not in _BLOCK_TAGS or tag in ("html", "body"):
+    if tag not in _BLOCK_TAGS:
         return outer
     if tag == "main" or attributes.get("role", "").strip("\"'") == "main":
         return CONTENT
@@ -168,6 +170,6 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     for attribute in attributes.keys() & ("class", "id", "role", "itemprop"):
         for name in attributes[attribute].split():
             own = set(map(str.lower, _NAME_WORD.findall(name)))
-            if not own & _LAYOUT_WORDS:
+            if not own & _QUALIFIERS:
                 words |= own
     return words

@@ -51,10 +51,10 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
     """
     if tree is None:
         tree = train_block_tree(example_pages(pages.sparkSession))
-    rows, columns = set_aside(pages.drop("text"), blocks=page_blocks(F.col("html")))
+    rows, columns = set_aside(pages, {"blocks": page_blocks(F.col("html"))}, ["html", "text"])
     wanted = F.filter("blocks", lambda _, at: _decision(tree, _features(at)))
     joined = _with_page_traits(rows).withColumn("text", F.array_join(wanted["text"], "\n\n"))
-    return joined.select(*columns, "text").drop("html")
+    return joined.select(*columns, "text")
 
 
 def page_blocks(html: Column) -> Column:

@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, weights: Column, epochs: float = 1.0, seed: int
     rates = source_rates(docs, weights, epochs).select("source", "rate")
     (highest_rate,) = rates.agg(F.max("rate")).first()
     hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows, columns = set_aside(docs.drop("copy", "shuffle_key"), source="source", seed=hashed)
+    rows, columns = set_aside(docs, {"source": "source", "seed": hashed}, ["copy", "shuffle_key"])
     rated = with_computed(
         lookup(rows, rates, ["source"], null_safe=True), "draw", _as_fraction(F.col("seed"))
     )

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.batches import bounds_of, list_bounds, map_texts, sums_between, text_chunks
+from martsmith.llm.corpus import set_aside
 from martsmith.session import materialize
 
 # At most this many words, of at most this many bytes, are broadcast. All others are joined.
 COMMON_WORDS, COMMON_BYTES = 1 << 19, 48
 
 _CHUNK_BYTES = 3 << 20
+_SCORES = ("n_tokens", "n_known", "base_score")
 
 
 class UnigramModel(NamedTuple):
@@ -47,25 +49,19 @@ class UnigramModel(NamedTuple):
             "n_tokens long, known long, log_sum double, rare array<string>",
             _CHUNK_BYTES,
         )
-        others = docs.drop("n_tokens", "n_known", "base_score")
-        carried = F.struct("*").withField("text", F.lit(True)).alias("row")
-        rows = materialize(
-            others.select(carried, looked_up.alias("found")).select(
-                "row", "found.*", F.monotonically_increasing_id().alias("row_no")
-            )
-        )
+        rows, columns = set_aside(docs, {"found": looked_up}, ["text", *_SCORES])
+        rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
         rare = (
-            rows.select("row_no", F.explode("rare").alias("token"))
+            rows.select("row_no", F.explode("found.rare").alias("token"))
             .join(self.counts.where(~is_common), "token")
             .groupBy("row_no")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("uses") + 1)).alias("rare_sum"))
+            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1)).alias("log_sum"))
         )
-        whole = rows.join(rare, "row_no", "left").fillna(0, ["rare_known", "rare_sum"])
+        whole, found = rows.join(rare, "row_no", "left").fillna(0, rare.columns), F.col("found")
         log_total = math.log10(self.tokens + self.kinds + 1)
-        score = F.col("log_sum") + F.col("rare_sum") - F.col("n_tokens") * log_total
-        known = F.col("known") + F.col("rare_known")
-        scores = ["n_tokens", known.alias("n_known"), score.alias("base_score")]
-        return whole.select("row.*", *scores).drop("text")
+        score = found["log_sum"] + F.col("log_sum") - found["n_tokens"] * log_total
+        scores = found["n_tokens"], found["known"] + F.col("known"), score
+        return whole.withColumns(dict(zip(_SCORES, scores))).select(*columns, *_SCORES)
 
     def _least_common_uses(self, common_words: int) -> int:
         """A count that at most ``common_words`` tokens reach, from a histogram of the counts."""

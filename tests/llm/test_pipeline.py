@@ -65,4 +65,6 @@ def test_each_stage_takes_odd_rows(spark, corpus_dir, odd_docs, stage):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, no_docs, [])).isEmpty()
+    corpus, output = write_corpus(tmp_path, no_docs, []), tmp_path / "prepared"
+    assert corpus_pipeline.run(spark, corpus, str(output)).isEmpty()
+    assert all((output / name).is_dir() for name, _ in corpus_pipeline.STAGES)

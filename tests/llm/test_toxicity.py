@@ -75,6 +75,13 @@ def test_odd_rows_get_the_score_that_they_get_alone(model, odd_docs, no_docs):
     assert no_docs.select(model.score(F.col("text"))).collect() == []
 
 
+def test_bytes_that_are_not_text_are_scored_too(spark, model):
+    # The text is corrupted on purpose.
+    texts = frame(spark, "raw binary", [(b"\xff\xc3 " + INSULTS.encode(),), (None,)])
+    scores = texts.select(model.score(F.col("raw").cast("string")) >= jobs.TOXIC_FROM)
+    assert_rows(scores, [(True,), (False,)])
+
+
 def test_the_model_depends_on_neither_partitions_nor_repeated_rows(model, lessons):
     docs, labels = lessons
     again = train_toxicity(docs.union(docs).repartition(3), labels.union(labels), BRIEF)
