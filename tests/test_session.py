@@ -6,7 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from martsmith.session import enable_hot_key_splitting, materialize, shared_folder
+from martsmith.session import enable_hot_key_splitting, materialize, materialized, shared_folder
+from martsmith.sinks.paths import StoragePath
 from tests.support import assert_rows, settings
 
 
@@ -16,6 +17,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_recurring_intermediate_result_goes_with_its_block(spark):
+    with materialized(spark.range(3)) as stored:
+        files = [StoragePath(spark, file) for file in stored.inputFiles()]
+        assert_rows(stored, [(0,), (1,), (2,)])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
