@@ -54,8 +54,7 @@ def _small_node_pairs(
     fingerprints: DataFrame, max_distance: int, node_size: int
 ) -> Iterator[DataFrame]:
     """By depth, the live pairs of small nodes: one row for each node, with its ``members``."""
-    root = F.lit(0).cast("long")
-    crowded = one_row(fingerprints.sparkSession).select(root.alias("a"), root.alias("b"))
+    crowded = one_row(fingerprints.sparkSession).select("id", "id").toDF("a", "b")
     for depth in range(LEVELS_PER_JOIN, BITS + 1, LEVELS_PER_JOIN):
         prefix = F.shiftrightunsigned("fingerprint", BITS - depth)
         placed = fingerprints.select(prefix.alias("node"), "fingerprint")

@@ -20,7 +20,7 @@ MENU = "<ul>" + "<li><a href='/'>Front page</a>" * 4 + "</ul>"
 MARKED_LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main>{{0}}</main><aside>{{1}}</aside><footer>{{1}}",
     f"<body class='has-sidebar'>{MENU}<div>{{1}}</div><article>{{0}}</article><div>{{1}}</div>",
-    "<div id=cookieBar>{1}</div><div class='post tag-social'>{0}<div class='ad-slot'>{1}</div></div>",
+    "<div id=cookieBar>{1}</div><div class='post tag-social'>{0}<div class=ad-slot>{1}</div></div>",
     "<article>{0}<section id=comments><article><div class=content>{1}</div></article></section>",
     "<form><label>{1}</label><div role=main>{0}<form>{1}<button>Send</button></form></div></form>",
 ]
