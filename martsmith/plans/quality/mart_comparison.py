@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.money import AMOUNT, total
+from martsmith.functions.money import PRICE, total
 from martsmith.operators.counting import count_by_source
 from martsmith.operators.joins import stack
+from martsmith.session import one_row
 from martsmith.sinks.tables import Store
 from martsmith.star.schemas import MART_SCHEMAS
 
@@ -18,24 +21,37 @@ def compare_marts(store: Store, other: Store) -> DataFrame:
     Text counts by its length and times not at all. ``differing_rows`` are the rows of the column's
     table, repeats included, that only one of the two marts has.
     """
-    return stack(_compare(name, store[name].read(), other[name].read()) for name in MART_SCHEMAS)
+    column, uses = ["table_name", "column_name"], F.col("uses")
+    is_filled = F.isnotnull("value") & (uses > 0)
+    return (
+        stack(_cells(name, store[name].read(), other[name].read()) for name in MART_SCHEMAS)
+        .groupBy(*column, "value", "size")
+        .agg(F.sum("own").alias("uses"), F.sum("unmatched").alias("unmatched"))
+        .groupBy(*column)
+        .agg(
+            F.sum(uses).alias("row_count"),
+            F.sum(F.when(is_filled, uses).otherwise(0)).alias("filled_count"),
+            F.count_if(is_filled).alias("distinct_count"),
+            total(F.col("size") * uses).alias("value_total"),
+            F.sum("unmatched").alias("differing_rows"),
+        )
+    )
 
 
-def _compare(table: str, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
-    own, zero = F.col("own"), F.lit(0).cast("long")
+def _cells(table: str, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
+    """The cells of each distinct row, with how often ``rows`` has it and how often it differs."""
 
-    def measures(name: str, kind: str) -> Column:
-        size = {"string": F.length(name), "timestamp_ntz": zero}.get(kind, F.col(name))
+    def cell(name: str, kind: str) -> Column:
+        size = {"string": F.length(name), "timestamp_ntz": F.lit(0)}.get(kind, F.col(name))
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.coalesce(F.sum(own), zero).alias("row_count"),
-            F.coalesce(F.sum(F.when(F.isnotnull(name), own)), zero).alias("filled_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            total(size.cast(AMOUNT) * own).alias("value_total"),
-            F.coalesce(F.sum(F.abs(own - F.col("other"))), zero).alias("differing_rows"),
+            F.col(name).cast("string").alias("value"),
+            size.cast(PRICE).alias("size"),
         )
 
-    counted = count_by_source({"own": rows, "other": other_rows}, rows.columns)
-    columns = F.array(*(measures(name, kind) for name, kind in rows.dtypes))
-    return counted.agg(columns.alias("columns")).select(F.inline("columns"))
+    # A row that neither mart has gives an empty table its place in the result.
+    nothing = one_row(rows.sparkSession).select(F.lit(0).alias("own"), F.lit(0).alias("other"))
+    counted = stack([count_by_source({"own": rows, "other": other_rows}, rows.columns), nothing])
+    unmatched = F.abs(F.col("own") - F.col("other")).alias("unmatched")
+    return counted.select("own", unmatched, F.inline(F.array(*starmap(cell, rows.dtypes))))

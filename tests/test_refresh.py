@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,13 @@ from martsmith.plans.mart import refresh
 from martsmith.plans.mart.dimensions import product_dimension
 from martsmith.plans.mart.publication import weekly_view_publish
 from martsmith.plans.mart.refresh_sql import MART_TABLES
+from martsmith.plans.quality.mart_comparison import compare_marts
 from martsmith.plans.reports.reports_sql import WEEKLY_REVENUE_SQL
+from martsmith.session import materialize
+from martsmith.sinks.tables import Store
 from martsmith.sinks.warehouse import LoadMismatch, Warehouse, embedded_warehouse
 from martsmith.star.mart import LINES_TABLE, RECIPES
-from martsmith.star.schemas import FACT_TABLE
+from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS
 from tests.awkward import awkward_feeds
 from tests.support import assert_matches_sql, assert_rows, frame, run_sql, stored_files, write_feeds
 
@@ -104,6 +108,25 @@ def test_a_chosen_table_changes_no_other(spark, awkward_dir, store, tmp_path):
     assert_matches_sql(store["order_dimension"].read(), sql, awkward_dir)
 
 
+def test_two_marts_are_compared_with_their_repeats(spark, store, tmp_path):
+    other, saw = Store(spark, str(tmp_path / "other")), ("P1", "Saw", None, Decimal("2.50"))
+    for mart, products in ((store, [saw] * 3), (other, [saw, ("P2", "Tea", "grocery", None)])):
+        for table, columns in MART_SCHEMAS.items():
+            schema = ", ".join(map(" ".join, columns.items()))
+            mart[table].replace(frame(spark, schema, products * (table == "product_dimension")))
+    report = materialize(compare_marts(store, other))
+    assert report.count() == sum(map(len, MART_SCHEMAS.values()))
+    assert_rows(
+        report.where("row_count + differing_rows > 0").drop("table_name"),
+        [
+            ("PRODUCT_ID", 3, 3, 1, 6, 3),
+            ("PRODUCT_NAME", 3, 3, 1, 9, 3),
+            ("PRODUCT_TYPE", 3, 0, 0, 0, 3),
+            ("PRODUCT_PRICE", 3, 3, 1, Decimal("7.50"), 3),
+        ],
+    )
+
+
 def test_a_load_with_doubled_rows_is_repeated_and_then_refused(spark, monkeypatch):
     counts = iter([2, 1, 2, 2])
     monkeypatch.setattr(Warehouse, "row_count", lambda *_: next(counts))
