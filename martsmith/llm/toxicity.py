@@ -15,16 +15,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.llm.batches import bounds_of, map_texts
+from martsmith.llm.batches import bounds_of, map_texts, text_chunks
 from martsmith.llm.recurrent import Adam, Pass, Weights, new_network, sigmoid
 from martsmith.llm.simhash import shingle_hashes
-from martsmith.llm.word_inputs import INPUT_WIDTH, WordInputs, count_inputs, split_words
+from martsmith.llm.word_inputs import (
+    INPUT_WIDTH,
+    Embeddings,
+    Ratios,
+    count_ratios,
+    number_words,
+    split_words,
+)
 from martsmith.operators.joins import having_match
 from martsmith.session import materialize
 
 WINDOW_WORDS, WINDOW_STRIDE = 192, 160
 WINDOWS_PER_PASS = 384
 UNITS = 8
+SAMPLE_CHUNK_BYTES = 1 << 18
 
 
 class Training(NamedTuple):
@@ -76,7 +84,8 @@ class ToxicityModel(NamedTuple):
     """A trained network, and what turns words into its inputs."""
 
     network: Weights
-    inputs: WordInputs
+    embeddings: Embeddings
+    ratios: Ratios
 
     def score(self, text: Column) -> Column:
         """How likely each whole text is toxic, from 0 to 1. A text without words, or null, gets 0.
@@ -92,7 +101,7 @@ class ToxicityModel(NamedTuple):
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         """The ``score`` of some non-null texts."""
         words = split_words(texts)
-        vectors = self.inputs.encode(words.distinct, self.inputs.ratios(words.distinct))
+        vectors = self.embeddings.encode(words.distinct, self.ratios.of(words.distinct))
         windows, worst = _Windows.over(words.bounds), np.full(len(texts), -np.inf)
         np.maximum.at(worst, windows.owners, windows.logits(self.network, vectors, words.uses))
         return sigmoid(worst)
@@ -108,31 +117,29 @@ def train_toxicity(
     nothing to tell apart, and the model gives every text 0. The same rows give the same model.
     """
     sample = _training_sample(docs, labels, training)
-    words = split_words(sample["text"].combine_chunks().cast(pa.string()))
-    toxic = sample["toxic"].to_numpy()
+    words, texts = number_words(text_chunks(sample["text"].chunks, SAMPLE_CHUNK_BYTES))
+    toxic, sizes = sample["toxic"].to_numpy(), np.fromiter(map(len, texts), np.int64)
+    ratios, *by_label = count_ratios(words, texts, toxic)
     random = np.random.default_rng(training.seed)
-    inputs, ratios = count_inputs(words, toxic)
-    model = ToxicityModel(new_network(INPUT_WIDTH, UNITS, random), inputs)
-    pools = [np.flatnonzero((toxic == label) & (np.diff(words.bounds) > 0)) for label in (0, 1)]
+    network, embeddings = new_network(INPUT_WIDTH, UNITS, random), Embeddings(words, texts)
+    pools = [np.flatnonzero((toxic == label) & (sizes > 0)) for label in (0, 1)]
     if not all(map(len, pools)):
-        model.network["bias"][:] = -np.inf
-        return model
+        return ToxicityModel(network | {"bias": np.float32([-np.inf])}, embeddings, ratios)
 
-    optimizer, texts = Adam(model.network), np.split(words.uses, words.bounds[1:-1])
+    optimizer, training_ratios = Adam(network), np.stack([own.of(words) for own in by_label])
     for step in range(training.steps):
         batch = np.concatenate([random.choice(pool, training.texts_per_label) for pool in pools])
         # A word has other ratios in a toxic text than in a clean one, so it counts as two.
         tagged = np.concatenate([2 * texts[text_no] + toxic[text_no] for text_no in batch])
         distinct, uses = np.unique(tagged, return_inverse=True)
         word_nos, word_labels = np.divmod(distinct, 2)
-        vectors = model.inputs.encode(words.distinct[word_nos], ratios[word_labels, word_nos])
-        bounds = bounds_of(np.diff(words.bounds)[batch])
-        slopes, at_vectors = _slopes(model.network, vectors, uses, bounds, toxic[batch])
+        vectors = embeddings.encode(words[word_nos], training_ratios[word_labels, word_nos])
+        slopes, at_vectors = _slopes(network, vectors, uses, bounds_of(sizes[batch]), toxic[batch])
 
         pace = min(1, 2 * (1 - step / training.steps))
         optimizer.step(slopes, pace * training.rate)
-        model.inputs.descend(words.distinct[word_nos], pace * training.embedding_rate * at_vectors)
-    return model
+        embeddings.descend(words[word_nos], pace * training.embedding_rate * at_vectors)
+    return ToxicityModel(network, embeddings, ratios)
 
 
 def _slopes(

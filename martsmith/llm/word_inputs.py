@@ -7,7 +7,8 @@ are few; the ratios show the network where to look, so it learns from a small sa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
+from itertools import pairwise
 from string import punctuation, whitespace
 from typing import NamedTuple
 
@@ -24,7 +25,8 @@ INPUT_WIDTH = 2 * EMBEDDING_WIDTH + 3
 
 EMBEDDED_WORDS = 1 << 13
 TRIGRAM_BITS = 12
-LONGEST_GRAM = 8
+GRAM_LENGTHS = range(3, 9)
+WORDS_PER_SLICE = 1 << 13
 
 # A ratio starts from this many imagined documents, and counts as far as it exceeds the floor.
 PRIOR_DOCUMENTS, RATIO_FLOOR = 8, 0.7
@@ -53,100 +55,103 @@ def split_words(texts: pa.Array) -> Words:
     return Words(uses.dictionary.to_numpy(zero_copy_only=False), uses.indices.to_numpy(), bounds)
 
 
-class _Spelling:
-    """The code points of some words end to end, each word between two spaces."""
-
-    def __init__(self, words: np.ndarray):
-        self.lengths = np.fromiter(map(len, words), np.int64, len(words))
-        self.bounds = bounds_of(self.lengths + 2)
-        spaced = f" {'  '.join(words)} ".encode("utf-32-le")
-        self._points = np.frombuffer(spaced, np.uint32)[: self.bounds[-1]]
-
-    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 3 on, the hashes of the character n-grams and their words."""
-        owners = np.repeat(np.arange(len(self.lengths)), self.lengths + 2)
-        room = self.bounds[1:][owners] - np.arange(len(owners))
-        hashes = np.zeros(len(owners) + 1, np.uint64)
-        for length in range(1, LONGEST_GRAM + 1):
-            hashes = (hashes[:-1] + self._points[length - 1 :]) * _MULTIPLIER
-            if length >= 3:
+def number_words(chunks: Iterable[pa.Array]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct words of all chunks, and each text as the places of its words among them."""
+    numbers, texts = {}, []
+    for words in map(split_words, chunks):
+        uses = np.int32([numbers.setdefault(word, len(numbers)) for word in words.distinct])
+        texts += [uses[words.uses[start:end]] for start, end in pairwise(words.bounds)]
+    return np.array(list(numbers), object), texts
+
+
+def _grams(words: np.ndarray, lengths: Collection[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In slices, the hashes of the character n-grams of each word between spaces, and its place."""
+    for first in range(0, len(words), WORDS_PER_SLICE):
+        some = words[first : first + WORDS_PER_SLICE]
+        points = np.frombuffer(f" {'  '.join(some)} ".encode("utf-32-le"), np.uint32)
+        widths = np.fromiter(map(len, some), np.int64, len(some)) + 2
+        owners = np.repeat(np.arange(len(some)), widths)
+        room = np.cumsum(widths)[owners] - np.arange(len(points))
+        hashes = np.zeros(len(points) + 1, np.uint64)
+        for length in range(1, max(lengths) + 1):
+            hashes = (hashes[:-1] + points[length - 1 :]) * _MULTIPLIER
+            if length in lengths:
                 fitting = np.flatnonzero(room >= length)
-                yield hashes[fitting], owners[fitting]
+                yield hashes[fitting], first + owners[fitting]
 
 
-class WordInputs:
-    """Turns words into the network's inputs. Its tables are bounded by the training sample."""
+class Ratios(NamedTuple):
+    """The ratios above zero, by word and by the hash of a character n-gram."""
 
-    def __init__(self, embedded: np.ndarray, word_ratios: pd.Series, gram_ratios: list[pd.Series]):
-        self._embedded = pd.Index(embedded)
-        self._word_ratios, self._gram_ratios = word_ratios, gram_ratios
-        # The last row stands for all other words.
-        self._word_vectors = np.zeros((len(embedded) + 1, EMBEDDING_WIDTH), np.float32)
-        self._trigram_vectors = np.zeros((1 << TRIGRAM_BITS, EMBEDDING_WIDTH), np.float32)
+    words: pd.Series
+    grams: pd.Series
 
-    def ratios(self, words: np.ndarray) -> np.ndarray:
-        """For each word its own ratio, and the highest among its character n-grams."""
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """For each word its own ratio, and the highest among its n-grams."""
         ratios = np.zeros((len(words), 2), np.float32)
-        ratios[:, 0] = self._word_ratios.reindex(words, fill_value=0)
-        for table, (hashes, owners) in zip(self._gram_ratios, _Spelling(words).grams()):
-            rows = table.index.get_indexer(hashes)
-            np.maximum.at(ratios[:, 1], owners[rows >= 0], table.to_numpy()[rows[rows >= 0]])
+        ratios[:, 0] = self.words.reindex(words, fill_value=0)
+        for hashes, owners in _grams(words, GRAM_LENGTHS):
+            rows = self.grams.index.get_indexer(hashes)
+            np.maximum.at(ratios[:, 1], owners[rows >= 0], self.grams.to_numpy()[rows[rows >= 0]])
         return ratios
 
+
+def count_ratios(words: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray) -> list[Ratios]:
+    """The ratios for new texts, then those for clean and for ``toxic`` training texts.
+
+    A training text must not see its own label in its inputs, so one of its kind is left out.
+    """
+    counts = np.zeros((len(words), 2), np.int32)
+    for text, label in zip(texts, toxic):
+        counts[np.unique(text), label] += 1
+    priors = np.float32(PRIOR_DOCUMENTS * (counts.sum(axis=0) + 1) / (counts.sum() + 2))
+
+    def tables(seen: pd.DataFrame) -> Iterator[pd.Series]:
+        for left_out in np.float32([[0, 0], [1, 0], [0, 1]]):
+            others = np.maximum(seen.to_numpy(np.float32) - left_out, 0)
+            in_clean, in_toxic = np.log1p(others / priors).T
+            ratios = pd.Series(in_toxic - in_clean - RATIO_FLOOR, seen.index)
+            yield ratios[ratios > 0]
+
+    def gram_counts(length: int) -> pd.DataFrame:
+        parts = [pd.DataFrame(counts[:0], np.uint64([]))]
+        for hashes, owners in _grams(words, [length]):
+            parts.append(pd.DataFrame(counts[owners], hashes).groupby(level=0, sort=False).sum())
+        return pd.concat(parts).groupby(level=0, sort=False).sum()
+
+    by_length = [list(tables(gram_counts(length))) for length in GRAM_LENGTHS]
+    by_gram = (pd.concat(parts).groupby(level=0).max() for parts in zip(*by_length))
+    return list(map(Ratios, tables(pd.DataFrame(counts, words)), by_gram))
+
+
+class Embeddings:
+    """Trainable vectors for the commonest training words and for hashed character trigrams."""
+
+    def __init__(self, words: np.ndarray, texts: list[np.ndarray]):
+        uses = np.bincount(np.concatenate([np.int32([]), *texts]), minlength=len(words))
+        self._words = pd.Index(words[np.argsort(-uses, kind="stable")[:EMBEDDED_WORDS]])
+        # The last row stands for all other words.
+        self._word_vectors = np.zeros((len(self._words) + 1, EMBEDDING_WIDTH), np.float32)
+        self._trigram_vectors = np.zeros((1 << TRIGRAM_BITS, EMBEDDING_WIDTH), np.float32)
+
     def encode(self, words: np.ndarray, ratios: np.ndarray) -> np.ndarray:
         """A row of ``INPUT_WIDTH`` for each word. Its characters give a mean over trigrams."""
-        buckets, owners, shares = self._trigrams(words)
-        spelled = [
-            np.bincount(owners, values[buckets] * shares, len(words))
-            for values in self._trigram_vectors.T
-        ]
-        whole = self._word_vectors[self._embedded.get_indexer(words)]
-        return np.column_stack([whole, *spelled, ratios, np.ones(len(words))]).astype(np.float32)
+        spelled = np.zeros((EMBEDDING_WIDTH, len(words)), np.float32)
+        for buckets, owners, shares in self._trigrams(words):
+            for means, values in zip(spelled, self._trigram_vectors.T):
+                np.add.at(means, owners, values[buckets] * shares)
+        whole = self._word_vectors[self._words.get_indexer(words)]
+        return np.column_stack([whole, *spelled, ratios, np.ones(len(words), np.float32)])
 
     def descend(self, words: np.ndarray, steps: np.ndarray) -> None:
-        """Move both embeddings against ``steps``, which has one row for each ``encode``d word."""
+        """Move the vectors against ``steps``, which has one row for each ``encode``d word."""
         whole, spelled, _ = np.split(steps, [EMBEDDING_WIDTH, 2 * EMBEDDING_WIDTH], axis=1)
-        buckets, owners, shares = self._trigrams(words)
-        np.subtract.at(self._word_vectors, self._embedded.get_indexer(words), whole)
-        np.subtract.at(self._trigram_vectors, buckets, spelled[owners] * shares[:, None])
+        np.subtract.at(self._word_vectors, self._words.get_indexer(words), whole)
+        for buckets, owners, shares in self._trigrams(words):
+            np.subtract.at(self._trigram_vectors, buckets, spelled[owners] * shares[:, None])
 
     @staticmethod
-    def _trigrams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        spelling = _Spelling(words)
-        hashes, owners = next(spelling.grams())
-        buckets = (hashes >> (64 - TRIGRAM_BITS)).view(np.int64)
-        return buckets, owners, (1 / spelling.lengths).astype(np.float32)[owners]
-
-
-def count_inputs(words: Words, toxic: np.ndarray) -> tuple[WordInputs, np.ndarray]:
-    """Count in how many clean and ``toxic`` texts each word and each n-gram occurs.
-
-    A training text must not see its own label in its inputs. So this also returns, for each label,
-    the ``ratios`` of the training words with one text of that label left out.
-    """
-    kinds = len(words.distinct)
-    owners = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-    text_nos, word_nos = np.divmod(pd.unique(owners * kinds + words.uses), kinds)
-    counts = np.stack([np.bincount(word_nos, toxic[text_nos] == label, kinds) for label in (0, 1)])
-    priors = PRIOR_DOCUMENTS * (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-
-    def ratios(seen: np.ndarray, left_out: int | None = None) -> np.ndarray:
-        own = np.arange(2)[:, None] == left_out
-        in_clean, in_toxic = np.log1p(np.maximum(seen - own, 0) / priors)
-        return np.maximum(in_toxic - in_clean - RATIO_FLOOR, 0).astype(np.float32)
-
-    def table(keys: np.ndarray, seen: np.ndarray) -> pd.Series:
-        values = ratios(seen)
-        return pd.Series(values[values > 0], keys[values > 0])
-
-    for_training, gram_tables = np.zeros((2, kinds, 2), np.float32), []
-    for_training[:, :, 0] = ratios(counts, left_out=0), ratios(counts, left_out=1)
-    for hashes, owners in _Spelling(words.distinct).grams():
-        gram_nos, grams = pd.factorize(hashes)
-        seen = np.stack([np.bincount(gram_nos, of_label[owners]) for of_label in counts])
-        gram_tables.append(table(grams, seen))
-        for label in (0, 1):
-            np.maximum.at(for_training[label, :, 1], owners, ratios(seen, label)[gram_nos])
-
-    commonest = words.distinct[np.argsort(-counts.sum(axis=0), kind="stable")[:EMBEDDED_WORDS]]
-    return WordInputs(commonest, table(words.distinct, counts), gram_tables), for_training
+    def _trigrams(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        shares = 1 / np.fromiter(map(len, words), np.float32, len(words))
+        for hashes, owners in _grams(words, [3]):
+            yield (hashes >> (64 - TRIGRAM_BITS)).view(np.int64), owners, shares[owners]
