@@ -80,8 +80,9 @@ def drop_near_duplicates(
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
     groups = _grouped(docs, shingle_words, max_distance).groupBy("group")
     chosen = groups.agg(F.min_by("key", rank).alias("key")).select("key")
-    row = F.struct("*")
-    rows = docs.select(row_key(), row, F.xxhash64(F.to_json(row.dropFields("text"))))
+    # With exactly the type of the stored keys, one shuffle serves the aggregation and the join.
+    key, row = row_key().cast(chosen.schema["key"].dataType), F.struct("*")
+    rows = docs.select(key, row, F.xxhash64(F.to_json(row.dropFields("text"))))
     copies = rows.toDF("key", "row", "tie").groupBy("key")
     distinct = copies.agg(F.min_by("row", "tie").alias("row"))
     return distinct.join(chosen, "key", "left_semi").select("row.*")
