@@ -50,7 +50,7 @@ def _with_order_keys(
     the other tables do the joins take the costlier shapes that Spark can split.
     """
     campaigns = campaign_use.select("order_id", "campaign_id")
-    if has_hot_key([*required, campaigns], ORDER):
+    if has_hot_key((table.dropna(subset=ORDER) for table in [*required, campaigns]), ORDER):
         padded = with_missing_keys(campaigns, required[-1], ORDER)
         keys = reduce(lambda known, more: skew_join(more, known, ORDER), reversed(required), padded)
         lines = reshuffled(lines, ORDER)
