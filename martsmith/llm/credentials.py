@@ -9,6 +9,8 @@ Positions count code points from 0, and ends are exclusive. Scanning shuffles po
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,6 +67,15 @@ KINDS = (
     Kind("scope_break", SCOPE_BREAK, True, "", r"\n[\x20\t\r]*+(?:\n|\[[\w .-]++\])"),
 )
 
+# Texts that hold none of a kind's clues can't hold the kind, and are spared its pattern.
+_CLUES = {
+    "assign": ":=",
+    "access": ["AKIA"],
+    "password": ":=",
+    "url_password": ["://"],
+    "opaque": "0123456789",
+}
+
 _SLAB = 1024
 
 
@@ -117,8 +128,14 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", max_gap: int = MAX
 
 def _is_suspect() -> Column:
     """Whether ``text`` has a strong kind or any secret, without which nothing is reported."""
-    needed = [kind.pattern for kind in KINDS if not kind.weak or kind.role == SECRET]
-    return F.col("text").isNotNull() & F.col("text").rlike("|".join(needed))
+    needed = (_occurs(kind) for kind in KINDS if not kind.weak or kind.role == SECRET)
+    return F.coalesce(reduce(or_, needed), F.lit(False))
+
+
+def _occurs(kind: Kind) -> Column:
+    text = F.col("text")
+    has_clue = reduce(or_, map(text.contains, _CLUES.get(kind.name, [""])))
+    return has_clue & text.rlike(kind.pattern)
 
 
 def _findings(texts: DataFrame, max_gap: int) -> DataFrame:
@@ -175,7 +192,7 @@ def _matches(number: int, kind: Kind) -> Column:
         )
 
     matches = F.transform(F.filter(found, lambda match: match["whole"].isNotNull()), measured)
-    return F.when(text.rlike(kind.pattern), matches).otherwise(F.array())
+    return F.when(_occurs(kind), matches).otherwise(F.array())
 
 
 def _linked_parts(parts: DataFrame, max_gap: int) -> DataFrame:
