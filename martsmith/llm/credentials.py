@@ -69,11 +69,11 @@ KINDS = (
 
 # Texts that hold none of a kind's clues can't hold the kind, and are spared its pattern.
 _CLUES = {
-    "assign": ":=",
+    "assign": [":", "="],
     "access": ["AKIA"],
-    "password": ":=",
+    "password": [":", "="],
     "url_password": ["://"],
-    "opaque": "0123456789",
+    "opaque": list("0123456789"),
 }
 
 _SLAB = 1024

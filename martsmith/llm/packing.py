@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, keeping conflicting documents apart.
 
-Only sizes are shuffled. They are dealt by hash into shards of bounded size, so a hot source or a
-large group of copies is spread over all shards, and each shard is packed hardest piece first.
+Planning shuffles only sizes. They are dealt by hash into shards of bounded size, so a hot source or
+a large group of copies is spread over all shards, and each shard is packed hardest piece first.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.copies import explode_copies
+from martsmith.operators.joins import lookup
 from martsmith.session import materialize
 
 
@@ -91,6 +92,36 @@ def pack_documents(
     )
 
 
+def pack_sequences(docs: DataFrame, ids: Column, cluster: Column, rules: BinRules) -> DataFrame:
+    """Carry out the plan of ``pack_documents`` for each row's token ``ids``; one row per bin.
+
+    A bin has its ``bin_id``, its ``ids`` without padding, and its ``pieces`` in order, from which a
+    trainer masks attention: each one's ``doc_id``, ``piece_start`` and ``n_tokens``. Null ``ids``
+    count as none. Rows that share a ``doc_id``, or have none, each bring their own tokens.
+    """
+    own = docs.select("doc_id", "source", cluster, F.coalesce(ids, F.array()))
+    tokens = {"content": F.concat_ws(":", "doc_id", F.xxhash64("ids")), "size": F.size("ids")}
+    encoded = materialize(own.toDF("doc_id", "source", "cluster", "ids").withColumns(tokens))
+    by_content = encoded.withColumn("doc_id", F.col("content"))
+    plan = pack_documents(by_content, F.col("size"), F.col("cluster"), rules)
+
+    def piece(start: Column) -> Column:
+        stretch = F.slice("ids", start + 1, rules.capacity).alias("ids")
+        return F.struct(start.cast("long").alias("piece_start"), stretch)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(rules.capacity))
+    cut = encoded.select("content", "doc_id", F.inline(F.transform(starts, piece)))
+    key = ["content", "piece_start"]
+    filled = lookup(plan.withColumnRenamed("doc_id", "content"), cut.dropDuplicates(key), key)
+
+    described = F.struct("doc_id", "piece_start", "n_tokens").alias("piece")
+    held = F.sort_array(F.collect_list(F.struct("bin_offset", "n_tokens", described, "ids")))
+    bins = filled.groupBy("bin_id").agg(held.alias("held"))
+    return bins.select(
+        "bin_id", F.flatten("held.ids").alias("ids"), F.col("held.piece").alias("pieces")
+    )
+
+
 def _hardest_first(pieces: pa.Table) -> pa.Table:
     """Sort by size times the pieces of the same cluster.
 

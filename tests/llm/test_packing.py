@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from random import Random
 
 from hypothesis import given
@@ -11,7 +11,7 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martsmith.llm.packing import BinRules, best_fit, pack_documents
+from martsmith.llm.packing import BinRules, best_fit, pack_documents, pack_sequences
 from tests.llm.corpora import odd_rows
 from tests.support import assert_rows, dicts, frame
 
@@ -78,3 +78,20 @@ def test_odd_rows_are_all_packed(odd_docs, no_docs):
     assert Counter(firsts) == Counter(row[0] for row in odd_rows())
     assert sum(piece["n_tokens"] for piece in plan) == sum(len(row[1] or "") for row in odd_rows())
     assert pack_documents(no_docs, size, cluster, rules).isEmpty()
+
+
+def test_sequences_hold_the_tokens_of_every_odd_row(odd_docs, no_docs):
+    code_points = F.transform(F.regexp_extract_all("text", F.lit("(?s)."), 0), F.ascii)
+    rules, found = BinRules(capacity=1000), []
+    for row in dicts(pack_sequences(odd_docs, code_points, F.md5("text"), rules)):
+        bounds = [0, *accumulate(piece["n_tokens"] for piece in row["pieces"])]
+        assert bounds[-1] == len(row["ids"]) <= rules.capacity
+        for piece, (start, end) in zip(row["pieces"], pairwise(bounds)):
+            found.append((piece["doc_id"], piece["piece_start"], row["ids"][start:end]))
+    expected = [
+        (doc_id, start, list(map(ord, (text or "")[start : start + rules.capacity])))
+        for doc_id, text, *_ in odd_rows()
+        for start in range(0, len(text or "") or 1, rules.capacity)
+    ]
+    assert_rows(found, expected)
+    assert pack_sequences(no_docs, code_points, F.md5("text"), rules).isEmpty()
