@@ -14,11 +14,6 @@ def to_price(value: Column) -> Column:
     return (F.rint(value * 100) / 100).try_cast(PRICE)
 
 
-def price_text(value: Column) -> Column:
-    """A double as text with exactly two decimals: 12.5 gives '12.50'."""
-    return to_price(value).cast("string")
-
-
 def amount_or_zero(amount: Column | str) -> Column:
     """An amount in the type that reports use, a missing one counting as 0."""
     return F.coalesce(amount, F.lit(0)).cast(AMOUNT)

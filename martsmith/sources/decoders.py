@@ -1,9 +1,7 @@
 """The few decoding steps for which Spark has no expression, run in Python on Arrow batches."""
 
-import html
 import io
 import posixpath
-import re
 import string
 import zipfile
 import zlib
@@ -42,11 +40,6 @@ def parquet_rows(payload: Column) -> Column:
     return _decode(payload, _read_parquet, pa.list_(pa.list_(pa.string())))
 
 
-def simplified_html(markup: Column) -> Column:
-    """HTML without tables inside tables, and with no entities but those of markup characters."""
-    return _decode(markup, lambda text: _flatten_tables(_resolve_entities(text)), pa.string())
-
-
 def _decode(content: Column, read: Callable, result: pa.DataType) -> Column:
     def read_or_null(value: pa.Scalar):
         try:
@@ -62,25 +55,6 @@ def _decode(content: Column, read: Callable, result: pa.DataType) -> Column:
     return F.arrow_udf(decode, from_arrow_type(result))(content)
 
 
-def _resolve_entities(markup: str) -> str:
-    return re.sub(r"&#?[0-9A-Za-z]+;?", lambda found: html.escape(html.unescape(found[0])), markup)
-
-
-def _flatten_tables(markup: str) -> str:
-    """Turn the tags of inner tables, at any depth, into ones that give no structure."""
-    depth = 0
-
-    def outermost_only(tag: re.Match) -> str:
-        nonlocal depth
-        name = tag[1].lower()
-        depth += name == "table"
-        is_inner = depth > 1
-        depth = max(depth - (name == "/table"), 0)
-        return "<span" if is_inner else tag[0]
-
-    return re.sub(r"(?i)<(/?t(?:able|[rdh]))(?=[\s/>])", outermost_only, markup)
-
-
 def _read_parquet(payload: bytes) -> Rows:
     table = pq.ParquetFile(pa.BufferReader(payload)).read(use_threads=False)
     return [table.column_names, *map(list, zip(*map(_as_text, table.columns)))]

@@ -6,16 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martsmith.functions.arrays import let
-from martsmith.functions.text import collapse_white_space, replace_in_order
-from martsmith.sources.decoders import simplified_html
+from martsmith.functions.entities import decode_entities
+from martsmith.functions.text import collapse_white_space
 from martsmith.sources.grids import headed_grid
 
 # How exporters write a missing value.
 NULL_WORDS = ("", "NaN", "None")
 
-# The entities that exporters use, with the ampersand last so that nothing is decoded twice.
-BASIC_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&amp;": "&"}
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _NAME_END = r"(?=[\s/>])"
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}"
@@ -30,7 +27,7 @@ def html_grid(text: Column) -> Column:
     """
     first_table = rf"(?i)\A{_up_to('table')}{_element('table')}</table\s*>"
     row, cell = (F.lit(rf"(?i)\G{_up_to(name)}{_element(name)}") for name in ("tr", "t[dh]"))
-    visible = _simple(F.regexp_replace(text, _INVISIBLE, ""))
+    visible = let(F.regexp_replace(text, _INVISIBLE, ""), _without_inner_tables)
     table = F.get(F.regexp_extract_all(visible, F.lit(first_table), 1), 0)
     return headed_grid(
         F.transform(
@@ -50,15 +47,39 @@ def _element(name: str) -> str:
     return rf"<{name}{_NAME_END}{_ATTRIBUTES}({_up_to('/?' + name)})"
 
 
-def _simple(text: Column) -> Column:
-    """Only the rare document with a table in a table, or with other entities, is sent to Python."""
-    basic = "|".join(entity.removeprefix("&") for entity in BASIC_ENTITIES)
+def _without_inner_tables(text: Column) -> Column:
+    """Turn the tags of tables inside the first one, at any depth, into ones without structure.
+
+    The text is cut before each table tag. A tag's number among those of its own kind tells how many
+    of the other kind came before it, which gives the depth after it without a running sum.
+    """
+
+    def flattened(stretches: Column, start: str, step: int) -> Column:
+        def at_its_depth(stretch: Column, same_before: Column) -> Column:
+            at, markup = stretch["at"], stretch["markup"]
+            depth = step * (2 * same_before + 1 - at)
+            inner = F.regexp_replace(markup, rf"(?i)</?t(?:able|[rdh]){_NAME_END}", "<span")
+            outer = F.regexp_replace(markup, r"(?i)\A</table", "<span")
+            flat = F.when(depth > 1, inner).when(depth == 1, outer).otherwise(markup)
+            return F.struct(at.alias("at"), flat.alias("markup"))
+
+        own = F.filter(stretches, lambda stretch: stretch["markup"].rlike(rf"(?i)\A{start}"))
+        return F.transform(own, at_its_depth)
+
+    def in_order(stretches: Column) -> Column:
+        both = F.concat(flattened(stretches, "<table", 1), flattened(stretches, "</table", -1))
+        return F.array_join(F.sort_array(both)["markup"], "")
+
+    from_first = F.regexp_replace(text, rf"(?i)\A{_up_to('table')}", "")
+    numbered = F.transform(
+        F.split(from_first, rf"(?i)(?=</?table{_NAME_END})"),
+        lambda markup, at: F.struct(at.alias("at"), markup.alias("markup")),
+    )
     is_nested = text.rlike(rf"(?i)\A{_up_to('table')}<{_up_to('/?table')}<table")
-    is_rare = is_nested | text.rlike(f"&(?!{basic})[#A-Za-z]")
-    return F.coalesce(simplified_html(F.when(is_rare, text)), text)
+    return F.when(is_nested, let(numbered, in_order)).otherwise(text)
 
 
 def _cell_text(markup: Column) -> Column:
-    decoded = replace_in_order(F.regexp_replace(markup, _ANY_TAG, ""), BASIC_ENTITIES)
+    decoded = F.array_join(F.transform(F.split(markup, _ANY_TAG), decode_entities), "")
     text = F.when(markup.contains("<") | markup.contains("&"), decoded).otherwise(markup)
     return let(collapse_white_space(text), lambda value: F.when(~value.isin(*NULL_WORDS), value))

@@ -158,6 +158,12 @@ CORNER_CASES = {
         "<table><tr><td>a" * 50 + "</table>" * 49 + "<td>b</table><table><tr><td>c</table>": [
             ["a" * 50, "b"]
         ],
+        "</table><TABLE><tr><td>a<Table><tr><td>b</TABLE>c<table><td>d<table><td>e</table></table>"
+        "<td>f<tr><td>&am<b>p;</table></table><table><tr><td>g</table>": [
+            ["abcde", "f"],
+            ["&amp;"],
+        ],
+        "<table>" + "<tr><td>a<table><tr><td>b</table>" * 20_000 + "</table>": [["ab"]] * 20_000,
         "<table><tr><td>cut off<table><tr><td>a</td></tr></table>": None,
         "<tablet>no table</tablet>": None,
     },

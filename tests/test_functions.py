@@ -70,7 +70,7 @@ def test_prices_equal_pandas(apply):
     prices = [random.randrange(1, 10**7) / 1000 for _ in range(5000)]
     prices += [0.125, 1.005, 2.675, -0.135]
     expected = [f"{price:.2f}" for price in pd.Series(prices).round(2)]
-    assert apply(money.price_text, prices, "double") == expected
+    assert apply(lambda price: money.to_price(price).cast("string"), prices, "double") == expected
 
 
 def test_prices_that_do_not_fit_are_null(apply):

@@ -41,6 +41,11 @@ def test_no_table_needs_a_broadcast_a_single_task_or_all_pairs(mart, table):
     assert [node for node in ("Broadcast", *DOES_NOT_SCALE) if node in plan] == []
 
 
+@pytest.mark.parametrize("table", RECIPES)
+def test_no_table_needs_a_python_worker(mart, table):
+    assert "Python" not in physical_plan(mart[table])
+
+
 def test_the_fact_reads_only_the_columns_it_uses(mart):
     fact = mart[FACT_TABLE]
     assert columns_read(fact, "line_item_products") == {"row_no", "order_id", "product_name"}
