@@ -72,26 +72,14 @@ def open_files(
     only they have no reason.
     """
     file_format = F.col("file_format")
-    required = F.coalesce(*(F.when(each.matches(), each.columns[0]) for each in deliveries))
-    wanted = [column for each in deliveries for column in each.columns]
-    grids = []
-    for name in dict.fromkeys(name for each in deliveries for name in each.formats):
-        content = F.col("payload" if name in BINARY_FORMATS else "body")
-        applies = (file_format == name) & required.isNotNull()
-        grids.append(F.when(applies, read_grid(name, F.when(applies, content), wanted)))
-
-    size = F.when(file_format.isin(*BINARY_FORMATS), F.length("payload")).otherwise(
-        F.octet_length("body")
-    )
-    parsed = _spread(files).select(
-        "file_no",
-        "feed",
-        "file_format",
-        *keep,
-        required.alias("required"),
-        (F.coalesce(size, F.lit(0)) == 0).alias("is_empty"),
-        F.coalesce(*grids).alias("grid"),
-    )
+    formats = list(dict.fromkeys(name for each in deliveries for name in each.formats))
+    binary = [name for name in formats if name in BINARY_FORMATS]
+    textual = [name for name in formats if name not in BINARY_FORMATS]
+    # Only binary files need Python. Kept apart, the text files don't queue up behind its batches.
+    is_binary = file_format.isin(binary).eqNullSafe(True)
+    parsed = _parse(files.where(~is_binary), "body", textual, deliveries, keep)
+    if binary:
+        parsed = _parse(files.where(is_binary), "payload", binary, deliveries, keep).union(parsed)
 
     is_unsupported, is_empty = F.col("required").isNull(), F.col("is_empty")
     is_loaded = F.coalesce(F.array_contains("grid.header", F.col("required")), F.lit(False))
@@ -114,10 +102,40 @@ def open_files(
     )
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Parsing costs far more than moving text, so a scan that leaves cores idle is shuffled."""
+def _parse(
+    files: DataFrame,
+    content: str,
+    formats: Sequence[str],
+    deliveries: Sequence[Delivery],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Read the column ``content`` into a ``grid`` where a file's feed takes it in these formats."""
+    required = F.coalesce(*(F.when(each.matches(), each.columns[0]) for each in deliveries))
+    wanted = [column for each in deliveries for column in each.columns]
+    grids = []
+    for name in formats:
+        applies = (F.col("file_format") == name) & required.isNotNull()
+        grids.append(F.when(applies, read_grid(name, F.when(applies, F.col(content)), wanted)))
+    return _spread(files, needs_python=content == "payload").select(
+        "file_no",
+        "feed",
+        "file_format",
+        *keep,
+        required.alias("required"),
+        (F.coalesce(F.octet_length(content), F.lit(0)) == 0).alias("is_empty"),
+        F.coalesce(*grids, F.lit(None)).alias("grid"),
+    )
+
+
+def _spread(files: DataFrame, needs_python: bool) -> DataFrame:
+    """Parsing costs far more than moving text, so a scan that leaves cores idle is shuffled.
+
+    A Python worker takes seconds to start, so Spark decides by size how many of those are worth it.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_no") if len(files.inputFiles()) < cores else files
+    if len(files.inputFiles()) >= cores:
+        return files
+    return files.repartition("file_no") if needs_python else files.repartition(cores, "file_no")
 
 
 def has_surplus_fields(cells: Column) -> Column:

@@ -54,6 +54,13 @@ def test_the_fact_reads_only_the_columns_it_uses(mart):
     assert columns_read(fact, "campaign_transactions") == {"order_id", "campaign_id"}
 
 
+def test_text_files_neither_read_payloads_nor_pass_through_python(mart):
+    assert "payload" not in columns_read(mart["staff_dimension"], "feed_files")
+    plan = physical_plan(order_records(mart["feed_files"]))
+    steps = re.findall(r"ArrowEvalPython|(?:body|payload):(?:string|binary)", plan)
+    assert steps == ["ArrowEvalPython", "payload:binary", "body:string"]
+
+
 def test_other_feeds_files_are_skipped_by_the_scan(mart):
     assert "EqualTo(feed,campaign_data)" in physical_plan(mart["campaign_dimension"])
 
