@@ -83,12 +83,13 @@ def secret_spans(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """For each row its ``doc_id`` and ``spans``: the findings in its text, by start and kind.
 
     A span has a ``kind``, its ``role``, ``start`` and ``end``, whether the kind is ``weak``, and
-    whether it is ``linked`` to a complementary part. Each kind is matched leftmost and without
+    whether it is ``linked`` to a complementary part. ``start`` is that of the value, and
+    ``match_start`` that of its lead, such as ``token=``. Each kind is matched leftmost and without
     overlap, but spans of different kinds may overlap. Null and empty texts have no spans.
     Repeated rows and null ids each get their own result, and other columns are ignored.
     """
     texts = docs.select(row_key().alias("key"), "text")
-    fields = F.struct("start", "kind_no", "end", "kind", "role", "weak", "linked")
+    fields = F.struct("start", "kind_no", "end", "kind", "role", "weak", "linked", "match_start")
     found = (
         _findings(texts.where(_is_suspect()), max_gap)
         .groupBy("key")
@@ -163,10 +164,11 @@ def _parts(texts: DataFrame) -> DataFrame:
         .withColumn("end", F.sum("advance").over(of_kind).cast("int"))
         .where("passes")
         .withColumns({"start": F.col("end") - F.col("length"), **traits})
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", F.count_if(is_break).over(of_text))
         .withColumn("strong_to", F.max(F.when(~F.col("weak"), F.col("end"))).over(of_text))
         .where(~is_break & (~F.col("weak") | (F.col("end") > F.coalesce("strong_to", F.lit(0)))))
-        .select("key", "scope", "kind_no", "start", "end", *traits)
+        .select("key", "scope", "kind_no", "start", "end", "match_start", *traits)
     )
 
 
@@ -187,6 +189,7 @@ def _matches(number: int, kind: Kind) -> Column:
             F.lit(number).alias("kind_no"),
             match_no.alias("match_no"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
+            F.length(match["whole"]).alias("match_length"),
             F.length(match["value"]).alias("length"),
             match["value"].rlike(kind.check).alias("passes"),
         )

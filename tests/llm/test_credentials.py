@@ -42,7 +42,7 @@ def plain_spans(text: str) -> list[str]:
     assign = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     found = sorted(
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -75,6 +75,14 @@ def test_strong_spans_equal_plain_python(spark, tmp_path):
         assert set(spans) <= set(row["spans"].split(","))
 
 
+def test_an_assignment_is_listed_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, ["\U0001f600 Token = '0123456789abcdef' user=ann"])
+    (row,) = dicts(secret_report(spark, write_corpus(tmp_path, docs, [])))
+    assert row["spans"] == "assign:2:27,hex:11:27,user:34:37"
+    assert row["base_sha256"] == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    assert_rows(redact_secrets(docs, "*").select("text"), [("\U0001f600 Token = '*' user=*",)])
+
+
 def test_redaction_masks_exactly_the_spans(spark):
     texts = [*random_texts(), *CASES]
     docs, expected = documents(spark, texts), []
