@@ -1,4 +1,4 @@
-"""Telling whether a key is hot, to choose between plans that give the same rows."""
+"""Keeping tasks small: telling whether a key is hot, and sizing a shuffle by its rows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ SAMPLED_SHARE = 0.005
 # A key that is sampled less often than this is too small to matter, whatever its share.
 LEAST_HOT_SAMPLES = 20
 
+# A task can group, sort and join this many rows in a few hundred megabytes.
+TASK_ROWS = 200_000
+
 
 class KeyProfile(NamedTuple):
     """A table's exact size, and whether some key, or null, exceeds a shuffle partition's share."""
@@ -36,3 +39,14 @@ def profile_key(df: DataFrame, on: Sequence[str]) -> KeyProfile:
 def has_hot_key(tables: Iterable[DataFrame], on: Sequence[str]) -> bool:
     """Whether some key would overload a task if all ``tables`` were joined on it."""
     return profile_key(reduce(DataFrame.union, (df.select(*on) for df in tables)), on).is_skewed
+
+
+def in_bounded_tasks(df: DataFrame, on: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle a table of up to ``rows`` rows by key, giving a task about ``TASK_ROWS`` at most.
+
+    Adaptive execution merges partitions by their compressed size, down to one per core. That suits
+    a small table, but of a large one it gives each task millions of narrow rows to hold in memory.
+    """
+    tasks = rows // TASK_ROWS + 1
+    is_small = tasks <= df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(*on) if is_small else df.repartition(tasks, *on)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martsmith.functions import standards
 from martsmith.functions.text import title_key
 from martsmith.operators.numbering import Pairing
-from martsmith.operators.skew import profile_key
+from martsmith.operators.skew import in_bounded_tasks, profile_key
 from martsmith.session import concurrently, materialize
 
 LINE_HALVES = ("line_item_products", "line_item_prices")
@@ -68,7 +68,8 @@ def build_lines(product_half: DataFrame, price_half: DataFrame, products: DataFr
     """
     catalogued = catalogue_lines(product_half, price_half, products)
     lines = catalogued.rows.select("order_id", "product_no", "quantity")
-    different = (lines if catalogued.has_huge_order else lines.repartition("order_id")).distinct()
+    spread_by = lines.columns if catalogued.has_huge_order else ["order_id"]
+    different = in_bounded_tasks(lines, spread_by, catalogued.pairing.size).distinct()
     return catalogued.with_products(different).select(
         "order_id", "product_name", "quantity", "product_id", "product_type", "product_price"
     )
