@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import moment
 from martsmith.operators.joins import skew_join
 from martsmith.operators.running import with_occurrence_number
+from martsmith.operators.skew import in_bounded_tasks
 from martsmith.session import concurrently, materialize
 from martsmith.star.mart import Mart
 
@@ -50,9 +51,10 @@ def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 
     places = F.sequence(F.lit(1), F.count("*") + count)
     first_free = F.slice(F.array_except(places, F.collect_list("place")), 1, count)
+    placed = skew_join(picks, shelves, ["shelf", "product_name"], null_safe=True)
     candidates = (
-        skew_join(picks, shelves, ["shelf", "product_name"], null_safe=True)
-        .repartition("user_id")
+        # Each purchase stands on two shelves.
+        in_bounded_tasks(placed, ["user_id"], 2 * purchases)
         .groupBy("user_id", "shelf")
         .agg(F.count("shelf").alias("own_purchases"), first_free.alias("places"))
         .select("user_id", "shelf", "own_purchases", F.explode("places").alias("place"))

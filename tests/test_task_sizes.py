@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators import skew
+from martsmith.plans.models.recommendations import recommend
 from martsmith.session import materialize
 from martsmith.star.lines import build_lines
 from tests.support import frame
@@ -42,3 +43,14 @@ def test_lines_are_cleaned_in_tasks_of_bounded_size(spark, numbers, lines_per_or
     lines = build_lines(halves, halves, frame(spark, schema, [("P", "Saw", "tools", 1)]))
     assert lines.count() == halves.count()
     assert largest_task(lines) < 1.5 * TASK_ROWS
+
+
+def test_buyers_are_scored_in_tasks_of_bounded_size(numbers):
+    purchases = numbers.select(
+        F.col("id").cast("string").alias("user_id"),
+        (F.col("id") % 7).cast("string").alias("product_name"),
+        F.lit("tools").alias("product_type"),
+    )
+    suggestions = recommend(purchases, count=2)
+    assert suggestions.count() == 2 * purchases.count()
+    assert largest_task(suggestions) < 1.5 * TASK_ROWS
