@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.columns import conform
 from martsmith.operators.counting import count_by_source
-from martsmith.operators.joins import having_match, lacking_match, stack
+from martsmith.operators.joins import stack
+from martsmith.operators.key_sets import KeySet
 from martsmith.plans.maintenance.order_corrections import pending_changes, receive_order_files
 from martsmith.plans.mart.refresh import SALES_TABLES, refresh
 from martsmith.session import concurrently, materialize
@@ -25,16 +26,16 @@ RESTATED_TABLES = ("order_dimension", FACT_TABLE)
 def restate(mart: Mart, store: Store, name: str) -> DataFrame:
     """Derive anew the rows of the orders with pending changes, and count what differs by order.
 
-    The table is rewritten only if anything differs. The rows of other orders are then copied.
+    The table is rewritten only if anything differs. The rows of other orders are then copied,
+    nearly all without a shuffle.
     """
     table, recipe = store[name], RECIPES[name]
     changes, stored = pending_changes(store, table), table.read()
-    ids = changes.rows.select("order_id")
-    narrowed = {each: having_match(mart[each], ids, ["order_id"]) for each in recipe.inputs}
+    corrected = KeySet(changes.rows, ["order_id"])
+    narrowed = {each: corrected.rows_inside(mart[each]) for each in recipe.inputs}
     inputs = (narrowed | {"orders_clean": changes.rows}).values()
     after = materialize(conform(recipe.build(*inputs), MART_SCHEMAS[name]))
-    corrected = ids.toDF("ORDER_ID")
-    before = having_match(stored, corrected, ["ORDER_ID"])
+    before = corrected.rows_inside(stored)
 
     gain = F.col("after") - F.col("before")
     differences = materialize(
@@ -48,7 +49,7 @@ def restate(mart: Mart, store: Store, name: str) -> DataFrame:
         .where(F.col("removed_rows") + F.col("added_rows") > 0)
     )
     if not differences.isEmpty():
-        rows = stack([lacking_match(stored, corrected, ["ORDER_ID"]), after])
+        rows = stack([corrected.rows_outside(stored), after])
         table.replace(rows, notes=table.notes() | changes.notes)
     return differences
 

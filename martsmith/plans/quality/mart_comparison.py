@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import PRICE, total
-from martsmith.operators.counting import count_by_source
 from martsmith.operators.joins import stack
-from martsmith.session import one_row
+from martsmith.operators.skew import in_bounded_tasks, profile_key
+from martsmith.session import concurrently, one_row
 from martsmith.sinks.tables import Store
-from martsmith.star.schemas import MART_SCHEMAS
+from martsmith.star.schemas import MART_SCHEMAS, id_column
 
 
 def compare_marts(store: Store, other: Store) -> DataFrame:
@@ -23,8 +24,9 @@ def compare_marts(store: Store, other: Store) -> DataFrame:
     """
     column, uses = ["table_name", "column_name"], F.col("uses")
     is_filled = F.isnotnull("value") & (uses > 0)
+    cells = (partial(_cells, name, store[name].read(), other[name].read()) for name in MART_SCHEMAS)
     return (
-        stack(_cells(name, store[name].read(), other[name].read()) for name in MART_SCHEMAS)
+        stack(concurrently(store.spark, *cells))
         .groupBy(*column, "value", "size")
         .agg(F.sum("own").alias("uses"), F.sum("unmatched").alias("unmatched"))
         .groupBy(*column)
@@ -38,6 +40,22 @@ def compare_marts(store: Store, other: Store) -> DataFrame:
     )
 
 
+def count_rows(rows: DataFrame, other_rows: DataFrame, key: str) -> DataFrame:
+    """Each distinct row, with how often it is among the ``own`` and the ``other`` rows.
+
+    Hardly any row repeats within one table, so counting before the shuffle would only fill memory
+    and spill. Unless a ``key`` is hot, its rows travel together, which compresses what they share.
+    """
+    sides = (rows, True), (other_rows.select(*rows.columns), False)
+    both = stack(side.withColumn("_is_own", F.lit(is_own)) for side, is_own in sides)
+    size, is_skewed = profile_key(both, [key])
+    return (
+        in_bounded_tasks(both, rows.columns if is_skewed else [key], size)
+        .groupBy(*rows.columns)
+        .agg(F.count_if("_is_own").alias("own"), F.count_if(~F.col("_is_own")).alias("other"))
+    )
+
+
 def _cells(table: str, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
     """The cells of each distinct row, with how often ``rows`` has it and how often it differs."""
 
@@ -52,6 +70,6 @@ def _cells(table: str, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
 
     # A row that neither mart has gives an empty table its place in the result.
     nothing = one_row(rows.sparkSession).select(F.lit(0).alias("own"), F.lit(0).alias("other"))
-    counted = stack([count_by_source({"own": rows, "other": other_rows}, rows.columns), nothing])
+    counted = stack([count_rows(rows, other_rows, id_column(table)), nothing])
     unmatched = F.abs(F.col("own") - F.col("other")).alias("unmatched")
     return counted.select("own", unmatched, F.inline(F.array(*starmap(cell, rows.dtypes))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martsmith.sinks.paths import StoragePath
 from martsmith.sinks.runs import RunInProgress, exclusive_run
 from martsmith.sinks.tables import Store
-from tests.support import assert_rows, frame, stored_files
+from tests.support import assert_rows, frame, settings, stored_files
 
 
 @pytest.fixture
@@ -96,3 +96,11 @@ def test_only_one_run_is_active(store):
         raise KeyError
     with exclusive_run(store) as after_failure:
         assert after_failure == (4, 4)
+
+
+def test_tables_are_written_with_zstd_unless_the_session_names_a_codec(spark, store):
+    store["usual"].replace(spark.range(3))
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        store["chosen"].replace(spark.range(3))
+    assert {file.suffixes[0] for file in stored_files(store["usual"])} == {".zstd"}
+    assert {file.suffixes[0] for file in stored_files(store["chosen"])} == {".snappy"}
