@@ -76,7 +76,7 @@ def read_shards_in_order(spark: SparkSession, shards: Sequence[Shard], schema: S
     Numbering needs no shuffle: each split's size gives the number at which the next one starts.
     """
     split = ["shard_no", "_file", "_offset"]
-    rows = materialize(_read_all(spark, shards, schema))
+    rows = materialize(_read_all(spark, shards, schema), compact=True)
     counted = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("_place").alias("_first"))
     sizes = materialize(counted.withColumn("_table", F.lit(0)))
     starts = materialize(with_total_before(sizes, "_start", F.col("size"), ["_table"], split))

@@ -41,12 +41,13 @@ def delimited_rows(
     lines, is_blank = spark.read.text(path, lineSep="\n"), F.col("value").isin("", "\r")
     # The lines are stored, because a second scan might be split at other offsets.
     if multiline and not lines.where(delimited.has_odd_quotes(F.col("value"))).isEmpty():
-        joined = _join_quoted(materialize(with_places(lines)), separator, max_record_bytes)
+        placed = materialize(with_places(lines), compact=True)
+        joined = _join_quoted(placed, separator, max_record_bytes)
         in_split = Window.partitionBy("_file", "_offset").orderBy("_place")
         records = joined.where(~is_blank).withColumn("_place", F.row_number().over(in_split))
     else:
         records = with_places(lines.where(~is_blank))
-    records = materialize(records)
+    records = materialize(records, compact=True)
 
     record = F.regexp_replace("value", r"\r\z", "")
     is_whole = ~record.contains('"') | delimited.is_one_record(record, separator)
@@ -69,7 +70,8 @@ def _join_quoted(lines: DataFrame, separator: str, max_record_bytes: int) -> Dat
     """
     line = F.col("value")
     is_odd, is_inside = delimited.has_odd_quotes(line), F.col("_odd") % 2 == 1
-    counted = materialize(with_total_before(lines, "_odd", is_odd.cast("int"), ["_file"], ORDER))
+    counted = with_total_before(lines, "_odd", is_odd.cast("int"), ["_file"], ORDER)
+    counted = materialize(counted, compact=True)
     records = counted.where(is_odd | is_inside).groupBy("_file", F.shiftright("_odd", 1))
 
     is_stray = ~is_inside & delimited.is_one_record(line, separator)

@@ -139,3 +139,16 @@ def test_a_load_with_doubled_rows_is_repeated_and_then_refused(spark, monkeypatc
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "hunter2" not in repr(Warehouse("jdbc:x://h?password=hunter2", {"password": "hunter2"}))
+
+
+def test_feeds_are_prepared_as_they_are_read(store, tmp_path):
+    saw = {"product_id": "PRODUCT00001", "product_name": "saw", "product_type": "tools"}
+    data_dir = write_feeds(tmp_path / "feeds", product_list=[saw | {"price": 1.25}])
+
+    def doubled(feed, rows):
+        assert feed == "product_list"
+        return rows.withColumn("price", rows["price"] * 2)
+
+    refresh.refresh(store, data_dir, ["product_dimension"], prepare=doubled)
+    prices = store["product_dimension"].read().select("PRODUCT_NAME", "PRODUCT_PRICE")
+    assert_rows(prices, [("Saw", Decimal("2.50"))])

@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 from itertools import count
 from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from martsmith.cli import main
 from martsmith.plans.intake.folders import delivered_columns
 from martsmith.plans.mart.refresh_sql import MART_TABLES
+from martsmith.session import shared_folder
 from martsmith.sources.shards import Shard, read_shards, read_shards_in_order
 from tests import exports
 from tests.support import assert_matches_sql, assert_rows, read_feed, settings
@@ -65,6 +68,16 @@ def test_rows_are_numbered_by_shard_file_and_place(spark, request, tmp_path, is_
     assert_rows(read_shards_in_order(spark, shards, SCHEMA), numbered)
 
 
+def test_the_readers_copies_of_the_records_are_compact(spark, tmp_path):
+    scratch = Path(urlsplit(shared_folder(spark)).path)
+    earlier = set(scratch.iterdir())
+    shard = Shard(write_file(tmp_path / "delays", "order_id,delay in days\nkept,3\n"), "csv")
+    assert_rows(read_shards_in_order(spark, [shard], SCHEMA), [(0, 1, "kept", 3)])
+    files = [file for new in set(scratch.iterdir()) - earlier for file in new.glob("*.parquet")]
+    copies = [file for file in files if "kept" in str(pq.read_table(file).to_pylist())]
+    assert {file.suffixes[0] for file in copies} == {".zstd"}
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_a_large_file_keeps_its_order_and_its_line_breaks(spark, tmp_path, end):
     values = [' a"\r\n\n"b ', None, "x\\", "\n", "lone\rreturn", '",\n1,2', "plain"]
