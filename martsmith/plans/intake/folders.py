@@ -17,7 +17,7 @@ from martsmith.operators.joins import stack
 from martsmith.operators.numbering import number_rows
 from martsmith.plans.intake.audit import feed_file_audit
 from martsmith.plans.mart.refresh import refresh
-from martsmith.session import concurrently
+from martsmith.session import concurrently, materialize
 from martsmith.sinks.paths import StoragePath
 from martsmith.sinks.tables import Store
 from martsmith.sources.deliveries import CAMPAIGN_FILES, STAFF_FILES
@@ -112,7 +112,8 @@ def land_feeds(
             following = spark.read.parquet(str(table.path)).agg(F.max(number) + 1).first()[0] or 0
             rows.withColumn(number, F.col(number) + following).write.parquet(str(table.path), mode)
         else:
-            rows.write.parquet(str(table.path), "errorifexists")
+            # A bad record must stop the job before the folder is made, or it would bar a new try.
+            materialize(rows, compact=True).write.parquet(str(table.path), "errorifexists")
 
     feeds = [*typed, "feed_files"] if whole or manifest.inbox else typed
     concurrently(spark, *(partial(land, feed) for feed in feeds))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import starmap
 
@@ -9,11 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import PRICE, total
+from martsmith.operators.codes import Codebook
 from martsmith.operators.joins import stack
 from martsmith.operators.skew import in_bounded_tasks, profile_key
 from martsmith.session import concurrently, one_row
 from martsmith.sinks.tables import Store
-from martsmith.star.schemas import MART_SCHEMAS, id_column
+from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS, id_column
+
+# The columns of the large tables that hold few combinations of values.
+REPETITIVE_COLUMNS = {
+    "order_dimension": ("ORDER_ESTIMATED_ARRIVAL", "ORDER_DELAYS_IN_DAYS", "ORDER_AVAILED"),
+    FACT_TABLE: ("PRODUCT_ID", "PRODUCT_NAME", "PRODUCT_PRICE"),
+}
 
 
 def compare_marts(store: Store, other: Store) -> DataFrame:
@@ -40,20 +48,27 @@ def compare_marts(store: Store, other: Store) -> DataFrame:
     )
 
 
-def count_rows(rows: DataFrame, other_rows: DataFrame, key: str) -> DataFrame:
+def count_rows(
+    rows: DataFrame, other_rows: DataFrame, key: str, repetitive: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct row, with how often it is among the ``own`` and the ``other`` rows.
 
     Hardly any row repeats within one table, so counting before the shuffle would only fill memory
     and spill. Unless a ``key`` is hot, its rows travel together, which compresses what they share.
+    The ``repetitive`` columns travel as one number.
     """
     sides = (rows, True), (other_rows.select(*rows.columns), False)
     both = stack(side.withColumn("_is_own", F.lit(is_own)) for side, is_own in sides)
     size, is_skewed = profile_key(both, [key])
-    return (
-        in_bounded_tasks(both, rows.columns if is_skewed else [key], size)
-        .groupBy(*rows.columns)
+    book = Codebook(both, repetitive)
+    coded = book.encode(both)
+    values = coded.drop("_is_own").columns
+    counted = (
+        in_bounded_tasks(coded, values if is_skewed else [key], size)
+        .groupBy(*values)
         .agg(F.count_if("_is_own").alias("own"), F.count_if(~F.col("_is_own")).alias("other"))
     )
+    return book.decode(counted).select(*rows.columns, "own", "other")
 
 
 def _cells(table: str, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
@@ -70,6 +85,7 @@ def _cells(table: str, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
 
     # A row that neither mart has gives an empty table its place in the result.
     nothing = one_row(rows.sparkSession).select(F.lit(0).alias("own"), F.lit(0).alias("other"))
-    counted = stack([count_rows(rows, other_rows, id_column(table)), nothing])
+    repetitive = REPETITIVE_COLUMNS.get(table, ())
+    counted = stack([count_rows(rows, other_rows, id_column(table), repetitive), nothing])
     unmatched = F.abs(F.col("own") - F.col("other")).alias("unmatched")
     return counted.select("own", unmatched, F.inline(F.array(*starmap(cell, rows.dtypes))))

@@ -37,7 +37,7 @@ class Shard:
 
     Delimited, JSON lines and Parquet files are split over tasks. A JSON document, a page or a
     workbook is read by one task, so deliver large ones as many files. A file's size never decides
-    its rows.
+    its rows. Text files may be gzipped, as ``*.gz``; each of those is read by one task too.
 
     Turn ``multiline`` off for delimited files that have no line breaks in values: that saves a
     scan, and lets values hold stray quotes. With it, a record whose lines add up to more than
@@ -58,11 +58,13 @@ class _Scan(NamedTuple):
     """A shard's rows, and how to get the value under a heading from them.
 
     The rows have the ``_file`` and ``_offset`` of the split they come from, and a ``_place`` that
-    rises by one from row to row in that split.
+    rises by one from row to row in that split. A scan ``is_repeatable`` if another one gives the
+    same places, and parses nothing to find them.
     """
 
     rows: DataFrame
     value: Callable[[str], Column]
+    is_repeatable: bool
 
 
 def read_shards(spark: SparkSession, shards: Sequence[Shard], schema: Schema) -> DataFrame:
@@ -74,9 +76,10 @@ def read_shards_in_order(spark: SparkSession, shards: Sequence[Shard], schema: S
     """Like ``read_shards``, with ``row_no`` counting from 0 by shard, file and place in the file.
 
     Numbering needs no shuffle: each split's size gives the number at which the next one starts.
+    Parquet shards are read where they lie, so they must stay until the rows have been used.
     """
     split = ["shard_no", "_file", "_offset"]
-    rows = materialize(_read_all(spark, shards, schema), compact=True)
+    rows = _read_all(spark, shards, schema, repeatable=True)
     counted = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("_place").alias("_first"))
     sizes = materialize(counted.withColumn("_table", F.lit(0)))
     starts = materialize(with_total_before(sizes, "_start", F.col("size"), ["_table"], split))
@@ -84,18 +87,21 @@ def read_shards_in_order(spark: SparkSession, shards: Sequence[Shard], schema: S
     return rows.join(starts, split).select(row_no.alias("row_no"), "shard_no", *schema)
 
 
-def _read_all(spark: SparkSession, shards: Sequence[Shard], schema: Schema) -> DataFrame:
+def _read_all(
+    spark: SparkSession, shards: Sequence[Shard], schema: Schema, repeatable: bool = False
+) -> DataFrame:
     spellings = {column: _headings(column) for column in schema}
     headings = [heading for each in spellings.values() for heading in each]
     key = "order_id" if "order_id" in schema else next(iter(schema))
 
     def read(shard_no: int, shard: Shard) -> DataFrame:
-        rows, value = _scan(spark, shard, headings, key)
+        rows, value, is_repeatable = _scan(spark, shard, headings, key)
         typed = [
             F.coalesce(*map(value, spellings[column])).cast(kind).alias(column)
             for column, kind in schema.items()
         ]
-        return rows.select(F.lit(shard_no).alias("shard_no"), "_file", "_offset", "_place", *typed)
+        rows = rows.select(F.lit(shard_no).alias("shard_no"), "_file", "_offset", "_place", *typed)
+        return materialize(rows, compact=True) if repeatable and not is_repeatable else rows
 
     return stack(concurrently(spark, *(partial(read, *each) for each in enumerate(shards, 1))))
 
@@ -108,18 +114,21 @@ def _headings(column: str) -> list[str]:
 def _scan(spark: SparkSession, shard: Shard, headings: Sequence[str], key: str) -> _Scan:
     path, file_format, lines = shard.path, shard.file_format, spark.read.text(shard.path)
     if not lines.inputFiles():
-        return _by_column(lines)
+        return _by_column(splits.with_places(lines))
     if file_format == "parquet":
         rows = spark.read.parquet(path, mergeSchema=True)
         if set(_headings(key)).isdisjoint(rows.columns):
             raise MissingColumns(f"{path}: no column {key}")
-        return _by_column(rows)
+        file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        placed = rows.withColumns({"_file": file, "_offset": F.lit(0), "_place": place})
+        return _by_column(placed, is_repeatable=True)
     if file_format == "jsonl":
         names_key = F.bool_or(F.col("value").rlike(rf'"({"|".join(_headings(key))})"\s*:'))
         files = lines.groupBy("_metadata.file_path").agg(names_key.alias("has_key"))
         if keyless := files.where("NOT has_key").first():
             raise MissingColumns(f"{keyless.file_path}: no column {key}")
-        return _by_column(spark.read.json(path, _text_schema(headings), mode="FAILFAST"))
+        rows = spark.read.json(path, _text_schema(headings), mode="FAILFAST")
+        return _by_column(splits.with_places(rows))
     if file_format not in SEPARATORS:
         return _by_header(_documents(spark, shard, headings), key)
 
@@ -127,13 +136,13 @@ def _scan(spark: SparkSession, shard: Shard, headings: Sequence[str], key: str)
     return _by_header(splits.delimited_rows(spark, path, *options), key, is_delimited=True)
 
 
-def _by_column(rows: DataFrame) -> _Scan:
+def _by_column(rows: DataFrame, is_repeatable: bool = False) -> _Scan:
     present = set(rows.columns)
 
     def value(heading: str) -> Column:
         return F.col(f"`{heading}`") if heading in present else F.lit(None)
 
-    return _Scan(splits.with_places(rows), value)
+    return _Scan(rows, value, is_repeatable)
 
 
 def _by_header(rows: DataFrame, key: str, is_delimited: bool = False) -> _Scan:
@@ -145,7 +154,7 @@ def _by_header(rows: DataFrame, key: str, is_delimited: bool = False) -> _Scan:
         .when(has_surplus, splits.unreadable("a record has more fields than the header"))
         .otherwise(cells)
     )
-    return _Scan(rows.withColumn("cells", checked), partial(cell, header, cells))
+    return _Scan(rows.withColumn("cells", checked), partial(cell, header, cells), is_delimited)
 
 
 def _text_schema(headings: Sequence[str]) -> StructType:
@@ -156,6 +165,10 @@ def _documents(spark: SparkSession, shard: Shard, headings: Sequence[str]) -> Da
     """Parse each file in one task, by the same rules as a delivered file."""
     files = spark.read.format("binaryFile").load(shard.path).withColumnRenamed("path", "_file")
     is_binary = shard.file_format in BINARY_FORMATS
+    if not is_binary and any(name.endswith(".gz") for name in files.inputFiles()):
+        # A file that unpacks to nothing is skipped, as Spark skips one of no bytes.
+        texts = spark.read.text(shard.path, wholetext=True).where(F.col("value") != "")
+        files = texts.select("_metadata.file_path", "value").toDF("_file", "content")
     content = F.col("content").cast("binary" if is_binary else "string")
     grid = F.coalesce(
         read_grid(shard.file_format, content, headings),

@@ -17,7 +17,7 @@ from martsmith.operators.baskets import pair_occurrences
 from martsmith.operators.skew import has_hot_key
 from martsmith.plans.identity.shops import find_near_duplicates
 from martsmith.session import materialize
-from martsmith.star.fact import build_fact
+from martsmith.star.fact import build_fact, profile_lines
 from martsmith.star.lines import build_lines
 from tests.support import frame, settings
 
@@ -79,6 +79,12 @@ def test_the_fact_splits_an_order_that_is_hot_in_any_input(table, hot):
     assert largest_share(build_fact(as_cleaned, *others)) < 0.1
 
 
+@pytest.mark.parametrize("hot", FACT_INPUTS)
+def test_the_fact_of_profiled_lines_splits_a_hot_order_too(table, hot):
+    lines, *others = (table(columns, name == hot) for name, columns in FACT_INPUTS.items())
+    assert largest_share(build_fact(lines, *others, profile_lines(lines))) < 0.1
+
+
 @pytest.mark.parametrize("is_hot", [True, False])
 def test_lines_are_cleaned_evenly_with_and_without_a_huge_order(spark, table, is_hot):
     halves = materialize(

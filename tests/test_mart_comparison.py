@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from martsmith.plans.quality.mart_comparison import count_rows
-from tests.support import assert_rows, bag, physical_plan
+from tests.support import assert_rows, bag, frame, physical_plan
 
 
 @pytest.mark.parametrize("is_hot", [False, True])
@@ -21,3 +23,12 @@ def test_rows_are_counted_after_one_shuffle_by_their_key_unless_it_is_hot(spark,
     assert "Aggregate" not in before_shuffle
     assert ("item" in before_shuffle.splitlines()[0]) == is_hot
     assert_rows(counted, [(*row, own[row], other[row]) for row in own | other])
+
+
+def test_repetitive_columns_are_compared_without_crossing_the_shuffle(spark):
+    own = [(1, "saw"), (1, "saw"), (1, None), (2, ""), (None, "axe")]
+    other = [(1, "saw"), (1, None), (2, None), (None, "Axe")]
+    rows, other_rows = (frame(spark, "key int, item string", side) for side in (own, other))
+    counted = count_rows(rows, other_rows, "key", ["item"])
+    assert "item" not in "".join(re.findall(r"keys=\[.*?\]", physical_plan(counted)))
+    assert_rows(counted, [(*row, own.count(row), other.count(row)) for row in {*own, *other}])

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from itertools import count
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from martsmith.cli import main
-from martsmith.plans.intake.folders import delivered_columns
+from martsmith.plans.intake.folders import Manifest, delivered_columns, land_feeds
 from martsmith.plans.mart.refresh_sql import MART_TABLES
 from martsmith.session import shared_folder
 from martsmith.sources.shards import Shard, read_shards, read_shards_in_order
@@ -78,6 +80,43 @@ def test_the_readers_copies_of_the_records_are_compact(spark, tmp_path):
     assert {file.suffixes[0] for file in copies} == {".zstd"}
 
 
+@pytest.mark.parametrize(("file_format", "copies"), [("parquet", 0), ("csv", 1), ("html", 1)])
+def test_records_are_copied_once_at_most_to_be_numbered(spark, tmp_path, file_format, copies):
+    scratch = Path(urlsplit(shared_folder(spark)).path)
+    earlier = set(scratch.iterdir())
+    content = WRITERS[file_format](list(SCHEMA), [["kept", 3]])
+    shard = Shard(write_file(tmp_path / "delays", content), file_format)
+    assert_rows(read_shards_in_order(spark, [shard], SCHEMA), [(0, 1, "kept", 3)])
+    files = [file for new in set(scratch.iterdir()) - earlier for file in new.glob("*.parquet")]
+    assert sum("kept" in str(pq.read_table(file).to_pylist()) for file in files) == copies
+
+
+def test_parquet_rows_keep_their_numbers_if_the_file_is_split_anew(spark, tmp_path):
+    table = pa.table({"order_id": [str(n) for n in range(3000)]})
+    pq.write_table(table, tmp_path / "orders", row_group_size=100)
+    read = read_shards_in_order(spark, [Shard(str(tmp_path), "parquet")], SCHEMA)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert_rows(read, [(n, 1, str(n), None) for n in range(3000)])
+
+
+@pytest.mark.parametrize("file_format", ["csv", "jsonl", "json", "html"])
+def test_gzipped_and_plain_files_make_one_shard(spark, tmp_path, file_format):
+    first, second = (WRITERS[file_format](list(SCHEMA), [row]) for row in (["é", 1], ["b", 2]))
+    write_file(tmp_path / "a.gz", gzip.compress(first.encode()))
+    write_file(tmp_path / "b", second)
+    write_file(tmp_path / "c.gz", gzip.compress(b""))
+    read = read_shards_in_order(spark, [Shard(str(tmp_path), file_format)], SCHEMA)
+    assert_rows(read, [(0, 1, "é", 1), (1, 1, "b", 2)])
+
+
+def test_a_bad_record_leaves_no_feed_behind(spark, tmp_path):
+    # The broken file is made up for the test.
+    shard = Shard(write_file(tmp_path / "delays", "order_id\na,surplus\n"), "csv")
+    with pytest.raises(Exception, match="more fields"):
+        land_feeds(spark, Manifest({"order_delays": [shard]}), str(tmp_path / "feeds"))
+    assert not (tmp_path / "feeds" / "order_delays.parquet").exists()
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_a_large_file_keeps_its_order_and_its_line_breaks(spark, tmp_path, end):
     values = [' a"\r\n\n"b ', None, "x\\", "\n", "lone\rreturn", '",\n1,2', "plain"]

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators import skew
+from martsmith.plans.mart.refresh import SALES_TABLES, refresh
 from martsmith.session import materialize
+from martsmith.sinks.tables import Table
 from martsmith.star.bridge import build_bridge
 from martsmith.star.mart import LINES_TABLE, Mart
 from martsmith.star.schemas import FACT_TABLE
@@ -53,6 +55,22 @@ def test_the_fact_joins_the_bridge_where_its_repeats_were_dropped(mart):
     assert shuffles_crossed(mart.derive(FACT_TABLE), "order_merchants") == [2]
 
 
+def test_a_refresh_shuffles_the_bridge_once_and_products_as_numbers(
+    awkward_dir, store, monkeypatch
+):
+    written, replace = {}, Table.replace
+
+    def recorded(table: Table, df: DataFrame, *arguments, **options) -> DataFrame:
+        written[str(table.path).rpartition("/")[2]] = df
+        return replace(table, df, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", recorded)
+    refresh(store, awkward_dir, SALES_TABLES)
+    assert shuffles_crossed(written[FACT_TABLE], "order_merchants") == [1]
+    _, *shuffles = physical_plan(written[FACT_TABLE]).split("Exchange hashpartitioning")
+    assert shuffles and not any("product_name" in each.splitlines()[1] for each in shuffles)
+
+
 @pytest.mark.parametrize("is_hot", [False, True])
 def test_a_hot_order_is_found_without_shuffling_the_whole_bridge(spark, monkeypatch, is_hot):
     row = F.col("id")
