@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import skew_join, stack
+from martsmith.operators.joins import lookup, skew_join, stack
 from martsmith.session import materialize
 
 # The most rows that are broadcast, however many keys there are.
@@ -36,8 +36,14 @@ class KeySet:
 
     def rows_outside(self, rows: DataFrame) -> DataFrame:
         """Like ``lacking_match``: all other rows. They are read twice, so pass stored ones."""
-        doubtful = skew_join(self._sift(rows, "left_semi"), self._keys, self._on, "left_anti")
-        return stack([self._sift(rows, "left_anti"), doubtful])
+        return self.split(rows)[1]
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows inside and those outside. One exact join, which is stored, serves both."""
+        keys, is_inside = self._keys.withColumn("_found", F.lit(True)), F.isnotnull("_found")
+        tried = materialize(lookup(self._sift(rows, "left_semi"), keys, self._on), compact=True)
+        inside, strays = (tried.where(side).drop("_found") for side in (is_inside, ~is_inside))
+        return inside, stack([self._sift(rows, "left_anti"), strays])
 
     def _sift(self, rows: DataFrame, how: str) -> DataFrame:
         is_marked = F.col("_marks").bitwiseAND(self._marks) == self._marks

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.columns import conform
-from martsmith.operators.counting import count_by_source
 from martsmith.operators.joins import stack
 from martsmith.operators.key_sets import KeySet
-from martsmith.plans.maintenance.order_corrections import pending_changes, receive_order_files
+from martsmith.plans.maintenance.order_corrections import (
+    Changes,
+    pending_changes,
+    receive_order_files,
+)
 from martsmith.plans.mart.refresh import SALES_TABLES, refresh
+from martsmith.plans.quality.mart_comparison import count_rows
 from martsmith.session import concurrently, materialize
 from martsmith.sinks.runs import exclusive_run
 from martsmith.sinks.tables import Store
@@ -23,34 +27,42 @@ from martsmith.star.schemas import FACT_TABLE, MART_SCHEMAS
 RESTATED_TABLES = ("order_dimension", FACT_TABLE)
 
 
-def restate(mart: Mart, store: Store, name: str) -> DataFrame:
+def pending_corrections(store: Store) -> dict[str, tuple[Changes, KeySet]]:
+    """Each table's pending changes and their orders; the same unless a failure left one behind."""
+    taken_in = {name: store[name].notes().get("newest_file") for name in RESTATED_TABLES}
+    pending = {}
+    for name, newest_file in taken_in.items():
+        if newest_file not in pending:
+            changes = pending_changes(store, store[name])
+            pending[newest_file] = changes, KeySet(changes.rows, ["order_id"])
+    return {name: pending[newest_file] for name, newest_file in taken_in.items()}
+
+
+def restate(mart: Mart, store: Store, name: str, changes: Changes, corrected: KeySet) -> DataFrame:
     """Derive anew the rows of the orders with pending changes, and count what differs by order.
 
     The table is rewritten only if anything differs. The rows of other orders are then copied,
     nearly all without a shuffle.
     """
     table, recipe = store[name], RECIPES[name]
-    changes, stored = pending_changes(store, table), table.read()
-    corrected = KeySet(changes.rows, ["order_id"])
     narrowed = {each: corrected.rows_inside(mart[each]) for each in recipe.inputs}
     inputs = (narrowed | {"orders_clean": changes.rows}).values()
     after = materialize(conform(recipe.build(*inputs), MART_SCHEMAS[name]))
-    before = corrected.rows_inside(stored)
+    before, untouched = corrected.split(table.read())
 
-    gain = F.col("after") - F.col("before")
+    gain = F.col("own") - F.col("other")
     differences = materialize(
-        count_by_source({"before": before, "after": after}, stored.columns)
+        count_rows(after, before, "ORDER_ID")
         .groupBy(F.lit(name).alias("table_name"), F.col("ORDER_ID").alias("order_id"))
         .agg(
             F.sum(F.greatest(-gain, F.lit(0))).alias("removed_rows"),
             F.sum(F.greatest(gain, F.lit(0))).alias("added_rows"),
-            F.sum("after").alias("rows_after"),
+            F.sum("own").alias("rows_after"),
         )
         .where(F.col("removed_rows") + F.col("added_rows") > 0)
     )
     if not differences.isEmpty():
-        rows = stack([corrected.rows_outside(stored), after])
-        table.replace(rows, notes=table.notes() | changes.notes)
+        table.replace(stack([untouched, after]), notes=table.notes() | changes.notes)
     return differences
 
 
@@ -73,5 +85,6 @@ def mart_order_restatement(
     concurrently(spark, build_if_missing, partial(receive_order_files, feeds, store))
     mart = Mart(spark, data_dir, store.folder)
     with exclusive_run(store, resume=True):
-        tasks = (partial(restate, mart, store, name) for name in RESTATED_TABLES)
+        pending = pending_corrections(store)
+        tasks = (partial(restate, mart, store, name, *pending[name]) for name in RESTATED_TABLES)
         return stack(concurrently(spark, *tasks))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from martsmith.operators import key_sets
 from martsmith.operators.key_sets import KeySet
+from martsmith.plans.maintenance import restatement
 from martsmith.plans.maintenance.restatement import RESTATED_TABLES, mart_order_restatement
 from martsmith.sinks.tables import Table
-from tests.support import assert_rows, frame, physical_plan, settings
+from tests.support import assert_rows, crash_at_commit, frame, physical_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -48,3 +50,22 @@ def test_a_restatement_copies_other_orders_without_a_shuffle(spark, awkward_dir,
     monkeypatch.setattr(Table, "replace", recorded)
     assert not mart_order_restatement(spark, awkward_dir).isEmpty()
     assert all(re.search("BroadcastHashJoin.*LeftAnti", plans[name]) for name in RESTATED_TABLES)
+
+
+def test_both_sides_of_a_split_are_read_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(key_sets, "SLOTS", 8)
+    inside, outside = KeySet(spark.range(0, 900, 3), ["id"]).split(spark.range(600))
+    assert "Exchange hashpartitioning" not in physical_plan(inside) + physical_plan(outside)
+    assert_rows(inside, zip(range(0, 600, 3)))
+    assert_rows(outside, [(n,) for n in range(600) if n % 3])
+
+
+def test_tables_share_their_changes_unless_one_is_behind(spark, awkward_dir, store, monkeypatch):
+    finder = Mock(wraps=restatement.pending_changes)
+    monkeypatch.setattr(restatement, "pending_changes", finder)
+    with crash_at_commit("order_dimension", version=2):
+        mart_order_restatement(spark, awkward_dir, store.folder)
+    assert finder.call_count == 1
+    caught_up = mart_order_restatement(spark, awkward_dir, store.folder)
+    assert finder.call_count == 3
+    assert_rows(caught_up.select("table_name").distinct(), [("order_dimension",)])
